@@ -7,7 +7,7 @@ a file that orders them differently. These expressions let every file keep its o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _LINE_END = r"\r?\n"
 _SPACE = r"\p{IsWhite_Space}"

@@ -49,10 +49,8 @@ def parse_decimal_comma(text: Column) -> Column:
     """
     missing = "(?i) *+(?:{}) *".format("|".join(MISSING_TOKENS))
     number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return (
-        F.when(matches(text, f" *{_DECIMAL} *"), F.coalesce(finite(number), F.lit(math.nan)))
-        .when(~matches(text, missing), math.nan)
-    )
+    value = F.coalesce(finite(number), F.lit(math.nan))
+    return F.when(matches(text, f" *{_DECIMAL} *"), value).when(~matches(text, missing), math.nan)
 
 
 def parse_integer(text: Column) -> Column:

@@ -36,10 +36,11 @@ def group_contributions(
         )
         return F.sum(weight * outcome)
 
+    moments = forecaster.scaler.moments
     variants = rows.withColumn("_subset", F.explode(F.lit(list(range(everything + 1)))))
     variants = variants.withColumns(
         {
-            name: F.when(includes(index), F.col(name)).otherwise(forecaster.scaler.moments[name].mean)
+            name: F.when(includes(index), F.col(name)).otherwise(moments[name].mean)
             for index, names in enumerate(groups.values())
             for name in names
         }

@@ -16,8 +16,8 @@ from casetide.runtime import small_table
 
 SEED = 42
 
-# Jobs that only compare forests with each other fit many of them, and get by with fewer trees.
-COMPARISON_TREES = 20
+# The number of trees for jobs that fit one forest after another.
+SMALL_FOREST = 20
 
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
@@ -55,8 +55,13 @@ def boosted_trees(trees: int = 12, max_depth: int = 4, step: float = 0.4) -> GBT
     )
 
 
-def feature_vector(scaler: Scaler, features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*map(scaler.scaled, features)))
+def feature_vector(scaler: Scaler, features: Sequence[str], precision: str = "double") -> Column:
+    return array_to_vector(F.array(*map(scaler.scaled, features)).cast(f"array<{precision}>"))
+
+
+def _precision(regressor: Predictor | PredictionModel) -> str:
+    """Trees get single precision, so that they cannot split on the rounding noise in a mean."""
+    return "float" if regressor.hasParam("maxDepth") else "double"
 
 
 @dataclass(frozen=True)
@@ -71,8 +76,9 @@ class Forecaster:
         """Add the unrounded prediction. Features are matched by name, in any order."""
         if missing := [name for name in self.features if name not in rows.columns]:
             raise ValueError(f"the input lacks features of the model: {', '.join(missing)}")
-        vectors = rows.withColumn(_VECTOR, feature_vector(self.scaler, self.features))
-        return self.model.transform(vectors).withColumn(output, F.col(_OUTPUT)).drop(_VECTOR, _OUTPUT)
+        vector = feature_vector(self.scaler, self.features, _precision(self.model))
+        scored = self.model.transform(rows.withColumn(_VECTOR, vector))
+        return scored.withColumn(output, F.col(_OUTPUT)).drop(_VECTOR, _OUTPUT)
 
     def ranking(self) -> list[tuple[str, float]]:
         """A tree ensemble's features with their importance: most important first, ties by name."""
@@ -114,9 +120,8 @@ class TrainingSet:
             raise ValueError("there are no rows to train on")
         features = tuple(features or self.scaler.moments)
         width = {"ml_attr": {"num_attrs": len(features)}}
-        examples = self._laid_out.select(
-            feature_vector(self.scaler, features).alias(_VECTOR, metadata=width), self.label
-        )
+        vector = feature_vector(self.scaler, features, _precision(estimator))
+        examples = self._laid_out.select(vector.alias(_VECTOR, metadata=width), self.label)
         estimator = estimator.copy().setParams(
             featuresCol=_VECTOR, labelCol=self.label, predictionCol=_OUTPUT
         )

@@ -63,4 +63,4 @@ def means_of_measures(winners: DataFrame, measures: Sequence[str]) -> DataFrame:
     # A title may clean to any name, "day" included, so the work is done under numbered names.
     slots = [f"measure_{index}" for index in range(len(measures))]
     wide = winners.select(*KEYS, *map(measure_value, measures)).toDF(*KEYS, *slots)
-    return filled_means(wide, slots).toDF(*KEYS, *mean_names(measures))
+    return filled_means(wide).toDF(*KEYS, *mean_names(measures))

@@ -46,31 +46,26 @@ def number_rows(
     return numbered, starts[-1] - 1
 
 
-@dataclass(frozen=True)
-class Split:
-    """Numbered rows, of which the last ``share``, rounded up, are held out."""
+def holdout_size(rows: int, share: Fraction = HOLDOUT_SHARE) -> int:
+    return math.ceil(rows * share)
 
-    rows: DataFrame
-    total_rows: int
-    position: str = "position"
-    share: Fraction = HOLDOUT_SHARE
 
-    @property
-    def holdout_rows(self) -> int:
-        return math.ceil(self.total_rows * self.share)
+def side_name(is_train: Column) -> Column:
+    return F.when(is_train, "train").otherwise("holdout")
 
-    @property
-    def train_rows(self) -> int:
-        return self.total_rows - self.holdout_rows
 
-    @property
-    def is_train(self) -> Column:
-        return F.col(self.position) <= self.train_rows
+@dataclass(frozen=True)
+class Split:
+    """A table and the condition on its keys that divides it into training and holdout rows."""
+
+    rows: DataFrame
+    is_train: Column
+    train_rows: int
+    holdout_rows: int
 
     @property
     def side(self) -> Column:
-        """'train' or 'holdout'."""
-        return F.when(self.is_train, "train").otherwise("holdout")
+        return side_name(self.is_train)
 
     @property
     def train(self) -> DataFrame:
@@ -80,20 +75,27 @@ class Split:
     def holdout(self) -> DataFrame:
         return self.rows.where(~self.is_train)
 
-    def within_train(self) -> "Split":
-        """Split the training rows once more, to validate without touching the holdout."""
-        return Split(self.train, self.train_rows, self.position, self.share)
-
 
 def ordered_split(
-    rows: DataFrame,
-    order_by: Sequence[str] = MUNICIPALITY_ORDER,
-    position: str = "position",
-    share: Fraction = HOLDOUT_SHARE,
+    rows: DataFrame, order_by: Sequence[str] = MUNICIPALITY_ORDER, share: Fraction = HOLDOUT_SHARE
 ) -> Split:
-    """Hold out exactly the last ``share`` of ``rows``. Nothing is shuffled at random or sampled."""
-    numbered, total_rows = number_rows(rows, order_by, position)
-    return Split(numbered, total_rows, position, share)
+    """Hold out exactly the last ``share`` of ``rows``, rounded up, by a unique, non-null sort key.
+
+    Only the keys are sorted, to find the last training row. Each side is then a filter that
+    reaches the scan, so ``rows`` should be a stored table rather than a long plan.
+    """
+    numbered, total = number_rows(rows.select(*order_by), order_by)
+    train_rows = total - holdout_size(total, share)
+    is_train = F.lit(False)
+    if train_rows:
+        # Passed as text, which unlike Python's dates is good for any year.
+        as_text = [F.col(name).cast("string") for name in order_by]
+        (last,) = numbered.where(F.col("position") == train_rows).select(as_text).collect()
+        is_train = F.lit(True)
+        for name in reversed(order_by):
+            key, bound = F.col(name), F.lit(last[name]).cast(rows.schema[name].dataType)
+            is_train = (key < bound) | ((key == bound) & is_train)
+    return Split(rows, is_train, train_rows, total - train_rows)
 
 
 def running_total(

@@ -37,16 +37,22 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
-        """Take all moments in one pass."""
-        summary = "array(avg({0}), stddev_pop({0}), min({0}), max({0}))"
-        train_rows, *summaries = train.selectExpr(
-            "count(*)", *[summary.format(f"double(`{name}`)") for name in features]
-        ).first()
-        moments = {}
-        for name, (mean, deviation, minimum, maximum) in zip(features, summaries, strict=True):
+        """Take all moments in one pass.
+
+        Grouping by feature keeps the aggregate narrow enough for Spark to compile it.
+        """
+        values = F.array(*features).cast("array<double>")
+        summaries = (
+            train.select(F.posexplode(values).alias("index", "x"))
+            .groupBy("index")
+            .agg(F.count("*"), F.avg("x"), F.stddev_pop("x"), F.min("x"), F.max("x"))
+            .collect()
+        )
+        train_rows, moments = 0, dict.fromkeys(features, Moments())
+        for index, train_rows, mean, deviation, minimum, maximum in summaries:
             if minimum == maximum:
-                mean, deviation = minimum, None
-            moments[name] = Moments(mean or 0.0, deviation or 1.0, minimum, maximum)
+                mean, deviation = minimum, 0.0
+            moments[features[index]] = Moments(mean, deviation or 1.0, minimum, maximum)
         return cls(train_rows, moments)
 
     @property

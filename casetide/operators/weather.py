@@ -85,7 +85,13 @@ def delivered_readings(lines: DataFrame, measures: Sequence[str] = MEASURES) ->
     return kept(settle_days(wide, measures))
 
 
-def filled_means(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def select_measures(readings: DataFrame) -> list[str]:
+    """The measures of a table of readings: every column but the keys and the cases."""
+    return [name for name in readings.columns if name not in (*KEYS, "cases")]
+
+
+def filled_means(readings: DataFrame) -> DataFrame:
     """Replace each measure by its trailing means, with the gaps in those filled."""
+    measures = select_measures(readings)
     means = trailing_means(readings, measures).drop(*measures)
     return fill_backward_then_forward(means, mean_names(measures))

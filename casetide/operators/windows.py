@@ -46,19 +46,23 @@ def trailing_means(
     )
 
 
-def next_known(column: str, keys: Sequence[str] = BY_MUNICIPALITY) -> Column:
-    """The first non-null value after the current row.
+def known_neighbours(
+    columns: Sequence[str], keys: Sequence[str] = BY_MUNICIPALITY
+) -> dict[str, tuple[Column, Column]]:
+    """For each column: its first non-null value after a row, and its last one up to that row.
 
-    ``first`` over the following rows would take quadratic time, and ``last`` over the reversed
-    series a second sort.
+    The first comes from ``lead``, because ``first`` over the following rows takes quadratic time
+    and ``last`` over the reversed series a second sort.
     """
-    return F.expr(f"lead(`{column}`) IGNORE NULLS").over(series(keys))
-
-
-def last_known(column: str, keys: Sequence[str] = BY_MUNICIPALITY) -> Column:
-    """The last non-null value up to the current row."""
-    so_far = series(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(column, ignorenulls=True).over(so_far)
+    window = series(keys)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {
+        name: (
+            F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
+            F.last(name, ignorenulls=True).over(so_far),
+        )
+        for name in columns
+    }
 
 
 def fill_backward_then_forward(
@@ -68,19 +72,17 @@ def fill_backward_then_forward(
 
     Taking the next value looks ahead: a series' first mean becomes that day's own measurement.
     """
-    return rows.withColumns(
-        {name: F.coalesce(name, next_known(name, keys), last_known(name, keys)) for name in columns}
-    )
+    neighbours = known_neighbours(columns, keys)
+    return rows.withColumns({name: F.coalesce(name, *neighbours[name]) for name in columns})
 
 
 def add_lags(rows: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add ``cases`` as it stood each of ``lags`` rows earlier."""
-    return rows.withColumns({lag_name(lag): F.lag("cases", lag).over(series()) for lag in lags})
+    window = series()
+    return rows.withColumns({lag_name(lag): F.lag("cases", lag).over(window) for lag in lags})
 
 
 def add_future_targets(rows: DataFrame, horizon: int = 1) -> DataFrame:
     """Add ``cases`` of each of the next ``horizon`` rows."""
-    steps = range(1, horizon + 1)
-    return rows.withColumns(
-        {lead_name(step): F.lead("cases", step).over(series()) for step in steps}
-    )
+    window, steps = series(), range(1, horizon + 1)
+    return rows.withColumns({lead_name(step): F.lead("cases", step).over(window) for step in steps})

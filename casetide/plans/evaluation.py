@@ -4,12 +4,12 @@ from datetime import timedelta
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, LAG_FEATURES, NAIVE_FORECAST, feature_groups, lag_name
 from casetide.functions.statistics import r2, rmse
-from casetide.models.forecaster import COMPARISON_TREES, TrainingSet, boosted_trees, random_forest
+from casetide.models.forecaster import SMALL_FOREST, TrainingSet, boosted_trees, random_forest
 from casetide.models.linear import fit_ridge
 from casetide.operators.ordering import (
     MUNICIPALITY_ORDER,
@@ -95,7 +95,7 @@ def rolling_origin_backtest(
         training = TrainingSet(rows.where(F.col("label_day") < start), features)
         if not training.size:
             return None
-        forecaster = training.fit(random_forest(COMPARISON_TREES))
+        forecaster = training.fit(random_forest(SMALL_FOREST))
         return forecaster.predict(rows.where(F.col("day").between(start, end))).select(
             *KEYS, F.lit(fold), F.lit(training.size), LABEL, "predicted"
         )
@@ -123,11 +123,11 @@ def tune_forest(spark: SparkSession, data: Locations, output_dir: str | None = N
 
     The holdout is never used. Of equally good settings the simplest forest wins.
     """
-    split = tables.split_features(Inputs(spark, data), TIME_ORDER).within_train()
+    split = ordered_split(tables.split_features(Inputs(spark, data), TIME_ORDER).train, TIME_ORDER)
     training = TrainingSet(split.train, feature_names(split.rows))
 
     def trial(max_depth: int, min_leaf_rows: int) -> dict:
-        forecaster = training.fit(random_forest(COMPARISON_TREES, max_depth, min_leaf_rows))
+        forecaster = training.fit(random_forest(SMALL_FOREST, max_depth, min_leaf_rows))
         scored = forecaster.predict(split.rows).withColumns(
             {
                 "fit_label": F.when(split.is_train, F.col(LABEL)),
@@ -162,24 +162,30 @@ def feature_group_ablation(spark: SparkSession, data: Locations) -> DataFrame:
         f"no_{group}": [name for name in features if name not in left_out]
         for group, left_out in feature_groups(features).items()
     }
-    training, forest = TrainingSet(split.train, features), random_forest(COMPARISON_TREES)
+    training, forest = TrainingSet(split.train, features), random_forest(SMALL_FOREST)
     fitted = in_parallel(spark, [partial(training.fit, forest, used) for used in variants.values()])
 
     scored = split.holdout
     for variant, forecaster in zip(variants, fitted):
         scored = forecaster.predict(scored, variant)
     scored = materialize(scored.unpivot(LABEL, list(variants), "variant", "predicted"))
-    sizes = small_table(
+    errors, correlations = in_parallel(
         spark,
-        [(name, len(used), split.train_rows, split.holdout_rows) for name, used in variants.items()],
-        "variant string, features int, train_rows bigint, holdout_rows bigint",
+        [
+            lambda: dict(scored.groupBy("variant").agg(_errors(LABEL, "predicted")).collect()),
+            lambda: dict(rank_correlation(scored, "variant", "predicted", LABEL).collect()),
+        ],
     )
-    errors = scored.groupBy("variant").agg(_errors(LABEL, "predicted"))
-    with_all = F.max(F.when(F.col("variant") == "all", F.col("rmse")))
-    return (
-        sizes.join(errors.select("variant", "predicted.*"), "variant")
-        .join(rank_correlation(scored, "variant", "predicted", LABEL), "variant")
-        .withColumn("rmse_change", F.col("rmse") - with_all.over(Window.partitionBy("train_rows")))
+    sizes = (split.train_rows, split.holdout_rows)
+    change = {name: errors[name].rmse - errors["all"].rmse for name in variants}
+    return small_table(
+        spark,
+        [
+            (name, len(used), *sizes, *errors[name], correlations[name], change[name])
+            for name, used in variants.items()
+        ],
+        "variant string, features int, train_rows bigint, holdout_rows bigint, rmse double, "
+        "r2 double, rank_correlation double, rmse_change double",
     )
 
 
@@ -194,7 +200,7 @@ def compare_model_families(
     training = TrainingSet(split.train, feature_names(split.rows))
     families = {
         "linear": partial(fit_ridge, training, penalty),
-        "forest": partial(training.fit, random_forest(COMPARISON_TREES)),
+        "forest": partial(training.fit, random_forest(SMALL_FOREST)),
         "boosted": partial(training.fit, boosted_trees()),
     }
     scored = split.holdout

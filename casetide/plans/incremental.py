@@ -105,7 +105,7 @@ def backfill_training_features(
         .hint("rebalance", "month")
         .sortWithinPartitions("month")
     )
-    months = {month.isoformat()[:7]: month for (month,) in rows.select("month").distinct().collect()}
+    months = {str(month)[:7]: month for (month,) in rows.select("month").distinct().collect()}
     finished = set(journal.latest.get("months", [])) - set(redo)
     journal.append({"months": sorted(finished)})
 

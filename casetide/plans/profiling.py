@@ -6,11 +6,12 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.columns import LABEL, MEASURES
+from casetide.columns import LABEL
 from casetide.functions.statistics import pearson
 from casetide.models.forecaster import feature_vector
 from casetide.operators.panel import feature_names
 from casetide.operators.scaling import Scaler
+from casetide.operators.weather import select_measures
 from casetide.operators.windows import calendar_days, with_day_number
 from casetide.plans import tables
 from casetide.runtime import small_table
@@ -19,15 +20,14 @@ from casetide.sources.inputs import Inputs, Locations
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def weather_case_lag_correlation(
-    spark: SparkSession, data: Locations, weeks: int = 8
-) -> DataFrame:
+def weather_case_lag_correlation(spark: SparkSession, data: Locations, weeks: int = 8) -> DataFrame:
     """Correlate each measure with the cases zero to eight weeks later, per municipality.
 
     A day is paired only if the later day has a reading too.
     """
     lags = range(0, 7 * weeks + 1, 7)
-    days = with_day_number(tables.readings_with_cases(Inputs(spark, data)))
+    days = tables.readings_with_cases(Inputs(spark, data))
+    measures = select_measures(days)
     later = F.array(*[F.max("cases").over(calendar_days(lag, lag)) for lag in lags])
     cases = F.col("later_cases")
     results = [
@@ -36,11 +36,12 @@ def weather_case_lag_correlation(
             F.count(F.when(cases.isNotNull(), F.col(measure))).alias("pairs"),
             pearson(F.col(measure), cases).alias("correlation"),
         )
-        for measure in MEASURES
+        for measure in measures
     ]
     return (
-        days.withColumn("later", later)
-        .select("municipality", *MEASURES, F.posexplode("later").alias("week", "later_cases"))
+        with_day_number(days)
+        .withColumn("later", later)
+        .select("municipality", *measures, F.posexplode("later").alias("week", "later_cases"))
         .groupBy("municipality", (F.col("week") * 7).alias("lag_days"))
         .agg(F.array(*results).alias("results"))
         .select("municipality", "lag_days", F.inline_outer("results"))

@@ -1,6 +1,6 @@
 """Show what cleaning drops, fills or distorts, so that none of it happens unseen."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LAGS, MEAN_WINDOWS, MEASURES, mean_name, mean_names
@@ -11,8 +11,8 @@ from casetide.operators.counts import daily_counts, delay_days, drop_undated, wi
 from casetide.operators.indicators import listed_municipalities
 from casetide.operators.joins import join_on_keys, latest_per_key
 from casetide.operators.panel import align_days
-from casetide.operators.weather import parse_readings, settle_days
-from casetide.operators.windows import last_known, next_known, trailing_means
+from casetide.operators.weather import parse_readings, select_measures, settle_days
+from casetide.operators.windows import known_neighbours, trailing_means
 from casetide.plans import tables
 from casetide.runtime import output_folder
 from casetide.sources.inputs import Inputs, Locations
@@ -198,9 +198,12 @@ def weather_fill_audit(spark: SparkSession, data: Locations) -> DataFrame:
     the panel.
     """
     origins = ("computed", "backfilled", "forward_filled", "unfilled")
+    readings = tables.readings(Inputs(spark, data))
+    measures = select_measures(readings)
+    neighbours = known_neighbours(mean_names(measures))
 
     def origin(mean: str) -> Column:
-        sources = (F.col(mean), next_known(mean), last_known(mean), F.lit(0.0))
+        sources = (F.col(mean), *neighbours[mean], F.lit(0.0))
         return F.coalesce(*[F.when(s.isNotNull(), name) for s, name in zip(sources, origins)])
 
     def tally(measure: str, size: int) -> Column:
@@ -212,10 +215,10 @@ def weather_fill_audit(spark: SparkSession, data: Locations) -> DataFrame:
             F.count_if(F.isnull(measure)).alias("missing_values"),
         )
 
-    tallies = F.array(*[tally(measure, size) for measure in MEASURES for size in MEAN_WINDOWS])
+    tallies = F.array(*[tally(measure, size) for measure in measures for size in MEAN_WINDOWS])
     return (
-        trailing_means(tables.readings(Inputs(spark, data)), MEASURES)
-        .withColumns({mean: origin(mean) for mean in mean_names()})
+        trailing_means(readings, measures)
+        .withColumns({mean: origin(mean) for mean in neighbours})
         .groupBy("municipality")
         .agg(tallies.alias("tallies"))
         .select("municipality", F.inline("tallies"))
@@ -225,8 +228,9 @@ def weather_fill_audit(spark: SparkSession, data: Locations) -> DataFrame:
 def _days_between_readings(inputs: Inputs) -> DataFrame:
     """Days with cases or weather, each with the last reading up to it and the next one after it."""
     days = align_days(tables.readings(inputs).select(*KEYS), tables.counts(inputs))
+    following, preceding = known_neighbours(["reading"])["reading"]
     return (
         days.withColumn("reading", F.when(F.col("has_reading"), F.col("day")))
-        .withColumns({"last_reading": last_known("reading"), "next_reading": next_known("reading")})
+        .withColumns({"last_reading": preceding, "next_reading": following})
         .withColumn("enclosed", F.col("last_reading") < F.col("next_reading"))
     )

@@ -10,13 +10,13 @@ from casetide.operators.ordering import ordered_split
 from casetide.operators.panel import feature_names
 from casetide.operators.scaling import Scaler
 from casetide.plans import tables
-from casetide.runtime import output_folder, small_table
+from casetide.runtime import materialize, output_folder, small_table
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.stages import write_report, write_table
 
 
 def exponential_smoothing_forecast(spark: SparkSession, data: Locations) -> DataFrame:
-    """Forecast each municipality from its counts alone, with the smoothing weight that fits best."""
+    """Forecast each municipality from its counts alone, with its best smoothing weight."""
     return smooth_series(tables.cases_by_panel_day(Inputs(spark, data)))
 
 
@@ -27,10 +27,12 @@ def poisson_case_regression(
 
     Means are standardized and lags enter as ln(1 + x). ``convergence.json`` says how the fit ended.
     """
-    train = ordered_split(tables.features_without_indicators(Inputs(spark, data))).train
+    features = materialize(tables.features_without_indicators(Inputs(spark, data)))
+    train = ordered_split(features).train
     inputs = [*mean_names(), *LAG_FEATURES, "sin_mes", "cos_mes"]
-    rows = Scaler.fit(train, mean_names()).transform(train)
-    fit = fit_poisson(rows.withColumns({lag: F.log1p(lag) for lag in LAG_FEATURES}), inputs, penalty)
+    scaled = Scaler.fit(train, mean_names()).transform(train)
+    rows = scaled.withColumns({lag: F.log1p(lag) for lag in LAG_FEATURES})
+    fit = fit_poisson(rows, inputs, penalty)
 
     outcome = {"converged": False, "iterations": 0}
     terms = {}

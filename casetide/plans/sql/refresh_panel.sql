@@ -9,9 +9,9 @@ WITH own AS (
         avg(wind_ms) OVER rows_7 AS wind_ms_media_movel_7d,
         avg(wind_ms) OVER rows_10 AS wind_ms_media_movel_10d
     FROM upsert_weather_readings
-    WINDOW
-        rows_7 AS (PARTITION BY municipality ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
-        rows_10 AS (PARTITION BY municipality ORDER BY day ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+    WINDOW series AS (PARTITION BY municipality ORDER BY day),
+        rows_7 AS (series ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+        rows_10 AS (series ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
 ), filled_backward AS (
     SELECT municipality, day,
         last_value(COLUMNS('media') IGNORE NULLS) OVER (PARTITION BY municipality ORDER BY day DESC)

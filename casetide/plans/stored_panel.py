@@ -79,7 +79,7 @@ def merge_readings(store: TableStore, files: DataFrame) -> DataFrame:
     values = F.struct(*MEASURES)
     stored = (
         store.read(READINGS)
-        .join(lines, list(KEYS), "left_semi")
+        .join(lines.select(*KEYS).distinct(), list(KEYS), "left_semi")
         .select(*KEYS, values.alias("old_values"), F.col("delivery").alias("old_delivery"))
     )
     action = (

@@ -1,4 +1,7 @@
-"""The intermediate tables that many jobs start from, as lazy plans over the archive."""
+"""The intermediate tables that many jobs start from.
+
+They come from the archive tables or, for a source that has no archive, from its delivered files.
+"""
 
 from collections.abc import Sequence
 
@@ -7,18 +10,27 @@ from pyspark.sql import DataFrame
 from casetide.columns import KEYS
 from casetide.operators.cleaning import fill_missing
 from casetide.operators.counts import daily_counts
+from casetide.operators.deliveries import measures_found, parse_station_files
 from casetide.operators.indicators import numeric_indicators
 from casetide.operators.ordering import MUNICIPALITY_ORDER, Split, ordered_split
 from casetide.operators.panel import build_features, join_attributes, join_counts
-from casetide.operators.weather import clean_readings, filled_means
+from casetide.operators.weather import clean_readings, delivered_readings, filled_means
+from casetide.runtime import materialize
 from casetide.sources.inputs import Inputs
+from casetide.sources.notification_files import read_notifications
 
 
 def counts(inputs: Inputs) -> DataFrame:
+    if inputs.has("notification_files") and not inputs.has("notifications"):
+        return daily_counts(read_notifications(inputs.notification_files()))
     return daily_counts(inputs.notifications())
 
 
 def readings(inputs: Inputs) -> DataFrame:
+    if inputs.has("weather_files") and not inputs.has("weather_readings"):
+        lines, _ = parse_station_files(inputs.weather_files())
+        measures = measures_found(lines)
+        return delivered_readings(lines, measures).select(*KEYS, *measures)
     return clean_readings(inputs.weather_readings())
 
 
@@ -49,4 +61,4 @@ def features_without_indicators(inputs: Inputs) -> DataFrame:
 
 
 def split_features(inputs: Inputs, order_by: Sequence[str] = MUNICIPALITY_ORDER) -> Split:
-    return ordered_split(features(inputs), order_by)
+    return ordered_split(materialize(features(inputs)), order_by)

@@ -11,10 +11,10 @@ from casetide.columns import KEYS, LABEL
 from casetide.functions.statistics import r2, rmse
 from casetide.models.forecaster import Forecaster, TrainingSet, random_forest
 from casetide.models.persistence import load_model, save_model
-from casetide.operators.ordering import Split, ordered_split
+from casetide.operators.ordering import Split, number_rows, ordered_split
 from casetide.operators.panel import build_features, feature_names
 from casetide.plans import deliveries, preparation, tables
-from casetide.runtime import in_parallel, output_folder, small_table
+from casetide.runtime import in_parallel, materialize, output_folder, small_table
 from casetide.sources.filesystem import Journal, is_complete
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.stages import read_panel, write_predictions, write_report
@@ -74,12 +74,9 @@ def prepare_and_train(
     panel_size = panel.agg(
         F.count("*"), F.count_distinct("municipality"), F.coalesce(F.sum("cases"), F.lit(0))
     )
+    split = ordered_split(materialize(build_features(panel)))
     size, run = in_parallel(
-        spark,
-        [
-            panel_size.first,
-            lambda: train_and_evaluate(ordered_split(build_features(panel)), folder, forest),
-        ],
+        spark, [panel_size.first, lambda: train_and_evaluate(split, folder, forest)]
     )
     journal.append({"step": "finished"})
     figures = [run.metrics[name] for name in ("train_rows", "holdout_rows", "rmse", "r2")]
@@ -139,10 +136,12 @@ def train_and_evaluate(
 ) -> TrainingRun:
     """Fit on a split table, and write model, holdout predictions and metrics to ``folder``."""
     spark = split.rows.sparkSession
-    forecaster = fit_forest(split, forest)
-    scored = forecaster.predict(split.holdout).select(
+    forecaster, (holdout, _) = in_parallel(
+        spark, [lambda: fit_forest(split, forest), lambda: number_rows(split.holdout, KEYS)]
+    )
+    scored = forecaster.predict(holdout).select(
         *KEYS,
-        (F.col(split.position) - split.train_rows - 1).alias("sample_index"),
+        (F.col("position") - 1).alias("sample_index"),
         F.col(LABEL).alias("actual"),
         "predicted",
     )
@@ -163,7 +162,7 @@ def train_and_evaluate(
 
 
 def serving_model(inputs: Inputs, model_dir: str | None, folder: str) -> Forecaster:
-    """Load the model in ``model_dir``. If none is named, first train one and save it in ``folder``."""
+    """Load the model in ``model_dir``, or else one newly trained and saved in ``folder``."""
     if model_dir:
         return load_model(inputs.spark, model_dir)
     return _train_save_load(tables.split_features(inputs), folder)

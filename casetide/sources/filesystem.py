@@ -20,7 +20,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).isFile()
+    return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -40,6 +40,9 @@ RAW_NAMES = {
     "request_uploads": "request_uploads",
 }
 
+# By default Spark cuts no smaller splits from a file than this.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 Locations = str | Mapping[str, str]
 
 
@@ -74,7 +77,7 @@ class Inputs:
         return self.table("notifications")
 
     def weather_readings(self) -> DataFrame:
-        return self.table("weather_readings")
+        return self._spread("weather_readings", "file_name", "line_no")
 
     def notification_files(self) -> DataFrame:
         return self._delivered_files("notification_files", quoted=True)
@@ -105,9 +108,18 @@ class Inputs:
 
     def _delivered_files(self, name: str, quoted: bool) -> DataFrame:
         if self.is_table(name):
-            return as_whole_files(self.table(name))
+            return as_whole_files(self._spread(name, "file_name"))
         return read_folder(self.spark, self.path(name), quoted=quoted)
 
+    def _spread(self, name: str, *row_id: str) -> DataFrame:
+        """A table that is costly to parse, dealt out to all cores if its scan cannot fill them.
+
+        A table of any real size has enough splits, and is left alone.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = filesystem.size_in_bytes(self.spark, self.path(name)) < cores * _MIN_SPLIT_BYTES
+        return self.table(name).repartition(cores, *row_id) if is_small else self.table(name)
+
     def _find(self, name: str) -> str | None:
         if isinstance(self._data, Mapping):
             return self._data.get(name)

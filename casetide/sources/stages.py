@@ -24,6 +24,9 @@ _CSV = {
 # A CSV file with quoted line breaks is read by one task, so none may grow large.
 _ROWS_PER_CSV_FILE = 1_000_000
 
+# A glob for the names that start with neither "part-", "_" nor ".".
+_NOT_FROM_SPARK = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
+
 # Panel columns that are not doubles.
 _PANEL_TYPES = {"municipality": "string", "day": "date", "cases": "long"}
 
@@ -40,7 +43,7 @@ def read_stage(spark: SparkSession, path: str, schema: StructType, sep: str = ";
         raise FileNotFoundError(f"no finished output at {path}")
     reader = spark.read.schema(schema).options(**_CSV, multiLine=True, mode="FAILFAST")
     # With a null marker that never occurs, only an unquoted empty field reads as null.
-    return reader.csv(path, sep=sep, nullValue="￿")
+    return reader.csv(path, sep=sep, nullValue="\N{OBJECT REPLACEMENT CHARACTER}null")
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +80,9 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier Spark output at ``path``, and nothing else."""
-    not_from_spark = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
-    if stranger := filesystem.last_name(frame.sparkSession, path, not_from_spark):
-        raise FileExistsError(f"{path} holds {stranger}, which no job wrote; not replacing it")
+    spark = frame.sparkSession
+    if filesystem.is_file(spark, path) or filesystem.last_name(spark, path, _NOT_FROM_SPARK):
+        raise FileExistsError(f"{path} holds files that no job wrote; not replacing it")
     return frame.write.mode("overwrite").option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
     )

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casetide.columns import LABEL
 from casetide.functions.statistics import rmse
+from casetide.models.forecaster import SMALL_FOREST, random_forest
 from casetide.models.registry import ModelRegistry
 from casetide.operators.ordering import TIME_ORDER, ordered_split
 from casetide.operators.panel import build_features
@@ -46,7 +47,8 @@ def challenge(
     """
     if any(record["deliveries"] == deliveries for record in registry.versions):
         return
-    split = ordered_split(build_features(panel), TIME_ORDER)
+    split = ordered_split(materialize(build_features(panel)), TIME_ORDER)
+    forest = forest or random_forest(SMALL_FOREST)
     challenger, serving = in_parallel(
         panel.sparkSession, [lambda: fit_forest(split, forest), registry.load_serving]
     )

@@ -10,6 +10,15 @@ from casetide.sources.store import TableStore
 
 Apply = Callable[[TableStore, DataFrame], object]
 
+# State without a watermark outgrows any heap, so it goes to disk unless the session says otherwise.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start(stream: DataFrame, folder: str, apply: Apply, every: str | None = None) -> StreamingQuery:
     """Call ``apply`` for each batch, and commit its upserts together with the batch's number.
@@ -31,12 +40,16 @@ def start(stream: DataFrame, folder: str, apply: Apply, every: str | None = None
         store.commit(batches=number + 1)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{folder}/checkpoint")
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    # A query copies the session's settings when it starts, so they need not outlast the call.
+    defaults = {key: value for key, value in _STATE.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in defaults.items():
+            spark.conf.set(key, value)
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    finally:
+        for key in defaults:
+            spark.conf.unset(key)
 
 
 def upsert_into(table: str, keys: Sequence[str]) -> Apply:

@@ -4,13 +4,17 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader
 
 from casetide.sources import filesystem
 from casetide.sources.folders import CSV_FILES, file_contents
 from casetide.sources.inputs import Inputs
 
 BATCHES = 3
-_FILES_PER_BATCH = 4
+_FILES_PER_BATCH = 6
+
+# By default Spark ignores a file that lands with a timestamp more than a week old.
+_ANY_AGE = "36500d"
 
 
 def read_stream(
@@ -22,22 +26,24 @@ def read_stream(
     of a file, so a table that is one file is first cut into several under ``folder``.
     """
     spark, path = inputs.spark, inputs.path(name)
-    if inputs.is_table(name):
-        source, options = "parquet", {}
-        table = inputs.table(name).select(*columns)
-        if filesystem.is_file(spark, path):
-            path = f"{folder}/landing/{name}"
-            _cut_once(table, path, batches * _FILES_PER_BATCH)
-        backlog = spark.read.schema(table.schema).parquet(path)
-    else:
-        source, options = "binaryFile", {"pathGlobFilter": CSV_FILES}
-        backlog = spark.read.load(path, source, **options)
-
-    files_per_batch = max(1, math.ceil(len(backlog.inputFiles()) / batches))
-    stream = spark.readStream.load(
-        path, source, backlog.schema, maxFilesPerTrigger=files_per_batch, **options
+    if not inputs.is_table(name):
+        backlog = spark.read.load(path, "binaryFile", pathGlobFilter=CSV_FILES)
+        # Without recursive lookup, brackets in one name make Spark read the other files twice.
+        reader = _paced(backlog, batches).option("recursiveFileLookup", True)
+        return file_contents(reader.load(f"{path}/{CSV_FILES}", "binaryFile")).select(*columns)
+
+    table = inputs.table(name).select(*columns)
+    if filesystem.is_file(spark, path):
+        path = f"{folder}/landing/{name}"
+        _cut_once(table, path, batches * _FILES_PER_BATCH)
+    return _paced(spark.read.schema(table.schema).parquet(path), batches).parquet(path)
+
+
+def _paced(backlog: DataFrame, batches: int) -> DataStreamReader:
+    return backlog.sparkSession.readStream.schema(backlog.schema).options(
+        maxFilesPerTrigger=max(1, math.ceil(len(backlog.inputFiles()) / batches)),
+        maxFileAge=_ANY_AGE,
     )
-    return stream if inputs.is_table(name) else file_contents(stream).select(*columns)
 
 
 def _cut_once(table: DataFrame, path: str, files: int) -> None:

@@ -39,8 +39,9 @@ def start_file_upserts(files: DataFrame, folder: str, every: str | None = None)
         lines, rejects = parse_station_files(as_whole_files(batch))
         days = delivered_readings(lines)
         if READINGS in store:
+            named = lines.select(*KEYS).distinct()
             days = (
-                days.unionByName(store.read(READINGS).join(lines, list(KEYS), "left_semi"))
+                days.unionByName(store.read(READINGS).join(named, list(KEYS), "left_semi"))
                 .groupBy(*KEYS)
                 .agg(
                     F.max(F.struct(*PRECEDENCE, *MEASURES)).alias("winner"),
@@ -128,7 +129,8 @@ def stream_current_weather_means(
 ) -> DataFrame:
     """Keep each municipality's means over its latest 7 and 10 readings ready for scoring."""
     folder = f"{output_folder(spark, output_dir, 'stream')}/current_means_stream"
-    query = start_current_means(read_stream(Inputs(spark, data), "weather_readings", folder), folder)
+    lines = read_stream(Inputs(spark, data), "weather_readings", folder)
+    query = start_current_means(lines, folder)
     return sink.read_when_caught_up(spark, query, folder, CURRENT_MEANS).drop("history")
 
 
