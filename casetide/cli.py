@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from casetide.jobs import all_jobs
 from casetide.session import local_session
 from casetide.sources.inputs import RAW_NAMES, SCHEMAS
-from casetide.sources.stages import write_table
 
 _FOLDERS = {
     "output_dir": "where the job writes its stages, tables and reports",
@@ -31,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     folders = {name: value for name, value in vars(options).items() if name in _FOLDERS}
     result = all_jobs()[options.job](spark, options.data or dict(options.input), **folders)
     if options.result:
-        result = write_table(result, options.result)
+        result.write.parquet(options.result)
+        result = spark.read.parquet(options.result)
     result.show(truncate=False)
 
 
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
             if folder in inspect.signature(job).parameters:
                 flag = "--" + folder.replace("_", "-")
                 command.add_argument(flag, metavar="FOLDER", help=purpose)
-        command.add_argument("--result", metavar="FOLDER", help="save the result as Parquet")
+        command.add_argument("--result", metavar="FOLDER", help="a new folder for the result")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     return parser
 

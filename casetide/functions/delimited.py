@@ -15,6 +15,7 @@ _SPACE = r"\p{IsWhite_Space}"
 # Possessive quantifiers keep matching linear in time and flat in stack depth.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
 def without_mark(text: Column) -> Column:
@@ -29,10 +30,21 @@ def split_lines(content: Column) -> Column:
 
 def split_records(content: Column) -> Column:
     """The non-empty records of a comma CSV. A line break inside quotes starts no new record."""
-    record = rf"({_FIELD}(?:,{_FIELD})*+)(?:{_LINE_END}|\z)"
+    record = rf"({_RECORD})(?:{_LINE_END}|\z)"
     return F.array_remove(F.regexp_extract_all(without_mark(content), F.lit(record), 1), "")
 
 
+def up_to_first_record(content: Column, quoted: bool) -> Column:
+    """The start of a file, up to and including the line end of its header."""
+    return F.regexp_extract(content, rf"\A{BYTE_ORDER_MARK}?+(?:{_LINE_END})*+{_whole(quoted)}", 0)
+
+
+def split_stretches(text: Column, quoted: bool, records: int) -> Column:
+    """``text`` cut after every so many records, with nothing left out."""
+    stretch = f"(?:{_whole(quoted)}){{1,{records}}}+"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(stretch), 0), "")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a comma CSV record, still with their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
@@ -49,3 +61,8 @@ def normalize_title(title: Column) -> Column:
     trimmed = F.regexp_replace(title, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
     words = F.regexp_replace(trimmed, rf"[^\p{{L}}\p{{N}}_{_SPACE}]", "")
     return F.regexp_replace(words, f"{_SPACE}+", "_")
+
+
+def _whole(quoted: bool) -> str:
+    """The pattern of one record with its line end."""
+    return (_RECORD if quoted else r"[^\n]*+") + rf"(?:{_LINE_END}|\z)"

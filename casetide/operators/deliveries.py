@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, MEASURES, mean_names
 from casetide.operators.counts import with_keys
-from casetide.operators.weather import filled_means, kept, settle_days
+from casetide.operators.weather import filled_means, settle_days
 from casetide.runtime import materialize
 from casetide.sources.notification_files import read_notifications
 from casetide.sources.weather_files import measure_value, read_measurements
@@ -41,8 +41,11 @@ def parse_station_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def winning_lines(lines: DataFrame) -> DataFrame:
-    """Each municipality and day's winning line, with all of its ``measures`` and ``values``."""
-    return kept(settle_days(lines, ["measures", "values"]))
+    """Each municipality and day's winning line, with all of its ``measures`` and ``values``.
+
+    A day that is won by a file without any measure has no reading.
+    """
+    return settle_days(lines, ["measures", "values"]).where(F.size("measures") > 0)
 
 
 def measures_found(lines: DataFrame) -> list[str]:

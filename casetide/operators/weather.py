@@ -9,7 +9,7 @@ from casetide.columns import KEYS, MEASURES, mean_names
 from casetide.functions.codes import key_from_filename
 from casetide.functions.parsing import parse_decimal_comma, parse_iso_date
 from casetide.operators.windows import fill_backward_then_forward, trailing_means
-from casetide.sources.weather_files import DATE_COLUMN, measure_value
+from casetide.sources.weather_files import DATE_COLUMN
 
 # Among the valid lines of one municipality and day, the one that sorts last by these wins.
 PRECEDENCE = ("received_at", "file_name", "line_no")
@@ -79,12 +79,6 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return kept(settle_days(parse_readings(raw))).select(*KEYS, *MEASURES)
 
 
-def delivered_readings(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The winning line of each municipality and day in station files, one column per measure."""
-    wide = lines.select(*KEYS, *PRECEDENCE, "fault", *map(measure_value, measures))
-    return kept(settle_days(wide, measures))
-
-
 def select_measures(readings: DataFrame) -> list[str]:
     """The measures of a table of readings: every column but the keys and the cases."""
     return [name for name in readings.columns if name not in (*KEYS, "cases")]

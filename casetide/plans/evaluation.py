@@ -78,6 +78,7 @@ def rolling_origin_backtest(
     output_dir: str | None = None,
     folds: int = 3,
     fold_days: int = 28,
+    trees: int = SMALL_FOREST,
 ) -> DataFrame:
     """Predict the last three four-week periods, each with a forest that knows only earlier days.
 
@@ -95,7 +96,7 @@ def rolling_origin_backtest(
         training = TrainingSet(rows.where(F.col("label_day") < start), features)
         if not training.size:
             return None
-        forecaster = training.fit(random_forest(SMALL_FOREST))
+        forecaster = training.fit(random_forest(trees))
         return forecaster.predict(rows.where(F.col("day").between(start, end))).select(
             *KEYS, F.lit(fold), F.lit(training.size), LABEL, "predicted"
         )
@@ -118,7 +119,9 @@ def rolling_origin_backtest(
     return results
 
 
-def tune_forest(spark: SparkSession, data: Locations, output_dir: str | None = None) -> DataFrame:
+def tune_forest(
+    spark: SparkSession, data: Locations, output_dir: str | None = None, trees: int = SMALL_FOREST
+) -> DataFrame:
     """Choose depth and leaf size on the last fifth of the training days, and save the choice.
 
     The holdout is never used. Of equally good settings the simplest forest wins.
@@ -127,7 +130,7 @@ def tune_forest(spark: SparkSession, data: Locations, output_dir: str | None = N
     training = TrainingSet(split.train, feature_names(split.rows))
 
     def trial(max_depth: int, min_leaf_rows: int) -> dict:
-        forecaster = training.fit(random_forest(SMALL_FOREST, max_depth, min_leaf_rows))
+        forecaster = training.fit(random_forest(trees, max_depth, min_leaf_rows))
         scored = forecaster.predict(split.rows).withColumns(
             {
                 "fit_label": F.when(split.is_train, F.col(LABEL)),
@@ -154,7 +157,9 @@ def tune_forest(spark: SparkSession, data: Locations, output_dir: str | None = N
     )
 
 
-def feature_group_ablation(spark: SparkSession, data: Locations) -> DataFrame:
+def feature_group_ablation(
+    spark: SparkSession, data: Locations, trees: int = SMALL_FOREST
+) -> DataFrame:
     """Retrain without each group of features in turn, to see what it adds on later days."""
     split = tables.split_features(Inputs(spark, data), TIME_ORDER)
     features = feature_names(split.rows)
@@ -162,7 +167,7 @@ def feature_group_ablation(spark: SparkSession, data: Locations) -> DataFrame:
         f"no_{group}": [name for name in features if name not in left_out]
         for group, left_out in feature_groups(features).items()
     }
-    training, forest = TrainingSet(split.train, features), random_forest(SMALL_FOREST)
+    training, forest = TrainingSet(split.train, features), random_forest(trees)
     fitted = in_parallel(spark, [partial(training.fit, forest, used) for used in variants.values()])
 
     scored = split.holdout
@@ -190,7 +195,11 @@ def feature_group_ablation(spark: SparkSession, data: Locations) -> DataFrame:
 
 
 def compare_model_families(
-    spark: SparkSession, data: Locations, output_dir: str | None = None, penalty: float = 0.01
+    spark: SparkSession,
+    data: Locations,
+    output_dir: str | None = None,
+    penalty: float = 0.01,
+    trees: int = SMALL_FOREST,
 ) -> DataFrame:
     """Predict the same later days with a ridge regression, a forest and boosted trees.
 
@@ -200,7 +209,7 @@ def compare_model_families(
     training = TrainingSet(split.train, feature_names(split.rows))
     families = {
         "linear": partial(fit_ridge, training, penalty),
-        "forest": partial(training.fit, random_forest(SMALL_FOREST)),
+        "forest": partial(training.fit, random_forest(trees)),
         "boosted": partial(training.fit, boosted_trees()),
     }
     scored = split.holdout

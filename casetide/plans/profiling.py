@@ -83,15 +83,15 @@ def approx_feature_quantiles(
     """
     rows = tables.features(Inputs(spark, data))
     variables = [*feature_names(rows), LABEL]
-    shares = F.lit([percent / 100 for percent in PERCENTS])
-    estimates = [
-        F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias(name)
-        for name in variables
-    ]
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "values"))
+    shares = [percent / 100 for percent in PERCENTS]
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "estimates"))
     return (
-        rows.agg(F.count("*").alias("row_count"), *estimates)
-        .unpivot("row_count", variables, "variable", "values")
-        .select("variable", "row_count", by_percent.alias("percent", "value"))
-        .select("variable", "percent", "row_count", "value")
+        rows.select(F.posexplode(F.array(*variables).cast("array<double>")).alias("index", "x"))
+        .groupBy("index")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.percentile_approx("x", shares, accuracy).alias("estimates"),
+        )
+        .select("*", by_percent.alias("percent", "value"))
+        .select(F.get(F.lit(variables), "index").alias("variable"), "percent", "row_count", "value")
     )

@@ -98,11 +98,11 @@ def approx_reporting_delays(
 
     A delay runs from the midnight that starts the notified day; negative ones are left out.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.col("day").cast("timestamp_ntz"), "received_at")
+    seconds = (F.col("received_at") - F.col("day").cast("timestamp_ntz")).cast("decimal(18, 6)")
     shares = [percent / 100 for percent in DELAY_PERCENTS]
     return (
         located(drop_undated(Inputs(spark, data).notifications()))
-        .withColumn("hours", micros / 3_600_000_000)
+        .withColumn("hours", seconds.cast("double") / 3600)
         .where(F.col("hours") >= 0)
         .groupBy("municipality")
         .agg(

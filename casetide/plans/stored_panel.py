@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, MEASURES
-from casetide.operators.deliveries import count_exports, parse_station_files
+from casetide.operators.deliveries import count_exports, parse_station_files, winning_lines
 from casetide.operators.joins import join_on_keys
 from casetide.operators.panel import join_attributes, join_counts
-from casetide.operators.weather import PRECEDENCE, delivered_readings, filled_means
+from casetide.operators.weather import PRECEDENCE, filled_means
 from casetide.plans import tables
 from casetide.runtime import in_parallel, materialize
 from casetide.sources.inputs import Inputs
 from casetide.sources.store import TableStore
+from casetide.sources.weather_files import measure_value
 
 COUNTS = "counts"
 READINGS = "readings"
@@ -75,7 +76,9 @@ def merge_readings(store: TableStore, files: DataFrame) -> DataFrame:
     """
     files = _unseen(store, APPLIED_STATION_FILES, files)
     lines, rejects = parse_station_files(files)
-    delivered = delivered_readings(lines).withColumn("delivery", F.struct(*PRECEDENCE))
+    delivered = winning_lines(lines).select(
+        *KEYS, *map(measure_value, MEASURES), F.struct(*PRECEDENCE).alias("delivery")
+    )
     values = F.struct(*MEASURES)
     stored = (
         store.read(READINGS)

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from casetide.columns import KEYS
 from casetide.operators.cleaning import fill_missing
 from casetide.operators.counts import daily_counts
-from casetide.operators.deliveries import measures_found, parse_station_files
+from casetide.operators.deliveries import measures_found, parse_station_files, winning_lines
 from casetide.operators.indicators import numeric_indicators
 from casetide.operators.ordering import MUNICIPALITY_ORDER, Split, ordered_split
 from casetide.operators.panel import build_features, join_attributes, join_counts
-from casetide.operators.weather import clean_readings, delivered_readings, filled_means
+from casetide.operators.weather import clean_readings, filled_means
 from casetide.runtime import materialize
 from casetide.sources.inputs import Inputs
 from casetide.sources.notification_files import read_notifications
+from casetide.sources.weather_files import measure_value
 
 
 def counts(inputs: Inputs) -> DataFrame:
@@ -29,8 +30,7 @@ def counts(inputs: Inputs) -> DataFrame:
 def readings(inputs: Inputs) -> DataFrame:
     if inputs.has("weather_files") and not inputs.has("weather_readings"):
         lines, _ = parse_station_files(inputs.weather_files())
-        measures = measures_found(lines)
-        return delivered_readings(lines, measures).select(*KEYS, *measures)
+        return winning_lines(lines).select(*KEYS, *map(measure_value, measures_found(lines)))
     return clean_readings(inputs.weather_readings())
 
 

@@ -1,8 +1,7 @@
-"""Read a folder of raw CSV files as a table of file contents.
+"""Read a folder of raw CSV files as pieces (see ``casetide.sources.pieces``).
 
-An ordinary file becomes one row, with no shuffle. A large one is scanned by many tasks and cut
-between records into pieces that each start with the file's header, so that code further on can
-treat a piece as a small file.
+An ordinary file is read by one task, with no shuffle. A large one is scanned by many, and its
+lines are put together into pieces that end between records.
 """
 
 from urllib.parse import unquote
@@ -12,21 +11,13 @@ from pyspark.sql import functions as F
 
 from casetide.functions.delimited import without_mark
 from casetide.runtime import materialize, small_table
+from casetide.sources.pieces import cut_contents
 
 CSV_FILES = "*.[cC][sS][vV]"
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 PIECE_LINES = 20_000
 
 
-def as_whole_files(files: DataFrame) -> DataFrame:
-    """Give rows that each hold a whole file the two columns that describe a piece.
-
-    ``line_offset`` turns a line's number in the piece into its number in the file, and
-    ``continued`` is true for every piece of a file but the first.
-    """
-    return files.withColumns({"line_offset": F.lit(0).cast("bigint"), "continued": F.lit(False)})
-
-
 def file_contents(scan: DataFrame) -> DataFrame:
     """Name, modification time and UTF-8 text from a batch or streaming ``binaryFile`` scan."""
     content = F.make_valid_utf8(F.col("content").cast("string"))
@@ -41,24 +32,23 @@ def read_folder(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     piece_lines: int = PIECE_LINES,
 ) -> DataFrame:
-    """The CSV files of ``folder``: file_name, received_at, content, line_offset, continued.
+    """The pieces of the CSV files in ``folder``.
 
     A file counts as received when it was last modified. ``quoted`` says that fields may hold line
     breaks inside double quotes, where a large file must not be cut.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(folder)
     is_large = F.col("length") > whole_file_bytes
-    files = as_whole_files(
-        file_contents(scan.where(~is_large)).unionByName(
-            _zero_byte_files(scan), allowMissingColumns=True
-        )
+    ordinary = file_contents(scan.where(~is_large))
+    files = cut_contents(
+        ordinary.unionByName(_zero_byte_files(scan), allowMissingColumns=True), quoted
     )
     if scan.where(is_large).isEmpty():
         return files
     large = spark.read.text(folder, pathGlobFilter=CSV_FILES, lineSep="\n").where(
         F.col("_metadata.file_size") > whole_file_bytes
     )
-    return files.unionByName(_cut_into_pieces(large, quoted, piece_lines))
+    return files.unionByName(_gather_pieces(large, quoted, piece_lines))
 
 
 def _file_identity() -> list[Column]:
@@ -78,7 +68,7 @@ def _zero_byte_files(scan: DataFrame) -> DataFrame:
     return unopened.withColumn("content", F.lit(""))
 
 
-def _cut_into_pieces(scan: DataFrame, quoted: bool, piece_lines: int) -> DataFrame:
+def _gather_pieces(scan: DataFrame, quoted: bool, piece_lines: int) -> DataFrame:
     # A file scan yields the same splits and line order every time, so ``slot`` is repeatable.
     lines = scan.select(
         *_file_identity(),
@@ -112,7 +102,7 @@ def _describe_runs(lines: DataFrame, quoted: bool, piece_lines: int) -> DataFram
 
     A line with an odd number of quotes opens or closes a field that spans lines. The head of a run
     that starts inside such a field (``spills_until``) belongs to the run that opened it
-    (``spills_from``). A full run that never closes the field shows that the quote was a stray one.
+    (``spills_from``). A quote that stays open for more than ``piece_lines`` lines is a stray one.
     """
     line = F.col("line")
     toggles = F.lit(quoted) & (F.regexp_count(line, F.lit('"')) % 2 == 1)
@@ -127,13 +117,16 @@ def _describe_runs(lines: DataFrame, quoted: bool, piece_lines: int) -> DataFram
     in_file = Window.partitionBy("file_name").orderBy("split", "run")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-    head = F.coalesce("first_toggle", F.when(F.col("lines") < piece_lines, F.col("last_slot")))
-    opener = F.when(F.col("toggles") > 0, F.col("lines_before"))
+    extent = F.struct("lines_before", (F.col("lines_before") + F.col("lines")).alias("end"))
+    opener = F.last(F.when(F.col("toggles") > 0, extent), ignorenulls=True).over(earlier)
+    inside_quotes = (F.sum("toggles").over(earlier) % 2 == 1) & (
+        F.col("lines_before") - opener["end"] < piece_lines
+    )
     described = runs.withColumns(
         {
             "header": F.first("first_text", ignorenulls=True).over(earlier),
-            "spills_until": F.when(F.sum("toggles").over(earlier) % 2 == 1, head),
-            "spills_from": F.last(opener, ignorenulls=True).over(earlier),
+            "spills_until": F.when(inside_quotes, F.coalesce("first_toggle", "last_slot")),
+            "spills_from": opener["lines_before"],
             "is_last": F.lead("run").over(in_file).isNull(),
         }
     )

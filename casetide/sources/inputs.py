@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.sources import filesystem
-from casetide.sources.folders import as_whole_files, file_contents, read_folder
+from casetide.sources.folders import file_contents, read_folder
 from casetide.sources.indicator_file import read_attributes
+from casetide.sources.pieces import cut_contents, deal_out
 
 SCHEMAS = {
     "notifications": (
@@ -43,6 +44,9 @@ RAW_NAMES = {
 # By default Spark cuts no smaller splits from a file than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
+# A cell holds at most 2 GB, so in a table of files that is larger than this no one file matters.
+_LOPSIDED_UP_TO_BYTES = 16 * 1024**3
+
 Locations = str | Mapping[str, str]
 
 
@@ -71,13 +75,23 @@ class Inputs:
         return name not in RAW_NAMES or self.path(name).rstrip("/").endswith(".parquet")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """A Parquet table under its declared schema. Spark would read a missing column as null."""
+        path = self.path(name)
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        present = {column.lower() for column in self.spark.read.parquet(path).columns}
+        if missing := [column for column in table.columns if column not in present]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        return table
 
     def notifications(self) -> DataFrame:
         return self.table("notifications")
 
     def weather_readings(self) -> DataFrame:
-        return self._spread("weather_readings", "file_name", "line_no")
+        """Parsing is costly, so a table too small to give each core a split is dealt out."""
+        lines, cores = self.table("weather_readings"), self.spark.sparkContext.defaultParallelism
+        if self._size("weather_readings") < cores * _MIN_SPLIT_BYTES:
+            return lines.repartition(cores, "file_name", "line_no")
+        return lines
 
     def notification_files(self) -> DataFrame:
         return self._delivered_files("notification_files", quoted=True)
@@ -107,18 +121,13 @@ class Inputs:
         )
 
     def _delivered_files(self, name: str, quoted: bool) -> DataFrame:
-        if self.is_table(name):
-            return as_whole_files(self._spread(name, "file_name"))
-        return read_folder(self.spark, self.path(name), quoted=quoted)
-
-    def _spread(self, name: str, *row_id: str) -> DataFrame:
-        """A table that is costly to parse, dealt out to all cores if its scan cannot fill them.
-
-        A table of any real size has enough splits, and is left alone.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = filesystem.size_in_bytes(self.spark, self.path(name)) < cores * _MIN_SPLIT_BYTES
-        return self.table(name).repartition(cores, *row_id) if is_small else self.table(name)
+        if not self.is_table(name):
+            return read_folder(self.spark, self.path(name), quoted=quoted)
+        pieces = cut_contents(self.table(name), quoted)
+        return deal_out(pieces) if self._size(name) < _LOPSIDED_UP_TO_BYTES else pieces
+
+    def _size(self, name: str) -> int:
+        return filesystem.size_in_bytes(self.spark, self.path(name))
 
     def _find(self, name: str) -> str | None:
         if isinstance(self._data, Mapping):

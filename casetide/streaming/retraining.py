@@ -14,8 +14,8 @@ from casetide.operators.panel import build_features
 from casetide.plans import stored_panel, tables
 from casetide.plans.training import fit_forest
 from casetide.runtime import in_parallel, materialize, output_folder, small_table
-from casetide.sources.folders import as_whole_files
 from casetide.sources.inputs import Inputs, Locations
+from casetide.sources.pieces import cut_contents, deal_out
 from casetide.sources.store import TableStore
 from casetide.streaming import sink
 from casetide.streaming.source import read_stream
@@ -84,8 +84,13 @@ def start_retraining(
     )
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        batch, is_export = as_whole_files(materialize(batch)), F.col("is_export")
-        stored_panel.merge_panel(store, batch.where(is_export), batch.where(~is_export), indicators)
+        batch, is_export = materialize(batch), F.col("is_export")
+        stored_panel.merge_panel(
+            store,
+            deal_out(cut_contents(batch.where(is_export), quoted=True)),
+            deal_out(cut_contents(batch.where(~is_export), quoted=False)),
+            indicators,
+        )
         _challenge_stored(store, sink.batches_stored(store) + 1, forest)
 
     return sink.start(files, folder, apply, every)

@@ -8,18 +8,12 @@ from casetide.columns import KEYS, MEASURES
 from casetide.operators.anchors import anchor_day, history_means, latest_history
 from casetide.operators.counts import drop_undated, located
 from casetide.operators.deliveries import parse_station_files
-from casetide.operators.weather import (
-    PRECEDENCE,
-    delivered_readings,
-    kept,
-    parse_readings,
-    settle_days,
-    winning_line,
-)
+from casetide.operators.weather import PRECEDENCE, kept, parse_readings, settle_days, winning_line
 from casetide.runtime import in_parallel, materialize, output_folder
-from casetide.sources.folders import as_whole_files
 from casetide.sources.inputs import Inputs, Locations
+from casetide.sources.pieces import cut_contents, deal_out
 from casetide.sources.store import TableStore
+from casetide.sources.weather_files import measure_value
 from casetide.streaming import sink
 from casetide.streaming.cases import KEY_CELLS
 from casetide.streaming.source import read_stream
@@ -36,8 +30,9 @@ def start_file_upserts(files: DataFrame, folder: str, every: str | None = None)
     """Rank each batch's lines against the stored readings, and keep rejects in their own table."""
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        lines, rejects = parse_station_files(as_whole_files(batch))
-        days = delivered_readings(lines)
+        lines, rejects = parse_station_files(deal_out(cut_contents(batch, quoted=False)))
+        wide = lines.select(*KEYS, *PRECEDENCE, "fault", *map(measure_value, MEASURES))
+        days = kept(settle_days(wide))
         if READINGS in store:
             named = lines.select(*KEYS).distinct()
             days = (

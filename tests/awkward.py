@@ -31,6 +31,7 @@ ODD_CODES = [None, "", " ", ".0", "0", "100001.0", " 100002.0 ", "100001.0.0", "
 ODD_CODES += ["\t100001", "100001\n", "null", 'a;"b",\r\nc', "não sabe", "999999", "\N{MOSQUITO}"]
 ODD_DATES = [None, "", "20230230", "2024-01-05", "202401051", " 20240105 ", "20240105\n"]
 ODD_DATES += ["00000101", "00010101", "15821010", "20420105", "+0240105", "２０２４０１０５"]
+ODD_DATES += ["20230903"]
 ODD_DAYS = [None, "", "2024-02-30", "05/01/2024", "2024-1-5", "2024-01-05 00:00", "0000-01-01"]
 MISSING = ["", " ", "null", "NULL", "NA", "n/a", "NaN", "inf", " -Inf "]
 JUNK = ["---", "1.234,56", "12,3 mm", "1e999", "+inf", "Infinity", "0x10", "1d", ",", "1 2", "\t1"]
@@ -136,6 +137,7 @@ def weather_files(random: Random) -> list[dict]:
         delivered("200002.csv", f"Data Medicao;Day;Cases;Fault;Values\n{lines(new_year, 3, 4)}"),
         delivered("200003 [x].csv", f"{spaced}\n{lines(new_year, 3, 2)}"),
         delivered("200004.csv", "\n".join([WEATHER_HEADER, *bad_lines, " 2025-01-23 ;;;;"])),
+        delivered("200001-dates only.csv", "Data Medicao\n2025-01-05\n2025-01-20\n", 3),
         delivered("200005.csv", WEATHER_HEADER),
         delivered("200006.csv", ""),
         delivered("200007.csv", f"{BOM}\r\n"),

@@ -40,6 +40,7 @@ NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePar
 def as_if_large(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(inputs, "_MIN_SPLIT_BYTES", 0)
+    monkeypatch.setattr(inputs, "_LOPSIDED_UP_TO_BYTES", 0)
 
 
 @pytest.mark.parametrize(("name", "shuffles"), SHUFFLES.items())

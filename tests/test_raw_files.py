@@ -15,6 +15,7 @@ from casetide.plans.preparation import load_indicators
 from casetide.plans.requests import validate_requests
 from casetide.sources.folders import read_folder
 from casetide.sources.notification_files import read_notifications
+from casetide.sources.pieces import cut_contents
 from casetide.sources.stages import read_panel
 from casetide.sources.weather_files import column_titles, read_measurements
 from tests import awkward
@@ -97,37 +98,48 @@ def test_jobs_use_the_delivered_files_where_there_is_no_archive(spark, sample_da
     assert_same(build_training_features(spark, places), from_panel)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_export_is_cut_only_between_records(spark, configure, tmp_path, line_end):
+@pytest.fixture(params=["while scanning", "in a cell"])
+def cut(spark, configure, request):
+    """Read a folder as very small pieces, in each of the two ways that files are cut."""
     configure({"spark.sql.files.maxPartitionBytes": "700"})
+
+    def read(folder: str, quoted: bool, size: int):
+        if request.param == "in a cell":
+            return cut_contents(read_folder(spark, folder), quoted, size)
+        return read_folder(spark, folder, quoted=quoted, whole_file_bytes=100, piece_lines=size)
+
+    return read
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_export_is_cut_only_between_records(spark, cut, tmp_path, line_end):
     random = Random(5)
     remarks = ["", "plain", '"a, ""b"""', '"two\n20240101,9,lines"', '"\n\n""x""\n"']
     records = [f"202401{n % 28 + 1:02d},{random.choice(remarks)},{n}" for n in range(400)]
     content = BOM + line_end.join([""] * 9 + ["DT_NOTIFIC,REMARKS,ID_MUNICIP", *records])
     folder = write_files(
-        tmp_path, {"large.csv": content, "blank.csv": "\n" * 200, "small.csv": "DT_NOTIFIC"}
+        tmp_path, {"large.csv": content, "blank.csv": "\n" * 300, "small.csv": "DT_NOTIFIC"}
     )
 
-    pieces = read_folder(spark, folder, quoted=True, whole_file_bytes=100, piece_lines=7)
+    pieces = cut(folder, quoted=True, size=7)
 
     assert pieces.count() > 50
     assert_same(read_notifications(pieces), read_notifications(read_folder(spark, folder)))
 
 
-def test_a_stray_quote_does_not_pull_a_large_export_into_one_piece(spark, tmp_path):
+def test_a_stray_quote_does_not_pull_a_large_export_into_one_piece(cut, tmp_path):
     content = 'DT_NOTIFIC,ID_MUNICIP,REMARKS\n20240101,1,5" tall\n' + "20240102,2,\n" * 200
     folder = write_files(tmp_path, {"large.csv": content})
-    pieces = read_folder(spark, folder, quoted=True, whole_file_bytes=100, piece_lines=10)
+    pieces = cut(folder, quoted=True, size=10)
     assert pieces.count() >= 20
     assert read_notifications(pieces).where("is_record").count() == 201
 
 
-def test_a_large_station_file_keeps_its_header_and_line_numbers(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
+def test_a_large_station_file_keeps_its_header_and_line_numbers(spark, cut, tmp_path):
     lines = [f"2024-01-{n % 35:02d};{n}" if n % 11 else "" for n in range(300)]
     folder = write_files(tmp_path, {"1.csv": "\r\n".join(["", "Data Medicao;Rain", *lines])})
     whole = read_folder(spark, folder)
-    pieces = read_folder(spark, folder, whole_file_bytes=100, piece_lines=9)
+    pieces = cut(folder, quoted=False, size=9)
 
     assert_same(column_titles(pieces), column_titles(whole))
     columns = ("line_no", "line", "day", "values", "fault")
@@ -164,3 +176,9 @@ def test_uploads_may_lie_in_a_folder_beside_the_log(spark, awkward_data, tmp_pat
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="municipal_indicators"):
         load_indicators(spark, str(tmp_path))
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    spark.sql("SELECT 1L AS codigo_ibge").write.parquet(f"{tmp_path}/municipal_indicators.parquet")
+    with pytest.raises(ValueError, match="lacks the columns town_name, uf"):
+        load_indicators(spark, str(tmp_path))
