@@ -12,6 +12,10 @@ MISSING_TOKENS = ("", "null", "NA", "N/A", "NaN", "inf", "-inf")
 FIRST_NUMBER = r"[-+]?[0-9]*\.?[0-9]+"
 
 _DECIMAL = r"[-+]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][-+]?[0-9]++)?"
+
+# Nearly all measurements: quick to recognise, and too short to overflow.
+_PLAIN_DECIMAL = r"[0-9]{1,9}+[.,]?+[0-9]{0,9}+"
+
 _YEAR = "(?!0000)[0-9]{4}"
 
 
@@ -49,8 +53,11 @@ def parse_decimal_comma(text: Column) -> Column:
     """
     missing = "(?i) *+(?:{}) *".format("|".join(MISSING_TOKENS))
     number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    value = F.coalesce(finite(number), F.lit(math.nan))
-    return F.when(matches(text, f" *{_DECIMAL} *"), value).when(~matches(text, missing), math.nan)
+    return (
+        F.when(matches(text, _PLAIN_DECIMAL), number)
+        .when(matches(text, f" *{_DECIMAL} *"), F.coalesce(finite(number), F.lit(math.nan)))
+        .when(~matches(text, missing), math.nan)
+    )
 
 
 def parse_integer(text: Column) -> Column:

@@ -30,7 +30,8 @@ def random_forest(
 ) -> RandomForestRegressor:
     """Bootstrapped trees on squared error that consider every feature at each split.
 
-    Counts have a long tail, which MLlib's default of 32 bins lumps into one.
+    Counts have a long tail, which MLlib's default of 32 bins lumps into one. The memory for split
+    statistics is per task; keeping it small costs no time and lets the fit run on small executors.
     """
     return RandomForestRegressor(
         numTrees=trees,
@@ -39,6 +40,7 @@ def random_forest(
         maxBins=max_bins,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
+        maxMemoryInMB=32,
         seed=SEED,
     )
 

@@ -13,12 +13,12 @@ from casetide.functions.parsing import parse_compact_date
 
 def with_keys(notifications: DataFrame) -> DataFrame:
     """Add ``municipality`` and ``day``; either is null where its cell is unusable."""
-    return notifications.withColumns(
-        {
-            "municipality": canonical_key(F.col("id_municip")),
-            "day": parse_compact_date(F.col("dt_notific")),
-        }
+    keys = F.struct(
+        canonical_key(F.col("id_municip")).alias("municipality"),
+        parse_compact_date(F.col("dt_notific")).alias("day"),
     )
+    # Spark would copy plain columns into every filter on them, and parse each row again there.
+    return notifications.select("*", F.inline(F.array(keys)))
 
 
 def drop_undated(notifications: DataFrame) -> DataFrame:
@@ -33,9 +33,8 @@ def located(rows: DataFrame) -> DataFrame:
 
 def counts_per_period(notifications: DataFrame, *period: Column | str) -> DataFrame:
     """``cases`` per municipality and ``period``. Every dated row counts, repeated or not."""
-    # Undated rows fall out after the count; a filter before it would parse each date twice.
-    grouped = with_keys(notifications).groupBy("municipality", *period)
-    return grouped.agg(F.count("day").alias("cases")).where(F.col("cases") > 0)
+    grouped = drop_undated(notifications).groupBy("municipality", *period)
+    return grouped.agg(F.count("*").alias("cases"))
 
 
 def daily_counts(notifications: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

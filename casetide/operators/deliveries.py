@@ -27,17 +27,16 @@ def count_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def parse_station_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parsed lines of station files, and the rejects: file_name, line_no, reason, line.
+def parse_station_files(files: DataFrame) -> DataFrame:
+    """The parsed lines of station files, stored. Only a bad line keeps its text."""
+    text_if_bad = F.when(F.col("fault").isNotNull(), F.col("line"))
+    return materialize(read_measurements(files).withColumn("line", text_if_bad))
 
-    A reject without ``line_no`` stands for a whole file.
-    """
-    reason = F.coalesce("file_fault", "fault")
-    lines = materialize(
-        read_measurements(files).withColumn("line", F.when(reason.isNotNull(), F.col("line")))
-    )
-    rejects = lines.select("file_name", "line_no", reason.alias("reason"), "line")
-    return lines, rejects.dropna(subset="reason").distinct()
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """file_name, line_no, reason and line. A row without ``line_no`` stands for a whole file."""
+    reason = F.coalesce("file_fault", "fault").alias("reason")
+    return lines.select("file_name", "line_no", reason, "line").dropna(subset="reason").distinct()
 
 
 def winning_lines(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from casetide.columns import MEASURES
 from casetide.functions.codes import strip_check_digit
 from casetide.functions.parsing import is_blank, parse_integer
 from casetide.operators.anchors import MIN_HISTORY_DAYS
-from casetide.sources.weather_files import measure_value, parse_lines
+from casetide.sources.weather_files import measure_value, parse_files
 
 COUNT_FIELDS = tuple(f"cases_d{days_back}" for days_back in range(1, MIN_HISTORY_DAYS + 1))
 
@@ -18,39 +18,27 @@ def parse_requests(requests: DataFrame, measures: Sequence[str] = MEASURES) -> D
     """One row per request, however often it was logged.
 
     Columns: request_id, submitted_at, municipality, ``counts`` and ``history`` (both newest first),
-    ``upload_fault`` and ``reject_reason``, which is the first rule that the request breaks. The
-    one shuffle is the deduplication; an upload's lines are gathered where they were parsed.
+    ``upload_fault`` and ``reject_reason``, which is the first rule that the request breaks. Each
+    request is parsed in its own row; the one shuffle, which drops repeats, moves no upload text.
     """
-    forms = requests.dropDuplicates(["request_id"]).select(
-        "request_id",
-        F.struct("submitted_at", "ibge_code", F.array(*COUNT_FIELDS).alias("typed")).alias("form"),
-        F.when(~is_blank(F.col("csv_name")), F.col("csv_text")).alias("content"),
-    )
-    reading = F.when(F.col("line").isNotNull(), F.struct("day", *map(measure_value, measures)))
-    uploads = (
-        parse_lines(forms, ["request_id", "form"])
-        .groupBy("request_id")
-        .agg(
-            *[F.first(name).alias(name) for name in ("form", "file_fault", "measures")],
-            F.count("fault").alias("bad_lines"),
-            F.sort_array(F.collect_list(reading), asc=False).alias("history"),
-        )
-    )
-    parsed = uploads.withColumns(
-        {
-            "municipality": strip_check_digit(parse_integer(F.col("form.ibge_code"))),
-            "counts": F.transform("form.typed", parse_integer),
-            "upload_fault": _upload_fault(),
-        }
-    )
-    return parsed.select(
-        "request_id",
-        "form.submitted_at",
-        "municipality",
-        "counts",
-        "history",
-        "upload_fault",
-        _reject_reason(measures).alias("reject_reason"),
+
+    def reading(line: Column) -> Column:
+        values = [measure_value(measure, line["values"]) for measure in measures]
+        return F.struct(line["day"].alias("day"), *values)
+
+    upload = F.when(~is_blank(F.col("csv_name")), F.col("csv_text"))
+    parsed = {
+        "municipality": strip_check_digit(parse_integer(F.col("ibge_code"))),
+        "counts": F.transform(F.array(*COUNT_FIELDS), parse_integer),
+        "history": F.sort_array(F.transform("lines", reading), asc=False),
+        "upload_fault": _upload_fault(),
+    }
+    return (
+        parse_files(requests.withColumn("content", upload))
+        .withColumns(parsed)
+        .withColumn("reject_reason", _reject_reason(measures))
+        .select("request_id", "submitted_at", *parsed, "reject_reason")
+        .dropDuplicates(["request_id"])
     )
 
 
@@ -59,10 +47,11 @@ def is_accepted() -> Column:
 
 
 def _upload_fault() -> Column:
-    repeats_a_day = F.size(F.array_distinct("history.day")) < F.size("history")
     file_fault = F.col("file_fault")
+    has_bad_line = F.exists("lines", lambda line: line["fault"].isNotNull())
+    repeats_a_day = F.size(F.array_distinct("lines.day")) < F.size("lines")
     return F.when(file_fault == "empty", "missing_history").when(
-        file_fault.isNotNull() | (F.col("bad_lines") > 0) | repeats_a_day, "malformed_history"
+        file_fault.isNotNull() | has_bad_line | repeats_a_day, "malformed_history"
     )
 
 
@@ -74,10 +63,10 @@ def _reject_reason(measures: Sequence[str]) -> Column:
 
     lacking = F.array_except(F.lit(list(measures)).cast("array<string>"), "measures")
     return F.coalesce(
-        F.when(is_blank(F.col("form.ibge_code")), "missing_code"),
+        F.when(is_blank(F.col("ibge_code")), "missing_code"),
         F.when(F.col("municipality").isNull(), "invalid_code"),
         "upload_fault",
-        F.get(F.array_compact(F.transform("form.typed", count_fault)), 0),
+        F.get(F.array_compact(F.transform(F.array(*COUNT_FIELDS), count_fault)), 0),
         F.when(F.size("history") < MIN_HISTORY_DAYS, "short_history"),
         F.when(F.size(lacking) > 0, "missing_measure"),
     )

@@ -5,24 +5,13 @@ from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, MEAN_WINDOWS, mean_name, mean_names, measures_behind
 from casetide.functions.parsing import parse_compact_date
-from casetide.operators.deliveries import (
-    count_exports,
-    means_of_measures,
-    measures_found,
-    parse_station_files,
-    winning_lines,
-)
-from casetide.operators.panel import join_attributes, join_counts
-from casetide.plans import tables
-from casetide.plans.preparation import COUNTS_STAGE, PANEL_STAGE, WEATHER_STAGE
-from casetide.runtime import in_parallel, output_folder
+from casetide.operators.deliveries import parse_station_files, rejected_lines, winning_lines
+from casetide.plans import panel_stages
+from casetide.runtime import output_folder
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.notification_files import read_notifications
-from casetide.sources.stages import write_rejects, write_stage
-from casetide.sources.weather_files import column_titles, parse_lines
-
-REJECTED_EXPORTS = "rejected_notification_files"
-REJECTED_WEATHER = "rejected_weather"
+from casetide.sources.stages import write_rejects
+from casetide.sources.weather_files import column_titles, read_measurements
 
 
 def audit_delivered_files(spark: SparkSession, data: Locations) -> DataFrame:
@@ -55,7 +44,7 @@ def audit_delivered_files(spark: SparkSession, data: Locations) -> DataFrame:
     )
     stations = audit(
         "weather",
-        parse_lines(inputs.weather_files(), ["file_name"]),
+        read_measurements(inputs.weather_files()),
         F.col("line").isNotNull(),
         F.col("fault").isNotNull(),
     )
@@ -74,7 +63,8 @@ def case_counts_from_files(
 
     Files that are empty or lack the date or municipality column are listed beside it.
     """
-    return _write_counts(Inputs(spark, data), output_folder(spark, output_dir, "counts"))
+    folder = output_folder(spark, output_dir, "counts")
+    return panel_stages.delivered_counts(Inputs(spark, data), folder)
 
 
 def read_weather_files(
@@ -84,8 +74,9 @@ def read_weather_files(
 
     Of several lines for a day only the winner shows. Rejected files and bad lines are written out.
     """
-    lines, rejects = parse_station_files(Inputs(spark, data).weather_files())
-    write_rejects(rejects, f"{output_folder(spark, output_dir, 'weather')}/{REJECTED_WEATHER}")
+    folder = output_folder(spark, output_dir, "weather")
+    lines = parse_station_files(Inputs(spark, data).weather_files())
+    write_rejects(rejected_lines(lines), f"{folder}/{panel_stages.REJECTED_WEATHER}")
     cells = F.inline(F.arrays_zip("measures", "values")).alias("measure", "value")
     return winning_lines(lines).select(*KEYS, cells, "file_name")
 
@@ -98,8 +89,8 @@ def weather_means_from_files(
     The written stage has two columns per measure. The result has a row per municipality, day and
     measure, for the measures that this municipality has on any day.
     """
-    folder = output_folder(spark, output_dir, "weather")
-    means, winners = _write_weather(Inputs(spark, data), folder)
+    lines = parse_station_files(Inputs(spark, data).weather_files())
+    means = panel_stages.weather_of_lines(lines, output_folder(spark, output_dir, "weather"))
     names = {f"mean_{size}d": size for size in MEAN_WINDOWS}
 
     def entry(measure: str) -> Column:
@@ -109,10 +100,10 @@ def weather_means_from_files(
     # The cast gives the array its type even when no file names a measure.
     fields = ", ".join(["measure string", *[f"{name} double" for name in names]])
     entries = F.array(*map(entry, measures_behind(means.columns))).cast(f"array<struct<{fields}>>")
-    own = winners.select("municipality", F.explode("measures").alias("measure")).distinct()
+    own = winning_lines(lines).select("municipality", F.explode("measures").alias("measure"))
     return (
         means.select(*KEYS, F.inline(entries))
-        .join(own, ["municipality", "measure"], "left_semi")
+        .join(own.distinct(), ["municipality", "measure"], "left_semi")
         .select(*KEYS, "measure", *names)
     )
 
@@ -125,47 +116,11 @@ def build_panel_from_files(
     The written panel has means for every measure found. The result has those of the archive's
     measures, so that it lines up with ``build_panel``.
     """
-    panel = write_panel(Inputs(spark, data), output_folder(spark, output_dir, "panel"))
+    panel = panel_stages.panel(
+        Inputs(spark, data),
+        output_folder(spark, output_dir, "panel"),
+        panel_stages.delivered_weather,
+        panel_stages.delivered_counts,
+    )
     means = [name if name in panel.columns else F.lit(0.0).alias(name) for name in mean_names()]
     return panel.select(*KEYS, *means, *panel.columns[panel.columns.index("cases") :])
-
-
-def write_panel(inputs: Inputs, folder: str) -> DataFrame:
-    """Write the stages for delivered files and return the whole panel as read back."""
-    (means, _), counts, indicators = in_parallel(
-        inputs.spark,
-        [
-            lambda: _write_weather(inputs, folder),
-            lambda: _write_counts(inputs, folder),
-            lambda: tables.indicators(inputs),
-        ],
-    )
-    panel = join_attributes(join_counts(means, counts), indicators)
-    return write_stage(panel, f"{folder}/{PANEL_STAGE}")
-
-
-def _write_counts(inputs: Inputs, folder: str) -> DataFrame:
-    counts, rejects = count_exports(inputs.notification_files())
-    written, _ = in_parallel(
-        inputs.spark,
-        [
-            lambda: write_stage(counts, f"{folder}/{COUNTS_STAGE}"),
-            lambda: write_rejects(rejects, f"{folder}/{REJECTED_EXPORTS}"),
-        ],
-    )
-    return written
-
-
-def _write_weather(inputs: Inputs, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The written means, and the winning lines behind them."""
-    lines, rejects = parse_station_files(inputs.weather_files())
-    winners = winning_lines(lines)
-
-    def write_means() -> DataFrame:
-        means = means_of_measures(winners, measures_found(lines))
-        return write_stage(means, f"{folder}/{WEATHER_STAGE}")
-
-    written, _ = in_parallel(
-        inputs.spark, [write_means, lambda: write_rejects(rejects, f"{folder}/{REJECTED_WEATHER}")]
-    )
-    return written, winners

@@ -2,18 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetide.columns import KEYS, MEASURES
-from casetide.operators.panel import join_attributes, join_counts
-from casetide.operators.weather import filled_means, kept, line_report, parse_readings, settle_days
-from casetide.plans import tables
-from casetide.runtime import in_parallel, materialize, output_folder
+from casetide.plans import panel_stages, tables
+from casetide.runtime import output_folder
 from casetide.sources.inputs import Inputs, Locations
-from casetide.sources.stages import write_report, write_stage
-
-# Where the stages go inside a job's output folder.
-COUNTS_STAGE = "daily_counts"
-WEATHER_STAGE = "weather_means"
-PANEL_STAGE = "panel"
 
 
 def daily_case_counts(
@@ -24,7 +15,7 @@ def daily_case_counts(
     Rows without a real date are dropped. Rows without a municipality form one group per day.
     """
     folder = output_folder(spark, output_dir, "counts")
-    return _write_counts(Inputs(spark, data), folder)
+    return panel_stages.any_counts(Inputs(spark, data), folder)
 
 
 def clean_weather_readings(spark: SparkSession, data: Locations) -> DataFrame:
@@ -45,7 +36,7 @@ def weather_trailing_means(
     earlier ones. ``weather_lines.json`` says how many lines were dropped.
     """
     folder = output_folder(spark, output_dir, "weather")
-    return _write_weather(Inputs(spark, data), folder)
+    return panel_stages.any_weather(Inputs(spark, data), folder)
 
 
 def load_indicators(spark: SparkSession, data: Locations) -> DataFrame:
@@ -58,31 +49,4 @@ def build_panel(spark: SparkSession, data: Locations, output_dir: str | None = N
 
     There is a row for each municipality and day with a weather reading, and no value is missing.
     """
-    inputs, folder = Inputs(spark, data), output_folder(spark, output_dir, "panel")
-    means, counts, indicators = in_parallel(
-        spark,
-        [
-            lambda: _write_weather(inputs, folder),
-            lambda: _write_counts(inputs, folder),
-            lambda: tables.indicators(inputs),
-        ],
-    )
-    panel = join_attributes(join_counts(means, counts), indicators)
-    return write_stage(panel, f"{folder}/{PANEL_STAGE}")
-
-
-def _write_counts(inputs: Inputs, folder: str) -> DataFrame:
-    return write_stage(tables.counts(inputs), f"{folder}/{COUNTS_STAGE}")
-
-
-def _write_weather(inputs: Inputs, folder: str) -> DataFrame:
-    days = materialize(settle_days(parse_readings(inputs.weather_readings())))
-    readings = kept(days).select(*KEYS, *MEASURES)
-    means, _ = in_parallel(
-        inputs.spark,
-        [
-            lambda: write_stage(filled_means(readings), f"{folder}/{WEATHER_STAGE}"),
-            lambda: write_report(inputs.spark, f"{folder}/weather_lines.json", line_report(days)),
-        ],
-    )
-    return means
+    return panel_stages.panel(Inputs(spark, data), output_folder(spark, output_dir, "panel"))

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, MEASURES
-from casetide.operators.deliveries import count_exports, parse_station_files, winning_lines
+from casetide.operators.deliveries import (
+    count_exports,
+    parse_station_files,
+    rejected_lines,
+    winning_lines,
+)
 from casetide.operators.joins import join_on_keys
 from casetide.operators.panel import join_attributes, join_counts
 from casetide.operators.weather import PRECEDENCE, filled_means
@@ -75,7 +80,7 @@ def merge_readings(store: TableStore, files: DataFrame) -> DataFrame:
     A day that an earlier run took from a later file stays, so the order of runs does not matter.
     """
     files = _unseen(store, APPLIED_STATION_FILES, files)
-    lines, rejects = parse_station_files(files)
+    lines = parse_station_files(files)
     delivered = winning_lines(lines).select(
         *KEYS, *map(measure_value, MEASURES), F.struct(*PRECEDENCE).alias("delivery")
     )
@@ -95,7 +100,7 @@ def merge_readings(store: TableStore, files: DataFrame) -> DataFrame:
         .where(F.col("old_delivery").isNull() | (F.col("old_delivery") < F.col("delivery")))
         .select(*KEYS, *MEASURES, action.alias("action"), "delivery")
     )
-    whole_files = rejects.where(F.col("line_no").isNull()).select("file_name", "reason")
+    whole_files = rejected_lines(lines).where(F.isnull("line_no")).select("file_name", "reason")
     return _upsert_with_ledger(store, READINGS, changes, APPLIED_STATION_FILES, files, whole_files)
 
 

@@ -22,14 +22,14 @@ from casetide.sources.weather_files import measure_value
 
 
 def counts(inputs: Inputs) -> DataFrame:
-    if inputs.has("notification_files") and not inputs.has("notifications"):
+    if inputs.only_delivered("notifications"):
         return daily_counts(read_notifications(inputs.notification_files()))
     return daily_counts(inputs.notifications())
 
 
 def readings(inputs: Inputs) -> DataFrame:
-    if inputs.has("weather_files") and not inputs.has("weather_readings"):
-        lines, _ = parse_station_files(inputs.weather_files())
+    if inputs.only_delivered("weather_readings"):
+        lines = parse_station_files(inputs.weather_files())
         return winning_lines(lines).select(*KEYS, *map(measure_value, measures_found(lines)))
     return clean_readings(inputs.weather_readings())
 

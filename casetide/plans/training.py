@@ -13,7 +13,7 @@ from casetide.models.forecaster import Forecaster, TrainingSet, random_forest
 from casetide.models.persistence import load_model, save_model
 from casetide.operators.ordering import Split, number_rows, ordered_split
 from casetide.operators.panel import build_features, feature_names
-from casetide.plans import deliveries, preparation, tables
+from casetide.plans import panel_stages, tables
 from casetide.runtime import in_parallel, materialize, output_folder, small_table
 from casetide.sources.filesystem import Journal, is_complete
 from casetide.sources.inputs import Inputs, Locations
@@ -58,17 +58,14 @@ def prepare_and_train(
     was stopped after it had written the panel picks up from there; any other starts afresh.
     """
     inputs, folder = Inputs(spark, data), output_folder(spark, output_dir, "run")
-    panel_dir = f"{folder}/{preparation.PANEL_STAGE}"
+    panel_dir = f"{folder}/{panel_stages.PANEL}"
     journal = Journal(spark, f"{folder}/progress")
     prepared = {"step": "prepared", "data": data}
     if journal.latest == prepared and is_complete(spark, panel_dir):
         panel = read_panel(spark, panel_dir)
     else:
         journal.append({"step": "started"})
-        if inputs.has("notifications") and inputs.has("weather_readings"):
-            panel = preparation.build_panel(spark, data, folder)
-        else:
-            panel = deliveries.write_panel(inputs, folder)
+        panel = panel_stages.panel(inputs, folder)
         journal.append(prepared)
 
     panel_size = panel.agg(

@@ -41,6 +41,8 @@ RAW_NAMES = {
     "request_uploads": "request_uploads",
 }
 
+_DELIVERIES = {"notifications": "notification_files", "weather_readings": "weather_files"}
+
 # By default Spark cuts no smaller splits from a file than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -65,6 +67,10 @@ class Inputs:
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 
+    def only_delivered(self, archive: str) -> bool:
+        """Whether a source has delivered files, but not the table ``archive``."""
+        return not self.has(archive) and self.has(_DELIVERIES[archive])
+
     def path(self, name: str) -> str:
         path = self._find(name)
         if path is None:
@@ -87,11 +93,7 @@ class Inputs:
         return self.table("notifications")
 
     def weather_readings(self) -> DataFrame:
-        """Parsing is costly, so a table too small to give each core a split is dealt out."""
-        lines, cores = self.table("weather_readings"), self.spark.sparkContext.defaultParallelism
-        if self._size("weather_readings") < cores * _MIN_SPLIT_BYTES:
-            return lines.repartition(cores, "file_name", "line_no")
-        return lines
+        return self._on_all_cores("weather_readings", "file_name", "line_no")
 
     def notification_files(self) -> DataFrame:
         return self._delivered_files("notification_files", quoted=True)
@@ -105,7 +107,7 @@ class Inputs:
         return read_attributes(self.spark, self.path("municipal_indicators"))
 
     def forecast_requests(self) -> DataFrame:
-        return self.with_uploads(self.table("forecast_requests"))
+        return self.with_uploads(self._on_all_cores("forecast_requests"))
 
     def with_uploads(self, requests: DataFrame) -> DataFrame:
         """Fill in uploads that are kept beside the log, as ``request_uploads/REQUEST_ID.csv``."""
@@ -126,6 +128,15 @@ class Inputs:
         pieces = cut_contents(self.table(name), quoted)
         return deal_out(pieces) if self._size(name) < _LOPSIDED_UP_TO_BYTES else pieces
 
+    def _on_all_cores(self, name: str, *row_id: str) -> DataFrame:
+        """A table that is costly to parse, dealt out if it is too small to give each core a split.
+
+        Dealing by a unique ``row_id`` saves the sort that dealing in turn needs.
+        """
+        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        is_small = self._size(name) < cores * _MIN_SPLIT_BYTES
+        return table.repartition(cores, *row_id) if is_small else table
+
     def _size(self, name: str) -> int:
         return filesystem.size_in_bytes(self.spark, self.path(name))
 

@@ -4,8 +4,6 @@ Station deliveries and the uploads that come with forecast requests share this l
 column and any set of measures, in any order.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,50 +30,65 @@ def column_titles(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per data line of each ``content``, beside the columns named in ``keep``.
+def parse_files(files: DataFrame) -> DataFrame:
+    """Parse each ``content`` in its own row, adding three columns.
 
-    Of the file: ``file_fault`` ('empty', 'missing_column', 'bad_titles' or null) and ``measures``,
-    the lower-cased names of its measures. Of the line: ``line_no``, ``line``, ``day``, ``values``
-    (in the order of ``measures``) and ``fault`` ('field_count', 'bad_date', 'bad_measure' or null).
-    An unusable file, or one with only a header, gives a single row whose ``line`` is null.
+    ``file_fault`` is 'empty', 'missing_column', 'bad_titles' or null. ``measures`` holds the
+    lower-cased names of the file's measures. ``lines`` is null for an unusable file, and otherwise
+    has an entry per data line: line_no, line, day, ``values`` in the order of ``measures``, and
+    ``fault``, which is 'field_count', 'bad_date', 'bad_measure' or null.
     """
     names, date_at = F.col("names"), F.col("date_at")
     unusable_names = F.array_contains(names, "") | (F.size(F.array_distinct(names)) < F.size(names))
     file_fault = (
         F.when(names.isNull(), "empty")
-        .when(date_at == 0, "missing_column")
+        .when(date_at < 0, "missing_column")
         .when(unusable_names, "bad_titles")
     )
+
+    def with_cells(line: Column) -> Column:
+        return line.withField("cells", F.split(line["line"], SEPARATOR))
+
+    def with_values(line: Column) -> Column:
+        measured = F.filter(line["cells"], lambda _, index: index != date_at)
+        dated = line.withField("day", parse_iso_date(F.get(line["cells"], date_at)))
+        return dated.withField("values", F.transform(measured, parse_decimal_comma))
+
+    def with_fault(line: Column) -> Column:
+        fault = (
+            F.when(F.size(line["cells"]) != F.size(names), "field_count")
+            .when(line["day"].isNull(), "bad_date")
+            .when(F.exists(line["values"], F.isnan), "bad_measure")
+        )
+        return line.withField("fault", fault).dropFields("cells")
+
+    lines = F.when(F.col("file_fault").isNull(), F.slice("lines", 2, F.size("lines")))
+    for step in (with_cells, with_values, with_fault):
+        lines = F.transform(lines, step)
     titles = F.split("header", SEPARATOR)
-    described = (
+    return (
         _with_header(files)
         .withColumn("names", F.transform(titles, lambda title: F.lower(normalize_title(title))))
-        .withColumn("date_at", F.array_position(names, DATE_COLUMN).cast("int"))
-        .withColumns({"file_fault": file_fault, "measures": F.array_remove(names, DATE_COLUMN)})
-    )
-    body = F.when(F.col("file_fault").isNull(), F.slice("lines", 2, F.size("lines")))
-    lines = described.select(*keep, "file_fault", "measures", "date_at", F.inline_outer(body))
-
-    cells = F.col("cells")
-    measure_cells = F.filter(cells, lambda _, index: index != date_at - 1)
-    fault = (
-        F.when(F.size(cells) != F.size("measures") + 1, "field_count")
-        .when(F.col("day").isNull(), "bad_date")
-        .when(F.exists("values", F.isnan), "bad_measure")
-    )
-    return (
-        lines.withColumn("cells", F.split("line", SEPARATOR))
-        .withColumn("day", parse_iso_date(F.get(cells, date_at - 1)))
-        .withColumn("values", F.transform(measure_cells, parse_decimal_comma))
-        .withColumn("fault", F.when(F.col("line").isNotNull(), fault))
-        .drop("cells", "date_at")
+        .withColumn("date_at", F.array_position(names, DATE_COLUMN).cast("int") - 1)
+        .withColumn("file_fault", file_fault)
+        .withColumns({"measures": F.array_remove(names, DATE_COLUMN), "lines": lines})
+        .drop("header", "names", "date_at")
     )
 
 
-def read_measurements(files: DataFrame) -> DataFrame:
-    """The parsed lines of station files, each with the municipality that its file is named for."""
-    lines = parse_lines(files, ["file_name", "received_at", "line_offset"])
+def read_measurements(pieces: DataFrame) -> DataFrame:
+    """One row per parsed line of station files, with the municipality that its file is named for.
+
+    An unusable file, or one with only a header, still gives a row, whose ``line`` is null.
+    """
+    lines = parse_files(pieces).select(
+        "file_name",
+        "received_at",
+        "line_offset",
+        "file_fault",
+        "measures",
+        F.inline_outer("lines"),
+    )
     return lines.withColumns(
         {
             "municipality": key_from_filename(F.col("file_name")),
@@ -84,10 +97,10 @@ def read_measurements(files: DataFrame) -> DataFrame:
     ).drop("line_offset")
 
 
-def measure_value(measure: str) -> Column:
+def measure_value(measure: str, values: Column | str = "values") -> Column:
     """A parsed line's value for ``measure``; null if it is missing or the file lacks the column."""
     index = F.array_position("measures", measure).cast("int") - 1
-    return F.get("values", index).alias(measure)
+    return F.get(values, index).alias(measure)
 
 
 def _with_header(files: DataFrame) -> DataFrame:

@@ -26,12 +26,12 @@ def start_scoring(
     """Store an answer or a refusal for each request that does not have one yet."""
 
     def apply(store: TableStore, batch: DataFrame) -> None:
+        answers = answer_requests(forecaster, batch, indicators).drop("counts")
         if ANSWERS in store:
-            batch = materialize(batch.dropDuplicates(["request_id"]))
             # Narrowed to this batch first, so that the stored answers are scanned but not shuffled.
-            answered = store.read(ANSWERS).join(batch, "request_id", "left_semi")
-            batch = batch.join(answered, "request_id", "left_anti")
-        answers = answer_requests(forecaster, batch, indicators).drop("counts")
+            asked = batch.select("request_id").distinct()
+            answered = store.read(ANSWERS).join(asked, "request_id", "left_semi")
+            answers = answers.join(answered, "request_id", "left_anti")
         store.upsert(ANSWERS, answers, ["request_id"])
 
     return sink.start(requests, folder, apply, every)

@@ -1,6 +1,7 @@
 """Apply the batches of a stream to stored tables, each exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -41,15 +42,8 @@ def start(stream: DataFrame, folder: str, apply: Apply, every: str | None = None
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    # A query copies the session's settings when it starts, so they need not outlast the call.
-    defaults = {key: value for key, value in _STATE.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in defaults.items():
-            spark.conf.set(key, value)
+    with _state_settings(spark):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
 
 
 def upsert_into(table: str, keys: Sequence[str]) -> Apply:
@@ -74,3 +68,20 @@ def read_when_caught_up(
 ) -> DataFrame:
     wait_for(query)
     return TableStore(spark, folder).read(table)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A query copies them when it starts."""
+    wanted = dict(_STATE)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and each has a fixed cost in every batch.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, wanted[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casetide.columns import KEYS, MEASURES
 from casetide.operators.anchors import anchor_day, history_means, latest_history
 from casetide.operators.counts import drop_undated, located
-from casetide.operators.deliveries import parse_station_files
+from casetide.operators.deliveries import parse_station_files, rejected_lines
 from casetide.operators.weather import PRECEDENCE, kept, parse_readings, settle_days, winning_line
 from casetide.runtime import in_parallel, materialize, output_folder
 from casetide.sources.inputs import Inputs, Locations
@@ -30,7 +30,7 @@ def start_file_upserts(files: DataFrame, folder: str, every: str | None = None)
     """Rank each batch's lines against the stored readings, and keep rejects in their own table."""
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        lines, rejects = parse_station_files(deal_out(cut_contents(batch, quoted=False)))
+        lines = parse_station_files(deal_out(cut_contents(batch, quoted=False)))
         wide = lines.select(*KEYS, *PRECEDENCE, "fault", *map(measure_value, MEASURES))
         days = kept(settle_days(wide))
         if READINGS in store:
@@ -48,7 +48,7 @@ def start_file_upserts(files: DataFrame, folder: str, every: str | None = None)
             store.spark,
             [
                 lambda: store.upsert(READINGS, days, KEYS),
-                lambda: store.upsert(REJECTS, rejects, ["file_name", "line_no"]),
+                lambda: store.upsert(REJECTS, rejected_lines(lines), ["file_name", "line_no"]),
             ],
         )
 

@@ -147,3 +147,12 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert shared_folder(named) == "hdfs:///shared/casetide"
+
+
+def test_a_local_session_may_go_without_a_shared_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert Path(folder).parent == Path(chosen[-1])
