@@ -69,12 +69,14 @@ def _zero_byte_files(scan: DataFrame) -> DataFrame:
 
 
 def _gather_pieces(scan: DataFrame, quoted: bool, piece_lines: int) -> DataFrame:
-    # A file scan yields the same splits and line order every time, so ``slot`` is repeatable.
-    lines = scan.select(
-        *_file_identity(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("slot"),
-        F.make_valid_utf8("value").alias("line"),
+    # Stored, because a second scan would be split differently if executors came or went meanwhile.
+    lines = materialize(
+        scan.select(
+            *_file_identity(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("slot"),
+            F.make_valid_utf8("value").alias("line"),
+        )
     ).withColumn("run", F.call_function("div", F.col("slot"), F.lit(piece_lines)))
     runs = materialize(_describe_runs(lines, quoted, piece_lines))
 

@@ -37,5 +37,5 @@ def statement(name: str) -> str:
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
-def all_statements() -> dict[str, str]:
-    return {name: statement(name) for name in sorted(_bodies())}
+def statement_names() -> set[str]:
+    return set(_bodies())

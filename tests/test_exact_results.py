@@ -3,10 +3,10 @@
 import pytest
 
 from casetide.jobs import all_jobs
-from casetide.specification import all_statements
+from casetide.specification import statement_names
 from tests.support import assert_same, expected
 
-STATED = sorted(all_jobs().keys() & all_statements().keys())
+STATED = sorted(all_jobs().keys() & statement_names())
 
 # These have a fixed set of rows, whose figures are null when there is nothing to measure.
 FIXED_ROWS = {"baseline_holdout_metrics": (8, "rmse"), "feature_correlations": (253, "correlation")}
