@@ -2,7 +2,7 @@
 
 import unicodedata
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.codes import canonical_key
@@ -24,25 +24,31 @@ def read_attributes(spark: SparkSession, path: str) -> DataFrame:
     code_title = next((name for name in cells.columns if _plain(name) == CODE), None)
     if code_title is None:
         raise ValueError(f"{path} has no {CODE} column")
-    columns = {name: F.col(name) for name in cells.columns if name != code_title}
-
-    def kind(cell):
-        is_text = cell.contains(",") | F.isnan(parse_decimal_comma(cell))
-        is_other = ~matches(cell, "(?i)true|false")
-        return F.when(F.count_if(is_text) == 0, "number").when(F.count_if(is_other) == 0, "flag")
-
-    def typed(cell, found):
-        if found == "number":
-            return parse_decimal_comma(cell)
-        return cell.cast("boolean").cast("double") if found == "flag" else cell
-
-    kinds = cells.agg(F.count("*"), *[kind(cell) for cell in columns.values()]).first()[1:]
+    names = [name for name in cells.columns if name != code_title]
+    kinds = cells.agg(F.array(*[_kind(F.col(name)) for name in names])).first()[0]
     return cells.select(
         parse_integer(canonical_key(F.col(code_title))).alias(CODE),
-        *[typed(columns[name], found).alias(name) for name, found in zip(columns, kinds)],
+        *[_typed(F.col(name), kind).alias(name) for name, kind in zip(names, kinds)],
     ).where(F.col(CODE).isNotNull())
 
 
+def _kind(cell: Column) -> Column:
+    """Aggregate: whether a column holds a 'number', a 'flag' or 'text'."""
+    is_no_number = cell.contains(",") | F.isnan(parse_decimal_comma(cell))
+    is_no_flag = ~matches(cell, "(?i)true|false")
+    return (
+        F.when(F.count_if(is_no_number) == 0, "number")
+        .when(F.count_if(is_no_flag) == 0, "flag")
+        .otherwise("text")
+    )
+
+
+def _typed(cell: Column, kind: str) -> Column:
+    if kind == "number":
+        return parse_decimal_comma(cell)
+    return cell.cast("boolean").cast("double") if kind == "flag" else cell
+
+
 def _plain(name: str) -> str:
     """Lower case without accents, so that ``Código_IBGE`` is recognised."""
     return unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode().lower()
