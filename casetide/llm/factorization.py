@@ -4,6 +4,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A decisive term gives its documents the label 1 this surely; so few terms are expected to be one.
+_DECISIVE_PRECISION = 0.95
+_DECISIVE_ODDS = 1e-4
+
 
 @dataclass(frozen=True)
 class Training:
@@ -12,8 +16,8 @@ class Training:
     factors: int = 8
     steps: int = 1000
     batch_rows: int = 512
-    learning_rate: float = 0.5
-    sparsity: float = 0.1
+    learning_rate: float = 0.25
+    sparsity: float = 0.15
     seed: int = 42
 
 
@@ -33,8 +37,7 @@ class FactorizationMachine:
         """For each row of ones and zeros, the probability of the label 1."""
         sums = present @ self.factors
         pairs = ((sums**2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)) / 2
-        log_odds = self.bias + present @ self.weights + pairs * _pair_scale(present)
-        return (1 + np.tanh(log_odds / 2)) / 2
+        return _logistic(self.bias + present @ self.weights + pairs * _pair_scale(present))
 
     def gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean loss along the bias, the weights and the factors."""
@@ -49,27 +52,48 @@ def _pair_scale(present: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(np.maximum(present.sum(axis=1), 1))
 
 
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _log_odds(probability: float) -> float:
+    return np.log(probability / (1 - probability))
+
+
+def _decisiveness(holders: np.ndarray, positives: np.ndarray, prior: float) -> np.ndarray:
+    """For each term, the probability that it is decisive and not merely met by chance."""
+    for_it = positives * np.log(_DECISIVE_PRECISION / prior)
+    against_it = (holders - positives) * np.log((1 - _DECISIVE_PRECISION) / (1 - prior))
+    return _logistic(np.log(_DECISIVE_ODDS) + for_it + against_it)
+
+
 def fit_machine(
-    packed: np.ndarray, labels: np.ndarray, documents: np.ndarray, training: Training
+    packed: np.ndarray,
+    labels: np.ndarray,
+    holders: np.ndarray,
+    positives: np.ndarray,
+    training: Training,
 ) -> FactorizationMachine:
     """Fit by proximal AdaGrad. ``packed`` has one row per label, with one bit per term.
 
-    ``documents`` counts the rows of each term. Chance favours a term by about the root of that
-    count, so its L1 penalty grows alike and common words keep no accidental weights.
+    ``holders`` counts the rows of each term, and ``positives`` those with the label 1. Chance
+    favours a term by about the root of its count, so its L1 penalty grows alike. A decisive term
+    starts at full weight and goes unpunished, so that it still counts where it stands alone.
     """
-    chance, terms = np.random.default_rng(training.seed), len(documents)
+    chance, terms = np.random.default_rng(training.seed), len(holders)
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
+    decisive = _decisiveness(holders, positives, prior)
     machine = FactorizationMachine(
-        np.array([np.log(prior / (1 - prior))], np.float32),
-        np.zeros(terms, np.float32),
+        np.array([_log_odds(prior)], np.float32),
+        (decisive * (_log_odds(_DECISIVE_PRECISION) - _log_odds(prior))).astype(np.float32),
         chance.normal(0, 0.05, (terms, training.factors)).astype(np.float32),
     )
     if not terms:
         return machine
-    penalty = (training.sparsity * np.sqrt(documents) / len(labels)).astype(np.float32)
+    penalty = training.sparsity * np.sqrt(holders) * (1 - decisive) / len(labels)
     parameters = [machine.bias, machine.weights, machine.factors]
     penalties = [0, penalty, penalty[:, None]]
-    rates = [training.learning_rate, training.learning_rate, training.learning_rate / 5]
+    rates = [training.learning_rate, training.learning_rate, training.learning_rate / 2]
     squares = [np.full_like(parameter, 1e-8) for parameter in parameters]
     for _ in range(training.steps):
         rows = chance.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)

@@ -97,7 +97,7 @@ def fit_toxicity_model(
         .groupBy("doc_id", "label")
         .agg(F.max("terms").alias("terms"))
     )
-    vocabulary, holders = _telling_terms(examples, max_terms)
+    vocabulary, holders, toxic = _telling_terms(examples, max_terms)
 
     def pack(rows):
         present = (_presence(terms.values.to_numpy(), vocabulary) for terms in rows["terms"])
@@ -108,11 +108,12 @@ def fit_toxicity_model(
     table = map_batches(examples, lambda batches: map(pack, batches), ddl).toArrow()
     table = table.sort_by("doc_id")
     packed = join_bytes(table["bits"], np.uint8)[0].reshape(len(table), (len(vocabulary) + 7) // 8)
-    return ToxicityModel(vocabulary, fit_machine(packed, table["label"].to_numpy(), holders, training))
+    machine = fit_machine(packed, table["label"].to_numpy(), holders, toxic, training)
+    return ToxicityModel(vocabulary, machine)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms that get weights and factors, and the number of examples with each.
+def _telling_terms(examples: DataFrame, max_terms: int) -> list[np.ndarray]:
+    """The sorted terms that the machine learns, each with its numbers of examples and toxic ones.
 
     Three quarters are those that lean most clearly towards toxic documents. The rest are the most
     common terms of toxic documents, which may say nothing alone and much in a pair.
@@ -127,5 +128,5 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     lean = (F.col("toxic") - prior * F.col("holders")) / F.sqrt("holders")
     leaning = counts.orderBy(lean.desc(), "term").limit(max_terms - max_terms // 4)
     common = counts.orderBy(F.desc("toxic"), "term").limit(max_terms // 4)
-    chosen = dict(sorted(leaning.union(common).select("term", "holders").collect()))
-    return np.fromiter(chosen, np.int32), np.fromiter(chosen.values(), np.int64)
+    chosen = leaning.union(common).distinct().toArrow().sort_by("term")
+    return [column.to_numpy() for column in chosen.columns]
