@@ -13,7 +13,8 @@ _LINE_END = r"\r?\n"
 _SPACE = r"\p{IsWhite_Space}"
 
 # Possessive quantifiers keep matching linear in time and flat in stack depth.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'"{_QUOTED_TEXT}"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
@@ -45,6 +46,17 @@ def split_stretches(text: Column, quoted: bool, records: int) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(stretch), 0), "")
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of ``line``. Only a field's first quote opens one."""
+    line = F.concat(F.lit('"'), line) if starts_inside else line
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether ``line`` would close a quoted field that is open at its start."""
+    return ~line.rlike(rf"\A{_QUOTED_TEXT}\z")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a comma CSV record, still with their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

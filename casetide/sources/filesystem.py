@@ -39,14 +39,34 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in ``folder`` that matches the glob ``pattern``, if there is one."""
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def _matching(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    in_name_order = system.globStatus(location)
+    return system.globStatus(location) or []
+
+
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match the glob ``pattern``, also those that Spark hides."""
+    return [status.getPath().getName() for status in _matching(spark, folder, pattern)]
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in ``folder`` that matches the glob ``pattern``, if there is one."""
+    in_name_order = _matching(spark, folder, pattern)
     return in_name_order[-1].getPath().getName() if in_name_order else None
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    copy, settings = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, spark._jsc.hadoopConfiguration()
+    copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)

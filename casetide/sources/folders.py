@@ -4,13 +4,20 @@ An ordinary file is read by one task, with no shuffle. A large one is scanned by
 lines are put together into pieces that end between records.
 """
 
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casetide.functions.delimited import without_mark
-from casetide.runtime import materialize, small_table
+from casetide.functions.delimited import (
+    closes_quotes,
+    ends_inside_quotes,
+    up_to_first_record,
+    without_mark,
+)
+from casetide.runtime import in_parallel, materialize, shared_folder, small_table
+from casetide.sources import filesystem
 from casetide.sources.pieces import cut_contents
 
 CSV_FILES = "*.[cC][sS][vV]"
@@ -37,6 +44,29 @@ def read_folder(
     A file counts as received when it was last modified. ``quoted`` says that fields may hold line
     breaks inside double quotes, where a large file must not be cut.
     """
+    read = partial(_read_visible, spark, quoted, whole_file_bytes, piece_lines)
+    if not (hidden := hidden_files(spark, folder)):
+        return read(folder)
+    copies = filesystem.ScratchFolder(spark, shared_folder(spark)).path
+
+    def reveal(name: str) -> None:
+        modified = filesystem.modified_at(spark, f"{folder}/{name}")
+        filesystem.copy_file(spark, f"{folder}/{name}", f"{copies}/{modified}@{name}")
+
+    in_parallel(spark, [partial(reveal, name) for name in hidden])
+    stamp, name = (F.split("file_name", "@", 2)[part] for part in (0, 1))
+    originals = {"file_name": name, "received_at": _in_utc(F.timestamp_millis(stamp.cast("long")))}
+    return read(folder).unionByName(read(copies).withColumns(originals))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files that Spark opens only as copies, since their names start with ``_`` or ``.``."""
+    return [name for name in filesystem.names(spark, folder, "[_.]*") if name[-4:].lower() == ".csv"]
+
+
+def _read_visible(
+    spark: SparkSession, quoted: bool, whole_file_bytes: int, piece_lines: int, folder: str
+) -> DataFrame:
     scan = spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(folder)
     is_large = F.col("length") > whole_file_bytes
     ordinary = file_contents(scan.where(~is_large))
@@ -53,13 +83,16 @@ def read_folder(
 
 def _file_identity() -> list[Column]:
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    modified = F.to_utc_timestamp("_metadata.file_modification_time", F.current_timezone())
     return [
         F.url_decode(escaped).alias("file_name"),
-        modified.cast("timestamp_ntz").alias("received_at"),
+        _in_utc(F.col("_metadata.file_modification_time")).alias("received_at"),
     ]
 
 
+def _in_utc(instant: Column) -> Column:
+    return F.to_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")
+
+
 def _zero_byte_files(scan: DataFrame) -> DataFrame:
     """Spark lists these files but never opens them, so no report would mention them."""
     names = ([unquote(path.rpartition("/")[2])] for path in scan.inputFiles())
@@ -78,61 +111,110 @@ def _gather_pieces(scan: DataFrame, quoted: bool, piece_lines: int) -> DataFrame
             F.make_valid_utf8("value").alias("line"),
         )
     ).withColumn("run", F.call_function("div", F.col("slot"), F.lit(piece_lines)))
-    runs = materialize(_describe_runs(lines, quoted, piece_lines))
+    runs = materialize(_chain_runs(_describe_runs(lines, quoted)))
 
     ends_earlier_record = F.col("slot") <= F.col("spills_until")
-    piece = F.when(ends_earlier_record, F.col("spills_from")).otherwise(F.col("lines_before"))
+    piece = F.when(ends_earlier_record, F.col("earlier_piece")).otherwise(F.col("own_piece"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "slot", "line")))
     pieces = (
-        lines.join(runs.drop("header"), ["file_name", "split", "run"])
-        .groupBy("file_name", "received_at", piece.alias("lines_before"))
-        .agg(F.array_join(in_order["line"], "\n").alias("text"))
-        .join(runs.select("file_name", "lines_before", "header"), ["file_name", "lines_before"])
+        lines.join(runs, ["file_name", "split", "run"])
+        .withColumns({name: piece[name] for name in ("lines_before", "continued")})
+        .groupBy("file_name", "received_at", "lines_before", "continued")
+        .agg(F.concat(F.array_join(in_order["line"], "\n"), F.lit("\n")).alias("text"))
+    )
+    continued = F.col("continued")
+    headers = pieces.where(~continued).select(
+        "file_name", up_to_first_record(F.col("text"), quoted).alias("header")
     )
-    continued = F.col("header").isNotNull()
-    return pieces.select(
+    # Each piece gets a row of its own to join, so that a file's pieces stay spread out.
+    headers = runs.select("file_name", "own_piece.lines_before").join(headers, "file_name")
+    return pieces.join(headers, ["file_name", "lines_before"]).select(
         "file_name",
         "received_at",
-        F.concat_ws("\n", "header", "text", F.lit("")).alias("content"),
+        F.concat_ws("", F.when(continued, F.col("header")), "text").alias("content"),
         (F.col("lines_before") - continued.cast("int")).alias("line_offset"),
-        continued.alias("continued"),
+        continued,
     )
 
 
-def _describe_runs(lines: DataFrame, quoted: bool, piece_lines: int) -> DataFrame:
-    """For each run of consecutive lines: what precedes it, and whether it starts inside quotes.
+def _describe_runs(lines: DataFrame, quoted: bool) -> DataFrame:
+    """For each run of consecutive lines, how it ends if it starts outside quotes and if inside.
 
-    A line with an odd number of quotes opens or closes a field that spans lines. The head of a run
-    that starts inside such a field (``spills_until``) belongs to the run that opened it
-    (``spills_from``). A quote that stays open for more than ``piece_lines`` lines is a stray one.
+    ``from_outside`` and ``from_inside`` each say whether the run then ends ``inside`` quotes, and
+    which slot is the ``first_end`` of a record.
     """
-    line = F.col("line")
-    toggles = F.lit(quoted) & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    has_text = ~without_mark(line).isin("", "\r")
+    line, slot = F.col("line"), F.col("slot")
+    has_quote = F.lit(quoted) & line.contains('"')
+    effects = F.struct(
+        slot,
+        ends_inside_quotes(without_mark(line), starts_inside=False).alias("as_first_line"),
+        ends_inside_quotes(line, starts_inside=False).alias("from_outside"),
+        ends_inside_quotes(line, starts_inside=True).alias("from_inside"),
+    )
     runs = lines.groupBy("file_name", "split", "run").agg(
         F.count("*").alias("lines"),
-        F.max("slot").alias("last_slot"),
-        F.count_if(toggles).alias("toggles"),
-        F.min(F.when(toggles, F.col("slot"))).alias("first_toggle"),
-        F.min_by(line, F.when(has_text, F.col("slot"))).alias("first_text"),
+        F.min(slot).alias("first_slot"),
+        F.max(slot).alias("last_slot"),
+        F.bool_or(~without_mark(line).isin("", "\r")).alias("has_text"),
+        F.bool_or(has_quote & closes_quotes(line)).alias("closes"),
+        F.sort_array(F.collect_list(F.when(has_quote, effects))).alias("effects"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("split", "run")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-    extent = F.struct("lines_before", (F.col("lines_before") + F.col("lines")).alias("end"))
-    opener = F.last(F.when(F.col("toggles") > 0, extent), ignorenulls=True).over(earlier)
-    inside_quotes = (F.sum("toggles").over(earlier) % 2 == 1) & (
-        F.col("lines_before") - opener["end"] < piece_lines
+
+    def advance(state: Column, effect: Column) -> Column:
+        inside = (
+            F.when(state.inside, effect.from_inside)
+            .when(effect.slot == F.col("file_start"), effect.as_first_line)
+            .otherwise(effect.from_outside)
+        )
+        first_end = F.coalesce(state.first_end, F.when(~inside, effect.slot))
+        return F.struct(inside.alias("inside"), first_end.alias("first_end"))
+
+    def outcome(inside: bool) -> Column:
+        start = F.struct(F.lit(inside).alias("inside"), F.lit(None).cast("long").alias("first_end"))
+        return F.aggregate("effects", start, advance)
+
+    file_start = F.when(F.row_number().over(_in_file()) == 1, F.col("first_slot"))
+    # Only a file's first run needs the window's answer, so the lists stay out of its shuffle.
+    starts = runs.select("file_name", "split", "run", file_start.alias("file_start"))
+    return (
+        runs.join(starts, ["file_name", "split", "run"])
+        .withColumns({"from_outside": outcome(False), "from_inside": outcome(True)})
+        .drop("effects")
     )
-    described = runs.withColumns(
-        {
-            "header": F.first("first_text", ignorenulls=True).over(earlier),
-            "spills_until": F.when(inside_quotes, F.coalesce("first_toggle", "last_slot")),
-            "spills_from": opener["lines_before"],
-            "is_last": F.lead("run").over(in_file).isNull(),
-        }
+
+
+def _chain_runs(runs: DataFrame) -> DataFrame:
+    """For each run, the piece that it starts, and which of its lines finish an earlier piece.
+
+    A run that ends alike from both states fixes the state; any other keeps or flips it. A quote
+    that nothing in the rest of the file closes is ordinary text, as it is in a small file.
+    """
+    earlier = _in_file().rowsBetween(Window.unboundedPreceding, -1)
+    onward = Window.partitionBy("file_name").orderBy(F.desc("split"), F.desc("run"))
+    opens, stays_open = F.col("from_outside.inside"), F.col("from_inside.inside")
+    flipped = F.col("flipped")
+    fixed = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
+    starts_inside = (F.coalesce(fixed, F.lit(False)) != flipped) & F.bool_or("closes").over(onward)
+    own_piece = F.struct(
+        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
+        F.coalesce(F.bool_or("has_text").over(earlier), F.lit(False)).alias("continued"),
     )
-    before_header = F.coalesce("header", "first_text").isNull() & ~F.col("is_last")
-    return described.where(~before_header).select(
-        "file_name", "split", "run", "lines_before", "header", "spills_until", "spills_from"
+    starts_record = ~F.col("spills_until").eqNullSafe(F.col("last_slot"))
+    earlier_piece = F.last(F.when(starts_record, F.col("own_piece")), ignorenulls=True)
+    return (
+        runs.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
+        .withColumns(
+            {
+                "own_piece": own_piece,
+                "spills_until": F.when(starts_inside, F.coalesce("from_inside.first_end", "last_slot")),
+                "is_last": F.lead("run").over(_in_file()).isNull(),
+            }
+        )
+        .withColumn("earlier_piece", earlier_piece.over(earlier))
+        .where(F.col("has_text") | F.col("own_piece.continued") | F.col("is_last"))
+        .select("file_name", "split", "run", "own_piece", "earlier_piece", "spills_until")
     )
+
+
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy("split", "run")

@@ -1,5 +1,7 @@
 """Jobs on folders of raw CSV files. All file contents, the broken ones too, are made up."""
 
+import csv
+import io
 import os
 from datetime import UTC, date
 from pathlib import Path
@@ -9,7 +11,13 @@ import pytest
 
 from casetide.columns import KEYS
 from casetide.jobs import all_jobs
-from casetide.plans.deliveries import build_panel_from_files
+from casetide.plans.deliveries import (
+    audit_delivered_files,
+    build_panel_from_files,
+    case_counts_from_files,
+    read_weather_files,
+    weather_means_from_files,
+)
 from casetide.plans.features import build_training_features
 from casetide.plans.preparation import load_indicators
 from casetide.plans.requests import validate_requests
@@ -127,6 +135,29 @@ def test_a_large_export_is_cut_only_between_records(spark, cut, tmp_path, line_e
     assert_same(read_notifications(pieces), read_notifications(read_folder(spark, folder)))
 
 
+def test_quoted_fields_of_any_length_are_read_as_python_reads_them(cut, tmp_path):
+    random = Random(8)
+    remarks = ['5" tall', '"a\n,"', '"\n"",""\n"', '"a\n","b\n"', '"' + "20240101,9,\n" * 90 + '"']
+    records = [f"20240102,{n},{random.choice(remarks)}" for n in range(60)]
+    content = "\n".join(['DT_NOTIFIC,ID_MUNICIP,"RE\nMARKS"', *records])
+    folder = write_files(tmp_path, {"large.csv": content})
+    wanted = [(row["DT_NOTIFIC"], row["ID_MUNICIP"]) for row in csv.DictReader(io.StringIO(content))]
+    found = read_notifications(cut(folder, quoted=True, size=2)).where("is_record")
+    assert rows_of(found, "dt_notific", "id_municip") == sorted(wanted)
+
+
+def test_files_that_spark_would_hide_are_counted_and_audited(spark, tmp_path):
+    export, station = "DT_NOTIFIC,ID_MUNICIP\n20240101,1\n", "Data Medicao;Rain\n2024-01-01;{}\n"
+    write_files(tmp_path / "notification_files", {"a.csv": export, "_late.csv": export, "_ok": ""})
+    write_files(tmp_path / "weather_files", {"_1-a.csv": station.format(1), "_1.csv": station.format(2)})
+    os.utime(tmp_path / "weather_files" / "_1.csv", (0, 0))
+
+    assert rows_of(case_counts_from_files(spark, str(tmp_path)), "cases") == [(2,)]
+    assert rows_of(read_weather_files(spark, str(tmp_path)), "file_name") == [("_1-a.csv",)]
+    audit = rows_of(audit_delivered_files(spark, str(tmp_path)), "file_name", "status")
+    assert audit == [(name, "ok") for name in ("_1-a.csv", "_1.csv", "_late.csv", "a.csv")]
+
+
 def test_a_stray_quote_does_not_pull_a_large_export_into_one_piece(cut, tmp_path):
     content = 'DT_NOTIFIC,ID_MUNICIP,REMARKS\n20240101,1,5" tall\n' + "20240102,2,\n" * 200
     folder = write_files(tmp_path, {"large.csv": content})
