@@ -11,6 +11,8 @@ from casetide.operators.cleaning import normalize_column_names
 
 CODE = "codigo_ibge"
 
+_INFINITY = "(?i) *[-+]?inf(?:inity)? *"
+
 
 def read_attributes(spark: SparkSession, path: str) -> DataFrame:
     """The indicators with cleaned column names and the seven-digit code as ``codigo_ibge``.
@@ -34,7 +36,7 @@ def read_attributes(spark: SparkSession, path: str) -> DataFrame:
 
 def _kind(cell: Column) -> Column:
     """Aggregate: whether a column holds a 'number', a 'flag' or 'text'."""
-    is_no_number = cell.contains(",") | F.isnan(parse_decimal_comma(cell))
+    is_no_number = cell.contains(",") | F.isnan(_number(cell))
     is_no_flag = ~matches(cell, "(?i)true|false")
     return (
         F.when(F.count_if(is_no_number) == 0, "number")
@@ -45,10 +47,15 @@ def _kind(cell: Column) -> Column:
 
 def _typed(cell: Column, kind: str) -> Column:
     if kind == "number":
-        return parse_decimal_comma(cell)
+        return _number(cell)
     return cell.cast("boolean").cast("double") if kind == "flag" else cell
 
 
+def _number(cell: Column) -> Column:
+    """Null for an infinity, which is a number but no usable one; NaN for text."""
+    return F.when(~matches(cell, _INFINITY), parse_decimal_comma(cell))
+
+
 def _plain(name: str) -> str:
     """Lower case without accents, so that ``Código_IBGE`` is recognised."""
     return unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode().lower()

@@ -196,6 +196,19 @@ def test_indicator_file_tells_numeric_columns_from_text(spark, tmp_path):
     ]
 
 
+def test_an_infinity_leaves_a_column_numeric(spark, tmp_path):
+    content = "codigo_ibge,index\n11,Infinity\n21,5.0E-4\n31,-INFINITY\n41,1e2\n"
+    write_files(tmp_path, {"municipal_indicators.csv": content})
+    found = rows_of(load_indicators(spark, str(tmp_path)))
+    assert found == [("1", None), ("2", 0.0005), ("3", None), ("4", 100)]
+
+
+def test_indicators_written_by_spark_load_like_the_table(spark, sample_data, tmp_path):
+    table = spark.read.parquet(f"{sample_data}/municipal_indicators.parquet")
+    table.write.csv(f"{tmp_path}/municipal_indicators.csv", header=True, escape='"')
+    assert_same(load_indicators(spark, str(tmp_path)), load_indicators(spark, sample_data))
+
+
 def test_uploads_may_lie_in_a_folder_beside_the_log(spark, awkward_data, tmp_path: Path):
     requests = awkward.tables()["forecast_requests"]
     uploads = {f"{r['request_id']}.csv": r["csv_text"] for r in requests if r["csv_text"]}
