@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.columns import KEYS, LABEL
+from casetide.columns import KEYS, LABEL, measures_behind
 from casetide.operators.scaling import Scaler
 from casetide.runtime import small_table
 
@@ -74,6 +74,11 @@ class Forecaster:
     scaler: Scaler
     features: tuple[str, ...]
 
+    @property
+    def measures(self) -> list[str]:
+        """The weather measures that the model needs."""
+        return measures_behind(self.features)
+
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the unrounded prediction. Features are matched by name, in any order."""
         if missing := [name for name in self.features if name not in rows.columns]:

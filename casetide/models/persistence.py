@@ -25,12 +25,12 @@ class IncompleteModelError(RuntimeError):
 
 
 def save_model(spark: SparkSession, forecaster: Forecaster, folder: str) -> None:
-    """Write the forest, the scaler, the feature names in model order, and the feature ranking."""
+    """Write the forest, the scaler, the features in model order, its measures and the ranking."""
     stamp = {"forest": forecaster.model.uid}
     forecaster.model.write().overwrite().save(f"{folder}/{FOREST}")
     documents = {
         SCALER: stamp | forecaster.scaler.to_json(),
-        FEATURES: stamp | {"features": forecaster.features},
+        FEATURES: stamp | {"features": forecaster.features, "measures": forecaster.measures},
         RANKING: [{"feature": name, "importance": share} for name, share in forecaster.ranking()],
     }
     for name, document in documents.items():

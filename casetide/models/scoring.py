@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.columns import measures_behind
 from casetide.models.forecaster import Forecaster
 from casetide.operators.anchors import anchor_features
 from casetide.operators.requests import is_accepted, parse_requests
@@ -19,7 +18,7 @@ def answer_requests(
     An upload must have the measures that the model was trained on. Refused requests take the same
     path as the others, with zeros for features, so the log is read and parsed only once.
     """
-    measures = measures_behind(forecaster.features)
+    measures = forecaster.measures
     keep = ["request_id", "submitted_at", "municipality", "counts", "reject_reason"]
     rows = anchor_features(parse_requests(requests, measures), indicators, keep, measures)
     scored = forecaster.predict(rows.fillna(0), "prediction").withColumn(

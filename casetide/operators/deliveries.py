@@ -1,16 +1,17 @@
 """Counts and means from delivered files. Each delivery is parsed once, rejects included."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.columns import KEYS, MEASURES, mean_names
+from casetide.columns import KEYS, MEAN_WINDOWS, MEASURES, mean_names
 from casetide.operators.counts import with_keys
-from casetide.operators.weather import filled_means, settle_days
+from casetide.operators.weather import settle_days
+from casetide.operators.windows import fill_backward_then_forward, trailing_means
 from casetide.runtime import materialize
 from casetide.sources.notification_files import read_notifications
-from casetide.sources.weather_files import measure_value, read_measurements
+from casetide.sources.weather_files import read_measurements
+
+_MEANS = tuple(f"mean_{size}d" for size in MEAN_WINDOWS)
 
 
 def count_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,22 +48,24 @@ def winning_lines(lines: DataFrame) -> DataFrame:
     return settle_days(lines, ["measures", "values"]).where(F.size("measures") > 0)
 
 
-def measures_found(lines: DataFrame) -> list[str]:
-    """The measures that usable files name: the archive's first, then the others by name.
+def means_by_measure(winners: DataFrame) -> DataFrame:
+    """Filled trailing means for each of a municipality's days and each ``measure`` that it has.
 
-    They become columns, so Spark's limit on the width of a pivot applies to them.
+    Measures are rows here, so neither the plan nor a station's work grows with other files' titles.
     """
-    widest = int(lines.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    names = lines.where(F.col("file_fault").isNull()).select(F.explode("measures")).distinct()
-    found = {name for (name,) in names.take(widest + 1)}
-    if len(found) > widest:
-        raise ValueError(f"the files name more than spark.sql.pivotMaxValues={widest} measures")
-    return [name for name in MEASURES if name in found] + sorted(found - set(MEASURES))
-
-
-def means_of_measures(winners: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Filled trailing means per municipality and day, two columns for each of ``measures``."""
-    # A title may clean to any name, "day" included, so the work is done under numbered names.
-    slots = [f"measure_{index}" for index in range(len(measures))]
-    wide = winners.select(*KEYS, *map(measure_value, measures)).toDF(*KEYS, *slots)
-    return filled_means(wide).toDF(*KEYS, *mean_names(measures))
+    own = winners.select("municipality", F.explode("measures").alias("measure")).distinct()
+    value = F.get("values", F.array_position("measures", F.col("measure")).cast("int") - 1)
+    cells = winners.join(own, "municipality").select(*KEYS, "measure", value.alias("value"))
+    by_series, names = ("municipality", "measure"), mean_names(["value"])
+    means = fill_backward_then_forward(trailing_means(cells, ["value"], by_series), names, by_series)
+    return means.select(*KEYS, "measure", *map(Column.alias, map(F.col, names), _MEANS))
+
+
+def measures_as_columns(means: DataFrame) -> DataFrame:
+    """The stored ``means_by_measure`` with two columns per measure: the archive's, then by name."""
+    found = {name for (name,) in means.select("measure").distinct().collect()}
+    measures = [name for name in MEASURES if name in found] + sorted(found - set(MEASURES))
+    entries = F.collect_list(F.struct("measure", F.struct(*_MEANS)))
+    days = means.groupBy(*KEYS).agg(F.map_from_entries(entries).alias("means"))
+    cells = [f"means['{measure}'].{mean}" for measure in measures for mean in _MEANS]
+    return days.selectExpr(*KEYS, *cells).toDF(*KEYS, *mean_names(measures))

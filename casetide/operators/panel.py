@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.columns import CALENDAR_FEATURES, KEYS, LABEL, LAGS, lag_name, lead_name
+from casetide.columns import (
+    CALENDAR_FEATURES,
+    KEYS,
+    LABEL,
+    LAGS,
+    lag_name,
+    lead_name,
+    mean_names,
+    measures_behind,
+)
 from casetide.functions.calendar import calendar_features
 from casetide.operators.cleaning import fill_missing
 from casetide.operators.windows import add_future_targets, add_lags
@@ -31,6 +40,13 @@ def join_attributes(days: DataFrame, indicators: DataFrame) -> DataFrame:
     return fill_missing(joined.select(*KEYS, *means, "cases", *attributes))
 
 
+def with_measures(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """A panel with the means of just ``measures``; they are 0 for a measure that it lacks."""
+    present = mean_names(measures_behind(panel.columns))
+    means = [panel[name] if name in present else F.lit(0.0).alias(name) for name in mean_names(measures)]
+    return panel.select(*KEYS, *means, *panel.drop(*KEYS, *present).columns)
+
+
 def build_features(panel: DataFrame, lags: Sequence[int] = LAGS, horizon: int = 1) -> DataFrame:
     """The supervised table: keys, the panel's other columns, lags, calendar features and labels.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.columns import KEYS, MEAN_WINDOWS, mean_name, mean_names, measures_behind
+from casetide.columns import KEYS, MEASURES
 from casetide.functions.parsing import parse_compact_date
 from casetide.operators.deliveries import parse_station_files, rejected_lines, winning_lines
+from casetide.operators.panel import with_measures
 from casetide.plans import panel_stages
 from casetide.runtime import output_folder
 from casetide.sources.inputs import Inputs, Locations
@@ -89,23 +90,8 @@ def weather_means_from_files(
     The written stage has two columns per measure. The result has a row per municipality, day and
     measure, for the measures that this municipality has on any day.
     """
-    lines = parse_station_files(Inputs(spark, data).weather_files())
-    means = panel_stages.weather_of_lines(lines, output_folder(spark, output_dir, "weather"))
-    names = {f"mean_{size}d": size for size in MEAN_WINDOWS}
-
-    def entry(measure: str) -> Column:
-        values = [F.col(mean_name(measure, size)).alias(name) for name, size in names.items()]
-        return F.struct(F.lit(measure).alias("measure"), *values)
-
-    # The cast gives the array its type even when no file names a measure.
-    fields = ", ".join(["measure string", *[f"{name} double" for name in names]])
-    entries = F.array(*map(entry, measures_behind(means.columns))).cast(f"array<struct<{fields}>>")
-    own = winning_lines(lines).select("municipality", F.explode("measures").alias("measure"))
-    return (
-        means.select(*KEYS, F.inline(entries))
-        .join(own.distinct(), ["municipality", "measure"], "left_semi")
-        .select(*KEYS, "measure", *names)
-    )
+    folder = output_folder(spark, output_dir, "weather")
+    return panel_stages.delivered_means(Inputs(spark, data), folder)[0]
 
 
 def build_panel_from_files(
@@ -122,5 +108,4 @@ def build_panel_from_files(
         panel_stages.delivered_weather,
         panel_stages.delivered_counts,
     )
-    means = [name if name in panel.columns else F.lit(0.0).alias(name) for name in mean_names()]
-    return panel.select(*KEYS, *means, *panel.columns[panel.columns.index("cases") :])
+    return with_measures(panel, MEASURES)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from casetide.columns import KEYS, MEASURES
 from casetide.operators.deliveries import (
     count_exports,
-    means_of_measures,
-    measures_found,
+    means_by_measure,
+    measures_as_columns,
     parse_station_files,
     rejected_lines,
     winning_lines,
@@ -54,15 +54,21 @@ def delivered_counts(inputs: Inputs, folder: str) -> DataFrame:
 
 
 def delivered_weather(inputs: Inputs, folder: str) -> DataFrame:
-    return weather_of_lines(parse_station_files(inputs.weather_files()), folder)
+    return delivered_means(inputs, folder)[1]
 
 
-def weather_of_lines(lines: DataFrame, folder: str) -> DataFrame:
-    return _write_with_report(
-        means_of_measures(winning_lines(lines), measures_found(lines)),
-        f"{folder}/{WEATHER}",
-        lambda: write_rejects(rejected_lines(lines), f"{folder}/{REJECTED_WEATHER}"),
-    )
+def delivered_means(inputs: Inputs, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The means of station files with a row per measure, and the stage, with columns for them."""
+    lines = parse_station_files(inputs.weather_files())
+
+    def write_means() -> tuple[DataFrame, DataFrame]:
+        means = materialize(means_by_measure(winning_lines(lines)))
+        return means, write_stage(measures_as_columns(means), f"{folder}/{WEATHER}")
+
+    def report() -> None:
+        write_rejects(rejected_lines(lines), f"{folder}/{REJECTED_WEATHER}")
+
+    return in_parallel(inputs.spark, [write_means, report])[0]
 
 
 def any_counts(inputs: Inputs, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Validate and answer forecast requests in bulk, and check afterwards how they fared."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ from casetide.sources.stages import write_rejects
 RANGE_TOLERANCE = 1e-9
 
 
-def validate_requests(spark: SparkSession, data: Locations) -> DataFrame:
+def validate_requests(
+    spark: SparkSession, data: Locations, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Accept or refuse every request, giving the first rule that it breaks.
 
     The rules, in order: the code is an integer; the upload is there and sound; each of the seven
     counts is a non-negative integer; the upload has seven days; it has every measure.
     """
-    requests = parse_requests(Inputs(spark, data).forecast_requests())
+    requests = parse_requests(Inputs(spark, data).forecast_requests(), measures)
     return requests.select("request_id", "municipality", "reject_reason")
 
 
@@ -55,9 +59,11 @@ def read_request_uploads(
     )
 
 
-def build_scoring_features(spark: SparkSession, data: Locations) -> DataFrame:
+def build_scoring_features(
+    spark: SparkSession, data: Locations, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Give each accepted request the features of the day after its upload ends."""
-    return _scoring_features(Inputs(spark, data), ["request_id", "municipality"])
+    return _scoring_features(Inputs(spark, data, measures=measures), ["request_id", "municipality"])
 
 
 def score_requests(
@@ -181,8 +187,8 @@ def monitor_request_accuracy(
 
 
 def _scoring_features(inputs: Inputs, keep: list[str]) -> DataFrame:
-    accepted = parse_requests(inputs.forecast_requests()).where(is_accepted())
-    return anchor_features(accepted, tables.indicators(inputs), keep)
+    accepted = parse_requests(inputs.forecast_requests(), inputs.measures).where(is_accepted())
+    return anchor_features(accepted, tables.indicators(inputs), keep, inputs.measures)
 
 
 def _answers(inputs: Inputs, model_dir: str | None, output_dir: str | None) -> DataFrame:

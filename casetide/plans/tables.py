@@ -6,18 +6,20 @@ They come from the archive tables or, for a source that has no archive, from its
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casetide.columns import KEYS
+from casetide.columns import KEYS, MEASURES
 from casetide.operators.cleaning import fill_missing
 from casetide.operators.counts import daily_counts
-from casetide.operators.deliveries import measures_found, parse_station_files, winning_lines
+from casetide.operators.deliveries import parse_station_files, winning_lines
 from casetide.operators.indicators import numeric_indicators
 from casetide.operators.ordering import MUNICIPALITY_ORDER, Split, ordered_split
-from casetide.operators.panel import build_features, join_attributes, join_counts
+from casetide.operators.panel import build_features, join_attributes, join_counts, with_measures
 from casetide.operators.weather import clean_readings, filled_means
 from casetide.runtime import materialize
 from casetide.sources.inputs import Inputs
 from casetide.sources.notification_files import read_notifications
+from casetide.sources.stages import read_panel
 from casetide.sources.weather_files import measure_value
 
 
@@ -30,8 +32,10 @@ def counts(inputs: Inputs) -> DataFrame:
 def readings(inputs: Inputs) -> DataFrame:
     if inputs.only_delivered("weather_readings"):
         lines = parse_station_files(inputs.weather_files())
-        return winning_lines(lines).select(*KEYS, *map(measure_value, measures_found(lines)))
-    return clean_readings(inputs.weather_readings())
+        return winning_lines(lines).select(*KEYS, *map(measure_value, inputs.measures))
+    absent = {name: F.lit(None).cast("double") for name in inputs.measures if name not in MEASURES}
+    archived = clean_readings(inputs.weather_readings()).withColumns(absent)
+    return archived.select(*KEYS, *inputs.measures)
 
 
 def indicators(inputs: Inputs) -> DataFrame:
@@ -49,6 +53,8 @@ def cases_by_panel_day(inputs: Inputs) -> DataFrame:
 
 def panel(inputs: Inputs) -> DataFrame:
     """One more shuffle, by municipality, serves the means, the indicators and later the lags."""
+    if inputs.panel_dir:
+        return with_measures(read_panel(inputs.spark, inputs.panel_dir), inputs.measures)
     return join_attributes(filled_means(readings_with_cases(inputs)), indicators(inputs))
 
 

@@ -1,5 +1,6 @@
 """Train the forest that forecasts the next count, evaluate it and save it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -7,12 +8,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.columns import KEYS, LABEL
+from casetide.columns import KEYS, LABEL, MEASURES
 from casetide.functions.statistics import r2, rmse
 from casetide.models.forecaster import Forecaster, TrainingSet, random_forest
 from casetide.models.persistence import load_model, save_model
 from casetide.operators.ordering import Split, number_rows, ordered_split
-from casetide.operators.panel import build_features, feature_names
+from casetide.operators.panel import build_features, feature_names, with_measures
 from casetide.plans import panel_stages, tables
 from casetide.runtime import in_parallel, materialize, output_folder, small_table
 from casetide.sources.filesystem import Journal, is_complete
@@ -36,13 +37,15 @@ def train_forecaster(
     data: Locations,
     output_dir: str | None = None,
     forest: RandomForestRegressor | None = None,
+    panel_dir: str | None = None,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Fit the forest on the first four fifths of the feature rows and predict the rest.
 
     Saves the model, the holdout predictions and their RMSE and R2. Returns the predictions, with
     ``sample_index`` as the axis along which to chart them against the actual counts.
     """
-    split = tables.split_features(Inputs(spark, data))
+    split = tables.split_features(Inputs(spark, data, panel_dir, measures))
     return train_and_evaluate(split, output_folder(spark, output_dir, "train"), forest).predictions
 
 
@@ -51,11 +54,13 @@ def prepare_and_train(
     data: Locations,
     output_dir: str | None = None,
     forest: RandomForestRegressor | None = None,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Go from raw inputs to a saved model in one call, and return a one-row summary of the run.
 
     The inputs are the archive tables, or the delivered files if there is no archive. A run that
-    was stopped after it had written the panel picks up from there; any other starts afresh.
+    was stopped after it had written the panel picks up from there; any other starts afresh. The
+    written panel has every measure found; the model learns, and so demands, only ``measures``.
     """
     inputs, folder = Inputs(spark, data), output_folder(spark, output_dir, "run")
     panel_dir = f"{folder}/{panel_stages.PANEL}"
@@ -71,7 +76,7 @@ def prepare_and_train(
     panel_size = panel.agg(
         F.count("*"), F.count_distinct("municipality"), F.coalesce(F.sum("cases"), F.lit(0))
     )
-    split = ordered_split(materialize(build_features(panel)))
+    split = ordered_split(materialize(build_features(with_measures(panel, measures))))
     size, run = in_parallel(
         spark, [panel_size.first, lambda: train_and_evaluate(split, folder, forest)]
     )

@@ -1,10 +1,11 @@
-"""Find and open the six input datasets, whether they are Parquet tables or raw CSV."""
+"""Find and open the input datasets, whether they are Parquet tables or raw CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.columns import MEASURES
 from casetide.sources import filesystem
 from casetide.sources.folders import file_contents, read_folder
 from casetide.sources.indicator_file import read_attributes
@@ -31,7 +32,11 @@ SCHEMAS = {
         "csv_text string, cases_d1 string, cases_d2 string, cases_d3 string, cases_d4 string, "
         "cases_d5 string, cases_d6 string, cases_d7 string"
     ),
+    "notification_history": (
+        "notification_no bigint, dt_notific string, id_municip string, file_name string"
+    ),
 }
+SCHEMAS["weather_history"] = SCHEMAS["weather_readings"]
 
 # The datasets that may come as raw CSV, and what they are then called in a data folder.
 RAW_NAMES = {
@@ -57,11 +62,20 @@ class Inputs:
 
     ``data`` is either one folder, which holds each dataset as ``NAME.parquet`` or under its raw
     name, or a mapping from dataset names to paths. A path that ends in ``.parquet`` is a table;
-    any other is raw CSV.
+    any other is raw CSV. ``panel_dir`` names a written panel to use instead of building one, and
+    ``measures`` are the weather measures that the job works with.
     """
 
-    def __init__(self, spark: SparkSession, data: Locations):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data: Locations,
+        panel_dir: str | None = None,
+        measures: Sequence[str] = MEASURES,
+    ):
         self.spark = spark
+        self.panel_dir = panel_dir
+        self.measures = tuple(measures)
         self._data = data
 
     def has(self, name: str) -> bool:
@@ -95,6 +109,9 @@ class Inputs:
     def weather_readings(self) -> DataFrame:
         return self._on_all_cores("weather_readings", "file_name", "line_no")
 
+    def weather_history(self) -> DataFrame:
+        return self._on_all_cores("weather_history", "file_name", "line_no")
+
     def notification_files(self) -> DataFrame:
         return self._delivered_files("notification_files", quoted=True)
 

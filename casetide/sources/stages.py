@@ -41,7 +41,9 @@ def read_stage(spark: SparkSession, path: str, schema: StructType, sep: str = ";
     """Read a CSV stage, refusing one that was not written to the end."""
     if not filesystem.is_complete(spark, path):
         raise FileNotFoundError(f"no finished output at {path}")
-    reader = spark.read.schema(schema).options(**_CSV, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(
+        **_CSV, multiLine=True, mode="FAILFAST", maxColumns=len(schema) + 1
+    )
     # With a null marker that never occurs, only an unquoted empty field reads as null.
     return reader.csv(path, sep=sep, nullValue="\N{OBJECT REPLACEMENT CHARACTER}null")
 

@@ -27,7 +27,15 @@ from casetide.sources.pieces import cut_contents
 from casetide.sources.stages import read_panel
 from casetide.sources.weather_files import column_titles, read_measurements
 from tests import awkward
-from tests.support import BOM, assert_same, expected, rows_of, write_files, write_tables
+from tests.support import (
+    BOM,
+    assert_same,
+    expected,
+    read_csv_stage,
+    rows_of,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +105,20 @@ def test_panel_from_files_with_differing_headers(spark, tmp_path):
     ]
 
 
+def test_each_station_has_means_of_its_own_titles_only(spark, tmp_path):
+    stations = {
+        f"{n}.csv": f"Data Medicao;Title {n}\n2024-01-01;{n}\n2024-01-02;0\n" for n in range(300)
+    }
+    stations["999.csv"] = ";".join(["Data Medicao", *(f"Unused {n}" for n in range(10_001))])
+    write_files(tmp_path / "weather_files", stations)
+
+    means = weather_means_from_files(spark, str(tmp_path), str(tmp_path / "output"))
+
+    wanted = [(str(n), f"title_{n}", n) for n in range(300)] * 2
+    assert rows_of(means, "municipality", "measure", "mean_7d") == sorted(wanted)
+    assert read_csv_stage(tmp_path / "output" / "weather_means").shape == (600, 2 + 2 * 300)
+
+
 def test_jobs_use_the_delivered_files_where_there_is_no_archive(spark, sample_data, tmp_path):
     names = ("notification_files", "weather_files", "municipal_indicators")
     places = {name: f"{sample_data}/{name}.parquet" for name in names}
