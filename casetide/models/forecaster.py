@@ -16,22 +16,22 @@ from casetide.runtime import small_table
 
 SEED = 42
 
-# The number of trees for jobs that fit one forest after another.
-SMALL_FOREST = 20
-
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
+
+# A task holds its split statistics this often while it merges and ships them.
+_STATISTICS_COPIES = 4
+
 _VECTOR = "_features"
 _OUTPUT = "_prediction"
 
 
 def random_forest(
-    trees: int = 100, max_depth: int = 7, min_leaf_rows: int = 20, max_bins: int = 64
+    trees: int = 100, max_depth: int = 10, min_leaf_rows: int = 1, max_bins: int = 64
 ) -> RandomForestRegressor:
     """Bootstrapped trees on squared error that consider every feature at each split.
 
-    Counts have a long tail, which MLlib's default of 32 bins lumps into one. The memory for split
-    statistics is per task; keeping it small costs no time and lets the fit run on small executors.
+    Counts have a long tail, which MLlib's default of 32 bins lumps into one.
     """
     return RandomForestRegressor(
         numTrees=trees,
@@ -40,7 +40,6 @@ def random_forest(
         maxBins=max_bins,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
-        maxMemoryInMB=32,
         seed=SEED,
     )
 
@@ -66,6 +65,14 @@ def _precision(regressor: Predictor | PredictionModel) -> str:
     return "float" if regressor.hasParam("maxDepth") else "double"
 
 
+def _task_memory_mb(spark: SparkSession) -> int:
+    """A task's share of its executor's heap."""
+    context = spark.sparkContext
+    if context._jsc.isLocal():
+        return (spark._jvm.Runtime.getRuntime().maxMemory() >> 20) // context.defaultParallelism
+    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "1"))
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """A fitted model with the scaler and the ordered feature names that it was trained with."""
@@ -132,4 +139,7 @@ class TrainingSet:
         estimator = estimator.copy().setParams(
             featuresCol=_VECTOR, labelCol=self.label, predictionCol=_OUTPUT
         )
+        if estimator.hasParam("maxMemoryInMB"):
+            affordable = _task_memory_mb(self.rows.sparkSession) // _STATISTICS_COPIES
+            estimator.setMaxMemoryInMB(min(estimator.getMaxMemoryInMB(), affordable))
         return Forecaster(estimator.fit(examples), self.scaler, features)

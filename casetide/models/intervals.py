@@ -1,4 +1,4 @@
-"""Bounds around a forecast, from the counts that followed similar forecasts in training."""
+"""Bounds around a forecast, from the counts that followed similar forecasts before."""
 
 from dataclasses import dataclass
 

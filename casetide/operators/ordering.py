@@ -81,20 +81,35 @@ def ordered_split(
 ) -> Split:
     """Hold out exactly the last ``share`` of ``rows``, rounded up, by a unique, non-null sort key.
 
-    Only the keys are sorted, to find the last training row. Each side is then a filter that
-    reaches the scan, so ``rows`` should be a stored table rather than a long plan.
+    Rows are counted by the key's first column, and only the group with the last training row is
+    sorted. Each side is then a filter that reaches the scan, so ``rows`` should be a stored table
+    rather than a long plan.
     """
-    numbered, total = number_rows(rows.select(*order_by), order_by)
+    leading = order_by[0]
+    groups = running_total(rows.groupBy(leading).count(), [], [leading], "count")
+    total = rows.count()
     train_rows = total - holdout_size(total, share)
-    is_train = F.lit(False)
-    if train_rows:
-        # Passed as text, which unlike Python's dates is good for any year.
-        as_text = [F.col(name).cast("string") for name in order_by]
-        (last,) = numbered.where(F.col("position") == train_rows).select(as_text).collect()
-        is_train = F.lit(True)
-        for name in reversed(order_by):
-            key, bound = F.col(name), F.lit(last[name]).cast(rows.schema[name].dataType)
-            is_train = (key < bound) | ((key == bound) & is_train)
+    if not train_rows:
+        return Split(rows, F.lit(False), 0, total)
+
+    # Keys pass through Python as text, which unlike its dates is good for any year.
+    def typed(name: str, text: str) -> Column:
+        return F.lit(text).cast(rows.schema[name].dataType)
+
+    place = train_rows - F.col("running") + F.col("count")
+    ((group, last_place),) = (
+        groups.where(place.between(1, F.col("count")))
+        .select(F.col(leading).cast("string"), place)
+        .collect()
+    )
+    keys = rows.where(F.col(leading) == typed(leading, group)).select(*order_by)
+    numbered, _ = number_rows(keys, order_by)
+    as_text = [F.col(name).cast("string") for name in order_by]
+    (last,) = numbered.where(F.col("position") == last_place).select(as_text).collect()
+    is_train = F.lit(True)
+    for name in reversed(order_by):
+        key, bound = F.col(name), typed(name, last[name])
+        is_train = (key < bound) | ((key == bound) & is_train)
     return Split(rows, is_train, train_rows, total - train_rows)
 
 

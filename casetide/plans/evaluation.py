@@ -4,12 +4,13 @@ from datetime import timedelta
 from functools import partial, reduce
 from itertools import product
 
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, LAG_FEATURES, NAIVE_FORECAST, feature_groups, lag_name
 from casetide.functions.statistics import r2, rmse
-from casetide.models.forecaster import SMALL_FOREST, TrainingSet, boosted_trees, random_forest
+from casetide.models.forecaster import TrainingSet, boosted_trees, random_forest
 from casetide.models.linear import fit_ridge
 from casetide.operators.ordering import (
     MUNICIPALITY_ORDER,
@@ -27,11 +28,14 @@ from casetide.sources.stages import write_report, write_table
 
 DEPTHS = (4, 7, 10)
 LEAF_SIZES = (1, 20)
+CHOSEN_SETTINGS = "chosen_settings.json"
 
 
-def baseline_holdout_metrics(spark: SparkSession, data: Locations) -> DataFrame:
+def baseline_holdout_metrics(
+    spark: SparkSession, data: Locations, panel_dir: str | None = None
+) -> DataFrame:
     """Measure naive forecasts on both holdouts: the bar that a trained model has to clear."""
-    days = tables.cases_by_panel_day(Inputs(spark, data))
+    days = tables.cases_by_panel_day(Inputs(spark, data, panel_dir))
     rows = materialize(build_features(days).select(*KEYS, *LAG_FEATURES, LABEL))
 
     def measure(ordering: str, order_by: tuple[str, ...]) -> DataFrame:
@@ -54,11 +58,16 @@ def baseline_holdout_metrics(spark: SparkSession, data: Locations) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
-def chronological_holdout_errors(spark: SparkSession, data: Locations) -> DataFrame:
+def chronological_holdout_errors(
+    spark: SparkSession,
+    data: Locations,
+    forest: RandomForestRegressor | None = None,
+    panel_dir: str | None = None,
+) -> DataFrame:
     """Train on the earlier days and compare forest and naive forecast per municipality after."""
-    split = tables.split_features(Inputs(spark, data), TIME_ORDER)
+    split = tables.split_features(Inputs(spark, data, panel_dir), TIME_ORDER)
     return (
-        fit_forest(split)
+        fit_forest(split, forest)
         .predict(split.holdout)
         .groupBy("municipality")
         .agg(
@@ -78,14 +87,15 @@ def rolling_origin_backtest(
     output_dir: str | None = None,
     folds: int = 3,
     fold_days: int = 28,
-    trees: int = SMALL_FOREST,
+    forest: RandomForestRegressor | None = None,
+    panel_dir: str | None = None,
 ) -> DataFrame:
     """Predict the last three four-week periods, each with a forest that knows only earlier days.
 
     A row trains a fold only if the day of its label lies before the period. A fold without such
     rows is skipped. RMSE and R2 per fold are reported in ``metrics.json``.
     """
-    panel = tables.panel(Inputs(spark, data))
+    panel = tables.panel(Inputs(spark, data, panel_dir))
     rows = materialize(build_features(panel.withColumn("label_day", F.lead("day").over(series()))))
     features = feature_names(rows.drop("label_day"))
     last_day = rows.agg(F.max("day")).first()[0]
@@ -96,7 +106,7 @@ def rolling_origin_backtest(
         training = TrainingSet(rows.where(F.col("label_day") < start), features)
         if not training.size:
             return None
-        forecaster = training.fit(random_forest(trees))
+        forecaster = training.fit(forest or random_forest())
         return forecaster.predict(rows.where(F.col("day").between(start, end))).select(
             *KEYS, F.lit(fold), F.lit(training.size), LABEL, "predicted"
         )
@@ -120,17 +130,23 @@ def rolling_origin_backtest(
 
 
 def tune_forest(
-    spark: SparkSession, data: Locations, output_dir: str | None = None, trees: int = SMALL_FOREST
+    spark: SparkSession,
+    data: Locations,
+    output_dir: str | None = None,
+    forest: RandomForestRegressor | None = None,
+    panel_dir: str | None = None,
 ) -> DataFrame:
     """Choose depth and leaf size on the last fifth of the training days, and save the choice.
 
     The holdout is never used. Of equally good settings the simplest forest wins.
     """
-    split = ordered_split(tables.split_features(Inputs(spark, data), TIME_ORDER).train, TIME_ORDER)
+    earlier = tables.split_features(Inputs(spark, data, panel_dir), TIME_ORDER).train
+    split, forest = ordered_split(earlier, TIME_ORDER), forest or random_forest()
     training = TrainingSet(split.train, feature_names(split.rows))
 
     def trial(max_depth: int, min_leaf_rows: int) -> dict:
-        forecaster = training.fit(random_forest(trees, max_depth, min_leaf_rows))
+        limited = forest.copy().setParams(maxDepth=max_depth, minInstancesPerNode=min_leaf_rows)
+        forecaster = training.fit(limited)
         scored = forecaster.predict(split.rows).withColumns(
             {
                 "fit_label": F.when(split.is_train, F.col(LABEL)),
@@ -148,7 +164,7 @@ def tune_forest(
 
     trials = in_parallel(spark, [partial(trial, *pair) for pair in product(DEPTHS, LEAF_SIZES)])
     best = min(trials, key=lambda t: (t["validation_rmse"], t["max_depth"], -t["min_leaf_rows"]))
-    write_report(spark, f"{output_folder(spark, output_dir, 'tune')}/chosen_settings.json", best)
+    write_report(spark, f"{output_folder(spark, output_dir, 'tune')}/{CHOSEN_SETTINGS}", best)
     return small_table(
         spark,
         [(*outcome.values(), outcome is best) for outcome in trials],
@@ -158,16 +174,19 @@ def tune_forest(
 
 
 def feature_group_ablation(
-    spark: SparkSession, data: Locations, trees: int = SMALL_FOREST
+    spark: SparkSession,
+    data: Locations,
+    forest: RandomForestRegressor | None = None,
+    panel_dir: str | None = None,
 ) -> DataFrame:
     """Retrain without each group of features in turn, to see what it adds on later days."""
-    split = tables.split_features(Inputs(spark, data), TIME_ORDER)
+    split = tables.split_features(Inputs(spark, data, panel_dir), TIME_ORDER)
     features = feature_names(split.rows)
     variants = {"all": features} | {
         f"no_{group}": [name for name in features if name not in left_out]
         for group, left_out in feature_groups(features).items()
     }
-    training, forest = TrainingSet(split.train, features), random_forest(trees)
+    training, forest = TrainingSet(split.train, features), forest or random_forest()
     fitted = in_parallel(spark, [partial(training.fit, forest, used) for used in variants.values()])
 
     scored = split.holdout
@@ -199,17 +218,18 @@ def compare_model_families(
     data: Locations,
     output_dir: str | None = None,
     penalty: float = 0.01,
-    trees: int = SMALL_FOREST,
+    forest: RandomForestRegressor | None = None,
+    panel_dir: str | None = None,
 ) -> DataFrame:
     """Predict the same later days with a ridge regression, a forest and boosted trees.
 
     Each model's RMSE and R2 are reported in ``metrics.json``.
     """
-    split = tables.split_features(Inputs(spark, data), TIME_ORDER)
+    split = tables.split_features(Inputs(spark, data, panel_dir), TIME_ORDER)
     training = TrainingSet(split.train, feature_names(split.rows))
     families = {
         "linear": partial(fit_ridge, training, penalty),
-        "forest": partial(training.fit, random_forest(trees)),
+        "forest": partial(training.fit, forest or random_forest()),
         "boosted": partial(training.fit, boosted_trees()),
     }
     scored = split.holdout

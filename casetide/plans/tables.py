@@ -48,7 +48,8 @@ def readings_with_cases(inputs: Inputs) -> DataFrame:
 
 
 def cases_by_panel_day(inputs: Inputs) -> DataFrame:
-    return readings_with_cases(inputs).select(*KEYS, "cases")
+    days = panel(inputs) if inputs.panel_dir else readings_with_cases(inputs)
+    return days.select(*KEYS, "cases")
 
 
 def panel(inputs: Inputs) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casetide.columns import LABEL
 from casetide.functions.statistics import rmse
-from casetide.models.forecaster import SMALL_FOREST, random_forest
 from casetide.models.registry import ModelRegistry
-from casetide.operators.ordering import TIME_ORDER, ordered_split
+from casetide.operators.ordering import Split
 from casetide.operators.panel import build_features
+from casetide.operators.windows import series
 from casetide.plans import stored_panel, tables
 from casetide.plans.training import fit_forest
 from casetide.runtime import in_parallel, materialize, output_folder, small_table
@@ -22,6 +22,9 @@ from casetide.streaming.source import read_stream
 
 REGISTRY = "models"
 
+# Models are compared on this many latest days, so a delivered day trains within three weeks.
+TRIAL_DAYS = 14
+
 _RECORD = {
     "version": "int",
     "deliveries": "int",
@@ -34,21 +37,34 @@ _RECORD = {
 }
 
 
+def trial_split(panel: DataFrame, days: int = TRIAL_DAYS) -> Split:
+    """Hold out the latest ``days`` days that have feature rows, but at most half of all days.
+
+    Training gets every row whose label comes from before them.
+    """
+    rows = materialize(build_features(panel.withColumn("label_day", F.lead("day").over(series()))))
+    day, label_day = F.unix_date("day"), F.unix_date("label_day")
+    latest = rows.select(day.alias("day")).distinct().orderBy(F.desc("day")).take(2 * days)
+    start = latest[(len(latest) - 1) // 2].day if latest else 0
+    rows = rows.where((label_day < start) | (day >= start)).drop("label_day")
+    sizes = rows.agg(F.count_if(day < start), F.count_if(day >= start)).first()
+    return Split(rows, day < start, *sizes)
+
+
 def challenge(
     registry: ModelRegistry,
     panel: DataFrame,
     deliveries: int,
     forest: RandomForestRegressor | None = None,
 ) -> None:
-    """Train on the earlier days of ``panel``, and test new and serving model on the later ones.
+    """Train on all but the latest days of ``panel``, and test new and serving model on those.
 
     The new model is registered either way, and promoted if its RMSE is lower. ``deliveries`` is
     the number of batches in the panel; a panel that has had its turn is not trained on again.
     """
     if any(record["deliveries"] == deliveries for record in registry.versions):
         return
-    split = ordered_split(materialize(build_features(panel)), TIME_ORDER)
-    forest = forest or random_forest(SMALL_FOREST)
+    split = trial_split(panel)
     challenger, serving = in_parallel(
         panel.sparkSession, [lambda: fit_forest(split, forest), registry.load_serving]
     )
