@@ -4,9 +4,7 @@ Run a job again with the same ``output_dir`` to finish a run that was stopped or
 files. The archive is read only by the first run.
 """
 
-import math
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,36 +86,39 @@ def backfill_training_features(
     data: Locations,
     output_dir: str | None = None,
     redo: Sequence[str] = (),
-    steps: int = 3,
 ) -> DataFrame:
     """Store the feature table divided by month, and return a manifest of what is stored.
 
-    The open months are written oldest first, in ``steps`` groups, and recorded as each group
-    finishes. A restart skips recorded months and replaces half-written ones. ``redo`` names
-    recorded months (``yyyy-MM``) to write again.
+    The open months are written oldest first, and each is recorded as it finishes. A restart skips
+    recorded months and replaces a half-written one; with none open it reads no input. ``redo``
+    names recorded months (``yyyy-MM``) to write again.
     """
     folder = output_folder(spark, output_dir, "backfill")
     table, journal = f"{folder}/features", Journal(spark, f"{folder}/finished_months")
+    finished = set(journal.latest.get("months", [])) - set(redo)
+    if finished and not redo and journal.latest.get("open") == 0:
+        return _manifest(spark.read.parquet(table))
+
     # Means, lags and labels reach across month borders, so whole series are computed, once.
+    month_name = F.date_format("month", "yyyy-MM")
     rows = materialize(
         tables.features(Inputs(spark, data))
         .withColumn("month", month_start("day"))
+        .where(~month_name.isin(list(finished)))
         .hint("rebalance", "month")
         .sortWithinPartitions("month")
     )
-    months = {str(month)[:7]: month for (month,) in rows.select("month").distinct().collect()}
-    finished = set(journal.latest.get("months", [])) - set(redo)
-    journal.append({"months": sorted(finished)})
+    pending = sorted(rows.select(month_name, "month").distinct().collect())
+    journal.append({"months": sorted(finished), "open": len(pending)})
+    for done, (name, month) in enumerate(pending, start=1):
+        writer = rows.where(F.col("month") == month).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(table, mode="overwrite", partitionBy="month")
+        finished.add(name)
+        journal.append({"months": sorted(finished), "open": len(pending) - done})
+    return _manifest(spark.read.schema(rows.schema).parquet(table) if finished else rows)
 
-    pending = sorted(months.keys() - finished)
-    for group in batched(pending, max(1, math.ceil(len(pending) / steps))):
-        rows.where(F.col("month").isin([months[name] for name in group])).write.option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(table, mode="overwrite", partitionBy="month")
-        finished.update(group)
-        journal.append({"months": sorted(finished)})
 
-    stored = spark.read.schema(rows.schema).parquet(table) if finished else rows
+def _manifest(stored: DataFrame) -> DataFrame:
     return stored.groupBy("month").agg(
         F.count("*").alias("feature_rows"),
         F.count_distinct("municipality").alias("municipalities"),

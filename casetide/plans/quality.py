@@ -14,7 +14,7 @@ from casetide.operators.panel import align_days
 from casetide.operators.weather import parse_readings, select_measures, settle_days
 from casetide.operators.windows import known_neighbours, trailing_means
 from casetide.plans import tables
-from casetide.runtime import output_folder
+from casetide.runtime import materialize, output_folder
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.stages import write_table
 
@@ -62,7 +62,6 @@ def notification_quality_by_file(spark: SparkSession, data: Locations) -> DataFr
     """Count each archived export's bad dates, unusable codes and exactly repeated rows."""
     inputs = Inputs(spark, data)
     notifications = inputs.notifications()
-    versions = notifications.groupBy(*notifications.columns).agg(F.count("*").alias("copies"))
     by_row = {
         "undated": F.col("day").isNull(),
         "future_dated": delay_days() < 0,
@@ -72,12 +71,11 @@ def notification_quality_by_file(spark: SparkSession, data: Locations) -> DataFr
     six_digits = matches(F.col("municipality"), "[0-9]{6}")
     by_code = {"odd_code": ~six_digits, "unlisted_code": six_digits & F.col("listed").isNull()}
     codes = (
-        with_keys(versions)
+        with_keys(notifications)
         .groupBy("file_name", "municipality")
         .agg(
-            F.sum("copies").alias("total_rows"),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-            *[sum_where(test, "copies").alias(name) for name, test in by_row.items()],
+            F.count("*").alias("total_rows"),
+            *[F.count_if(test).alias(name) for name, test in by_row.items()],
         )
     )
     listed = listed_municipalities(inputs.municipal_indicators())
@@ -87,11 +85,21 @@ def notification_quality_by_file(spark: SparkSession, data: Locations) -> DataFr
         .agg(
             *[F.sum(name).alias(name) for name in ("total_rows", *by_row)],
             *[sum_where(test, "total_rows").alias(name) for name, test in by_code.items()],
-            F.sum("repeats").alias("repeats"),
         )
+        .join(_repeats_by_file(notifications), "file_name", "left")
+        .fillna(0, "repeats")
     )
 
 
+def _repeats_by_file(notifications: DataFrame) -> DataFrame:
+    """Whole rows are compared only where their hashes agree, and remarks only by their SHA-256."""
+    rows = notifications.withColumn("remarks", F.sha2("remarks", 256))
+    rows = rows.withColumn("hash", F.xxhash64(*rows.columns))
+    shared = materialize(rows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    versions = join_on_keys(rows, shared, ["hash"], "left_semi").groupBy(rows.columns).count()
+    return versions.groupBy("file_name").agg(F.sum(F.col("count") - 1).alias("repeats"))
+
+
 def indicator_coercion_report(spark: SparkSession, data: Locations) -> DataFrame:
     """Show for each text cell of the indicators what is lost by taking its first number.
 

@@ -1,7 +1,8 @@
 """Stored counts, readings and panel that deliveries are merged into.
 
-Each file is entered in a ledger by name, in the same commit as its effect. A file that is offered
-again is skipped, and one whose job stopped before the commit is simply applied anew.
+Each file is entered in a ledger, in the same commit as its effect. A file that is offered again is
+skipped, and one whose job stopped before the commit is simply applied anew. An export is known by
+its name. A station file is known by name and arrival, since stations resend under the same name.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from casetide.operators.weather import PRECEDENCE, filled_means
 from casetide.plans import tables
 from casetide.runtime import in_parallel, materialize
 from casetide.sources.inputs import Inputs
-from casetide.sources.store import TableStore
+from casetide.sources.store import BY_MONTH, BY_MUNICIPALITY, TableStore
 from casetide.sources.weather_files import measure_value
 
 COUNTS = "counts"
@@ -29,14 +30,19 @@ PANEL = "panel"
 APPLIED_EXPORTS = "applied_notification_files"
 APPLIED_STATION_FILES = "applied_weather_files"
 
+_FILE_IDENTITY = {
+    APPLIED_EXPORTS: ["file_name"],
+    APPLIED_STATION_FILES: ["file_name", "received_at"],
+}
 
-def seed_counts(store: TableStore, inputs: Inputs) -> DataFrame:
+
+def seed_counts(store: TableStore, inputs: Inputs, division: str = BY_MONTH) -> DataFrame:
     """Store the archive's counts. ``cases_added`` is the part of ``cases`` that was delivered."""
     counts = tables.counts(inputs).withColumn("cases_added", F.lit(0).cast("bigint"))
-    return store.upsert(COUNTS, counts, KEYS)
+    return store.upsert(COUNTS, counts, KEYS, division)
 
 
-def seed_readings(store: TableStore, inputs: Inputs) -> DataFrame:
+def seed_readings(store: TableStore, inputs: Inputs, division: str = BY_MONTH) -> DataFrame:
     """Store the archive's readings. They have no ``delivery``, so any delivery outranks them."""
     no_delivery = F.lit(None).cast(
         "struct<received_at timestamp_ntz, file_name string, line_no bigint>"
@@ -44,28 +50,28 @@ def seed_readings(store: TableStore, inputs: Inputs) -> DataFrame:
     readings = tables.readings(inputs).withColumns(
         {"action": F.lit("untouched"), "delivery": no_delivery}
     )
-    return store.upsert(READINGS, readings, KEYS)
+    return store.upsert(READINGS, readings, KEYS, division)
 
 
 def seed_panel(store: TableStore, inputs: Inputs) -> None:
-    """Store the archive's counts, readings and panel."""
+    """Store the archive's counts, readings and panel, divided so that whole series lie together."""
     readings, counts, indicators = in_parallel(
         store.spark,
         [
-            lambda: seed_readings(store, inputs),
-            lambda: seed_counts(store, inputs),
+            lambda: seed_readings(store, inputs, BY_MUNICIPALITY),
+            lambda: seed_counts(store, inputs, BY_MUNICIPALITY),
             lambda: tables.indicators(inputs),
         ],
     )
     panel = _panel_of(readings, counts, indicators)
-    store.upsert(PANEL, panel.withColumn("inserted", F.lit(False)), KEYS)
+    store.upsert(PANEL, panel.withColumn("inserted", F.lit(False)), KEYS, BY_MUNICIPALITY)
 
 
 def merge_counts(store: TableStore, files: DataFrame) -> DataFrame:
     """Add the cases of exports not seen before to the stored counts. Returns the changed rows."""
     files = _unseen(store, APPLIED_EXPORTS, files)
     added, rejects = count_exports(files)
-    stored = join_on_keys(store.read(COUNTS), added, KEYS, "left_semi")
+    stored = join_on_keys(store.read(COUNTS, near=added), added, KEYS, "left_semi")
     totals = (
         stored.unionByName(added.withColumn("cases_added", F.col("cases")))
         .groupBy(*KEYS)
@@ -86,7 +92,7 @@ def merge_readings(store: TableStore, files: DataFrame) -> DataFrame:
     )
     values = F.struct(*MEASURES)
     stored = (
-        store.read(READINGS)
+        store.read(READINGS, near=lines)
         .join(lines.select(*KEYS).distinct(), list(KEYS), "left_semi")
         .select(*KEYS, values.alias("old_values"), F.col("delivery").alias("old_delivery"))
     )
@@ -121,7 +127,7 @@ def merge_panel(
     )
 
     def of_affected(table: str) -> DataFrame:
-        return store.read(table).join(affected, "municipality", "left_semi")
+        return store.read(table, near=affected).join(affected, "municipality", "left_semi")
 
     fresh = _panel_of(of_affected(READINGS), of_affected(COUNTS), indicators)
     values = F.struct(*[name for name in fresh.columns if name not in KEYS])
@@ -141,7 +147,9 @@ def _panel_of(readings: DataFrame, counts: DataFrame, indicators: DataFrame) ->
 
 
 def _unseen(store: TableStore, ledger: str, files: DataFrame) -> DataFrame:
-    return files.join(store.read(ledger), "file_name", "left_anti") if ledger in store else files
+    if ledger not in store:
+        return files
+    return join_on_keys(files, store.read(ledger), _FILE_IDENTITY[ledger], "left_anti")
 
 
 def _upsert_with_ledger(
@@ -153,12 +161,12 @@ def _upsert_with_ledger(
     rejects: DataFrame,
 ) -> DataFrame:
     """Upsert ``rows`` and enter ``files`` in the ledger, the unusable ones with their reason."""
-    entries = files.select("file_name").distinct().join(rejects, "file_name", "left")
+    entries = files.select(_FILE_IDENTITY[ledger]).distinct().join(rejects, "file_name", "left")
     written, _ = in_parallel(
         store.spark,
         [
             lambda: store.upsert(table, rows, KEYS),
-            lambda: store.upsert(ledger, entries, ["file_name"]),
+            lambda: store.upsert(ledger, entries, _FILE_IDENTITY[ledger]),
         ],
     )
     return written

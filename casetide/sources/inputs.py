@@ -126,15 +126,21 @@ class Inputs:
     def forecast_requests(self) -> DataFrame:
         return self.with_uploads(self._on_all_cores("forecast_requests"))
 
-    def with_uploads(self, requests: DataFrame) -> DataFrame:
-        """Fill in uploads that are kept beside the log, as ``request_uploads/REQUEST_ID.csv``."""
+    def with_uploads(self, requests: DataFrame, only_named: bool = False) -> DataFrame:
+        """Fill in uploads that are kept beside the log, as ``request_uploads/REQUEST_ID.csv``.
+
+        ``only_named`` is for a batch of a stream: the folder is listed, and only its files opened.
+        """
         if not self.has("request_uploads"):
             return requests
+        named = requests.withColumn("file_name", F.format_string("%d.csv", "request_id"))
         scan = self.spark.read.format("binaryFile").load(self.path("request_uploads"))
+        if only_named:
+            listed = scan.select("_metadata.file_name").join(named, "file_name", "left_semi")
+            scan = scan.where(F.col("_metadata.file_name").isin([n for (n,) in listed.collect()]))
         uploads = file_contents(scan).select("file_name", "content")
         return (
-            requests.withColumn("file_name", F.format_string("%d.csv", "request_id"))
-            .join(uploads, "file_name", "left")
+            named.join(uploads, "file_name", "left")
             .withColumn("csv_text", F.coalesce("csv_text", "content"))
             .select(requests.columns)
         )

@@ -1,19 +1,27 @@
 """Answer forecast requests as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casetide.functions.parsing import is_blank
 from casetide.models.forecaster import Forecaster
 from casetide.models.scoring import answer_requests
 from casetide.plans import tables
 from casetide.plans.training import MODEL, serving_model
-from casetide.runtime import in_parallel, materialize, output_folder
-from casetide.sources.inputs import Inputs, Locations
+from casetide.runtime import in_parallel, materialize, output_folder, small_table
+from casetide.sources.inputs import SCHEMAS, Inputs, Locations
 from casetide.sources.store import TableStore
 from casetide.streaming import sink
 from casetide.streaming.source import read_stream
 
 ANSWERS = "answers"
+AWAITING_UPLOAD = "awaiting_upload"
+
+# Requests are numbered as they come, so a batch meets few of these ranges.
+_BY_NUMBER = "request_id div 1000000"
 
 
 def start_scoring(
@@ -22,19 +30,14 @@ def start_scoring(
     indicators: DataFrame,
     folder: str,
     every: str | None = None,
+    uploads: Inputs | None = None,
 ) -> StreamingQuery:
-    """Store an answer or a refusal for each request that does not have one yet."""
+    """Store an answer or a refusal for each request that does not have one yet.
 
-    def apply(store: TableStore, batch: DataFrame) -> None:
-        answers = answer_requests(forecaster, batch, indicators).drop("counts")
-        if ANSWERS in store:
-            # Narrowed to this batch first, so that the stored answers are scanned but not shuffled.
-            asked = batch.select("request_id").distinct()
-            answered = store.read(ANSWERS).join(asked, "request_id", "left_semi")
-            answers = answers.join(answered, "request_id", "left_anti")
-        store.upsert(ANSWERS, answers, ["request_id"])
-
-    return sink.start(requests, folder, apply, every)
+    With ``uploads``, each batch looks in that folder of uploads afresh. A request that names an
+    upload which is not there yet waits, and is tried again with every later batch.
+    """
+    return sink.start(requests, folder, partial(_answer, forecaster, indicators, uploads), every)
 
 
 def stream_score_requests(
@@ -45,7 +48,8 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer each request exactly once with the saved model, however often it is logged.
 
-    Without ``model_dir`` the first run trains a model on the archive, and later runs keep it.
+    Without ``model_dir`` the first run trains a model on the archive, and later runs keep it. A
+    request that still waits for its upload shows as 'missing_history', but that is not stored.
     """
     inputs = Inputs(spark, data)
     folder = f"{output_folder(spark, output_dir, 'stream')}/requests_stream"
@@ -56,8 +60,52 @@ def stream_score_requests(
         [
             lambda: serving_model(inputs, model_dir, folder),
             lambda: materialize(tables.indicators(inputs)),
-            lambda: inputs.with_uploads(read_stream(inputs, "forecast_requests", folder)),
+            lambda: read_stream(inputs, "forecast_requests", folder),
         ],
     )
-    query = start_scoring(requests, forecaster, indicators, folder)
-    return sink.read_when_caught_up(spark, query, folder, ANSWERS)
+    uploads = inputs if inputs.has("request_uploads") else None
+    sink.wait_for(start_scoring(requests, forecaster, indicators, folder, uploads=uploads))
+
+    store = TableStore(spark, folder)
+    if AWAITING_UPLOAD not in store:
+        return store.read(ANSWERS)
+    # An upload may have landed although no request has, and so without a batch.
+    no_requests = small_table(spark, [], SCHEMAS["forecast_requests"])
+    _answer(forecaster, indicators, uploads, store, no_requests)
+    store.commit()
+    provisional = answer_requests(forecaster, _waiting(store), indicators).drop("counts")
+    return store.read(ANSWERS).unionByName(provisional)
+
+
+def _answer(
+    forecaster: Forecaster,
+    indicators: DataFrame,
+    uploads: Inputs | None,
+    store: TableStore,
+    batch: DataFrame,
+) -> None:
+    if uploads:
+        batch = _hold_back_waiting(uploads, store, batch)
+    answers = answer_requests(forecaster, batch, indicators).drop("counts")
+    if ANSWERS in store:
+        # Narrowed to this batch first, so that the stored answers are not shuffled.
+        asked = batch.select("request_id").distinct()
+        answered = store.read(ANSWERS, near=batch).join(asked, "request_id", "left_semi")
+        answers = answers.join(answered, "request_id", "left_anti")
+    store.upsert(ANSWERS, answers, ["request_id"], _BY_NUMBER)
+
+
+def _hold_back_waiting(uploads: Inputs, store: TableStore, batch: DataFrame) -> DataFrame:
+    """The new and the waiting requests that can be judged now. The others are stored as waiting."""
+    requests = batch.withColumn("waited", F.lit(False))
+    if AWAITING_UPLOAD in store:
+        requests = requests.unionByName(_waiting(store).withColumn("waited", F.lit(True)))
+    waits = ~is_blank(F.col("csv_name")) & F.col("csv_text").isNull()
+    requests = materialize(uploads.with_uploads(requests, only_named=True).withColumn("waits", waits))
+    changed = requests.where(F.col("waits") != F.col("waited")).dropDuplicates(["request_id"])
+    store.upsert(AWAITING_UPLOAD, changed.drop("waited"), ["request_id"])
+    return requests.where(~F.col("waits")).drop("waits", "waited")
+
+
+def _waiting(store: TableStore) -> DataFrame:
+    return store.read(AWAITING_UPLOAD).where("waits").drop("waits")

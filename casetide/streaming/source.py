@@ -1,52 +1,66 @@
 """Read an input table as a stream."""
 
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamReader
 
 from casetide.sources import filesystem
-from casetide.sources.folders import CSV_FILES, file_contents
+from casetide.sources.folders import CSV_FILES, file_contents, hidden_files
 from casetide.sources.inputs import Inputs
 
+log = logging.getLogger(__name__)
+
+# The session setting for how much of a watched folder one batch takes. It takes at least one file.
+BATCH_BYTES = "spark.casetide.maxBytesPerTrigger"
+_DEFAULT_BATCH_BYTES = 2**30
+
 BATCHES = 3
 _FILES_PER_BATCH = 6
 
 # By default Spark ignores a file that lands with a timestamp more than a week old.
 _ANY_AGE = "36500d"
 
+_RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_stream(
     inputs: Inputs, name: str, folder: str, columns: Sequence[str] = ("*",), batches: int = BATCHES
 ) -> DataFrame:
-    """Stream a dataset under its declared schema, taking what is there now in ``batches`` steps.
+    """Stream a dataset under its declared schema.
 
-    A folder is watched in place, so files that land later are picked up. A stream cannot take part
-    of a file, so a table that is one file is first cut into several under ``folder``.
+    A folder is watched in place, so files that land later are picked up, ``BATCH_BYTES`` at a time
+    whatever the backlog. A stream cannot take part of a file, so a table that is one file is first
+    cut into ``batches`` under ``folder``; that file must not change afterwards.
     """
     spark, path = inputs.spark, inputs.path(name)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    pace = {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))}
     if not inputs.is_table(name):
-        backlog = spark.read.load(path, "binaryFile", pathGlobFilter=CSV_FILES)
+        if hidden := hidden_files(spark, path):
+            log.warning("a stream cannot see these files in %s; rename them: %s", path, hidden)
         # Without recursive lookup, brackets in one name make Spark read the other files twice.
-        reader = _paced(backlog, batches).option("recursiveFileLookup", True)
+        reader = reader.schema(_RAW_FILE).options(**pace, recursiveFileLookup=True)
         return file_contents(reader.load(f"{path}/{CSV_FILES}", "binaryFile")).select(*columns)
 
     table = inputs.table(name).select(*columns)
     if filesystem.is_file(spark, path):
-        path = f"{folder}/landing/{name}"
-        _cut_once(table, path, batches * _FILES_PER_BATCH)
-    return _paced(spark.read.schema(table.schema).parquet(path), batches).parquet(path)
-
-
-def _paced(backlog: DataFrame, batches: int) -> DataStreamReader:
-    return backlog.sparkSession.readStream.schema(backlog.schema).options(
-        maxFilesPerTrigger=max(1, math.ceil(len(backlog.inputFiles()) / batches)),
-        maxFileAge=_ANY_AGE,
-    )
+        path = _cut_once(table, path, f"{folder}/landing/{name}", batches * _FILES_PER_BATCH)
+        pace = {"maxFilesPerTrigger": _FILES_PER_BATCH}
+    return reader.schema(table.schema).options(**pace).parquet(path)
 
 
-def _cut_once(table: DataFrame, path: str, files: int) -> None:
-    if not filesystem.is_complete(table.sparkSession, path):
+def _cut_once(table: DataFrame, source: str, landing: str, files: int) -> str:
+    spark, record = table.sparkSession, f"{landing}.json"
+    version = [filesystem.size_in_bytes(spark, source), filesystem.modified_at(spark, source)]
+    if not filesystem.is_complete(spark, landing):
+        filesystem.write_json(spark, record, version)
         rows_per_file = max(1, math.ceil(table.count() / files))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="overwrite")
+    elif filesystem.read_json(spark, record) != version:
+        raise ValueError(
+            f"{source} has changed since the stream took it in; deliver new rows as further files "
+            "of a folder, or start with a new output folder"
+        )
+    return landing

@@ -12,7 +12,7 @@ from casetide.operators.weather import PRECEDENCE, kept, parse_readings, settle_
 from casetide.runtime import in_parallel, materialize, output_folder
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.pieces import cut_contents, deal_out
-from casetide.sources.store import TableStore
+from casetide.sources.store import BY_MONTH, BY_MUNICIPALITY, TableStore
 from casetide.sources.weather_files import measure_value
 from casetide.streaming import sink
 from casetide.streaming.cases import KEY_CELLS
@@ -35,8 +35,9 @@ def start_file_upserts(files: DataFrame, folder: str, every: str | None = None)
         days = kept(settle_days(wide))
         if READINGS in store:
             named = lines.select(*KEYS).distinct()
+            stored = store.read(READINGS, near=lines).join(named, list(KEYS), "left_semi")
             days = (
-                days.unionByName(store.read(READINGS).join(named, list(KEYS), "left_semi"))
+                days.unionByName(stored)
                 .groupBy(*KEYS)
                 .agg(
                     F.max(F.struct(*PRECEDENCE, *MEASURES)).alias("winner"),
@@ -47,7 +48,7 @@ def start_file_upserts(files: DataFrame, folder: str, every: str | None = None)
         in_parallel(
             store.spark,
             [
-                lambda: store.upsert(READINGS, days, KEYS),
+                lambda: store.upsert(READINGS, days, KEYS, BY_MONTH),
                 lambda: store.upsert(REJECTS, rejected_lines(lines), ["file_name", "line_no"]),
             ],
         )
@@ -67,7 +68,7 @@ def start_current_means(lines: DataFrame, folder: str, every: str | None = None)
         if CURRENT_MEANS in store:
             batch = materialize(batch)
             named = batch.select("municipality").distinct()
-            stored = store.read(CURRENT_MEANS).join(named, "municipality", "left_semi")
+            stored = store.read(CURRENT_MEANS, near=batch).join(named, "municipality", "left_semi")
             candidates = batch.unionByName(
                 stored.select("municipality", F.inline("history")), allowMissingColumns=True
             )
@@ -79,7 +80,7 @@ def start_current_means(lines: DataFrame, folder: str, every: str | None = None)
                 **history_means(),
             }
         )
-        store.upsert(CURRENT_MEANS, means, ["municipality"])
+        store.upsert(CURRENT_MEANS, means, ["municipality"], BY_MUNICIPALITY)
 
     return sink.start(parse_readings(lines).select(*_LINE, "fault"), folder, apply, every)
 
