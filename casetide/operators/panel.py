@@ -1,5 +1,6 @@
 """The panel, with one row per municipality and day that has weather, and the features from it."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from casetide.functions.calendar import calendar_features
 from casetide.operators.cleaning import fill_missing
 from casetide.operators.windows import add_future_targets, add_lags
 
+log = logging.getLogger(__name__)
+
 
 def join_counts(weather: DataFrame, counts: DataFrame) -> DataFrame:
     """Add each weather row's ``cases``, or 0. Cases on days without weather are left out."""
@@ -42,9 +45,12 @@ def join_attributes(days: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def with_measures(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
     """A panel with the means of just ``measures``; they are 0 for a measure that it lacks."""
-    present = mean_names(measures_behind(panel.columns))
-    means = [panel[name] if name in present else F.lit(0.0).alias(name) for name in mean_names(measures)]
-    return panel.select(*KEYS, *means, *panel.drop(*KEYS, *present).columns)
+    present = measures_behind(panel.columns)
+    if absent := [measure for measure in measures if measure not in present]:
+        log.warning("the panel lacks the measures %s; it has %s", absent, present)
+    others = panel.drop(*KEYS, *mean_names(present)).columns
+    zeros = dict.fromkeys(mean_names(absent), F.lit(0.0))
+    return panel.withColumns(zeros).select(*KEYS, *mean_names(measures), *others)
 
 
 def build_features(panel: DataFrame, lags: Sequence[int] = LAGS, horizon: int = 1) -> DataFrame:
