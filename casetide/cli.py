@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from casetide.jobs import all_jobs
+from casetide.models.forecaster import random_forest
+from casetide.plans.training import tuned_forest
 from casetide.session import local_session
 from casetide.sources.inputs import RAW_NAMES, SCHEMAS
 
@@ -16,6 +18,11 @@ _FOLDERS = {
     "model_dir": "a saved model to use instead of training one",
     "panel_dir": "a written panel to use instead of building one",
 }
+_FOREST = {
+    "trees": "the number of trees",
+    "max_depth": "the greatest depth of a tree",
+    "min_leaf_rows": "the fewest rows in a leaf",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,14 +34,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark = local_session(options.local)
     else:
         spark = SparkSession.builder.appName(f"casetide {options.job}").getOrCreate()
-    folders = {name: value for name, value in vars(options).items() if name in _FOLDERS}
-    result = all_jobs()[options.job](spark, options.data or dict(options.input), **folders)
+    result = all_jobs()[options.job](spark, **_job_arguments(spark, vars(options)))
     if options.result:
         result.write.parquet(options.result)
         result = spark.read.parquet(options.result)
     result.show(truncate=False)
 
 
+def _job_arguments(spark: SparkSession, options: dict) -> dict:
+    given = {name: value for name, value in options.items() if value is not None}
+    arguments = {name: given[name] for name in given.keys() & {*_FOLDERS, "data", "measures"}}
+    if "input" in given:
+        arguments["data"] = dict(given["input"])
+    limits = {name: given[name] for name in given.keys() & _FOREST}
+    if "settings" in given:
+        arguments["forest"] = tuned_forest(spark, given["settings"], **limits)
+    elif limits:
+        arguments["forest"] = random_forest(**limits)
+    return arguments
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casetide", description="Run one forecasting job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -42,6 +61,16 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        _add_job_options(command, inspect.signature(job).parameters)
+        command.add_argument("--result", metavar="FOLDER", help="a new folder for the result")
+        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    return parser
+
+
+def _add_job_options(
+    command: argparse.ArgumentParser, parameters: Mapping[str, inspect.Parameter]
+) -> None:
+    if "data" in parameters:
         inputs = command.add_mutually_exclusive_group(required=True)
         inputs.add_argument("--data", metavar="FOLDER", help="the folder that holds all inputs")
         inputs.add_argument(
@@ -51,13 +80,20 @@ def _parser() -> argparse.ArgumentParser:
             metavar="NAME=PATH",
             help="the place of one input; repeat for each",
         )
-        for folder, purpose in _FOLDERS.items():
-            if folder in inspect.signature(job).parameters:
-                flag = "--" + folder.replace("_", "-")
-                command.add_argument(flag, metavar="FOLDER", help=purpose)
-        command.add_argument("--result", metavar="FOLDER", help="a new folder for the result")
-        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    return parser
+    for name, purpose in _FOLDERS.items():
+        if name in parameters:
+            required = parameters[name].default is inspect.Parameter.empty
+            command.add_argument(_flag(name), metavar="FOLDER", help=purpose, required=required)
+    if "measures" in parameters:
+        command.add_argument("--measures", nargs="+", metavar="NAME", help="the weather to use")
+    if "forest" in parameters:
+        command.add_argument("--settings", metavar="FILE", help="the choice saved by tune_forest")
+        for name, purpose in _FOREST.items():
+            command.add_argument(_flag(name), type=int, metavar="N", help=purpose)
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
 
 
 def _named_input(text: str) -> tuple[str, str]:

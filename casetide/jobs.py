@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from casetide import plans, streaming
 
+_FIRST_PARAMETERS = (["spark", "data"], ["spark", "panel_dir"])
+
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that take ``spark`` and ``data``."""
+    """The public functions of ``plans`` and ``streaming`` that take ``spark`` and their input."""
     modules = [
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
@@ -23,6 +25,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
+        if list(inspect.signature(function).parameters)[:2] in _FIRST_PARAMETERS
         and not name.startswith("_")
     }

@@ -11,7 +11,7 @@ ANSWER_COLUMNS = ("municipality", "forecast_day", "prediction", "attributes_foun
 
 
 def answer_requests(
-    forecaster: Forecaster, requests: DataFrame, indicators: DataFrame
+    forecaster: Forecaster, requests: DataFrame, indicators: DataFrame, with_features: bool = False
 ) -> DataFrame:
     """One row per request: request_id, submitted_at, its typed ``counts`` and ``ANSWER_COLUMNS``.
 
@@ -25,6 +25,7 @@ def answer_requests(
         "forecast_day", F.date_add("anchor_day", 1)
     )
     only_if_accepted = ("forecast_day", "prediction", "attributes_found")
+    features = forecaster.features if with_features else ()
     return scored.withColumns(
         {name: F.when(is_accepted(), F.col(name)) for name in only_if_accepted}
-    ).select("request_id", "submitted_at", "counts", *ANSWER_COLUMNS)
+    ).select("request_id", "submitted_at", "counts", *ANSWER_COLUMNS, *features)

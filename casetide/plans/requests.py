@@ -1,13 +1,16 @@
 """Validate and answer forecast requests in bulk, and check afterwards how they fared."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.columns import KEYS, MEASURES
+from casetide.columns import KEYS, MEAN_WINDOWS, MEASURES, mean_name
 from casetide.functions.calendar import month_start
 from casetide.functions.statistics import rmse
+from casetide.models.persistence import load_model
 from casetide.models.scoring import ANSWER_COLUMNS, answer_requests
 from casetide.operators.anchors import MIN_HISTORY_DAYS, anchor_features
 from casetide.operators.counts import daily_counts, last_received_day
@@ -16,15 +19,18 @@ from casetide.operators.ordering import running_total
 from casetide.operators.panel import feature_names
 from casetide.operators.requests import is_accepted, parse_requests
 from casetide.operators.scaling import Scaler
-from casetide.plans import tables
-from casetide.plans.training import serving_model
-from casetide.runtime import materialize, output_folder
+from casetide.plans import panel_stages, tables
+from casetide.plans.training import MODEL, serving_model, train_forecaster
+from casetide.runtime import in_parallel, materialize, output_folder
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.stages import write_rejects
 
 # A request's value counts as outside the training range only beyond rounding noise.
 RANGE_TOLERANCE = 1e-9
 
+# One model for stations without a wind gauge, and one for those that also record sunshine.
+MEASURE_SETS = {"no_wind": MEASURES[:3], "sunshine": (*MEASURES, "insolação_h")}
+
 
 def validate_requests(
     spark: SparkSession, data: Locations, measures: Sequence[str] = MEASURES
@@ -80,6 +86,45 @@ def score_requests(
     return answers.select("request_id", *ANSWER_COLUMNS)
 
 
+def forecast_with_chosen_measures(
+    spark: SparkSession,
+    data: Locations,
+    output_dir: str | None = None,
+    measure_sets: Mapping[str, Sequence[str]] = MEASURE_SETS,
+    forest: RandomForestRegressor | None = None,
+) -> DataFrame:
+    """Go from delivered files to answered requests with a model for each list of weather measures.
+
+    The panel is written once. Each model is saved with its list, and then requires just those
+    measures of an upload. ``last_measure_mean`` is a request's 7-row mean of the list's last one.
+    """
+    inputs, folder = Inputs(spark, data), output_folder(spark, output_dir, "measures")
+    panel_stages.panel(inputs, folder, panel_stages.delivered_weather, panel_stages.delivered_counts)
+
+    def run(name: str, measures: Sequence[str]) -> DataFrame:
+        own_folder, panel_dir = f"{folder}/models/{name}", f"{folder}/{panel_stages.PANEL}"
+        train_forecaster(spark, data, own_folder, forest, panel_dir, measures)
+        forecaster = load_model(spark, f"{own_folder}/{MODEL}")
+        last_mean = mean_name(measures[-1], MEAN_WINDOWS[0]) if measures else None
+        answers = answer_requests(
+            forecaster, inputs.forecast_requests(), tables.indicators(inputs), with_features=True
+        )
+        mean = F.col(last_mean) if last_mean else F.lit(None).cast("double")
+        return answers.select(
+            F.lit(name).alias("measure_set"),
+            "request_id",
+            "municipality",
+            F.lit(len(forecaster.features)).alias("features"),
+            "reject_reason",
+            "forecast_day",
+            F.when(is_accepted(), mean).alias("last_measure_mean"),
+            "prediction",
+        )
+
+    results = in_parallel(spark, [partial(run, *entry) for entry in measure_sets.items()])
+    return reduce(DataFrame.union, results)
+
+
 def reconcile_request_counts(spark: SparkSession, data: Locations) -> DataFrame:
     """Compare the seven counts typed into each accepted request with the notifications on record.
 

@@ -7,8 +7,9 @@ from casetide.functions.calendar import month_start, week_start
 from casetide.functions.statistics import fraction_order
 from casetide.models.clustering import cluster_curves
 from casetide.operators.counts import counts_per_period, located
+from casetide.operators.epidemics import MIN_ALERT_CASES, alert_days
 from casetide.operators.indicators import populations, winning_rows, with_incidence
-from casetide.operators.windows import calendar_days, series, with_day_number
+from casetide.operators.windows import series
 from casetide.plans import tables
 from casetide.runtime import materialize
 from casetide.sources.inputs import Inputs, Locations
@@ -90,36 +91,15 @@ def state_month_rollup(spark: SparkSession, data: Locations) -> DataFrame:
     )
 
 
-def outbreak_episodes(spark: SparkSession, data: Locations, min_cases: int = 10) -> DataFrame:
+def outbreak_episodes(
+    spark: SparkSession, data: Locations, min_cases: int = MIN_ALERT_CASES
+) -> DataFrame:
     """Find the runs of days on which a municipality's weekly cases were over twice their level.
 
     The week is the seven days up to a day, and the level is the weekly mean of the 28 days before
     those. A week with fewer than ``min_cases`` raises no alert.
     """
-    # Only a day within six days after a case can have one in its week, so no others are made.
-    next_case = F.lead("day").over(series())
-    quiet_until = F.least(F.date_add("day", 6), F.date_sub(next_case, 1))
-    days = (
-        located(tables.counts(Inputs(spark, data)))
-        .withColumn("span", F.datediff(quiet_until, "day"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "span")))
-        .select(
-            "municipality",
-            F.date_add("day", "step").alias("day"),
-            F.when(F.col("step") == 0, F.col("cases")).otherwise(0).alias("cases"),
-        )
-    )
-    recent, baseline = F.col("recent"), F.col("five_weeks") - F.col("recent")
-    alerts = (
-        with_day_number(days)
-        .withColumns(
-            {
-                "recent": F.sum("cases").over(calendar_days(-6, 0)),
-                "five_weeks": F.sum("cases").over(calendar_days(-34, 0)),
-            }
-        )
-        .where((recent >= min_cases) & (2 * recent > baseline))
-    )
+    alerts = alert_days(located(tables.counts(Inputs(spark, data))), min_cases)
     return (
         alerts.withColumn("run", F.col("day_number") - F.row_number().over(series()))
         .groupBy("municipality", "run")

@@ -12,11 +12,11 @@ from casetide.columns import KEYS, LABEL, MEASURES
 from casetide.functions.statistics import r2, rmse
 from casetide.models.forecaster import Forecaster, TrainingSet, random_forest
 from casetide.models.persistence import load_model, save_model
-from casetide.operators.ordering import Split, number_rows, ordered_split
+from casetide.operators.ordering import TIME_ORDER, Split, number_rows, ordered_split
 from casetide.operators.panel import build_features, feature_names, with_measures
 from casetide.plans import panel_stages, tables
 from casetide.runtime import in_parallel, materialize, output_folder, small_table
-from casetide.sources.filesystem import Journal, is_complete
+from casetide.sources.filesystem import Journal, is_complete, read_json
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.stages import read_panel, write_predictions, write_report
 
@@ -90,6 +90,37 @@ def prepare_and_train(
     )
 
 
+def retrain_from_stored_panel(
+    spark: SparkSession,
+    panel_dir: str,
+    output_dir: str | None = None,
+    forest: RandomForestRegressor | None = None,
+) -> DataFrame:
+    """Train from a written panel alone, and predict the last fifth of its days.
+
+    No raw source is read. Every column but the keys and the cases is a feature, whatever its name.
+    Saves the model, the holdout predictions and their RMSE and R2. To apply the choice of
+    ``tune_forest``, pass ``tuned_forest`` of its file, or ``--settings`` on the command line.
+    """
+    forest, folder = forest or random_forest(), output_folder(spark, output_dir, "retrain")
+    split = ordered_split(materialize(build_features(read_panel(spark, panel_dir))), TIME_ORDER)
+    run = train_and_evaluate(split, folder, forest)
+    return run.predictions.select(
+        *KEYS,
+        F.lit(len(run.forecaster.features)).alias("features"),
+        F.lit(forest.getMaxDepth()).alias("max_depth"),
+        F.lit(forest.getMinInstancesPerNode()).alias("min_leaf_rows"),
+        "actual",
+        "predicted",
+    )
+
+
+def tuned_forest(spark: SparkSession, settings_file: str, **overrides: int) -> RandomForestRegressor:
+    """The default forest with the depth and leaf size that ``tune_forest`` saved."""
+    chosen = read_json(spark, settings_file)
+    return random_forest(**{name: chosen[name] for name in ("max_depth", "min_leaf_rows")} | overrides)
+
+
 def rank_feature_importances(
     spark: SparkSession,
     data: Locations,
