@@ -15,6 +15,11 @@ LAGS = (2, 4, 7)
 CALENDAR_FEATURES = ("mes", "dia_da_semana", "sin_mes", "cos_mes")
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds points or backticks."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def mean_name(measure: str, rows: int) -> str:
     return f"{measure}_media_movel_{rows}d"
 

@@ -15,6 +15,7 @@ from casetide.columns import (
     lead_name,
     mean_names,
     measures_behind,
+    quoted,
 )
 from casetide.functions.calendar import calendar_features
 from casetide.operators.cleaning import fill_missing
@@ -50,7 +51,7 @@ def with_measures(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
         log.warning("the panel lacks the measures %s; it has %s", absent, present)
     others = panel.drop(*KEYS, *mean_names(present)).columns
     zeros = dict.fromkeys(mean_names(absent), F.lit(0.0))
-    return panel.withColumns(zeros).select(*KEYS, *mean_names(measures), *others)
+    return panel.withColumns(zeros).select(*KEYS, *mean_names(measures), *map(quoted, others))
 
 
 def build_features(panel: DataFrame, lags: Sequence[int] = LAGS, horizon: int = 1) -> DataFrame:
@@ -59,7 +60,7 @@ def build_features(panel: DataFrame, lags: Sequence[int] = LAGS, horizon: int =
     Rows without all lags or the first label are dropped; later labels may be null. A row's own
     count is not a feature, because it is not yet complete on the day of the forecast.
     """
-    carried = [name for name in panel.columns if name not in (*KEYS, "cases")]
+    carried = [quoted(name) for name in panel.columns if name not in (*KEYS, "cases")]
     lagged = [lag_name(lag) for lag in lags]
     labels = [lead_name(step) for step in range(1, horizon + 1)]
     return (

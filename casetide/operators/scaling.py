@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.columns import quoted
 from casetide.runtime import small_table
 
 
@@ -41,7 +42,7 @@ class Scaler:
 
         Grouping by feature keeps the aggregate narrow enough for Spark to compile it.
         """
-        values = F.array(*features).cast("array<double>")
+        values = F.array(*map(quoted, features)).cast("array<double>")
         summaries = (
             train.select(F.posexplode(values).alias("index", "x"))
             .groupBy("index")
@@ -66,7 +67,8 @@ class Scaler:
 
     def scaled(self, name: str) -> Column:
         moments = self.moments[name]
-        return F.expr(f"(`{name}` - double('{moments.mean!r}')) / double('{moments.scale!r}')")
+        centred = f"{quoted(name)} - double('{moments.mean!r}')"
+        return F.expr(f"({centred}) / double('{moments.scale!r}')")
 
     def rounded(self, digits: int = 9) -> "Scaler":
         """Without the last bits, which depend on the order in which tasks happened to finish.

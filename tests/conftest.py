@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from casetide.models.forecaster import random_forest
 from casetide.plans.training import train_forecaster
 from casetide.session import local_session
 from tests import awkward
@@ -30,13 +31,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_data(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +78,12 @@ def model_dir(trained) -> str:
     return str(trained / "model")
 
 
+@pytest.fixture
+def few_trees(spark):
+    """The default forest with a tenth of its trees, for jobs that fit many."""
+    return random_forest(trees=10)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -55,8 +55,10 @@ def test_forest_beats_the_naive_forecast_in_most_places(spark, sample_data, samp
 
 
 @BOTH
-def test_each_backtest_fold_trains_only_on_earlier_labels(spark, data, sample_data, tmp_path):
-    found = as_pandas(evaluation.rolling_origin_backtest(spark, data, str(tmp_path)))
+def test_each_backtest_fold_trains_only_on_earlier_labels(
+    spark, data, sample_data, tmp_path, few_trees
+):
+    found = as_pandas(evaluation.rolling_origin_backtest(spark, data, str(tmp_path), forest=few_trees))
     days = expected("panel_cases", data).to_pandas().sort_values("day")
     days["label_day"] = days.groupby("municipality")["day"].shift(-1)
     rows = feature_table(data)[0].merge(days)
@@ -74,14 +76,18 @@ def test_each_backtest_fold_trains_only_on_earlier_labels(spark, data, sample_da
         assert spearman(found["predicted"], found["actual"]) > 0.25
 
 
-def test_a_backtest_fold_without_training_rows_is_skipped(spark, awkward_data, empty_data):
-    found = evaluation.rolling_origin_backtest(spark, awkward_data, fold_days=50)
+def test_a_backtest_fold_without_training_rows_is_skipped(
+    spark, awkward_data, empty_data, few_trees
+):
+    found = evaluation.rolling_origin_backtest(spark, awkward_data, fold_days=50, forest=few_trees)
     assert rows_of(found.select("fold").distinct()) == [(3,)]
     assert evaluation.rolling_origin_backtest(spark, empty_data).isEmpty()
 
 
-def test_tuning_chooses_on_the_validation_rows(spark, sample_data, sample_features, tmp_path):
-    trials = as_pandas(evaluation.tune_forest(spark, sample_data, str(tmp_path)))
+def test_tuning_chooses_on_the_validation_rows(
+    spark, sample_data, sample_features, tmp_path, few_trees
+):
+    trials = as_pandas(evaluation.tune_forest(spark, sample_data, str(tmp_path), few_trees))
     train = sample_features.query("time_split == 'train'").sort_values("time_position")
     validation = train.tail(math.ceil(len(train) / 5))
     assert set(trials["validation_rows"]) == {len(validation)}
@@ -95,8 +101,11 @@ def test_tuning_chooses_on_the_validation_rows(spark, sample_data, sample_featur
     assert json.loads((tmp_path / "chosen_settings.json").read_text()) == chosen
 
 
-def test_ablation_measures_each_variant_on_the_same_days(spark, sample_data, sample_features):
-    found = as_pandas(evaluation.feature_group_ablation(spark, sample_data)).set_index("variant")
+def test_ablation_measures_each_variant_on_the_same_days(
+    spark, sample_data, sample_features, few_trees
+):
+    variants = evaluation.feature_group_ablation(spark, sample_data, few_trees)
+    found = as_pandas(variants).set_index("variant")
     labels = sample_features.query("time_split == 'holdout'")[LABEL]
     sizes = {"all": 22, "no_weather": 14, "no_indicators": 15, "no_lags": 19, "no_calendar": 18}
     assert dict(found["features"]) == sizes
@@ -107,8 +116,8 @@ def test_ablation_measures_each_variant_on_the_same_days(spark, sample_data, sam
 
 
 @BOTH
-def test_model_families_predict_the_same_days(spark, data, sample_data, tmp_path):
-    found = as_pandas(evaluation.compare_model_families(spark, data, str(tmp_path)))
+def test_model_families_predict_the_same_days(spark, data, sample_data, tmp_path, few_trees):
+    found = as_pandas(evaluation.compare_model_families(spark, data, str(tmp_path), forest=few_trees))
     found = found.sort_values(list(KEYS))
     rows, names = feature_table(data)
     train, holdout = (rows[rows["time_split"] == side] for side in ("train", "holdout"))

@@ -12,7 +12,14 @@ from casetide.models.explanation import group_contributions
 from casetide.models.forecaster import TrainingSet, random_forest
 from casetide.models.persistence import IncompleteModelError, load_model
 from casetide.plans import forecasting
-from casetide.plans.requests import monitor_request_accuracy, score_requests
+from casetide.plans.requests import (
+    MEASURE_SETS,
+    build_scoring_features,
+    forecast_with_chosen_measures,
+    monitor_request_accuracy,
+    score_requests,
+    validate_requests,
+)
 from casetide.sources.store import TableStore
 from casetide.streaming.requests import stream_score_requests
 from tests.support import (
@@ -117,9 +124,27 @@ def test_the_nightly_run_answers_as_a_request_would(spark, awkward_data, model_d
     assert_same(TableStore(spark, str(tmp_path / "forecast_store")).read("next_day"), nightly)
 
 
-def test_a_week_of_forecasts_follows_the_recent_level(spark, sample_data, tmp_path):
-    forecasts = forecasting.forecast_next_seven_days(spark, sample_data, str(tmp_path))
-    again = forecasting.forecast_next_seven_days(spark, sample_data, str(tmp_path))
+def test_nightly_forecasts_rise_with_the_recent_counts(spark, sample_data, model_dir):
+    nightly = forecasting.forecast_all_municipalities(spark, sample_data, model_dir=model_dir)
+    nightly = as_pandas(nightly)
+    assert spearman(nightly["prediction"], nightly[list(LAG_FEATURES)].sum(axis=1)) > 0.4
+
+
+def test_each_list_of_measures_gets_its_own_model_and_rules(spark, sample_data, few_trees):
+    answers = forecast_with_chosen_measures(spark, sample_data, forest=few_trees)
+    for name, features in (("no_wind", 20), ("sunshine", 24)):
+        own, measures = answers.where(answers.measure_set == name), MEASURE_SETS[name]
+        verdicts = validate_requests(spark, sample_data, measures)
+        assert_same(own.select(verdicts.columns), verdicts)
+        scoring = build_scoring_features(spark, sample_data, measures)
+        means = rows_of(scoring, "request_id", f"{measures[-1]}_media_movel_7d")
+        found = rows_of(own.dropna(subset="prediction"), "request_id", "last_measure_mean", "features")
+        assert found and found == [(*row, features) for row in means]
+
+
+def test_a_week_of_forecasts_follows_the_recent_level(spark, sample_data, tmp_path, few_trees):
+    forecasts = forecasting.forecast_next_seven_days(spark, sample_data, str(tmp_path), few_trees)
+    again = forecasting.forecast_next_seven_days(spark, sample_data, str(tmp_path), few_trees)
     stored = TableStore(spark, str(tmp_path / "forecast_store")).read("next_week")
     assert rows_of(forecasts) == rows_of(again) == rows_of(stored)
 

@@ -5,7 +5,11 @@ from pathlib import Path
 import pytest
 
 from casetide.jobs import all_jobs
-from casetide.plans.incremental import backfill_training_features, refresh_panel
+from casetide.plans.incremental import (
+    backfill_training_features,
+    refresh_panel,
+    upsert_weather_readings,
+)
 from casetide.sources.filesystem import Journal
 from casetide.sources.store import TableStore
 from tests import awkward
@@ -37,6 +41,28 @@ def test_order_and_grouping_of_deliveries_do_not_matter(spark, awkward_data, tmp
     assert_same(result, expected(name, awkward_data))
 
 
+def test_readings_do_not_depend_on_the_order_of_deliveries(spark, awkward_data, tmp_path):
+    tables = awkward.tables()
+    for part in (1, 0):
+        some = tables | {"weather_files": tables["weather_files"][part::2]}
+        data = write_tables(tmp_path / f"part{part}", **some)
+        result = upsert_weather_readings(spark, data, str(tmp_path / "store"))
+    wanted = expected("upsert_weather_readings", awkward_data)
+    assert_same(result.drop("action"), wanted.drop_columns("action"))
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "values"),
+    [(upsert_weather_readings, "rain_mm", [9, 2]), (refresh_panel, "rain_mm_media_movel_7d", [9, 9])],
+)
+def test_a_station_file_resent_under_its_name_is_taken_in(spark, tmp_path, job, column, values):
+    for day, lines in enumerate(["2024-01-01;1", "2024-01-01;9\n2024-01-02;2"], start=1):
+        file = delivered("111111.csv", f"Data Medicao;Rain (mm)\n{lines}", day)
+        data = write_tables(tmp_path / f"day{day}", weather_files=[file])
+        result = job(spark, data, str(tmp_path / "store"))
+    assert [value for _, value in rows_of(result, "day", column)] == values
+
+
 def test_a_refresh_writes_only_the_panel_rows_that_change(spark, tmp_path):
     archive = awkward.tables() | {"notification_files": [], "weather_files": []}
     output = tmp_path / "output"
@@ -64,7 +90,7 @@ def test_backfill_resumes_and_redoes_single_months(spark, awkward_data, tmp_path
 
     table = tmp_path / "features"
     with stopped_at(Journal, "append", call=3):
-        backfill_training_features(spark, awkward_data, str(tmp_path), steps=4)
+        backfill_training_features(spark, awkward_data, str(tmp_path))
     stopped = files_by_month()
     assert sorted(stopped) == ["2023-12", "2024-01"]
 
@@ -76,3 +102,6 @@ def test_backfill_resumes_and_redoes_single_months(spark, awkward_data, tmp_path
     assert_complete(backfill_training_features(spark, awkward_data, str(tmp_path), ["2024-02"]))
     redone = files_by_month()
     assert [month for month in redone if redone[month] != resumed[month]] == ["2024-02"]
+
+    no_input = {}
+    assert_complete(backfill_training_features(spark, no_input, str(tmp_path)))

@@ -10,6 +10,7 @@ from casetide.operators.joins import join_on_keys
 from casetide.plans import tables
 from casetide.plans.reporting import nowcast_recent_counts
 from casetide.sources import inputs
+from casetide.sources.store import BY_MONTH, TableStore
 from tests.support import plan_of
 
 # Shuffles in the jobs that are one lazy plan, when nothing is small enough to broadcast.
@@ -65,6 +66,18 @@ def test_filters_reach_the_scan(spark, tiny_data):
     assert "LessThan(municipality" in pushed(split.train)
 
 
+def test_a_read_for_a_delivery_opens_only_its_months(spark, tmp_path):
+    days = spark.range(90).selectExpr("date_add(DATE '2024-01-01', int(id)) AS day", "0 AS cases")
+    store = TableStore(spark, str(tmp_path), fold_after=2)
+    store.upsert("counts", days, ["day"], BY_MONTH)
+    for cases in (1, 2, 3):
+        delivery = days.where("day = DATE '2024-02-03'").withColumn("cases", F.lit(cases))
+        store.upsert("counts", delivery, ["day"])
+    nearby = store.read("counts", near=delivery)
+    assert re.search(r"PartitionFilters: .*= 202402", plan_of(nearby, "formatted"))
+    assert tuple(nearby.agg(F.count("*"), F.sum("cases")).first()) == (29, 3)
+
+
 def test_a_hot_key_is_split_even_in_a_join_to_an_aggregate(spark, configure, as_if_large):
     configure(
         {

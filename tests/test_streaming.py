@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batches, the order of arrival and the restarts."""
 
+from datetime import date, timedelta
 from random import Random
 
 import pytest
@@ -15,10 +16,20 @@ from casetide.sources.store import TableStore
 from casetide.streaming import sink
 from casetide.streaming.cases import stream_daily_case_counts
 from casetide.streaming.requests import stream_score_requests
-from casetide.streaming.retraining import challenge, continuous_retraining
+from casetide.streaming.retraining import challenge, continuous_retraining, trial_split
+from casetide.streaming.source import BATCH_BYTES
 from casetide.streaming.weather import stream_weather_case_join, stream_weather_file_upserts
 from tests import awkward
-from tests.support import as_pandas, assert_same, expected, land, rows_of, stopped_at
+from tests.support import (
+    as_pandas,
+    assert_same,
+    expected,
+    land,
+    rows_of,
+    stopped_at,
+    write_files,
+    write_tables,
+)
 
 SOURCES = {
     "stream_daily_case_counts": "notifications",
@@ -31,8 +42,9 @@ SOURCES = {
 
 @pytest.mark.parametrize(("name", "source"), SOURCES.items())
 def test_a_stream_resumes_after_a_stop_and_takes_later_files(
-    spark, awkward_data, tmp_path, name, source
+    spark, configure, awkward_data, tmp_path, name, source
 ):
+    configure({BATCH_BYTES: "1"})
     job, data, output = all_jobs()[name], tmp_path / "data", str(tmp_path / "output")
     rows = awkward.tables()[source]
     Random(6).shuffle(rows)
@@ -101,10 +113,29 @@ def test_each_request_is_answered_once_and_as_in_bulk(spark, awkward_data, model
 
     in_bulk = score_requests(spark, awkward_data, model_dir=model_dir)
     assert rows_of(answers.drop("submitted_at")) == rows_of(in_bulk)
-    ever_written = spark.read.parquet(str(tmp_path / "requests_stream" / "answers" / "*"))
+    ever_written = spark.read.parquet(f"{tmp_path}/requests_stream/answers", recursiveFileLookup=True)
     assert ever_written.count() == 300
 
 
+def test_a_request_waits_for_its_upload(spark, awkward_data, model_dir, tmp_path):
+    requests, output = awkward.tables()["forecast_requests"], str(tmp_path / "output")
+    uploads = [(f"{r['request_id']}.csv", r["csv_text"]) for r in requests if r["csv_text"]]
+    land(tmp_path, "municipal_indicators", awkward.municipal_indicators())
+    land(tmp_path, "forecast_requests", [request | {"csv_text": None} for request in requests])
+    for landed in (uploads[:100], uploads[100:]):
+        write_files(tmp_path / "request_uploads", dict(landed))
+        answers = stream_score_requests(spark, str(tmp_path), output, model_dir)
+    wanted = expected("validate_requests", awkward_data)
+    assert_same(answers.select(wanted.column_names), wanted)
+
+
+def test_a_one_file_source_that_has_changed_is_refused(spark, tmp_path):
+    rows, output = awkward.tables()["notifications"], str(tmp_path / "output")
+    stream_daily_case_counts(spark, write_tables(tmp_path, notifications=rows[:1]), output)
+    with pytest.raises(ValueError, match="has changed since"):
+        stream_daily_case_counts(spark, write_tables(tmp_path, notifications=rows[:2]), output)
+
+
 def test_retraining_follows_the_deliveries_and_survives_a_stop(spark, tiny_data, tmp_path):
     forest = random_forest(trees=3, max_depth=3)
     with stopped_at(TableStore, "commit", call=2):
@@ -118,6 +149,11 @@ def test_retraining_follows_the_deliveries_and_survives_a_stop(spark, tiny_data,
     panel = TableStore(spark, str(tmp_path / "retraining_stream")).read("panel")
     assert_same(panel, expected("refresh_panel", tiny_data))
 
+    split = trial_split(panel.drop("inserted"))
+    trained, tested = ({day for (day,) in rows_of(side, "day")} for side in (split.train, split.holdout))
+    assert split.train_rows == versions["train_rows"].iloc[-1]
+    assert date(2025, 1, 10) < max(trained) < min(tested) - timedelta(1) and len(tested) == 14
+
 
 def test_only_a_better_model_is_promoted_and_any_can_be_restored(spark, sample_data, tmp_path):
     panel = materialize(tables.panel(Inputs(spark, sample_data)))
