@@ -8,16 +8,20 @@ import numpy as np
 _DECISIVE_PRECISION = 0.95
 _DECISIVE_ODDS = 1e-4
 
+# Decaying factors are cut off before they become subnormal numbers, which are very slow.
+_NEGLIGIBLE = 1e-12
+
 
 @dataclass(frozen=True)
 class Training:
-    """``sparsity`` is the evidence, in documents, that a term needs to keep a weight or factors."""
+    """``sparsity`` scales the L1 penalty on weights, and ``decay`` the L2 penalty on factors."""
 
     factors: int = 8
     steps: int = 1000
     batch_rows: int = 512
     learning_rate: float = 0.25
     sparsity: float = 0.15
+    decay: float = 0.7
     seed: int = 42
 
 
@@ -77,7 +81,7 @@ def fit_machine(
     """Fit by proximal AdaGrad. ``packed`` has one row per label, with one bit per term.
 
     ``holders`` counts the rows of each term, and ``positives`` those with the label 1. Chance
-    favours a term by about the root of its count, so its L1 penalty grows alike. A decisive term
+    favours a term by about the root of its count, so its penalties grow alike. A decisive term
     starts at full weight and goes unpunished, so that it still counts where it stands alone.
     """
     chance, terms = np.random.default_rng(training.seed), len(holders)
@@ -90,18 +94,19 @@ def fit_machine(
     )
     if not terms:
         return machine
-    penalty = training.sparsity * np.sqrt(holders) * (1 - decisive) / len(labels)
-    parameters = [machine.bias, machine.weights, machine.factors]
-    penalties = [0, penalty, penalty[:, None]]
-    rates = [training.learning_rate, training.learning_rate, training.learning_rate / 2]
+    luck = np.sqrt(holders) / len(labels)
+    weight_cost, factor_cost = training.sparsity * luck * (1 - decisive), training.decay * luck[:, None]
+    _, weights, factors = parameters = machine.bias, machine.weights, machine.factors
     squares = [np.full_like(parameter, 1e-8) for parameter in parameters]
     for _ in range(training.steps):
         rows = chance.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
         present = np.unpackbits(packed[rows], axis=1, count=terms).astype(np.float32)
-        slopes = machine.gradients(present, labels[rows].astype(np.float32))
-        for values, slope, square, rate, cost in zip(parameters, slopes, squares, rates, penalties):
+        slopes, strides = machine.gradients(present, labels[rows].astype(np.float32)), []
+        for values, slope, square in zip(parameters, slopes, squares):
             square += slope**2
-            stride = rate / np.sqrt(square)
-            values -= stride * slope
-            values -= np.clip(values, -stride * cost, stride * cost)
+            strides.append(training.learning_rate / np.sqrt(square))
+            values -= strides[-1] * slope
+        weights -= np.clip(weights, -strides[1] * weight_cost, strides[1] * weight_cost)
+        factors /= 1 + strides[2] * factor_cost
+        factors[np.abs(factors) < _NEGLIGIBLE] = 0
     return machine

@@ -54,7 +54,7 @@ def test_sharded_scores_equal_the_definition(spark, order):
         documents(spark, rows), F.col("doc_id") % 5 != 0, order, block_bytes=2000, shard_grams=5000
     )
     for found, wanted in zip(rows_of(scores), brute_force(rows, order), strict=True):
-        assert found == pytest.approx(wanted, rel=1e-9)
+        assert found[:4] == wanted[:4] and found[4:] == pytest.approx(wanted[4:], rel=1e-9)
 
 
 def test_probabilities_from_every_state_sum_to_one():
