@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _LINE_END = r"\r?\n"
+_BEFORE_HEADER = rf"\A{BYTE_ORDER_MARK}?+(?:{_LINE_END})*+"
 _SPACE = r"\p{IsWhite_Space}"
 
 # Possessive quantifiers keep matching linear in time and flat in stack depth.
@@ -37,7 +38,12 @@ def split_records(content: Column) -> Column:
 
 def up_to_first_record(content: Column, quoted: bool) -> Column:
     """The start of a file, up to and including the line end of its header."""
-    return F.regexp_extract(content, rf"\A{BYTE_ORDER_MARK}?+(?:{_LINE_END})*+{_whole(quoted)}", 0)
+    return F.regexp_extract(content, _BEFORE_HEADER + _whole(quoted), 0)
+
+
+def first_record(content: Column, quoted: bool) -> Column:
+    """A file's header with its line end."""
+    return F.regexp_extract(content, f"{_BEFORE_HEADER}({_whole(quoted)})", 1)
 
 
 def split_stretches(text: Column, quoted: bool, records: int) -> Column:

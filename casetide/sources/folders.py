@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casetide.functions.delimited import (
     closes_quotes,
     ends_inside_quotes,
-    up_to_first_record,
+    first_record,
     without_mark,
 )
 from casetide.runtime import in_parallel, materialize, shared_folder, small_table
@@ -123,9 +123,8 @@ def _gather_pieces(scan: DataFrame, quoted: bool, piece_lines: int) -> DataFrame
         .agg(F.concat(F.array_join(in_order["line"], "\n"), F.lit("\n")).alias("text"))
     )
     continued = F.col("continued")
-    headers = pieces.where(~continued).select(
-        "file_name", up_to_first_record(F.col("text"), quoted).alias("header")
-    )
+    header = first_record(F.col("text"), quoted).alias("header")
+    headers = pieces.where(~continued).select("file_name", header)
     # Each piece gets a row of its own to join, so that a file's pieces stay spread out.
     headers = runs.select("file_name", "own_piece.lines_before").join(headers, "file_name")
     return pieces.join(headers, ["file_name", "lines_before"]).select(
