@@ -107,8 +107,8 @@ def outbreak_episodes(
             F.min("day").alias("start_day"),
             F.max("day").alias("end_day"),
             F.count("*").cast("int").alias("days"),
-            F.min_by("day", F.struct(-recent, "day")).alias("peak_day"),
-            F.max(recent).alias("peak_cases"),
+            F.min_by("day", F.struct(-F.col("recent"), "day")).alias("peak_day"),
+            F.max("recent").alias("peak_cases"),
         )
         .drop("run")
     )
