@@ -53,7 +53,7 @@ def split_stretches(text: Column, quoted: bool, records: int) -> Column:
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is open at the end of ``line``. Only a field's first quote opens one."""
+    """Whether ``line`` ends in an open quoted field. Only a quote at a field's start opens one."""
     line = F.concat(F.lit('"'), line) if starts_inside else line
     return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
 

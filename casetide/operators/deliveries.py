@@ -1,6 +1,6 @@
 """Counts and means from delivered files. Each delivery is parsed once, rejects included."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, MEAN_WINDOWS, MEASURES, mean_names
@@ -57,8 +57,8 @@ def means_by_measure(winners: DataFrame) -> DataFrame:
     value = F.get("values", F.array_position("measures", F.col("measure")).cast("int") - 1)
     cells = winners.join(own, "municipality").select(*KEYS, "measure", value.alias("value"))
     by_series, names = ("municipality", "measure"), mean_names(["value"])
-    means = fill_backward_then_forward(trailing_means(cells, ["value"], by_series), names, by_series)
-    return means.select(*KEYS, "measure", *map(Column.alias, map(F.col, names), _MEANS))
+    means = trailing_means(cells, ["value"], by_series).drop("value")
+    return fill_backward_then_forward(means, names, by_series).toDF(*KEYS, "measure", *_MEANS)
 
 
 def measures_as_columns(means: DataFrame) -> DataFrame:

@@ -75,8 +75,8 @@ def channel_weeks(counts: DataFrame) -> DataFrame:
         F.size("references").alias("years"),
         F.sort_array(F.transform("references", in_week)).alias("usual"),
     )
-    quartiles = {name: _quartile(F.col("usual"), k) for k, name in enumerate(("q1", "median", "q3"), 1)}
-    cases = F.col("cases")
+    usual, cases = F.col("usual"), F.col("cases")
+    quartiles = {name: _quartile(usual, k) for k, name in enumerate(("q1", "median", "q3"), 1)}
     zone = (
         F.when(cases > F.col("q3"), "epidemic")
         .when(cases > F.col("median"), "alert")

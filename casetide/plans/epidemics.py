@@ -58,7 +58,8 @@ def evaluate_outbreak_alerts(
     return (
         timeline.withColumn("first_alert", F.when(next_alert <= F.col("end_day"), next_alert))
         .where(F.col("alert").isNull())
-        .select(*epidemics.columns, "first_alert", lead.alias("lead_days"), outcome.alias("outcome"))
+        .select(*epidemics.columns, "first_alert")
+        .withColumns({"lead_days": lead, "outcome": outcome})
     )
 
 

@@ -111,8 +111,8 @@ def backfill_training_features(
     pending = sorted(rows.select(month_name, "month").distinct().collect())
     journal.append({"months": sorted(finished), "open": len(pending)})
     for done, (name, month) in enumerate(pending, start=1):
-        writer = rows.where(F.col("month") == month).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table, mode="overwrite", partitionBy="month")
+        writer = rows.where(F.col("month") == month).write.partitionBy("month")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite")
         finished.add(name)
         journal.append({"months": sorted(finished), "open": len(pending) - done})
     return _manifest(spark.read.schema(rows.schema).parquet(table) if finished else rows)

@@ -99,7 +99,9 @@ def forecast_with_chosen_measures(
     measures of an upload. ``last_measure_mean`` is a request's 7-row mean of the list's last one.
     """
     inputs, folder = Inputs(spark, data), output_folder(spark, output_dir, "measures")
-    panel_stages.panel(inputs, folder, panel_stages.delivered_weather, panel_stages.delivered_counts)
+    panel_stages.panel(
+        inputs, folder, panel_stages.delivered_weather, panel_stages.delivered_counts
+    )
 
     def run(name: str, measures: Sequence[str]) -> DataFrame:
         own_folder, panel_dir = f"{folder}/models/{name}", f"{folder}/{panel_stages.PANEL}"

@@ -130,13 +130,14 @@ def sync_weather_folder(
     old = new.limit(0).withColumnRenamed("new", "old")
     is_stored, is_fresh = F.col("action") != "deleted", F.col("run") == run
     if SYNCED_READINGS in store:
-        stored = store.read(SYNCED_READINGS, near=changed).join(changed, "municipality", "left_semi")
+        stored = store.read(SYNCED_READINGS, near=changed).join(changed, "municipality", "semi")
         old = stored.where(is_stored).select(*KEYS, F.struct(*MEASURES).alias("old"))
-    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
     changes = (
         new.join(old, list(KEYS), "full")
         .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*KEYS, "new.*", action.alias("action"), F.lit(run).alias("run"))
+        .select(*KEYS, "new.*")
+        .withColumns({"action": action.otherwise("updated"), "run": F.lit(run)})
     )
     store.upsert(SYNCED_READINGS, changes, KEYS, BY_MUNICIPALITY)
     store.commit(runs=run)

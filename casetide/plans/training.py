@@ -115,10 +115,11 @@ def retrain_from_stored_panel(
     )
 
 
-def tuned_forest(spark: SparkSession, settings_file: str, **overrides: int) -> RandomForestRegressor:
-    """The default forest with the depth and leaf size that ``tune_forest`` saved."""
-    chosen = read_json(spark, settings_file)
-    return random_forest(**{name: chosen[name] for name in ("max_depth", "min_leaf_rows")} | overrides)
+def tuned_forest(spark: SparkSession, settings: str, **overrides: int) -> RandomForestRegressor:
+    """The default forest with the depth and leaf size that ``tune_forest`` saved as ``settings``."""
+    chosen = read_json(spark, settings)
+    limits = {name: chosen[name] for name in ("max_depth", "min_leaf_rows")}
+    return random_forest(**(limits | overrides))
 
 
 def rank_feature_importances(

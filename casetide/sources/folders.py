@@ -60,8 +60,9 @@ def read_folder(
 
 
 def hidden_files(spark: SparkSession, folder: str) -> list[str]:
-    """The CSV files that Spark opens only as copies, since their names start with ``_`` or ``.``."""
-    return [name for name in filesystem.names(spark, folder, "[_.]*") if name[-4:].lower() == ".csv"]
+    """The CSV files that Spark opens only as copies: their names start with ``_`` or ``.``."""
+    hidden = filesystem.names(spark, folder, "[_.]*")
+    return [name for name in hidden if name.lower().endswith(".csv")]
 
 
 def _read_visible(
@@ -198,6 +199,7 @@ def _chain_runs(runs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
         F.coalesce(F.bool_or("has_text").over(earlier), F.lit(False)).alias("continued"),
     )
+    first_end = F.coalesce("from_inside.first_end", "last_slot")
     starts_record = ~F.col("spills_until").eqNullSafe(F.col("last_slot"))
     earlier_piece = F.last(F.when(starts_record, F.col("own_piece")), ignorenulls=True)
     return (
@@ -205,7 +207,7 @@ def _chain_runs(runs: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "own_piece": own_piece,
-                "spills_until": F.when(starts_inside, F.coalesce("from_inside.first_end", "last_slot")),
+                "spills_until": F.when(starts_inside, first_end),
                 "is_last": F.lead("run").over(_in_file()).isNull(),
             }
         )

@@ -101,7 +101,8 @@ def _hold_back_waiting(uploads: Inputs, store: TableStore, batch: DataFrame) ->
     if AWAITING_UPLOAD in store:
         requests = requests.unionByName(_waiting(store).withColumn("waited", F.lit(True)))
     waits = ~is_blank(F.col("csv_name")) & F.col("csv_text").isNull()
-    requests = materialize(uploads.with_uploads(requests, only_named=True).withColumn("waits", waits))
+    completed = uploads.with_uploads(requests, only_named=True)
+    requests = materialize(completed.withColumn("waits", waits))
     changed = requests.where(F.col("waits") != F.col("waited")).dropDuplicates(["request_id"])
     store.upsert(AWAITING_UPLOAD, changed.drop("waited"), ["request_id"])
     return requests.where(~F.col("waits")).drop("waits", "waited")

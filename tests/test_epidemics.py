@@ -15,7 +15,8 @@ def monday(year: int, week: int) -> date:
 
 def test_weeks_are_placed_among_the_reporting_years_before(spark, tmp_path):
     # 2014 is too long ago and 2017 is silent, so 2020 has four references, and 2015 has 53 weeks.
-    past = {(2014, 52): 99, (2015, 52): 1, (2015, 53): 20, (2016, 52): 2, (2018, 52): 4, (2019, 1): 8}
+    past = {(2014, 52): 99, (2015, 52): 1, (2015, 53): 20, (2016, 52): 2}
+    past |= {(2018, 52): 4, (2019, 1): 8}
     present = {(2020, 1): 3, (2020, 52): 2, (2020, 53): 1}
     history, archive = (
         [case for week, count in weeks.items() for case in cases("1", monday(*week), count)]

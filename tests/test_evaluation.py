@@ -58,7 +58,8 @@ def test_forest_beats_the_naive_forecast_in_most_places(spark, sample_data, samp
 def test_each_backtest_fold_trains_only_on_earlier_labels(
     spark, data, sample_data, tmp_path, few_trees
 ):
-    found = as_pandas(evaluation.rolling_origin_backtest(spark, data, str(tmp_path), forest=few_trees))
+    result = evaluation.rolling_origin_backtest(spark, data, str(tmp_path), forest=few_trees)
+    found = as_pandas(result)
     days = expected("panel_cases", data).to_pandas().sort_values("day")
     days["label_day"] = days.groupby("municipality")["day"].shift(-1)
     rows = feature_table(data)[0].merge(days)
@@ -117,7 +118,8 @@ def test_ablation_measures_each_variant_on_the_same_days(
 
 @BOTH
 def test_model_families_predict_the_same_days(spark, data, sample_data, tmp_path, few_trees):
-    found = as_pandas(evaluation.compare_model_families(spark, data, str(tmp_path), forest=few_trees))
+    result = evaluation.compare_model_families(spark, data, str(tmp_path), forest=few_trees)
+    found = as_pandas(result)
     found = found.sort_values(list(KEYS))
     rows, names = feature_table(data)
     train, holdout = (rows[rows["time_split"] == side] for side in ("train", "holdout"))

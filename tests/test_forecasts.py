@@ -138,7 +138,8 @@ def test_each_list_of_measures_gets_its_own_model_and_rules(spark, sample_data,
         assert_same(own.select(verdicts.columns), verdicts)
         scoring = build_scoring_features(spark, sample_data, measures)
         means = rows_of(scoring, "request_id", f"{measures[-1]}_media_movel_7d")
-        found = rows_of(own.dropna(subset="prediction"), "request_id", "last_measure_mean", "features")
+        answered = own.dropna(subset="prediction")
+        found = rows_of(answered, "request_id", "last_measure_mean", "features")
         assert found and found == [(*row, features) for row in means]
 
 

@@ -53,7 +53,10 @@ def test_readings_do_not_depend_on_the_order_of_deliveries(spark, awkward_data,
 
 @pytest.mark.parametrize(
     ("job", "column", "values"),
-    [(upsert_weather_readings, "rain_mm", [9, 2]), (refresh_panel, "rain_mm_media_movel_7d", [9, 9])],
+    [
+        (upsert_weather_readings, "rain_mm", [9, 2]),
+        (refresh_panel, "rain_mm_media_movel_7d", [9, 9]),
+    ],
 )
 def test_a_station_file_resent_under_its_name_is_taken_in(spark, tmp_path, job, column, values):
     for day, lines in enumerate(["2024-01-01;1", "2024-01-01;9\n2024-01-02;2"], start=1):

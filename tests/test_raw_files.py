@@ -163,7 +163,7 @@ def test_quoted_fields_of_any_length_are_read_as_python_reads_them(cut, tmp_path
     records = [f"20240102,{n},{random.choice(remarks)}" for n in range(60)]
     content = "\n".join(['DT_NOTIFIC,ID_MUNICIP,"RE\nMARKS"', *records])
     folder = write_files(tmp_path, {"large.csv": content})
-    wanted = [(row["DT_NOTIFIC"], row["ID_MUNICIP"]) for row in csv.DictReader(io.StringIO(content))]
+    wanted = [tuple(record[:2]) for record in csv.reader(io.StringIO(content))][1:]
     found = read_notifications(cut(folder, quoted=True, size=2)).where("is_record")
     assert rows_of(found, "dt_notific", "id_municip") == sorted(wanted)
 
@@ -171,7 +171,8 @@ def test_quoted_fields_of_any_length_are_read_as_python_reads_them(cut, tmp_path
 def test_files_that_spark_would_hide_are_counted_and_audited(spark, tmp_path):
     export, station = "DT_NOTIFIC,ID_MUNICIP\n20240101,1\n", "Data Medicao;Rain\n2024-01-01;{}\n"
     write_files(tmp_path / "notification_files", {"a.csv": export, "_late.csv": export, "_ok": ""})
-    write_files(tmp_path / "weather_files", {"_1-a.csv": station.format(1), "_1.csv": station.format(2)})
+    stations = {"_1-a.csv": station.format(1), "_1.csv": station.format(2)}
+    write_files(tmp_path / "weather_files", stations)
     os.utime(tmp_path / "weather_files" / "_1.csv", (0, 0))
 
     assert rows_of(case_counts_from_files(spark, str(tmp_path)), "cases") == [(2,)]

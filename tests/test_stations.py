@@ -78,6 +78,8 @@ def test_stored_readings_follow_the_folder(spark, tmp_path):
     assert sync() == [(*row, "unchanged") for *row, action in second if action != "deleted"]
 
 
-@pytest.mark.parametrize("job", [weather_sensor_faults, impute_regional_weather, sync_weather_folder])
+@pytest.mark.parametrize(
+    "job", [weather_sensor_faults, impute_regional_weather, sync_weather_folder]
+)
 def test_no_readings_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).isEmpty()

@@ -113,7 +113,8 @@ def test_each_request_is_answered_once_and_as_in_bulk(spark, awkward_data, model
 
     in_bulk = score_requests(spark, awkward_data, model_dir=model_dir)
     assert rows_of(answers.drop("submitted_at")) == rows_of(in_bulk)
-    ever_written = spark.read.parquet(f"{tmp_path}/requests_stream/answers", recursiveFileLookup=True)
+    table = str(tmp_path / "requests_stream" / "answers")
+    ever_written = spark.read.parquet(table, recursiveFileLookup=True)
     assert ever_written.count() == 300
 
 
@@ -150,7 +151,7 @@ def test_retraining_follows_the_deliveries_and_survives_a_stop(spark, tiny_data,
     assert_same(panel, expected("refresh_panel", tiny_data))
 
     split = trial_split(panel.drop("inserted"))
-    trained, tested = ({day for (day,) in rows_of(side, "day")} for side in (split.train, split.holdout))
+    trained, tested = (set(as_pandas(side)["day"]) for side in (split.train, split.holdout))
     assert split.train_rows == versions["train_rows"].iloc[-1]
     assert date(2025, 1, 10) < max(trained) < min(tested) - timedelta(1) and len(tested) == 14
 

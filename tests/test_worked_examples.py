@@ -22,7 +22,11 @@ RAIN_7, RAIN_10 = "rain_mm_media_movel_7d", "rain_mm_media_movel_10d"
 
 # For each job: a condition on its rows, the columns to look at, and the rows wanted.
 EXAMPLES = {
-    "daily_case_counts": (f"{IN_B} OR municipality IS NULL", "day cases", [(jan(1), 1), (jan(2), 12)]),
+    "daily_case_counts": (
+        f"{IN_B} OR municipality IS NULL",
+        "day cases",
+        [(jan(1), 1), (jan(2), 12)],
+    ),
     "clean_weather_readings": (IN_B, "day rain_mm", [(jan(1), 1.5), (jan(4), 2.5)]),
     "weather_trailing_means": (
         f"{IN_A} AND day(day) IN (1, 3, 13)",
@@ -147,7 +151,11 @@ EXAMPLES = {
     ),
     "audit_delivered_files": ("true", "status records bad_records", [("ok", 2, 0), ("ok", 3, 1)]),
     "normalize_column_titles": ("true", "position name", [(1, "Rain_mm"), (2, "Data_Medicao")]),
-    "read_weather_files": ("true", "day measure value", [(jan(1), "rain_mm", 3), (jan(2), "rain_mm", 5)]),
+    "read_weather_files": (
+        "true",
+        "day measure value",
+        [(jan(1), "rain_mm", 3), (jan(2), "rain_mm", 5)],
+    ),
     "merge_late_case_counts": (
         "cases_added > 0",
         "cases_before cases action",
@@ -158,10 +166,22 @@ EXAMPLES = {
         "rain_mm action",
         [(2.5, "untouched"), (3, "updated"), (5, "inserted")],
     ),
-    "refresh_panel": (IN_B, f"{RAIN_7} cases inserted", [(3, 0, False), (3, 13, True), (4, 1, False)]),
+    "refresh_panel": (
+        IN_B,
+        f"{RAIN_7} cases inserted",
+        [(3, 0, False), (3, 13, True), (4, 1, False)],
+    ),
     "stream_daily_case_counts": (IN_B, "cases late_cases", [(12, 0)]),
-    "stream_case_register": ("notification_no < 3", "municipality rows_received", [(B, 2), (B, 10)]),
-    "stream_seven_day_incidence": ("day(last_day) = 8", "cases incidence", [(12, 12000), (35, 3500)]),
+    "stream_case_register": (
+        "notification_no < 3",
+        "municipality rows_received",
+        [(B, 2), (B, 10)],
+    ),
+    "stream_seven_day_incidence": (
+        "day(last_day) = 8",
+        "cases incidence",
+        [(12, 12000), (35, 3500)],
+    ),
     "stream_weather_file_upserts": ("true", "rain_mm versions", [(3, 1), (5, 1)]),
     "stream_current_weather_means": (IN_A, f"anchor_day {RAIN_7} {RAIN_10}", [(jan(14), 10, 8.5)]),
     "stream_weather_case_join": ("day(day) = 4", "rain_mm cases", [(2.5, 0), (4, 4)]),
