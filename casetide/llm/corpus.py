@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetide.llm.execution import broadcast_if_small, store
 from casetide.operators.joins import join_on_keys
-from casetide.sources import filesystem
+from casetide.sources.filesystem import is_file, size_in_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_on_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of texts, dealt out first if it is one small file that one task would read."""
     table, path = read_table(spark, folder, name), f"{folder}/{name}.parquet"
-    if filesystem.is_file(spark, path) and filesystem.size_in_bytes(spark, path) < _SMALL_FILE_BYTES:
+    if is_file(spark, path) and size_in_bytes(spark, path) < _SMALL_FILE_BYTES:
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 

@@ -119,11 +119,12 @@ def _describe(tag: str, attributes: str) -> tuple[Label, bool]:
     names = [_GENERATED_NAME.sub("", name) if len(name) < 100 else "" for name in names]
     # The further classes of an article tend to name its topics.
     telling = names[:1] if tag in ("article", "main") else names
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(telling))}
-    is_furniture = tag in _FURNITURE_TAGS or (tag not in HEADINGS and bool(words & _FURNITURE_WORDS))
+    words = _NAME_WORD.findall(" ".join(telling)) if tag not in HEADINGS else []
+    is_furniture = tag in _FURNITURE_TAGS or any(w.lower() in _FURNITURE_WORDS for w in words)
     name = next(iter(given.get("class", "").split()), given.get("id", ""))
-    hidden = tag in _UNSEEN_TAGS or "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
-    return Label(tag, re.sub(r"[-_]\d+$", "", name), is_furniture), not hidden
+    label = Label(tag, re.sub(r"[-_]\d+$", "", name), is_furniture)
+    is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
+    return label, not (is_hidden or tag in _UNSEEN_TAGS)
 
 
 class _TreeBuilder:

@@ -95,7 +95,8 @@ def fit_machine(
     if not terms:
         return machine
     luck = np.sqrt(holders) / len(labels)
-    weight_cost, factor_cost = training.sparsity * luck * (1 - decisive), training.decay * luck[:, None]
+    weight_cost = training.sparsity * luck * (1 - decisive)
+    factor_cost = training.decay * luck[:, None]
     _, weights, factors = parameters = machine.bias, machine.weights, machine.factors
     squares = [np.full_like(parameter, 1e-8) for parameter in parameters]
     for _ in range(training.steps):

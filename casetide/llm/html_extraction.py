@@ -7,7 +7,7 @@ wrapper. Only exemplars and totals are grouped by host, so a host may be of any
 
 import pickle
 from collections import defaultdict
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -70,9 +70,7 @@ def _outlines(rows: DataFrame, exemplars: int) -> DataFrame:
     rows = rows.withColumn("lot", F.xxhash64("page_id", "url"))
     rank = F.row_number().over(Window.partitionBy("host").orderBy("lot"))
     # Spark applies the limit within each task before it groups by host.
-    drawn = store(
-        rows.select("host", "lot", rank.alias("rank")).where(F.col("rank") <= exemplars).select("lot")
-    )
+    drawn = store(rows.withColumn("rank", rank).where(F.col("rank") <= exemplars).select("lot"))
     samples = (
         rows.join(broadcast_if_small(drawn), "lot", "semi")
         .groupBy("host", "lot")
@@ -85,7 +83,7 @@ def _outlines(rows: DataFrame, exemplars: int) -> DataFrame:
         trees = ([parse(html) for html in own.as_py()] for own in hosts["exemplars"])
         return {"host": hosts["host"], "outline": [pickle.dumps(Outline.of(own)) for own in trees]}
 
-    return map_batches(samples, lambda batches: map(outline, batches), "host string, outline binary")
+    return map_batches(samples, partial(map, outline), "host string, outline binary")
 
 
 @lru_cache(maxsize=256)

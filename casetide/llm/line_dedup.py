@@ -154,7 +154,7 @@ class LineIndex:
             kept = []
             for text, own, refuted in zip(texts, digests, rows["refuted"].to_pylist()):
                 frequent = suspects.intersection(own).difference(refuted or ())
-                kept.append([line for line, key in zip(text.split("\n"), own) if key not in frequent])
+                kept.append(list(compress(text.split("\n"), (key not in frequent for key in own))))
             return {
                 "doc_id": rows["doc_id"],
                 "text": ["\n".join(lines) for lines in kept],

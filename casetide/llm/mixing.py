@@ -60,9 +60,8 @@ def plan_mix(
     null weights count as 0. Ties are broken by id and text, so reruns agree. No rows give no rows.
     """
     size = F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("size")
-    units = store(
-        keyed_texts(documents, _source()).groupBy(*_PLAN_KEY, size).agg(F.count("*").alias("repeats"))
-    )
+    rows = keyed_texts(documents, _source())
+    units = store(rows.groupBy(*_PLAN_KEY, size).agg(F.count("*").alias("repeats")))
     lot, words = F.xxhash64(F.lit(seed), *ROW_KEY), F.col("size") * F.col("repeats")
     units = units.withColumn("stretch", F.shiftright(lot, 64 - _STRETCH_BITS))
     stretches = store(units.groupBy("source", "stretch").agg(F.sum(words).alias("words")))
@@ -170,6 +169,6 @@ def _moment_of(share: Column) -> Column:
     demand = F.least(share, F.lit(1.0)) * F.element_at(integrals, -1)
     segment = F.size(F.filter(integrals, lambda integral: integral < demand)) - 1
     rest, first, last = demand - integrals[segment], knots[segment], knots[segment + 1]
-    # The root of first * x + (last - first) * x * x / 2 = rest, in a form that allows equal weights.
+    # The root of first * x + (last - first) * x * x / 2 = rest, in a form safe for equal weights.
     root = F.sqrt(F.greatest(first * first + 2 * (last - first) * rest, F.lit(0.0)))
     return (segment + 2 * rest / (first + root)) / (F.size(knots) - 1)

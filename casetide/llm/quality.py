@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casetide.llm.corpus import binary_labels, keyed_texts
 from casetide.llm.execution import map_batches, map_slices, store
 from casetide.llm.text_statistics import STATISTICS, text_statistics
+from casetide.operators.joins import join_on_keys
 
 _ROWS_PER_TASK = 20_000
 _CALIBRATION_STEP = 1 / 256
@@ -98,7 +99,8 @@ def fit_quality_model(
     Null ids and other labels are ignored, and a document's repeated labels are averaged. With one
     class only, every score is that class; with no labelled row, every score is 0.5.
     """
-    rows = store(statistics.join(binary_labels(labels, label), "doc_id").drop("doc_id", "text_hash"))
+    labelled = join_on_keys(statistics, binary_labels(labels, label), ["doc_id"], "inner")
+    rows = store(labelled.select("statistics", "label"))
     each = [F.col("statistics")[index] for index in range(len(STATISTICS))]
     count, prior, mean, scale = rows.agg(
         F.count("*"),

@@ -32,7 +32,7 @@ CURRICULUM = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
 
 
 def line_dedup(spark: SparkSession, data: str, index_dir: str | None = None) -> DataFrame:
-    """Per document, how many lines it loses for being in ten documents, and a digest of the rest."""
+    """Per document, the number of lines that ten documents share, and a digest of the others."""
     documents = read_on_all_cores(spark, data, "documents")
     index = LineIndex(spark, output_folder(spark, index_dir, "line_index"))
     index.insert(documents)
@@ -123,5 +123,5 @@ def benchmark_overlap(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -41,7 +41,7 @@ def near_duplicate_groups(
     """
 
     def fingerprint(rows):
-        found = [simhash(text, shingle_words) for text in rows["text"].cast(pa.binary()).to_pylist()]
+        found = [simhash(text.as_py(), shingle_words) for text in rows["text"].cast(pa.binary())]
         return {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "fingerprint": found}
 
     ddl = "doc_id bigint, text_hash bigint, fingerprint bigint"

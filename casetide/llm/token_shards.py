@@ -103,7 +103,7 @@ def write_token_shards(
     Documents are packed in the order in which they come: by partition, or by the text ``part``, a
     value of which must not span partitions (see ``stored_order``). The shuffle is global. With
     several ``phases``, each such stretch of the order is shuffled in itself, which keeps a
-    curriculum. Shards are written in ``waves``, each of which shuffles only its share of the tokens.
+    curriculum. Shards are written in ``waves``, each shuffling only its share of the tokens.
 
     Every row is written whole, however long, null ids and repeated rows included. A null or empty
     text is just the end id, which also pads the last sequence. No rows give no shards. Executors

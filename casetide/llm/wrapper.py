@@ -86,7 +86,7 @@ class Wrapper:
     @classmethod
     def induce(cls, pattern: Pattern, tallies: list[Tally]) -> Self:
         nodes = {tally.node: tally for tally in tallies if tally.text_hash == _VARYING}
-        repeated = {n for n, tally in nodes.items() if tally.elements > _REPEATED_FROM * tally.pages}
+        repeated = {n for n, seen in nodes.items() if seen.elements > _REPEATED_FROM * seen.pages}
         constants, varying, everything = set(), Counter(), Counter()
         for node, text_hash, pages, _, chars in tallies:
             if not _can_hold_content(pattern, node):
@@ -108,7 +108,7 @@ class Wrapper:
         paired_chars = sum(len(element.text) for element, _, is_paired in aligned if is_paired)
         found = [(node, run.text) for run, node, _ in aligned if run.text and node in self.content]
         if found and 2 * paired_chars >= page.chars:
-            return " ".join(text for node, text in found if (node, _hash(text)) not in self.constants)
+            return " ".join(text for n, text in found if (n, _hash(text)) not in self.constants)
         outline, template = Outline.of([page]), {text_hash for _, text_hash in self.constants}
         own = Wrapper.induce(outline.pattern, outline.tally([page]))
         texts = (run.text for run, node, _ in own.pattern.align(page) if node in own.content)

@@ -47,7 +47,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Rows of id, text and perhaps source, in three partitions and with clashing further columns."""
+    """Rows of id, text and perhaps source, in three partitions, with clashing columns."""
     padded = [(*row, None)[:3] for row in rows]
     table = small_table(spark, padded, "doc_id bigint, text string, source string")
     return with_clashing_columns(table.coalesce(3))

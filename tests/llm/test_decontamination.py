@@ -73,8 +73,8 @@ def test_empty_tables(spark):
 
 
 def test_query_matches_its_statement_and_splits_each_text_once(spark, sample_data):
-    result, wanted = benchmark_overlap(spark, sample_data), stated(BENCHMARK_WINDOW_HITS, sample_data)
-    plan = plan_of(result)
+    result = benchmark_overlap(spark, sample_data)
+    plan, wanted = plan_of(result), stated(BENCHMARK_WINDOW_HITS, sample_data)
     assert plan.count("regexp_extract_all") == 1 and not re.search("Python|Arrow", plan)
     assert any(wanted["contaminated"].to_pylist())
     assert_same(result, wanted)

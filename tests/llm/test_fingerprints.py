@@ -28,7 +28,8 @@ def test_likeness_estimates_the_overlap_of_the_phrase_sets(spark):
     text = prose(1, 2000)
     others = [text, text[:9000] + prose(2, 500), text[:3000] + prose(3, 1500), "0123456789" * 300]
     pairs = [(None, ""), ("", "a"), ("abc", "abd"), *((text, other) for other in others)]
-    rows = small_table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = small_table(spark, numbered, "n int, a string, b string")
     signed = fingerprint_texts(rows, {"a": "a", "b": "b"}, keep=["n"])
     found = [value for _, value in rows_of(signed.select("n", likeness("a", "b")))]
     exact = [len(phrases(text) & own) / len(phrases(text) | own) for own in map(phrases, others)]

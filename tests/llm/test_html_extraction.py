@@ -17,7 +17,7 @@ from tests.support import rows_of
 
 LAYOUTS = {
     "constant text among the paragraphs": (
-        "<div><p>Welcome to the longest running site of all</p>{body}<p>Thanks for reading</p></div>"
+        "<div><p>Welcome to the oldest site of all</p>{body}<p>Thanks for reading</p></div>"
     ),
     "names that say nothing": (
         "<div class=a><a href=/>{0}</a> <a href=/x>{1}</a></div><div class=b><div class=c>{body}"
@@ -30,7 +30,8 @@ LAYOUTS = {
     ),
     "a table": "<table><tr><td><a href=/>{0}</a><td>{body}<tr><td>Made by hand</table>",
     "a form around everything": (
-        "<form><div class=has-sidebar><main>{body}</main><div id=sideBar-widget>{0}</div></div></form>"
+        "<form><div class=has-sidebar><main>{body}</main>"
+        "<div id=sideBar-widget>{0}</div></div></form>"
     ),
 }
 
@@ -89,7 +90,7 @@ def test_odd_rows_get_defined_texts(spark):
     long = [prose(number, 30) for number in range(3000)]
     layout = LAYOUTS["constant text among the paragraphs"]
     cases = [
-        *((n, f"HTTP://A.test:80/{n}", layout.format(body=f"<p>own {n}"), f"own {n}") for n in range(30)),
+        *((n, f"HTTP://A.test:80/{n}", layout.format(body=f"<p>{n}"), str(n)) for n in range(30)),
         (30, "//a.test/other", "<section><h2>New layout</h2></section>", "New layout"),
         (31, "http://b.test/long", "<p>" + "<p>".join(long), " ".join(long)),
         *[(32, "http://b.test/null", None, "")] * 2,

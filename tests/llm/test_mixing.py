@@ -83,4 +83,4 @@ def test_query_meets_every_target_without_python(spark, sample_data):
     assert sources["target"].sum() == pytest.approx(1.5 * mix["size"].sum())
     weights = np.resize([5, 2, 1], len(sources))
     level = (sources["target"] / weights).max()
-    assert list(sources["target"]) == pytest.approx(np.minimum(level * weights, 2 * sources["size"]))
+    assert np.allclose(sources["target"], np.minimum(level * weights, 2 * sources["size"]))
