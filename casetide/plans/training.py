@@ -116,7 +116,7 @@ def retrain_from_stored_panel(
 
 
 def tuned_forest(spark: SparkSession, settings: str, **overrides: int) -> RandomForestRegressor:
-    """The default forest with the depth and leaf size that ``tune_forest`` saved as ``settings``."""
+    """The default forest, with the depth and leaf size in the file that ``tune_forest`` saved."""
     chosen = read_json(spark, settings)
     limits = {name: chosen[name] for name in ("max_depth", "min_leaf_rows")}
     return random_forest(**(limits | overrides))
