@@ -1,13 +1,10 @@
 """Intermediate tables, checked broadcasts and Arrow batches of bounded size."""
 
-import io
-import uuid
-import zipfile
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casetide.runtime import materialize, shared_folder
-from casetide.sources.filesystem import ScratchFolder, write_bytes
+from casetide.runtime import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 SLICE_BYTES = 4 * 2**20
@@ -29,7 +25,6 @@ _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
-_supplied_contexts = WeakSet()
 
 
 @contextmanager
@@ -59,19 +54,15 @@ def broadcast_if_small(
     return F.broadcast(table) if size <= limit else table
 
 
-def supply_executors(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that they need not have it installed."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{ScratchFolder(spark, shared_folder(spark)).path}/casetide-{uuid.uuid4().hex}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_contexts.add(context)
+def expose_to_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process has it.
+
+    That serves a checkout on one machine or on a shared disk. Elsewhere, use ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -84,7 +75,7 @@ def map_batches(
     ddl: str,
 ) -> DataFrame:
     """Run ``work`` over each partition's batches. It yields columns by name, typed by ``ddl``."""
-    supply_executors(frame.sparkSession)
+    expose_to_workers(frame.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches):

@@ -28,10 +28,10 @@ from casetide.llm.execution import (
     BROADCAST_BYTES,
     arrow_schema,
     broadcast_if_small,
+    expose_to_workers,
     frugal_writes,
     map_slices,
     store,
-    supply_executors,
 )
 from casetide.operators.joins import join_on_keys
 from casetide.runtime import small_table
@@ -246,7 +246,7 @@ def _at_least(references: DataFrame, documents: int) -> DataFrame:
 
 def _update_filters(filters: DataFrame, crossings: DataFrame, settings: LineSettings) -> DataFrame:
     """Insert or delete each ``digest``, as ``enters`` says. Overflowed filters become null."""
-    supply_executors(filters.sparkSession)
+    expose_to_workers(filters.sparkSession)
     schema, bits = arrow_schema(_TABLES["filters"]), settings.fingerprint_bits
 
     def update(key, stored, changes):
