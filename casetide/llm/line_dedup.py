@@ -127,6 +127,14 @@ class LineIndex:
         entries = join_on_keys(self._table("members"), ids, ["doc_id"], "semi")
         self._commit(_current_members(entries), sign=-1)
 
+    def compact(self) -> None:
+        """Fold all changes so far into one, so that reading the index does not slow with age."""
+        change = f"change-{uuid.uuid4().hex}"
+        members = _current_members(self._table("members")).withColumn("sign", F.lit(1))
+        self._write("members", change, members)
+        self._write("references", change, self.reference_counts())
+        self._journal.append(self._journal.latest | {"members": [change], "references": [change]})
+
     def reference_counts(self) -> DataFrame:
         """For each line's ``digest``, the exact number of ``documents`` that hold it now."""
         return _at_least(self._table("references"), 1)

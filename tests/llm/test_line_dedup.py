@@ -62,6 +62,7 @@ def test_insertions_and_deletions_equal_a_fresh_count(spark, tmp_path):
     with stopped_at(Journal, "append"):
         index.delete(leaving)
     index = LineIndex(spark, str(tmp_path))
+    index.compact()
     index.delete(leaving)
     assert rows_of(index.reference_counts()) == counts
     assert rows_of(index.strip(everything)) == brute_force(first, first + second)
