@@ -112,7 +112,7 @@ def _induce(hosts: pa.RecordBatch) -> dict[str, object]:
 
 
 def _extract(pages: pa.RecordBatch) -> dict[str, object]:
-    hostless = Wrapper(Outline.of([]).pattern, frozenset(), frozenset())
+    hostless = Wrapper(Outline.of([]).pattern)
     texts = [
         (_load(wrapper) if wrapper else hostless).extract(parse(html))
         for html, wrapper in zip(pages["html"].to_pylist(), pages["wrapper"].to_pylist())

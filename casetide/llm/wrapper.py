@@ -26,7 +26,7 @@ _REPEATED_FROM = 1.5
 _RECORD_WEIGHT = 0.25
 _ARTICLE_WEIGHT = 4.0
 
-# Fewer pages than this that agree on most of their text are taken for copies of one article.
+# Fewer pages than this may agree inside an article, or on most of their text, by mere copying.
 _TRUSTED_PAGES = 5
 
 
@@ -77,30 +77,36 @@ class Outline:
 
 @dataclass(frozen=True)
 class Wrapper:
-    """A host's pattern, the nodes that hold its content, and the constant texts at any node."""
+    """A host's pattern, the nodes that hold its content, and the constant texts at any node.
+
+    ``invariants`` are those constants that no page lacks.
+    """
 
     pattern: Pattern
-    content: frozenset[int]
-    constants: frozenset[tuple[int, int]]
+    content: frozenset[int] = frozenset()
+    constants: frozenset[tuple[int, int]] = frozenset()
+    invariants: frozenset[tuple[int, int]] = frozenset()
 
     @classmethod
     def induce(cls, pattern: Pattern, tallies: list[Tally]) -> Self:
         nodes = {tally.node: tally for tally in tallies if tally.text_hash == _VARYING}
         repeated = {n for n, seen in nodes.items() if seen.elements > _REPEATED_FROM * seen.pages}
-        constants, varying, everything = set(), Counter(), Counter()
+        shares, varying, everything = {}, Counter(), Counter()
         for node, text_hash, pages, _, chars in tallies:
             if not _can_hold_content(pattern, node):
                 continue
             everything[node] += chars
             if text_hash != _VARYING and pages >= _CONSTANT_SHARE * nodes[node].pages:
-                constants.add((node, text_hash))
+                shares[node, text_hash] = pages / nodes[node].pages
             else:
                 varying[node] += chars
         content = _content_nodes(pattern, +varying or +everything, repeated)
         fresh, whole = (sum(chars[node] for node in content) for chars in (varying, everything))
-        if not fresh or (nodes[0].pages < _TRUSTED_PAGES and 2 * fresh < whole):
-            constants = {key for key in constants if key[0] not in content}
-        return cls(pattern, content, frozenset(constants))
+        is_doubtful = 2 * fresh < whole or any(pattern.label(n).tag == "article" for n in content)
+        if not fresh or (nodes[0].pages < _TRUSTED_PAGES and is_doubtful):
+            shares = {key: share for key, share in shares.items() if key[0] not in content}
+        invariants = frozenset(key for key, share in shares.items() if share == 1)
+        return cls(pattern, content, frozenset(shares), invariants)
 
     def extract(self, page: Element) -> str:
         """The page's main text. A page in a layout of its own is judged by its own tree."""
@@ -108,13 +114,18 @@ class Wrapper:
         paired_chars = sum(len(element.text) for element, _, is_paired in aligned if is_paired)
         found = [(node, run.text) for run, node, _ in aligned if run.text and node in self.content]
         if found and 2 * paired_chars >= page.chars:
-            return " ".join(text for n, text in found if (n, _hash(text)) not in self.constants)
+            # A page with nothing but constants is one of many copies of an article.
+            return _without(found, self.constants) or _without(found, self.invariants)
         outline, template = Outline.of([page]), {text_hash for _, text_hash in self.constants}
         own = Wrapper.induce(outline.pattern, outline.tally([page]))
         texts = (run.text for run, node, _ in own.pattern.align(page) if node in own.content)
         return " ".join(text for text in texts if text and _hash(text) not in template)
 
 
+def _without(runs: list[tuple[int, str]], template: frozenset[tuple[int, int]]) -> str:
+    return " ".join(text for node, text in runs if (node, _hash(text)) not in template)
+
+
 def _can_hold_content(pattern: Pattern, node: int) -> bool:
     labels = [pattern.label(outer) for outer in pattern.lineage(node)]
     is_menu = labels[0].tag == LINKS and labels[1].tag not in PARAGRAPHS

@@ -86,6 +86,17 @@ def test_a_page_alone_or_among_its_copies(source, text):
     assert extract_all([source] * 6) == [text] * 6
 
 
+def test_an_article_is_no_template_for_being_on_most_pages():
+    articles = ["Copied again and again"] * 18 + ["A rare one", "Another rare one"]
+    layout = LAYOUTS["constant text among the paragraphs"]
+    assert extract_all([layout.format(body=f"<p>{text}") for text in articles]) == articles
+
+
+def test_two_articles_may_share_a_paragraph():
+    sources = [f"<article><p>{prose(number)}<p>Quoted in both</article>" for number in (1, 2)]
+    assert extract_all(sources) == [f"{prose(number)} Quoted in both" for number in (1, 2)]
+
+
 def test_odd_rows_get_defined_texts(spark):
     long = [prose(number, 30) for number in range(3000)]
     layout = LAYOUTS["constant text among the paragraphs"]
