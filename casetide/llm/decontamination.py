@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.corpus import ROW_KEY, ascii_lower, keyed_texts, repeat_rows, whole_text
-from casetide.llm.execution import BROADCAST_BYTES, broadcast_if_small, store
+from casetide.llm.execution import BROADCAST_BYTES, measured_bytes, store
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -19,6 +19,9 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSITION_BITS = 30
 _POSITION_MASK = 2**_POSITION_BITS - 1
 
+# The Bloom filter has 2 ** 21 blocks of 64 bits, which is ample for ten million fingerprints.
+_BLOCK_BITS = 21
+
 
 def find_contamination(
     documents: DataFrame,
@@ -37,7 +40,8 @@ def find_contamination(
     Texts of any length are read whole; null and empty ones have no words. Repeated documents get
     equal results, and a null ``doc_id`` is kept. Rows with the same ``item_id`` are one item; one
     with a null id hits words but is not listed. An empty benchmark hits nothing. The benchmark's
-    index is broadcast up to ``broadcast_bytes`` and joined by a shuffle beyond that.
+    index is broadcast up to ``broadcast_bytes``. Beyond that it is joined by a shuffle, to just the
+    fingerprints that pass a Bloom filter of fixed size.
     """
     windows = store(_benchmark_windows(benchmark, window_words, gram_words))
     # For each k in use, the shortest window that must be found: at most ``gram_words`` rows.
@@ -49,16 +53,21 @@ def find_contamination(
     row_bytes = 64 + F.aggregate(
         F.concat("window", "items"), F.lit(0), lambda total, s: total + 16 + F.octet_length(s)
     )
-    windows = broadcast_if_small(windows, row_bytes, broadcast_bytes)
     marks = _document_fingerprints(documents, guarantees, window_words)
+    if measured_bytes(windows, row_bytes) <= broadcast_bytes:
+        windows = F.broadcast(windows)
+    else:
+        marks = _sieved(marks, windows)
 
     start, length = F.col("position") - F.col("offset"), F.size("window")
     in_context = F.greatest(start - F.col("context_start") + 1, F.lit(1))
     extends = (start >= 1) & (F.slice("context", in_context, length) == F.col("window"))
     is_hit, is_roll_call = F.col("window").isNotNull(), F.col("position").isNull()
     found = (
-        marks.join(windows, (F.col("hash") == F.col("window_hash")) & extends, "left")
-        .where(is_hit | is_roll_call)
+        marks.join(windows, F.col("hash") == F.col("window_hash"), "left")
+        # Two filters, so that the context is cut out only for fingerprints that found a partner.
+        .where(is_roll_call | is_hit)
+        .where(F.when(is_hit, extends).otherwise(True))
         .groupBy(*ROW_KEY, "n_words")
         .agg(
             F.count_if(is_roll_call).alias("repeats"),
@@ -90,6 +99,8 @@ def gram_hashes(words: Column, gram_words: Column) -> Column:
 
 def winnow(hashes: Column, width: int) -> Column:
     """The least of every ``width`` consecutive ``hashes``, each once."""
+    if width == 1:
+        return hashes
     starts = _starts(hashes, F.lit(width))
     return F.array_distinct(F.transform(starts, lambda at: F.array_min(F.slice(hashes, at, width))))
 
@@ -127,15 +138,16 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int)
 def _document_fingerprints(
     documents: DataFrame, guarantees: list[tuple[int, int]], window_words: int
 ) -> DataFrame:
-    """The kept k-grams with the words around them, and one roll-call row of nulls per document."""
+    """The kept k-grams with the words around them, and per document one row without position."""
     words = F.col("words")
     grams = {f"grams_{k}": gram_hashes(words, F.lit(k)) for k, _ in guarantees}
     kept = [winnow(F.col(f"grams_{k}"), shortest - k + 1) for k, shortest in guarantees]
     position = _position(F.col("fingerprint"))
+    unmatchable = F.shiftrightunsigned(F.xxhash64(*ROW_KEY), 2) + 2**62
     context_start = F.greatest(position - window_words + 1, F.lit(1))
     fingerprints = F.concat(F.array(F.lit(None).cast("bigint")), *kept)
-    # Exploding a finished column stays in generated code, which does not copy the words per row. The
-    # outer form keeps the optimiser from computing the column again to test it for emptiness.
+    # Exploding a finished column stays in generated code, which does not copy the words per row.
+    # The outer form keeps the optimiser from computing the column again to test it for emptiness.
     return (
         keyed_texts(documents)
         .select(*ROW_KEY, _words(F.col("text")).alias("words"))
@@ -145,7 +157,7 @@ def _document_fingerprints(
         .select(
             *ROW_KEY,
             F.size(words).cast("bigint").alias("n_words"),
-            F.shiftright("fingerprint", _POSITION_BITS).alias("hash"),
+            F.coalesce(F.shiftright("fingerprint", _POSITION_BITS), unmatchable).alias("hash"),
             position.alias("position"),
             context_start.alias("context_start"),
             F.slice(words, context_start, 2 * window_words - 1).alias("context"),
@@ -153,6 +165,27 @@ def _document_fingerprints(
     )
 
 
+def _sieved(marks: DataFrame, windows: DataFrame) -> DataFrame:
+    """``marks`` without most of the fingerprints that no window has."""
+
+    def block(column: str) -> Column:
+        return F.pmod(column, F.lit(2**_BLOCK_BITS))
+
+    def bits(column: str) -> Column:
+        one_of_64 = "shiftleft(1L, int(shiftright({}, {}) & 63))"
+        return F.expr(" | ".join(one_of_64.format(column, _BLOCK_BITS + skip) for skip in (0, 6)))
+
+    sieve = windows.groupBy(block("window_hash").alias("block")).agg(
+        F.bit_or(bits("window_hash")).alias("bits")
+    )
+    passes = F.col("bits").bitwiseAND(bits("hash")) == bits("hash")
+    return (
+        marks.join(F.broadcast(sieve), block("hash") == F.col("block"), "left")
+        .where(passes | F.col("position").isNull())
+        .select(marks.columns)
+    )
+
+
 def _runs(positions: Column) -> Column:
     """Sorted, distinct ``positions`` as runs of consecutive ones."""
     firsts = F.array_except(positions, F.transform(positions, lambda position: position + 1))

@@ -46,12 +46,13 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
-def broadcast_if_small(
-    table: DataFrame, row_bytes: Column | int = 64, limit: int = BROADCAST_BYTES
-) -> DataFrame:
+def measured_bytes(table: DataFrame, row_bytes: Column | int) -> int:
+    return table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """Mark a stored table for broadcast if it is measured to fit; otherwise its join shuffles."""
-    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if measured_bytes(table, row_bytes) <= BROADCAST_BYTES else table
 
 
 def expose_to_workers(spark: SparkSession) -> None:
