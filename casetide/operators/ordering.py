@@ -40,10 +40,10 @@ def number_rows(
         [(index, start - first_slot) for (index, first_slot, _), start in zip(ranges, starts)],
         "_range int, _shift bigint",
     )
-    numbered = ranged.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col("_slot") + F.col("_shift")).alias(name)
+    numbered = ranged.join(F.broadcast(shifts), "_range").withColumn(
+        name, F.col("_slot") + F.col("_shift")
     )
-    return numbered, starts[-1] - 1
+    return numbered.drop("_range", "_slot", "_shift"), starts[-1] - 1
 
 
 def holdout_size(rows: int, share: Fraction = HOLDOUT_SHARE) -> int:

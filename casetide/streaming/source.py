@@ -47,7 +47,8 @@ def read_stream(
     table = inputs.table(name).select(*columns)
     if filesystem.is_file(spark, path):
         path = _cut_once(table, path, f"{folder}/landing/{name}", batches * _FILES_PER_BATCH)
-        pace = {"maxFilesPerTrigger": _FILES_PER_BATCH}
+        cuts = len(filesystem.names(spark, path, "part-*"))
+        pace = {"maxFilesPerTrigger": max(1, math.ceil(cuts / batches))}
     return reader.schema(table.schema).options(**pace).parquet(path)
 
 
