@@ -136,8 +136,8 @@ def sync_weather_folder(
     changes = (
         new.join(old, list(KEYS), "full")
         .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*KEYS, "new.*")
         .withColumns({"action": action.otherwise("updated"), "run": F.lit(run)})
+        .select(*KEYS, "new.*", "action", "run")
     )
     store.upsert(SYNCED_READINGS, changes, KEYS, BY_MUNICIPALITY)
     store.commit(runs=run)
