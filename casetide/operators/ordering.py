@@ -86,7 +86,7 @@ def ordered_split(
     rather than a long plan.
     """
     leading = order_by[0]
-    groups = running_total(rows.groupBy(leading).count(), [], [leading], "count")
+    groups = running_total(rows.groupBy(leading).count(), (), [leading], "count")
     total = rows.count()
     train_rows = total - holdout_size(total, share)
     if not train_rows:
@@ -118,8 +118,12 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``amount`` up to each row as ``running`` and over its key as ``total``.
 
-    A key with many rows is spread over many ranges, and so over many tasks.
+    A key with many rows is spread over many ranges, and so over many tasks. Without ``keys`` the
+    sum runs over the whole table.
     """
+    if not keys:
+        whole = rows.withColumn("_whole", F.lit(True))
+        return running_total(whole, ["_whole"], order_by, amount).drop("_whole")
     ranged = materialize(
         rows.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id())
     )

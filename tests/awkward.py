@@ -47,9 +47,40 @@ def tables() -> dict[str, list[dict]]:
         "weather_files": weather_files(random),
         "municipal_indicators": municipal_indicators(),
         "forecast_requests": forecast_requests(random),
+        "notification_history": notification_history(random),
+        "weather_history": weather_history(random),
     }
 
 
+def notification_history(random: Random) -> list[dict]:
+    days = (date(random.randint(2017, 2022), 12, 1) + timedelta(n % 70) for n in range(600))
+    return [
+        {
+            "notification_no": number,
+            "dt_notific": _sometimes(random, 0.1, ODD_DATES, f"{day:%Y%m%d}"),
+            "id_municip": _sometimes(random, 0.3, [*ODD_CODES, *STATIONS], "100001"),
+            "file_name": "past.csv",
+        }
+        for number, day in enumerate(days)
+    ]
+
+
+def weather_history(random: Random) -> list[dict]:
+    """Mostly stuck sensors, in series that reach into the archive's first days."""
+    others = [*MISSING, *SPELLINGS, "---", "0", "-9999", "500", "60,5"]
+    return [
+        {
+            "file_name": f"{code}-2023.csv",
+            "line_no": line,
+            "data_medicao": str(FIRST_DAY + timedelta(random.randint(-60, 9))),
+            "received_at": ARCHIVE_END,
+        }
+        | {measure: _sometimes(random, 0.2, others, "0,0") for measure in MEASURES}
+        for code in ("100001", "100006", "100099")
+        for line in range(2, 100)
+    ]
+
+
 def notifications(random: Random) -> list[dict]:
     rows = []
     for _ in range(2500):
