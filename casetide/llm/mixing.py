@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casetide.llm.corpus import ROW_KEY, WORD, keyed_texts, whole_row
 from casetide.llm.execution import broadcast_if_small, store
 from casetide.operators.joins import join_on_keys
-from casetide.operators.ordering import number_rows
+from casetide.operators.ordering import running_total
 
 _PLAN_KEY = (*ROW_KEY, "source")
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
@@ -27,11 +27,10 @@ _STRETCH_BITS = 10
 def schedules_in_turn(documents: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal ``schedules`` out, repeating, to the sources in code point order, null last."""
     sources = documents.select(_source()).distinct()
-    numbered, _ = number_rows(
-        sources.withColumn("nameless", F.col("source").isNull()), ["nameless", "source"], "turn"
-    )
+    sources = sources.withColumns({"nameless": F.col("source").isNull(), "one": F.lit(1)})
+    numbered = running_total(sources, (), ["nameless", "source"], "one")
     choices = F.array(*(F.lit([float(weight) for weight in each]) for each in schedules))
-    turn = ((F.col("turn") - 1) % len(schedules)).cast("int")
+    turn = ((F.col("running") - 1) % len(schedules)).cast("int")
     return numbered.select("source", choices[turn].alias("schedule"))
 
 

@@ -62,7 +62,8 @@ class Vocabulary:
         """The ids of all ``texts`` in a row, each followed by the end id, and where each stops.
 
         A space beside a visible character always starts a token, so the texts are cut there and
-        each distinct piece is encoded once.
+        each distinct piece is encoded once. A piece of over 100,000 characters is encoded in parts,
+        which decode to the same text.
         """
         content, borders = join_bytes(texts, np.uint8)
         visible = np.pad((content > 0x20) & (content < 0x7F), 1)
