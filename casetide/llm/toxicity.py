@@ -22,6 +22,9 @@ _WORD = re.compile(r"\w+")
 _STEM_LETTERS = 4
 _SCORED_AT_ONCE = 256
 
+# Texts that share this many of their least hashes are taken for copies of one text.
+_SKETCH_TERMS = 4
+
 
 def hashed_terms(text: str) -> np.ndarray:
     """The sorted 32-bit hashes of the text's distinct words and stems, in lower case."""
@@ -77,8 +80,9 @@ def fit_toxicity_model(
     At most ``max_rows`` of them, drawn by a hash of the id, are used. Spark hashes and counts their
     terms and keeps at most ``max_terms``; the fit then holds ``max_rows * max_terms`` bits.
 
-    Null ids and other labels are ignored. Repeated labels are averaged, and of several texts with
-    one id only one is used. With no labelled row, every score is 0.5.
+    Copies, near copies and repeated rows count once, or every word of a much-copied toxic text
+    would pass for an insult. Null ids and other labels are ignored, and repeated labels are
+    averaged. With no labelled row, every score is 0.5.
     """
     sample = store(
         binary_labels(labels, label)
@@ -89,24 +93,24 @@ def fit_toxicity_model(
 
     def list_terms(rows):
         terms = [hashed_terms(text) for text in rows["text"].to_pylist()]
-        return {"doc_id": rows["doc_id"], "label": rows["label"], "terms": terms}
+        return {"label": rows["label"], "terms": terms}
 
     labelled = texts(documents).join(broadcast_if_small(sample), "doc_id")
     examples = store(
-        map_slices(labelled, list_terms, "doc_id bigint, label double, terms array<int>")
-        .groupBy("doc_id", "label")
-        .agg(F.max("terms").alias("terms"))
+        map_slices(labelled, list_terms, "label double, terms array<int>")
+        .groupBy("label", F.slice("terms", 1, _SKETCH_TERMS))
+        .agg(F.min("terms").alias("terms"))
     )
     vocabulary, holders, toxic = _telling_terms(examples, max_terms)
 
     def pack(rows):
         present = (_presence(terms.values.to_numpy(), vocabulary) for terms in rows["terms"])
         bits = [np.packbits(row).tobytes() for row in present]
-        return {"doc_id": rows["doc_id"], "label": rows["label"], "bits": bits}
+        return {"label": rows["label"], "bits": bits}
 
-    ddl = "doc_id bigint, label double, bits binary"
+    ddl = "label double, bits binary"
     table = map_batches(examples, lambda batches: map(pack, batches), ddl).toArrow()
-    table = table.sort_by("doc_id")
+    table = table.sort_by([("bits", "ascending"), ("label", "ascending")])
     packed = join_bytes(table["bits"], np.uint8)[0].reshape(len(table), (len(vocabulary) + 7) // 8)
     machine = fit_machine(packed, table["label"].to_numpy(), holders, toxic, training)
     return ToxicityModel(vocabulary, machine)

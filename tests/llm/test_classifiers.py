@@ -106,6 +106,16 @@ def test_factors_learn_pairs_that_no_weights_can(spark):
     assert_scores_every_odd_row(model.score(documents(spark, ODD_ROWS)))
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    rows = [(n, prose(n) + " numbskull" * (n % 10 == 0)) for n in range(300)]
+    rows += [(n, f"{prose(1000)} numbskull quince marmalade {n}") for n in range(300, 330)]
+    known = labels(spark, [(n, int("numbskull" in text)) for n, text in rows])
+    model = fit_toxicity_model(documents(spark, rows), known)
+    unseen = documents(spark, [(1, f"{prose(2000)} quince marmalade"), (2, "You numbskull!")])
+    (_, harmless), (_, insult) = rows_of(model.score(unseen), "doc_id", "score")
+    assert harmless < 0.5 < insult
+
+
 def test_no_documents_give_no_scores(spark):
     nothing, known = documents(spark, []), labels(spark, ODD_LABELS)
     statistics, toxicity = document_statistics(nothing), fit_toxicity_model(nothing, known)
