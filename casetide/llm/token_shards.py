@@ -100,10 +100,10 @@ def write_token_shards(
     The index has a row per sequence: ``slot``, ``sequence`` (its number before the shuffle),
     ``shard``, ``byte_offset``, ``n_tokens`` (without padding), ``doc_ids`` and ``sha256``.
 
-    Documents are packed in the order in which they come: by partition, or by the text ``part``, a
-    value of which must not span partitions (see ``stored_order``). The shuffle is global. With
-    several ``phases``, each such stretch of the order is shuffled in itself, which keeps a
-    curriculum. Shards are written in ``waves``, each shuffling only its share of the tokens.
+    Documents are packed in the order in which they come: by the text ``part``, if it is given (see
+    ``stored_order``), and by partition. The shuffle is global. With several ``phases``, each such
+    stretch of the order is shuffled in itself, which keeps a curriculum. Shards are written in
+    ``waves``, each shuffling only its share of the tokens.
 
     Every row is written whole, however long, null ids and repeated rows included. A null or empty
     text is just the end id, which also pads the last sequence. No rows give no shards. Executors
@@ -112,8 +112,8 @@ def write_token_shards(
     spark = documents.sparkSession
     if filesystem.exists(spark, f"{folder}/{_MANIFEST}"):
         raise FileExistsError(f"{folder} already holds token shards")
-    if part is None:
-        part = F.format_string("%010d", F.spark_partition_id())
+    partition = F.format_string("%010d", F.spark_partition_id())
+    part = partition if part is None else F.concat_ws(" ", part, partition)
     token_runs = store(_tokenize(texts(documents, part.alias("part")), vocabulary))
 
     # One total per input split is collected and sent out again, whatever the splits hold.

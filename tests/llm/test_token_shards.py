@@ -85,6 +85,14 @@ def test_a_sorted_table_is_packed_in_its_order(spark, vocabulary, tmp_path):
     assert (np.diff(ids) >= 0).all() and set(ids) == set(range(40))
 
 
+def test_a_file_that_is_spread_over_partitions_is_written_whole(spark, vocabulary, tmp_path):
+    rows, folder = [(n, prose(n)) for n in range(20)], str(tmp_path / "shards")
+    documents(spark, rows).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table")).repartition(4)
+    index = as_pandas(write_token_shards(table, folder, vocabulary, 64, part=stored_order(table)))
+    assert sorted(decoded(index, folder, vocabulary)) == sorted(text for _, text in rows)
+
+
 def test_no_documents_give_no_shards(spark, vocabulary, tmp_path):
     assert rows_of(write_token_shards(documents(spark, []), str(tmp_path), vocabulary)) == []
     assert list(read_sequences(str(tmp_path))) == []
