@@ -29,13 +29,15 @@ from casetide.llm.execution import (
 from casetide.llm.hashing import hash_strings
 
 _PSEUDOCOUNT = 0.5
+_LARGE_COUNT = 255
 
 _BLOCK = (
     "doc_ids array<bigint>, trains array<boolean>, tokens binary, word_hashes binary, "
     "n_tokens bigint"
 )
-_QUESTIONS = "block bigint, shard bigint, hashes binary, counts binary"
-_ANSWERS = "block bigint, shard bigint, counts binary, seen_grams bigint, sightings bigint"
+_MESSAGE = "block bigint, shard int, counts binary, large_counts binary"
+_QUESTIONS = f"{_MESSAGE}, hashes binary"
+_ANSWERS = f"{_MESSAGE}, seen_grams bigint, sightings bigint"
 _SCORES = (
     "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, base_score double, "
     "score double"
@@ -93,7 +95,7 @@ def score_documents(
         }
         return pa.table(columns, schema)
 
-    replies = reduce(DataFrame.union, answers).select("block", "length", "shard", "counts")
+    replies = reduce(DataFrame.union, answers).drop("seen_grams", "sightings")
     scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("train_tokens", F.lit(train_tokens).cast("bigint"))
 
@@ -132,42 +134,58 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
             tokens, _ = join_bytes(block["tokens"], np.int32)
             levels = number_grams(tokens, length)
             hashes = gram_hashes(levels, join_bytes(block["word_hashes"], np.uint64)[0])
-            trained = levels[-1].at[np.repeat(block["trains"][0].as_py(), _document_lengths(tokens))]
-            counts = np.bincount(trained[trained >= 0], minlength=len(hashes)).astype(np.uint32)
+            trains = np.repeat(block["trains"][0].as_py(), _document_lengths(tokens))
+            trained = levels[-1].at[trains]
+            counts = np.bincount(trained[trained >= 0], minlength=len(hashes))
             by_hash = np.argsort(hashes)
             hashes, counts = hashes[by_hash], counts[by_hash]
-            owners = ((hashes >> 32) * shards >> 32).astype(np.int64)
+            owners = ((hashes >> 32) * shards >> 32).astype(np.int32)
             borders = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
             yield {
                 "block": np.full(len(borders) - 1, block["block"][0].as_py()),
                 "shard": owners[borders[:-1]],
                 "hashes": cut_bytes(hashes, borders),
-                "counts": cut_bytes(counts, borders),
+                **_pack_counts(counts, borders),
             }
 
     def answer(questions):
         hashes, borders = join_bytes(questions["hashes"], np.uint64)
         grams = pa.array(hashes).dictionary_encode().indices.to_numpy()
-        totals = np.bincount(grams, join_bytes(questions["counts"], np.uint32)[0]).astype(np.int64)
+        totals = np.bincount(grams, _unpack_counts(questions)).astype(np.int64)
         is_first = np.arange(len(questions)) == 0
         columns = {
             "block": questions["block"],
             "shard": questions["shard"],
-            "counts": cut_bytes(totals[grams], borders),
+            **_pack_counts(totals[grams], borders),
             "seen_grams": is_first * np.count_nonzero(totals),
             "sightings": is_first * totals.sum(),
         }
         return pa.table(columns, schema)
 
     questions = map_batches(blocks.drop("doc_ids"), ask, _QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
-    return answers.withColumn("length", F.lit(length))
+    by_shard = questions.repartitionById(shards, "shard").groupBy("shard")
+    return by_shard.applyInArrow(answer, _ANSWERS).withColumn("length", F.lit(length))
+
+
+def _pack_counts(counts: np.ndarray, borders: np.ndarray) -> dict[str, pa.Array]:
+    """Messages with a byte for each count; the few that need more are listed beside them."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "counts": cut_bytes(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), borders),
+        "large_counts": cut_bytes(counts[large], np.searchsorted(large, borders)),
+    }
+
+
+def _unpack_counts(messages: pa.Table) -> np.ndarray:
+    counts = join_bytes(messages["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = join_bytes(messages["large_counts"], np.int64)[0]
+    return counts
 
 
 def _match_answers(levels: list, word_hashes: np.ndarray, replies: pa.Table) -> list[np.ndarray]:
     """The corpus's count of each gram of each length, from answers in the order of the hashes."""
     in_order = replies.sort_by([("length", "ascending"), ("shard", "ascending")])
-    answered, _ = join_bytes(in_order["counts"], np.int64)
+    answered = _unpack_counts(in_order)
     borders = np.cumsum([len(grams.word) for grams in levels])
     counts = []
     for length, part in enumerate(np.split(answered, borders[:-1]), start=1):
