@@ -15,6 +15,7 @@ from casetide.models.linear import fit_ridge
 from casetide.operators.ordering import (
     MUNICIPALITY_ORDER,
     TIME_ORDER,
+    Split,
     ordered_split,
     rank_correlation,
 )
@@ -66,6 +67,11 @@ def chronological_holdout_errors(
 ) -> DataFrame:
     """Train on the earlier days and compare forest and naive forecast per municipality after."""
     split = tables.split_features(Inputs(spark, data, panel_dir), TIME_ORDER)
+    return errors_by_municipality(split, forest)
+
+
+def errors_by_municipality(split: Split, forest: RandomForestRegressor | None) -> DataFrame:
+    """Fit on the training rows; measure forest and naive forecast on each municipality's others."""
     return (
         fit_forest(split, forest)
         .predict(split.holdout)

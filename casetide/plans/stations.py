@@ -1,17 +1,20 @@
 """Look after the weather stations: find faulty sensors, fill their gaps, follow their folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casetide.columns import KEYS, MEAN_WINDOWS, MEASURES
+from casetide.columns import KEYS, MEAN_WINDOWS, MEASURES, mean_names
 from casetide.functions.codes import key_from_filename
 from casetide.operators.deliveries import parse_station_files, rejected_lines, winning_lines
 from casetide.operators.indicators import winning_rows
 from casetide.operators.joins import latest_per_key
-from casetide.operators.panel import join_counts
-from casetide.operators.weather import clean_readings
-from casetide.operators.windows import series
+from casetide.operators.ordering import TIME_ORDER, ordered_split
+from casetide.operators.panel import build_features, join_attributes, join_counts
+from casetide.operators.weather import clean_readings, filled_means
+from casetide.operators.windows import fill_backward_then_forward, series, trailing_means
 from casetide.plans import tables
+from casetide.plans.evaluation import errors_by_municipality
 from casetide.plans.panel_stages import REJECTED_WEATHER
 from casetide.runtime import materialize, output_folder
 from casetide.sources.inputs import Inputs, Locations
@@ -25,6 +28,8 @@ PLAUSIBLE = {"rain_mm": (0, 500), "temp_c": (-30, 50), "humidity_pct": (0, 100),
 SYNCED_READINGS = "readings"
 SYNCED_STATIONS = "stations"
 
+_RUN = ("municipality", "measure", "run")
+
 
 def weather_sensor_faults(spark: SparkSession, data: Locations, stuck_after: int = 7) -> DataFrame:
     """Find the runs of equal readings that are implausible or stuck, in archive and closed years.
@@ -32,46 +37,55 @@ def weather_sensor_faults(spark: SparkSession, data: Locations, stuck_after: int
     Missing values and days do not end a run. A run of ``stuck_after`` values is stuck, unless it is
     a dry spell. ``spoiled_rows`` counts the rows whose longest trailing mean takes in the run.
     """
-    inputs = Inputs(spark, data)
-    closed, current = (
-        clean_readings(lines).withColumn("rank", F.lit(rank))
-        for rank, lines in enumerate([inputs.weather_history(), inputs.weather_readings()])
-    )
     place = {
         "row": F.row_number().over(series()),
         "rows": F.count("*").over(Window.partitionBy("municipality")),
     }
-    sensor, value, row = series(["municipality", "measure"]), F.col("value"), F.col("row")
-    continues = value.eqNullSafe(F.lag(value).over(sensor))
-    reach = F.least(row + max(MEAN_WINDOWS), "rows")
-    reached_before = F.greatest(row, F.when(continues, F.lag(reach).over(sensor)))
+    row, reach = F.col("row"), F.least(F.col("row") + max(MEAN_WINDOWS), "rows")
+    reached_before = F.greatest(row, F.when(~F.col("starts_run"), F.lag(reach).over(_sensor())))
     runs = (
-        latest_per_key(closed.union(current), KEYS, ["rank"])
-        .withColumns(place)
-        .select(*KEYS, *place, F.explode(_by_name(MEASURES)).alias("measure", "value"))
-        .dropna(subset="value")
-        .withColumns({"starts_run": ~continues, "newly_spoiled": reach - reached_before})
-        .withColumn("run", F.count_if("starts_run").over(sensor))
-        .groupBy("municipality", "measure", "run")
+        _values_in_runs(_readings_of_all_years(Inputs(spark, data)).withColumns(place))
+        .withColumn("newly_spoiled", reach - reached_before)
+        .groupBy(*_RUN)
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            F.min(value).alias("value"),
+            F.min("value").alias("value"),
             F.count("*").alias("readings"),
             F.sum("newly_spoiled").alias("spoiled_rows"),
         )
     )
-    measure = F.col("measure")
-    is_plausible = F.coalesce(
-        *(F.when(measure == name, value.between(*limits)) for name, limits in PLAUSIBLE.items())
-    )
-    is_stuck = (F.col("readings") >= stuck_after) & ~((measure == "rain_mm") & (value == 0))
-    fault = F.when(~is_plausible, "implausible").when(is_stuck, "stuck").alias("fault")
+    span, fault = ("first_day", "last_day"), _fault(stuck_after).alias("fault")
     return runs.select(
-        "municipality", measure, "first_day", "last_day", fault, value, "readings", "spoiled_rows"
+        "municipality", "measure", *span, fault, "value", "readings", "spoiled_rows"
     ).dropna(subset="fault")
 
 
+def means_without_sensor_faults(
+    spark: SparkSession, data: Locations, stuck_after: int = 7
+) -> DataFrame:
+    """Compute the trailing means of all years as if faulty sensors had reported nothing.
+
+    The values that ``weather_sensor_faults`` finds become missing, and their days stay. ``blanked``
+    counts a day's own faulty values. Means and fills are those of ``weather_trailing_means``.
+    """
+    readings = materialize(_readings_of_all_years(Inputs(spark, data)))
+    faulty = (
+        _values_in_runs(readings)
+        .withColumn("readings", F.count("*").over(Window.partitionBy(*_RUN)))
+        .where(_fault(stuck_after).isNotNull())
+        .groupBy(*KEYS)
+        .agg(F.collect_list("measure").alias("faulty"))
+    )
+    blanked = F.coalesce("faulty", F.array())
+    sound = (F.when(~F.array_contains(blanked, name), F.col(name)).alias(name) for name in MEASURES)
+    days = readings.join(faulty, list(KEYS), "left").select(
+        *KEYS, *sound, F.size(blanked).alias("blanked")
+    )
+    means = fill_backward_then_forward(trailing_means(days, MEASURES), mean_names(MEASURES))
+    return means.select(*KEYS, *mean_names(MEASURES), "blanked")
+
+
 def impute_regional_weather(spark: SparkSession, data: Locations) -> DataFrame:
     """Give every municipality weather on each day that a station of its state reported.
 
@@ -108,6 +122,23 @@ def impute_regional_weather(spark: SparkSession, data: Locations) -> DataFrame:
     )
 
 
+def forecast_without_station(
+    spark: SparkSession, data: Locations, forest: RandomForestRegressor | None = None
+) -> DataFrame:
+    """Test how well municipalities without a station can be forecast from their state's weather.
+
+    One forest learns from the earlier four fifths of the days of ``impute_regional_weather``. Each
+    municipality gets its errors on the later days, beside those of the naive forecast, and
+    ``has_station`` says whether any of its weather was its own.
+    """
+    days = materialize(impute_regional_weather(spark, data))
+    means = filled_means(days.select(*KEYS, *MEASURES, "cases"))
+    panel = join_attributes(means, tables.indicators(Inputs(spark, data)))
+    split = ordered_split(materialize(build_features(panel)), TIME_ORDER)
+    stations = days.groupBy("municipality").agg(F.bool_or("has_reading").alias("has_station"))
+    return stations.join(errors_by_municipality(split, forest), "municipality")
+
+
 def sync_weather_folder(
     spark: SparkSession, data: Locations, output_dir: str | None = None
 ) -> DataFrame:
@@ -146,8 +177,39 @@ def sync_weather_folder(
     return store.read(SYNCED_READINGS).where(is_stored | is_fresh).select(*KEYS, *MEASURES, done)
 
 
-def _by_name(columns: tuple[str, ...]) -> Column:
-    return F.map_from_arrays(F.lit(list(columns)), F.array(*columns))
+def _readings_of_all_years(inputs: Inputs) -> DataFrame:
+    """The archive's readings, and those of the closed years for the days that it lacks."""
+    closed, current = (
+        clean_readings(lines).withColumn("rank", F.lit(rank))
+        for rank, lines in enumerate([inputs.weather_history(), inputs.weather_readings()])
+    )
+    return latest_per_key(closed.union(current), KEYS, ["rank"]).drop("rank")
+
+
+def _sensor() -> WindowSpec:
+    return series(["municipality", "measure"])
+
+
+def _values_in_runs(readings: DataFrame) -> DataFrame:
+    """A row for each known ``value`` of each ``measure``, with the number of its ``run``."""
+    by_name = F.map_from_arrays(F.lit(list(MEASURES)), F.array(*MEASURES))
+    return (
+        readings.select("*", F.explode(by_name).alias("measure", "value"))
+        .drop(*MEASURES)
+        .dropna(subset="value")
+        .withColumn("starts_run", ~F.col("value").eqNullSafe(F.lag("value").over(_sensor())))
+        .withColumn("run", F.count_if("starts_run").over(_sensor()))
+    )
+
+
+def _fault(stuck_after: int) -> Column:
+    """What is wrong with a run of ``readings`` equal values of a measure; null if nothing is."""
+    measure, value = F.col("measure"), F.col("value")
+    is_plausible = F.coalesce(
+        *(F.when(measure == name, value.between(*limits)) for name, limits in PLAUSIBLE.items())
+    )
+    is_stuck = (F.col("readings") >= stuck_after) & ~((measure == "rain_mm") & (value == 0))
+    return F.when(~is_plausible, "implausible").when(is_stuck, "stuck")
 
 
 def _changed_stations(store: TableStore, files: DataFrame) -> DataFrame:

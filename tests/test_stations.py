@@ -4,7 +4,9 @@ import pytest
 
 from casetide.columns import KEYS
 from casetide.plans.stations import (
+    forecast_without_station,
     impute_regional_weather,
+    means_without_sensor_faults,
     sync_weather_folder,
     weather_sensor_faults,
 )
@@ -27,6 +29,30 @@ def test_runs_reach_across_gaps_spellings_and_tables(spark, tmp_path):
     ]
 
 
+def test_faulty_values_leave_the_means_and_dry_spells_stay(spark, tmp_path):
+    degrees = [10, "-9999", 20, 30, 30, 30, 24]
+    lines = [reading("1", day, temp_c=value, rain_mm=0) for day, value in enumerate(degrees, 1)]
+    data = write_tables(tmp_path, weather_history=lines[:4], weather_readings=lines[4:])
+    means = means_without_sensor_faults(spark, data, stuck_after=3)
+    assert rows_of(means, "day", "temp_c_media_movel_7d", "rain_mm_media_movel_7d", "blanked") == [
+        (jan(1), 10, 0, 0),
+        (jan(2), 10, 0, 1),
+        (jan(3), 10, 0, 0),
+        (jan(4), 15, 0, 1),
+        (jan(5), 15, 0, 1),
+        (jan(6), 15, 0, 1),
+        (jan(7), 15, 0, 0),
+    ]
+
+
+def test_places_without_a_station_are_forecast_better_than_naively(spark, sample_data, few_trees):
+    errors = forecast_without_station(spark, sample_data, few_trees).toPandas()
+    assert errors["municipality"].is_unique
+    assert errors["has_station"].any()
+    without = errors[~errors["has_station"]]
+    assert (without["rmse"] < without["baseline_rmse"]).mean() > 0.75
+
+
 def test_missing_weather_is_the_median_of_the_state(spark, tmp_path):
     states = {1: "AA", 2: "AA", 3: "AA", 4: "BB", 5: None}
     data = write_tables(
@@ -79,7 +105,13 @@ def test_stored_readings_follow_the_folder(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [weather_sensor_faults, impute_regional_weather, sync_weather_folder]
+    "job",
+    [
+        weather_sensor_faults,
+        means_without_sensor_faults,
+        impute_regional_weather,
+        sync_weather_folder,
+    ],
 )
 def test_no_readings_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).isEmpty()
