@@ -4,6 +4,7 @@ An ordinary file is read by one task, with no shuffle. A large one is scanned by
 lines are put together into pieces that end between records.
 """
 
+import re
 from functools import partial
 from urllib.parse import unquote
 
@@ -26,7 +27,7 @@ PIECE_LINES = 20_000
 
 
 def file_contents(scan: DataFrame) -> DataFrame:
-    """Name, modification time and UTF-8 text from a batch or streaming ``binaryFile`` scan."""
+    """Name, modification time and UTF-8 text from a ``binaryFile`` scan."""
     content = F.make_valid_utf8(F.col("content").cast("string"))
     return scan.select(*_file_identity(), content.alias("content"))
 
@@ -46,7 +47,7 @@ def read_folder(
     """
     read = partial(_read_visible, spark, quoted, whole_file_bytes, piece_lines)
     if not (hidden := hidden_files(spark, folder)):
-        return read(folder)
+        return read([folder])
     copies = filesystem.ScratchFolder(spark, shared_folder(spark)).path
 
     def reveal(name: str) -> None:
@@ -56,7 +57,13 @@ def read_folder(
     in_parallel(spark, [partial(reveal, name) for name in hidden])
     stamp, name = (F.split("file_name", "@", 2)[part] for part in (0, 1))
     originals = {"file_name": name, "received_at": _in_utc(F.timestamp_millis(stamp.cast("long")))}
-    return read(folder).unionByName(read(copies).withColumns(originals))
+    return read([folder]).unionByName(read([copies]).withColumns(originals))
+
+
+def read_files(spark: SparkSession, paths: list[str], *, quoted: bool = False) -> DataFrame:
+    """The pieces of the CSV files at ``paths``, which are taken literally and not as patterns."""
+    escaped = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return _read_visible(spark, quoted, WHOLE_FILE_BYTES, PIECE_LINES, escaped)
 
 
 def hidden_files(spark: SparkSession, folder: str) -> list[str]:
@@ -66,9 +73,9 @@ def hidden_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _read_visible(
-    spark: SparkSession, quoted: bool, whole_file_bytes: int, piece_lines: int, folder: str
+    spark: SparkSession, quoted: bool, whole_file_bytes: int, piece_lines: int, paths: list[str]
 ) -> DataFrame:
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(folder)
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(paths)
     is_large = F.col("length") > whole_file_bytes
     ordinary = file_contents(scan.where(~is_large))
     files = cut_contents(
@@ -76,7 +83,7 @@ def _read_visible(
     )
     if scan.where(is_large).isEmpty():
         return files
-    large = spark.read.text(folder, pathGlobFilter=CSV_FILES, lineSep="\n").where(
+    large = spark.read.text(paths, pathGlobFilter=CSV_FILES, lineSep="\n").where(
         F.col("_metadata.file_size") > whole_file_bytes
     )
     return files.unionByName(_gather_pieces(large, quoted, piece_lines))

@@ -15,10 +15,9 @@ from casetide.plans import stored_panel, tables
 from casetide.plans.training import fit_forest
 from casetide.runtime import in_parallel, materialize, output_folder, small_table
 from casetide.sources.inputs import Inputs, Locations
-from casetide.sources.pieces import cut_contents, deal_out
 from casetide.sources.store import TableStore
 from casetide.streaming import sink
-from casetide.streaming.source import read_stream
+from casetide.streaming.source import as_pieces, read_stream
 
 REGISTRY = "models"
 
@@ -96,15 +95,15 @@ def start_retraining(
 ) -> StreamingQuery:
     """Merge each batch of files into the panel stored in ``folder``, then hold a challenge."""
     files = exports.withColumn("is_export", F.lit(True)).unionByName(
-        station_files.withColumn("is_export", F.lit(False))
+        station_files.withColumn("is_export", F.lit(False)), allowMissingColumns=True
     )
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         batch, is_export = materialize(batch), F.col("is_export")
         stored_panel.merge_panel(
             store,
-            deal_out(cut_contents(batch.where(is_export), quoted=True)),
-            deal_out(cut_contents(batch.where(~is_export), quoted=False)),
+            as_pieces(batch.where(is_export), quoted=True),
+            as_pieces(batch.where(~is_export), quoted=False),
             indicators,
         )
         _challenge_stored(store, sink.batches_stored(store) + 1, forest)

@@ -5,10 +5,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casetide.sources import filesystem
-from casetide.sources.folders import CSV_FILES, file_contents, hidden_files
+from casetide.sources.folders import CSV_FILES, hidden_files, read_files
 from casetide.sources.inputs import Inputs
+from casetide.sources.pieces import cut_contents, deal_out
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,7 @@ _FILES_PER_BATCH = 6
 _ANY_AGE = "36500d"
 
 _RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_UNREAD = {"file_name": "string", "received_at": "timestamp_ntz", "content": "string"}
 
 
 def read_stream(
@@ -33,6 +36,8 @@ def read_stream(
     A folder is watched in place, so files that land later are picked up, ``BATCH_BYTES`` at a time
     whatever the backlog. A stream cannot take part of a file, so a table that is one file is first
     cut into ``batches`` under ``folder``; that file must not change afterwards.
+
+    A raw file is streamed as just its ``path``, and ``as_pieces`` opens it within its batch.
     """
     spark, path = inputs.spark, inputs.path(name)
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
@@ -42,7 +47,8 @@ def read_stream(
             log.warning("a stream cannot see these files in %s; rename them: %s", path, hidden)
         # Without recursive lookup, brackets in one name make Spark read the other files twice.
         reader = reader.schema(_RAW_FILE).options(**pace, recursiveFileLookup=True)
-        return file_contents(reader.load(f"{path}/{CSV_FILES}", "binaryFile")).select(*columns)
+        unread = (F.lit(None).cast(kind).alias(column) for column, kind in _UNREAD.items())
+        return reader.load(f"{path}/{CSV_FILES}", "binaryFile").select("path", *unread)
 
     table = inputs.table(name).select(*columns)
     if filesystem.is_file(spark, path):
@@ -52,6 +58,16 @@ def read_stream(
     return reader.schema(table.schema).options(**pace).parquet(path)
 
 
+def as_pieces(files: DataFrame, quoted: bool) -> DataFrame:
+    """One batch of delivered files as pieces on all cores; many tasks scan a large raw file.
+
+    Only the batch's own paths are collected, which the stream has listed already.
+    """
+    if "path" in files.columns and (listed := files.select("path").dropna().collect()):
+        return deal_out(read_files(files.sparkSession, [row.path for row in listed], quoted=quoted))
+    return deal_out(cut_contents(files, quoted))
+
+
 def _cut_once(table: DataFrame, source: str, landing: str, files: int) -> str:
     spark, record = table.sparkSession, f"{landing}.json"
     version = [filesystem.size_in_bytes(spark, source), filesystem.modified_at(spark, source)]

@@ -11,12 +11,11 @@ from casetide.operators.deliveries import parse_station_files, rejected_lines
 from casetide.operators.weather import PRECEDENCE, kept, parse_readings, settle_days, winning_line
 from casetide.runtime import in_parallel, materialize, output_folder
 from casetide.sources.inputs import Inputs, Locations
-from casetide.sources.pieces import cut_contents, deal_out
 from casetide.sources.store import BY_MONTH, BY_MUNICIPALITY, TableStore
 from casetide.sources.weather_files import measure_value
 from casetide.streaming import sink
 from casetide.streaming.cases import KEY_CELLS
-from casetide.streaming.source import read_stream
+from casetide.streaming.source import as_pieces, read_stream
 
 READINGS = "readings"
 REJECTS = "rejected_weather"
@@ -30,7 +29,7 @@ def start_file_upserts(files: DataFrame, folder: str, every: str | None = None)
     """Rank each batch's lines against the stored readings, and keep rejects in their own table."""
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        lines = parse_station_files(deal_out(cut_contents(batch, quoted=False)))
+        lines = parse_station_files(as_pieces(batch, quoted=False))
         wide = lines.select(*KEYS, *PRECEDENCE, "fault", *map(measure_value, MEASURES))
         days = kept(settle_days(wide))
         if READINGS in store:

@@ -11,6 +11,7 @@ from casetide.models.registry import ModelRegistry
 from casetide.plans import tables
 from casetide.plans.requests import score_requests
 from casetide.runtime import materialize
+from casetide.sources import folders
 from casetide.sources.inputs import Inputs
 from casetide.sources.store import TableStore
 from casetide.streaming import sink
@@ -106,6 +107,19 @@ def test_rejected_files_are_set_aside_and_the_session_is_left_alone(spark, awkwa
     assert spark.conf.getAll == settings
 
 
+def test_a_streamed_file_need_not_fit_into_one_cell(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.sources.binaryFile.maxLength": "200"})
+    monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", 200)
+    monkeypatch.setattr(folders, "PIECE_LINES", 7)
+    rain = [(date(2024, 1, 1) + timedelta(mm), mm) for mm in range(30)]
+    lines = ["Data Medicao;Rain (mm)", *(f"{day};{mm}" for day, mm in rain)]
+    files = {"1-long [a,b].csv": "\n".join(lines), "2-{50%+}*.csv": "\n".join(lines[:2])}
+    write_files(tmp_path / "weather_files", files)
+    stored = stream_weather_file_upserts(spark, str(tmp_path), str(tmp_path / "output"))
+    wanted = [("1", *reading) for reading in rain] + [("2", *rain[0])]
+    assert rows_of(stored, "municipality", "day", "rain_mm") == wanted
+
+
 def test_each_request_is_answered_once_and_as_in_bulk(spark, awkward_data, model_dir, tmp_path):
     with stopped_at(TableStore, "upsert", call=2):
         stream_score_requests(spark, awkward_data, str(tmp_path), model_dir)
