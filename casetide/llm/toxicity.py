@@ -1,11 +1,13 @@
 """Score the toxicity of documents with a factorization machine over hashed terms.
 
-A term is the hash of a word or of its stem. Besides a weight, each term has a few factors, whose
-inner products weigh pairs of terms: an insult and the name of a group can be harmless apart and
-toxic together, which no sum of single weights can say.
+A term is the hash of a word, of its stem, or of a stem that recurs in the text, which tells abuse
+in unseen inflections from a chance likeness in a long document. Besides a weight, each term has a
+few factors, whose inner products weigh pairs of terms: an insult and the name of a group can be
+harmless apart and toxic together, which no sum of single weights can say.
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import batched
 
@@ -19,19 +21,30 @@ from casetide.llm.factorization import FactorizationMachine, Training, fit_machi
 from casetide.llm.hashing import hash_strings
 
 _WORD = re.compile(r"\w+")
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 6)
 _SCORED_AT_ONCE = 256
 
+# A stem recurs if it starts this share of a text's words, and at least two of them.
+_RECURRING_SHARE = 0.005
+
 # Texts that share this many of their least hashes are taken for copies of one text.
 _SKETCH_TERMS = 4
 
 
 def hashed_terms(text: str) -> np.ndarray:
-    """The sorted 32-bit hashes of the text's distinct words and stems, in lower case."""
-    words = set(_WORD.findall(" ".join(set(text.split())).lower()))
-    stems = {word[:_STEM_LETTERS] for word in words if len(word) > _STEM_LETTERS}
-    hashes = np.concatenate([hash_strings(words), hash_strings(stems, seed=1)])
-    return np.sort(hashes.astype(np.int32))
+    """The sorted hashes of the text's distinct words, short stems and recurring stems.
+
+    Case is ignored. Only words have negative hashes, so the least ones are particular to the text.
+    """
+    words = _WORD.findall(text.lower())
+    stems = [Counter([word[:n] for word in words if len(word) > n]) for n in _STEM_LETTERS]
+    often = max(2, len(words) * _RECURRING_SHARE)
+    recurring = [stem for counts in stems for stem, count in counts.items() if count >= often]
+    of_words, *of_stems = (
+        (hash_strings(strings, seed) >> 33).astype(np.int32)
+        for seed, strings in enumerate([set(words), stems[0], recurring])
+    )
+    return np.sort(np.concatenate([~of_words, *of_stems]))
 
 
 def _presence(terms: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:

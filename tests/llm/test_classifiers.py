@@ -116,6 +116,18 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert harmless < 0.5 < insult
 
 
+def test_a_recurring_stem_is_toxic_in_unseen_inflections_and_a_lone_one_is_not(spark):
+    def text(n: int) -> str:
+        forms = (f"blockhead{n}x{form}" for form in range(4 if n % 10 == 0 else 1))
+        return " ".join([prose(n), *forms])
+
+    rows = [(n, text(n)) for n in range(400)]
+    known = labels(spark, [(n, int(n % 10 == 0)) for n in range(300)])
+    model = fit_toxicity_model(documents(spark, rows), known)
+    scores = rows_of(model.score(documents(spark, rows[300:])), "doc_id", "score")
+    assert [n for n, score in scores if score >= 0.5] == list(range(300, 400, 10))
+
+
 def test_no_documents_give_no_scores(spark):
     nothing, known = documents(spark, []), labels(spark, ODD_LABELS)
     statistics, toxicity = document_statistics(nothing), fit_toxicity_model(nothing, known)
