@@ -65,7 +65,7 @@ def case_counts_from_files(
     Files that are empty or lack the date or municipality column are listed beside it.
     """
     folder = output_folder(spark, output_dir, "counts")
-    return panel_stages.delivered_counts(Inputs(spark, data), folder)
+    return panel_stages.delivered_counts(Inputs(spark, data)).write(folder)
 
 
 def read_weather_files(
@@ -91,7 +91,9 @@ def weather_means_from_files(
     measure, for the measures that this municipality has on any day.
     """
     folder = output_folder(spark, output_dir, "weather")
-    return panel_stages.delivered_means(Inputs(spark, data), folder)[0]
+    means, stage = panel_stages.delivered_means(Inputs(spark, data))
+    stage.write(folder)
+    return means
 
 
 def build_panel_from_files(

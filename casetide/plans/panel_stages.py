@@ -1,9 +1,9 @@
-"""Write the three stages of preparation, from the archive or from delivered files.
-
-Each function returns its stage as read back from ``folder``.
-"""
+"""The three stages of preparation, from the archive or from delivered files."""
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -30,73 +30,89 @@ LINE_REPORT = "weather_lines.json"
 REJECTED_EXPORTS = "rejected_notification_files"
 REJECTED_WEATHER = "rejected_weather"
 
-Stage = Callable[[Inputs, str], DataFrame]
+
+@dataclass(frozen=True)
+class Stage:
+    """A table on the way to the panel. ``report`` lists in a folder what input was set aside."""
+
+    name: str
+    table: DataFrame
+    report: Callable[[str], None] = lambda folder: None
+
+    def stored(self) -> Self:
+        return replace(self, table=materialize(self.table))
+
+    def write(self, folder: str) -> DataFrame:
+        """Write the table as CSV beside its report, and return it as read back."""
+        export = partial(write_stage, self.table, f"{folder}/{self.name}")
+        return in_parallel(self.table.sparkSession, [export, partial(self.report, folder)])[0]
 
 
-def archived_counts(inputs: Inputs, folder: str) -> DataFrame:
-    return write_stage(tables.counts(inputs), f"{folder}/{COUNTS}")
+def archived_counts(inputs: Inputs) -> Stage:
+    return Stage(COUNTS, tables.counts(inputs))
 
 
-def archived_weather(inputs: Inputs, folder: str) -> DataFrame:
+def archived_weather(inputs: Inputs) -> Stage:
     days = materialize(settle_days(parse_readings(inputs.weather_readings())))
-    return _write_with_report(
+    return Stage(
+        WEATHER,
         filled_means(kept(days).select(*KEYS, *MEASURES)),
-        f"{folder}/{WEATHER}",
-        lambda: write_report(inputs.spark, f"{folder}/{LINE_REPORT}", line_report(days)),
+        lambda folder: write_report(inputs.spark, f"{folder}/{LINE_REPORT}", line_report(days)),
     )
 
 
-def delivered_counts(inputs: Inputs, folder: str) -> DataFrame:
+def delivered_counts(inputs: Inputs) -> Stage:
     counts, rejects = count_exports(inputs.notification_files())
-    return _write_with_report(
-        counts, f"{folder}/{COUNTS}", lambda: write_rejects(rejects, f"{folder}/{REJECTED_EXPORTS}")
-    )
+    return Stage(COUNTS, counts, partial(_report_rejects, rejects, REJECTED_EXPORTS))
 
 
-def delivered_weather(inputs: Inputs, folder: str) -> DataFrame:
-    return delivered_means(inputs, folder)[1]
+def delivered_weather(inputs: Inputs) -> Stage:
+    return delivered_means(inputs)[1]
 
 
-def delivered_means(inputs: Inputs, folder: str) -> tuple[DataFrame, DataFrame]:
+def delivered_means(inputs: Inputs) -> tuple[DataFrame, Stage]:
     """The means of station files with a row per measure, and the stage, with columns for them."""
     lines = parse_station_files(inputs.weather_files())
+    means = materialize(means_by_measure(winning_lines(lines)))
+    report = partial(_report_rejects, rejected_lines(lines), REJECTED_WEATHER)
+    return means, Stage(WEATHER, measures_as_columns(means), report)
 
-    def write_means() -> tuple[DataFrame, DataFrame]:
-        means = materialize(means_by_measure(winning_lines(lines)))
-        return means, write_stage(measures_as_columns(means), f"{folder}/{WEATHER}")
-
-    def report() -> None:
-        write_rejects(rejected_lines(lines), f"{folder}/{REJECTED_WEATHER}")
-
-    return in_parallel(inputs.spark, [write_means, report])[0]
 
-
-def any_counts(inputs: Inputs, folder: str) -> DataFrame:
+def any_counts(inputs: Inputs) -> Stage:
     """The counts of the archive, or of the delivered files if there is none."""
     stage = delivered_counts if inputs.only_delivered("notifications") else archived_counts
-    return stage(inputs, folder)
+    return stage(inputs)
 
 
-def any_weather(inputs: Inputs, folder: str) -> DataFrame:
+def any_weather(inputs: Inputs) -> Stage:
     """The means of the archive, or of the delivered files if there is none."""
     stage = delivered_weather if inputs.only_delivered("weather_readings") else archived_weather
-    return stage(inputs, folder)
+    return stage(inputs)
 
 
 def panel(
-    inputs: Inputs, folder: str, weather: Stage = any_weather, counts: Stage = any_counts
+    inputs: Inputs,
+    folder: str,
+    weather: Callable[[Inputs], Stage] = any_weather,
+    counts: Callable[[Inputs], Stage] = any_counts,
 ) -> DataFrame:
+    """Write all three stages, and return the panel as read back.
+
+    The join reads typed tables, which split among tasks as multi-line CSV cannot. It does not wait
+    for the other stages' CSV either.
+    """
     means, cases, indicators = in_parallel(
         inputs.spark,
         [
-            lambda: weather(inputs, folder),
-            lambda: counts(inputs, folder),
+            lambda: weather(inputs).stored(),
+            lambda: counts(inputs).stored(),
             lambda: tables.indicators(inputs),
         ],
     )
-    return write_stage(join_attributes(join_counts(means, cases), indicators), f"{folder}/{PANEL}")
+    joined = Stage(PANEL, join_attributes(join_counts(means.table, cases.table), indicators))
+    writes = [partial(stage.write, folder) for stage in (joined, means, cases)]
+    return in_parallel(inputs.spark, writes)[0]
 
 
-def _write_with_report(stage: DataFrame, path: str, report: Callable[[], None]) -> DataFrame:
-    written, _ = in_parallel(stage.sparkSession, [lambda: write_stage(stage, path), report])
-    return written
+def _report_rejects(rejects: DataFrame, name: str, folder: str) -> None:
+    write_rejects(rejects, f"{folder}/{name}")

@@ -15,7 +15,7 @@ def daily_case_counts(
     Rows without a real date are dropped. Rows without a municipality form one group per day.
     """
     folder = output_folder(spark, output_dir, "counts")
-    return panel_stages.any_counts(Inputs(spark, data), folder)
+    return panel_stages.any_counts(Inputs(spark, data)).write(folder)
 
 
 def clean_weather_readings(spark: SparkSession, data: Locations) -> DataFrame:
@@ -36,7 +36,7 @@ def weather_trailing_means(
     earlier ones. ``weather_lines.json`` says how many lines were dropped.
     """
     folder = output_folder(spark, output_dir, "weather")
-    return panel_stages.any_weather(Inputs(spark, data), folder)
+    return panel_stages.any_weather(Inputs(spark, data)).write(folder)
 
 
 def load_indicators(spark: SparkSession, data: Locations) -> DataFrame:

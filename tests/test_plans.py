@@ -1,13 +1,14 @@
 """The physical plans have the shape that lets them scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from casetide.jobs import all_jobs
 from casetide.operators.joins import join_on_keys
-from casetide.plans import tables
+from casetide.plans import panel_stages, tables
 from casetide.plans.reporting import nowcast_recent_counts
 from casetide.sources import inputs
 from casetide.sources.store import BY_MONTH, TableStore
@@ -57,6 +58,14 @@ def test_features_need_one_shuffle_per_source_and_one_for_the_series(spark, tiny
     assert "struct<dt_notific:string,id_municip:string>" in plan_of(features, "formatted")
 
 
+def test_the_panel_is_joined_from_typed_tables_and_not_from_csv(spark, tiny_data, tmp_path):
+    with patch.object(panel_stages, "write_stage", wraps=panel_stages.write_stage) as write:
+        panel_stages.panel(inputs.Inputs(spark, tiny_data), str(tmp_path))
+    plans = [plan_of(call.args[0]) for call in write.call_args_list]
+    assert len(plans) == 3
+    assert all("FileScan parquet" in plan and "FileScan csv" not in plan for plan in plans)
+
+
 def test_filters_reach_the_scan(spark, tiny_data):
     def pushed(frame) -> str:
         return " ".join(re.findall(r"PushedFilters: .*", plan_of(frame, "formatted")))
