@@ -1,8 +1,9 @@
 """Train regressors of the next count on scaled features, and predict with them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, measures_behind
 from casetide.operators.scaling import Scaler
-from casetide.runtime import small_table
+from casetide.runtime import in_parallel, small_table
+
+T = TypeVar("T")
 
 SEED = 42
 
@@ -22,6 +25,9 @@ _MIN_PARTITIONS = 8
 # A task holds its split statistics this often while it merges and ships them.
 _STATISTICS_COPIES = 4
 
+# The heap to allow for each forest that is being grown, with its cached samples and node ids.
+_HEAP_MB_PER_FIT = 2048
+
 _VECTOR = "_features"
 _OUTPUT = "_prediction"
 
@@ -65,11 +71,20 @@ def _precision(regressor: Predictor | PredictionModel) -> str:
     return "float" if regressor.hasParam("maxDepth") else "double"
 
 
+def fit_side_by_side(spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:
+    """Run steps that each fit a model, only as many at once as the heap has room for."""
+    return in_parallel(spark, fits, width=max(1, _heap_mb(spark) // _HEAP_MB_PER_FIT))
+
+
+def _heap_mb(spark: SparkSession) -> int:
+    return spark._jvm.Runtime.getRuntime().maxMemory() >> 20
+
+
 def _task_memory_mb(spark: SparkSession) -> int:
     """A task's share of its executor's heap."""
     context = spark.sparkContext
     if context._jsc.isLocal():
-        return (spark._jvm.Runtime.getRuntime().maxMemory() >> 20) // context.defaultParallelism
+        return _heap_mb(spark) // context.defaultParallelism
     return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "1"))
 
 

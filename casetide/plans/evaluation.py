@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, LAG_FEATURES, NAIVE_FORECAST, feature_groups, lag_name
 from casetide.functions.statistics import r2, rmse
-from casetide.models.forecaster import TrainingSet, boosted_trees, random_forest
+from casetide.models.forecaster import TrainingSet, boosted_trees, fit_side_by_side, random_forest
 from casetide.models.linear import fit_ridge
 from casetide.operators.ordering import (
     MUNICIPALITY_ORDER,
@@ -123,7 +123,7 @@ def rolling_origin_backtest(
         "municipality string, day date, fold int, train_rows bigint, actual bigint, "
         "predicted double",
     )
-    tested = in_parallel(spark, [partial(run, fold + 1) for fold in range(folds) if last_day])
+    tested = fit_side_by_side(spark, [partial(run, fold + 1) for fold in range(folds) if last_day])
     folder = output_folder(spark, output_dir, "backtest")
     results = write_table(
         reduce(DataFrame.union, filter(None, tested), nothing), f"{folder}/backtest"
@@ -168,7 +168,8 @@ def tune_forest(
         )
         return {"max_depth": max_depth, "min_leaf_rows": min_leaf_rows} | errors.first().asDict()
 
-    trials = in_parallel(spark, [partial(trial, *pair) for pair in product(DEPTHS, LEAF_SIZES)])
+    grid = product(DEPTHS, LEAF_SIZES)
+    trials = fit_side_by_side(spark, [partial(trial, *pair) for pair in grid])
     best = min(trials, key=lambda t: (t["validation_rmse"], t["max_depth"], -t["min_leaf_rows"]))
     write_report(spark, f"{output_folder(spark, output_dir, 'tune')}/{CHOSEN_SETTINGS}", best)
     return small_table(
@@ -193,12 +194,13 @@ def feature_group_ablation(
         for group, left_out in feature_groups(features).items()
     }
     training, forest = TrainingSet(split.train, features), forest or random_forest()
-    fitted = in_parallel(spark, [partial(training.fit, forest, used) for used in variants.values()])
 
-    scored = split.holdout
-    for variant, forecaster in zip(variants, fitted):
-        scored = forecaster.predict(scored, variant)
-    scored = materialize(scored.unpivot(LABEL, list(variants), "variant", "predicted"))
+    def predict_holdout(variant: str) -> DataFrame:
+        predicted = training.fit(forest, variants[variant]).predict(split.holdout)
+        return materialize(predicted.select(LABEL, F.lit(variant).alias("variant"), "predicted"))
+
+    fits = [partial(predict_holdout, variant) for variant in variants]
+    scored = reduce(DataFrame.union, fit_side_by_side(spark, fits))
     errors, correlations = in_parallel(
         spark,
         [
@@ -239,7 +241,7 @@ def compare_model_families(
         "boosted": partial(training.fit, boosted_trees()),
     }
     scored = split.holdout
-    for family, forecaster in zip(families, in_parallel(spark, families.values())):
+    for family, forecaster in zip(families, fit_side_by_side(spark, families.values())):
         scored = forecaster.predict(scored, family)
 
     folder = output_folder(spark, output_dir, "families")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casetide.columns import KEYS, MEAN_WINDOWS, MEASURES, mean_name
 from casetide.functions.calendar import month_start
 from casetide.functions.statistics import rmse
+from casetide.models.forecaster import fit_side_by_side
 from casetide.models.persistence import load_model
 from casetide.models.scoring import ANSWER_COLUMNS, answer_requests
 from casetide.operators.anchors import MIN_HISTORY_DAYS, anchor_features
@@ -21,7 +22,7 @@ from casetide.operators.requests import is_accepted, parse_requests
 from casetide.operators.scaling import Scaler
 from casetide.plans import panel_stages, tables
 from casetide.plans.training import MODEL, serving_model, train_forecaster
-from casetide.runtime import in_parallel, materialize, output_folder
+from casetide.runtime import materialize, output_folder
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.stages import write_rejects
 
@@ -123,7 +124,7 @@ def forecast_with_chosen_measures(
             "prediction",
         )
 
-    results = in_parallel(spark, [partial(run, *entry) for entry in measure_sets.items()])
+    results = fit_side_by_side(spark, [partial(run, *entry) for entry in measure_sets.items()])
     return reduce(DataFrame.union, results)
 
 
