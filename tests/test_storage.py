@@ -1,6 +1,7 @@
 """Stage outputs, keyed tables and scratch space."""
 
 import json
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -114,6 +115,23 @@ def test_upserts_show_only_once_committed_and_then_together(spark, tmp_path):
     assert after.progress == {"step": 1}
 
 
+def test_a_table_stays_whole_without_its_obsolete_folders(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), fold_after=2)
+    for n, key in enumerate("aba"):
+        store.commit()
+        upsert(store, "table", {key: n})
+    assert len(store.obsolete_folders()) == 1, "the last commit still needs the other two"
+    store.commit()
+    upsert(TableStore(spark, str(tmp_path)), "table", {"never committed": 9})
+    write_files(tmp_path / "table", {"notes.txt": "not the store's"})
+
+    obsolete = store.obsolete_folders()
+    assert len(obsolete) == 4
+    for folder in obsolete:
+        shutil.rmtree(folder)
+    assert rows_of(TableStore(spark, str(tmp_path)).read("table")) == [("a", 2), ("b", 1)]
+
+
 def test_rows_with_other_columns_are_refused(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     upsert(store, "table", {"a": 1})
