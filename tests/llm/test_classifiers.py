@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from casetide.llm.factorization import FactorizationMachine, Training
+from casetide.llm.persistence import load_classifier, save_classifier
 from casetide.llm.quality import FourierMap, document_statistics, fit_quality_model, isotonic_fit
 from casetide.llm.queries import quality_scores, toxicity_scores
 from casetide.llm.text_statistics import text_statistics
@@ -128,6 +129,20 @@ def test_a_recurring_stem_is_toxic_in_unseen_inflections_and_a_lone_one_is_not(s
     assert [n for n, score in scores if score >= 0.5] == list(range(300, 400, 10))
 
 
+@pytest.mark.parametrize("labelled", [0, 60])
+def test_a_saved_classifier_gives_the_same_scores(spark, tmp_path, labelled):
+    corpus = documents(spark, [(n, prose(n) if n % 3 else junk(n)) for n in range(80)])
+    known = labels(spark, [(n, int(n % 3 > 0)) for n in range(labelled)])
+    with pytest.raises(FileNotFoundError, match="no classifier"):
+        load_classifier(spark, str(tmp_path))
+    inputs = {fit_quality_model: document_statistics(corpus), fit_toxicity_model: corpus}
+    for fit, rows in inputs.items():
+        model = fit(rows, known)
+        save_classifier(spark, model, str(tmp_path))
+        loaded = load_classifier(spark, str(tmp_path))
+        assert rows_of(loaded.score(rows)) == rows_of(model.score(rows))
+
+
 def test_no_documents_give_no_scores(spark):
     nothing, known = documents(spark, []), labels(spark, ODD_LABELS)
     statistics, toxicity = document_statistics(nothing), fit_toxicity_model(nothing, known)
