@@ -1,28 +1,38 @@
 """Extract the main text of web pages with a wrapper induced for each host.
 
-The trees of a few exemplar pages are merged into the host's pattern. Every page of the host is then
-aligned with that pattern, and Spark adds up what stands at each node. Those totals make the
-wrapper. Only exemplars and totals are grouped by host, so a host may be of any size.
+The distinct shapes of all a host's pages are merged into its pattern. Every page is then aligned
+with that pattern, and Spark counts every text at each node. Those totals make the wrapper. Only
+merged shapes, the totals of nodes and the constant texts are gathered by host, never its pages.
 """
 
+import json
 import pickle
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.corpus import whole_text
-from casetide.llm.dom import parse
+from casetide.llm.dom import Label, Shape, parse
 from casetide.llm.execution import broadcast_if_small, map_batches, map_slices, store
-from casetide.llm.wrapper import Outline, Tally, Wrapper
+from casetide.llm.tree_matching import merge_all
+from casetide.llm.wrapper import ANY_TEXT, CONSTANT_SHARE, Outline, Tally, Wrapper
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_TALLIES = "host string, node int, text_hash bigint, pages bigint, elements bigint, chars bigint"
+_SHAPES = "host string, shape string"
+_TALLIES = (
+    "host string, node int, text_hash bigint, pages bigint, elements bigint, chars bigint, "
+    "least_page bigint, greatest_page bigint"
+)
 
+# A host's shapes are merged in so many groups, step by step, so that no task gets them all.
+_MERGING_GROUPS = (1024, 32)
 
-def extract_main_text(pages: DataFrame, exemplars: int = 12) -> DataFrame:
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` for each row of ``pages`` (those two and ``html``).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments go.
@@ -32,7 +42,7 @@ def extract_main_text(pages: DataFrame, exemplars: int = 12) -> DataFrame:
     Pages of any length are read whole; null or empty html gives an empty text. A page that is alone
     on its host, or whose url is null or names none, is judged by its own tree, and pages that are
     all copies keep their article. Null ids pass through, repeated rows get equal texts, and no rows
-    give no rows. The ``exemplars`` of a host are drawn by a hash of id and url, so reruns agree.
+    give no rows. Shapes are merged in an order of their own, so reruns agree.
     """
     url = F.col("url").cast("string")
     rows = pages.select(
@@ -41,15 +51,9 @@ def extract_main_text(pages: DataFrame, exemplars: int = 12) -> DataFrame:
         whole_text("html").alias("html"),
         F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)).alias("host"),
     )
-    outlines = store(_outlines(rows.where(F.col("host") != ""), exemplars))
-    aligned = rows.select("host", "html").join(_by_host(outlines, "outline"), "host")
-    totals = (
-        map_slices(aligned, _tally, _TALLIES, column="html")
-        .groupBy("host", "node", "text_hash")
-        .agg(*(F.sum(name).alias(name) for name in ("pages", "elements", "chars")))
-        .groupBy("host")
-        .agg(F.collect_list(F.struct(*Tally._fields)).alias("tallies"))
-    )
+    hosted = rows.where(F.col("host") != "").select("host", "html")
+    outlines = store(_outlines(hosted))
+    totals = _totals(hosted.join(_by_host(outlines, "outline"), "host"))
     wrappers = store(
         map_slices(totals.join(outlines, "host"), _induce, "host string, wrapper binary", "outline")
     )
@@ -66,24 +70,59 @@ def _by_host(table: DataFrame, column: str) -> DataFrame:
     return broadcast_if_small(table, 64 + F.octet_length("host") + F.octet_length(column))
 
 
-def _outlines(rows: DataFrame, exemplars: int) -> DataFrame:
-    rows = rows.withColumn("lot", F.xxhash64("page_id", "url"))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy("lot"))
-    # Spark applies the limit within each task before it groups by host.
-    drawn = store(rows.withColumn("rank", rank).where(F.col("rank") <= exemplars).select("lot"))
-    samples = (
-        rows.join(broadcast_if_small(drawn), "lot", "semi")
-        .groupBy("host", "lot")
-        .agg(F.max("html").alias("html"))
+def _outlines(pages: DataFrame) -> DataFrame:
+    shapes = map_slices(pages, _shapes, _SHAPES, column="html")
+    gathered = F.sort_array(F.collect_set("shape")).alias("shapes")
+    for groups in _MERGING_GROUPS:
+        grouped = shapes.groupBy("host", F.pmod(F.xxhash64("shape"), F.lit(groups))).agg(gathered)
+        shapes = map_batches(grouped.select("host", "shapes"), partial(map, _merge), _SHAPES)
+    hosts = shapes.groupBy("host").agg(gathered)
+    return map_batches(hosts, partial(map, _outline), "host string, outline binary")
+
+
+def _totals(pages: DataFrame) -> DataFrame:
+    """Each host's ``tallies`` of its nodes, and of the texts that most pages of a node share."""
+    is_total = F.col("text_hash") == ANY_TEXT
+    counts = store(
+        map_slices(pages, _tally, _TALLIES, column="html")
+        .groupBy("host", "node", "text_hash")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("pages", "elements", "chars")),
+            F.min("least_page").alias("least_page"),
+            F.max("greatest_page").alias("greatest_page"),
+        )
+        .where(is_total | (F.col("least_page") != F.col("greatest_page")))
+    )
+    nodes = counts.where(is_total).select("host", "node", F.col("pages").alias("node_pages"))
+    return (
+        counts.join(broadcast_if_small(nodes, 64 + F.octet_length("host")), ["host", "node"])
+        .where(F.col("pages") >= CONSTANT_SHARE * F.col("node_pages"))
         .groupBy("host")
-        .agg(F.sort_array(F.collect_set("html")).alias("exemplars"))
+        .agg(F.collect_list(F.struct(*Tally._fields)).alias("tallies"))
     )
 
-    def outline(hosts):
-        trees = ([parse(html) for html in own.as_py()] for own in hosts["exemplars"])
-        return {"host": hosts["host"], "outline": [pickle.dumps(Outline.of(own)) for own in trees]}
 
-    return map_batches(samples, partial(map, outline), "host string, outline binary")
+def _shapes(pages: pa.RecordBatch) -> dict[str, list]:
+    distinct = {(page["host"], parse(page["html"]).shape) for page in pages.to_pylist()}
+    hosts, shapes = zip(*distinct)
+    return {"host": list(hosts), "shape": [json.dumps(shape) for shape in shapes]}
+
+
+def _merge(groups: pa.RecordBatch) -> dict[str, object]:
+    merged = [json.dumps(merge_all(_read_shapes(own))) for own in groups["shapes"]]
+    return {"host": groups["host"], "shape": merged}
+
+
+def _outline(hosts: pa.RecordBatch) -> dict[str, object]:
+    outlines = [pickle.dumps(Outline.of_shapes(_read_shapes(own))) for own in hosts["shapes"]]
+    return {"host": hosts["host"], "outline": outlines}
+
+
+def _read_shapes(sources: pa.ListScalar) -> Iterator[Shape]:
+    def restore(label: list, children: list) -> Shape:
+        return Shape(Label(*label), tuple(restore(*child) for child in children))
+
+    return (restore(*json.loads(source)) for source in sources.as_py())
 
 
 @lru_cache(maxsize=256)

@@ -1,9 +1,9 @@
 """Align page trees by simple tree matching (Yang, 1991), and merge them into a host's pattern."""
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 
-from casetide.llm.dom import Element, Label, Shape
+from casetide.llm.dom import ROOT, Element, Label, Shape
 
 # Further kinds of children stay out of a pattern; their text then counts as their parent's.
 _MAX_CHILDREN = 100
@@ -41,6 +41,11 @@ def merge(pattern: Shape, page: Shape) -> Shape:
     return Shape(pattern.label, tuple(children))
 
 
+def merge_all(pages: Iterable[Shape]) -> Shape:
+    """One shape that holds each of ``pages``, which may be merged shapes themselves."""
+    return reduce(merge, pages, Shape(Label(ROOT)))
+
+
 class Pattern:
     """A shape whose nodes are numbered in page order; node n's subtree ends before ``ends[n]``."""
 

@@ -8,18 +8,17 @@ with most varying prose, less whatever the markup itself calls furniture.
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple, Self
 
 import xxhash
 
-from casetide.llm.dom import CONTAINERS, LINKS, PARAGRAPHS, ROOT, Element, Label, Shape
-from casetide.llm.tree_matching import Pattern, merge
+from casetide.llm.dom import CONTAINERS, LINKS, PARAGRAPHS, Element, Shape
+from casetide.llm.tree_matching import Pattern, merge_all
 
-# Stands for all the texts of a node that its host's exemplars do not share.
-_VARYING = 0
+# Stands for all the texts of a node together.
+ANY_TEXT = 0
 
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
 _REPEATED_FROM = 1.5
 
 # Prose counts less in repeated records, such as comments, and more where the markup claims it.
@@ -31,13 +30,18 @@ _TRUSTED_PAGES = 5
 
 
 class Tally(NamedTuple):
-    """How often a text, or varying text, stood at a node."""
+    """How often a text, or any text, stood at a node.
+
+    The least and the greatest hash of those pages' prose are equal if the pages are all copies.
+    """
 
     node: int
     text_hash: int
     pages: int
     elements: int
     chars: int
+    least_page: int
+    greatest_page: int
 
 
 def _hash(text: str) -> int:
@@ -46,80 +50,140 @@ def _hash(text: str) -> int:
 
 @dataclass(frozen=True)
 class Outline:
-    """The merged trees of a host's exemplars, and the texts that several have at one node."""
+    """The merged trees of a host's pages, and the nodes that are neither menus nor furniture."""
 
     pattern: Pattern
-    shared: frozenset[tuple[int, int]]
+    slots: frozenset[int]
+
+    @classmethod
+    def of(cls, pages: Iterable[Element]) -> Self:
+        return cls.of_shapes(page.shape for page in pages)
 
     @classmethod
-    def of(cls, exemplars: list[Element]) -> Self:
-        pattern = Pattern(reduce(merge, (page.shape for page in exemplars), Shape(Label(ROOT))))
-        sightings = Counter()
-        for page in exemplars:
-            runs = ((node, element.text) for element, node, _ in pattern.align(page))
-            sightings.update({(node, _hash(text)) for node, text in runs if text})
-        return cls(pattern, frozenset(key for key, pages in sightings.items() if pages > 1))
+    def of_shapes(cls, shapes: Iterable[Shape]) -> Self:
+        pattern = Pattern(merge_all(shapes))
+        nodes = range(len(pattern.shapes))
+        return cls(pattern, frozenset(node for node in nodes if _can_hold_content(pattern, node)))
 
     def tally(self, pages: Iterable[Element]) -> list[Tally]:
-        holders, elements, chars = Counter(), Counter(), Counter()
+        holders, elements, chars = defaultdict(list), Counter(), Counter()
         for page in pages:
-            keys = set()
+            keys, prose = set(), []
             for element, node, is_paired in self.pattern.align(page):
-                key = varying = node, _VARYING
-                if element.text and (candidate := (node, _hash(element.text))) in self.shared:
-                    key = candidate
-                keys.update((key, varying))
-                elements[varying] += is_paired
-                chars[key] += len(element.text)
-            holders.update(keys)
-        return [Tally(*key, count, elements[key], chars[key]) for key, count in holders.items()]
+                keys.add(total := (node, ANY_TEXT))
+                elements[total] += is_paired
+                if element.text and node in self.slots:
+                    keys.add(key := (node, _hash(element.text)))
+                    chars[key] += len(element.text)
+                    chars[total] += len(element.text)
+                    prose.append(element.text)
+            page_hash = _hash(" ".join(prose))
+            for key in keys:
+                holders[key].append(page_hash)
+        return [
+            Tally(*key, len(hashes), elements[key], chars[key], min(hashes), max(hashes))
+            for key, hashes in holders.items()
+        ]
 
 
 @dataclass(frozen=True)
 class Wrapper:
     """A host's pattern, the nodes that hold its content, and the constant texts at any node.
 
-    ``invariants`` are those constants that no page lacks.
+    ``invariants`` are those constants that no page with their node lacks, and ``tentative`` those
+    that rest on few pages. Prose at ``optional`` nodes may be the article of another layout.
     """
 
     pattern: Pattern
     content: frozenset[int] = frozenset()
     constants: frozenset[tuple[int, int]] = frozenset()
     invariants: frozenset[tuple[int, int]] = frozenset()
+    tentative: frozenset[tuple[int, int]] = frozenset()
+    optional: frozenset[int] = frozenset()
+    usual_chars: float = 0.0
 
     @classmethod
     def induce(cls, pattern: Pattern, tallies: list[Tally]) -> Self:
-        nodes = {tally.node: tally for tally in tallies if tally.text_hash == _VARYING}
-        repeated = {n for n, seen in nodes.items() if seen.elements > _REPEATED_FROM * seen.pages}
-        shares, varying, everything = {}, Counter(), Counter()
-        for node, text_hash, pages, _, chars in tallies:
-            if not _can_hold_content(pattern, node):
-                continue
-            everything[node] += chars
-            if text_hash != _VARYING and pages >= _CONSTANT_SHARE * nodes[node].pages:
-                shares[node, text_hash] = pages / nodes[node].pages
-            else:
-                varying[node] += chars
-        content = _content_nodes(pattern, +varying or +everything, repeated)
-        fresh, whole = (sum(chars[node] for node in content) for chars in (varying, everything))
-        is_doubtful = 2 * fresh < whole or any(pattern.label(n).tag == "article" for n in content)
-        if not fresh or (nodes[0].pages < _TRUSTED_PAGES and is_doubtful):
-            shares = {key: share for key, share in shares.items() if key[0] not in content}
-        invariants = frozenset(key for key, share in shares.items() if share == 1)
-        return cls(pattern, content, frozenset(shares), invariants)
+        """``tallies`` may leave out the texts that are not constant."""
+        nodes = {tally.node: tally for tally in tallies if tally.text_hash == ANY_TEXT}
+        constants = {
+            (tally.node, tally.text_hash): tally
+            for tally in tallies
+            if tally.text_hash != ANY_TEXT
+            and tally.least_page != tally.greatest_page
+            and tally.pages >= CONSTANT_SHARE * nodes[tally.node].pages
+        }
+        content, varying, is_doubtful = _region(pattern, nodes, constants.values())
+        if not content:
+            return cls(pattern)
+        fresh = sum(varying[node] for node in content)
+        articles = nodes[max(sorted(content & nodes.keys()), key=varying.__getitem__)].pages
+
+        def may_be_copied(tally: Tally) -> bool:
+            is_rare = tally.pages < CONSTANT_SHARE * articles
+            is_on_few = nodes[tally.node].pages < _TRUSTED_PAGES
+            return tally.node in content and (not fresh or (is_on_few and (is_doubtful or is_rare)))
+
+        kept = {key: tally.pages for key, tally in constants.items() if not may_be_copied(tally)}
+        outside = varying.keys() - content
+        return cls(
+            pattern,
+            content,
+            frozenset(kept),
+            frozenset(key for key, pages in kept.items() if pages == nodes[key[0]].pages),
+            frozenset(key for key in kept if nodes[key[0]].pages < _TRUSTED_PAGES),
+            frozenset(n for n in outside if 2 * min(nodes[n].pages, articles) <= nodes[0].pages),
+            fresh / articles,
+        )
 
     def extract(self, page: Element) -> str:
-        """The page's main text. A page in a layout of its own is judged by its own tree."""
-        aligned = self.pattern.align(page)
-        paired_chars = sum(len(element.text) for element, _, is_paired in aligned if is_paired)
-        found = [(node, run.text) for run, node, _ in aligned if run.text and node in self.content]
-        if found and 2 * paired_chars >= page.chars:
+        """The page's main text. A page in another layout is judged by its own tree."""
+        runs = [(node, run.text) for run, node, _ in self.pattern.align(page) if run.text]
+        found = [run for run in runs if run[0] in self.content]
+        text = _without(found, self.constants)
+        stray = _without([run for run in runs if run[0] in self.optional], self.constants)
+        if found and (len(text) >= len(stray) or 2 * len(text) >= self.usual_chars):
             # A page with nothing but constants is one of many copies of an article.
-            return _without(found, self.constants) or _without(found, self.invariants)
-        outline, template = Outline.of([page]), {text_hash for _, text_hash in self.constants}
-        own = Wrapper.induce(outline.pattern, outline.tally([page]))
-        texts = (run.text for run, node, _ in own.pattern.align(page) if node in own.content)
-        return " ".join(text for text in texts if text and _hash(text) not in template)
+            return text or _without(found, self.invariants)
+        return self._by_own_tree(page)
+
+    def _by_own_tree(self, page: Element) -> str:
+        outline = Outline.of([page])
+        tallies, trusted = outline.tally([page]), _hashes(self.constants - self.tentative)
+        nodes = {tally.node: tally for tally in tallies if tally.text_hash == ANY_TEXT}
+        known = [tally for tally in tallies if tally.text_hash in trusted]
+        content, _, _ = _region(outline.pattern, nodes, known)
+        texts = [run.text for run, n, _ in outline.pattern.align(page) if run.text and n in content]
+
+        def without(template: set[int]) -> str:
+            return " ".join(text for text in texts if _hash(text) not in template)
+
+        text = without(_hashes(self.constants))
+        if _is_doubtful(outline.pattern, content, len(text), sum(map(len, texts))):
+            text = without(trusted)
+        return text or without(_hashes(self.invariants - self.tentative))
+
+
+def _region(
+    pattern: Pattern, nodes: dict[int, Tally], constants: Iterable[Tally]
+) -> tuple[frozenset[int], Counter, bool]:
+    """The content nodes, each node's varying characters, and whether constants may be content."""
+    repeated = {n for n, seen in nodes.items() if seen.elements > _REPEATED_FROM * seen.pages}
+    everything = Counter({node: seen.chars for node, seen in nodes.items()})
+    varying = everything.copy()
+    for tally in constants:
+        varying[tally.node] -= tally.chars
+    content = _content_nodes(pattern, +varying or +everything, repeated)
+    fresh, whole = (sum(chars[node] for node in content) for chars in (varying, everything))
+    return content, +varying, _is_doubtful(pattern, content, fresh, whole)
+
+
+def _is_doubtful(pattern: Pattern, content: frozenset[int], fresh: int, whole: int) -> bool:
+    return 2 * fresh < whole or any(pattern.label(node).tag == "article" for node in content)
+
+
+def _hashes(constants: frozenset[tuple[int, int]]) -> set[int]:
+    return {text_hash for _, text_hash in constants}
 
 
 def _without(runs: list[tuple[int, str]], template: frozenset[tuple[int, int]]) -> str:

@@ -46,6 +46,12 @@ def extract_all(sources: list[str]) -> list[str]:
     return list(map(Wrapper.induce(outline.pattern, outline.tally(pages)).extract, pages))
 
 
+def extract_host(spark, sources: list[str]) -> list[str]:
+    rows = [(n, f"http://a.test/{n}", source) for n, source in enumerate(sources)]
+    pages = small_table(spark, rows, "page_id bigint, url string, html string").repartition(3)
+    return [text for _, text in rows_of(extract_main_text(pages), "page_id", "text")]
+
+
 def test_matching_keeps_levels_and_order():
     first = tree("a", tree("b", tree("d"), tree("e")), tree("c"))
     second = tree("a", tree("c", tree("d")), tree("b", tree("e")), tree("f"))
@@ -97,6 +103,30 @@ def test_two_articles_may_share_a_paragraph():
     assert extract_all(sources) == [f"{prose(number)} Quoted in both" for number in (1, 2)]
 
 
+def test_rare_layouts_of_a_large_host_lose_their_template(spark):
+    rare = "<section class={0}><p>Welcome to {0}</p><p>{1}</p><p>More {0} soon</p></section>"
+    usual = LAYOUTS["constant text among the paragraphs"]
+    articles, topics = [prose(n, 30) for n in range(600)], ["sport", "arts", "travel"] * 6
+    sources = [rare.format(*page) for page in zip(topics, articles)]
+    sources += [usual.format(body=f"<p>{text}") for text in articles[len(topics) :]]
+    assert extract_host(spark, sources) == articles
+
+
+def test_a_host_of_mostly_copies_loses_its_template(spark):
+    articles = [prose(0)] * 500 + [prose(1), prose(2)]
+    layout = LAYOUTS["constant text among the paragraphs"]
+    assert extract_host(spark, [layout.format(body=f"<p>{text}") for text in articles]) == articles
+
+
+def test_articles_at_rare_nodes_are_no_template(spark):
+    cases = [(f"<div><p>{prose(n)}</div>", prose(n)) for n in range(200)]
+    cases += [(f"<nav>{n}</nav><main>{prose(300)}</main>", prose(300)) for n in range(6)]
+    cases += [(f"<div><p>{prose(n)}<pre>Quoted</pre></div>", f"{prose(n)} Quoted") for n in (1, 2)]
+    cases += [(f"<article><p>{prose(301)}<p>{n}</article>", f"{prose(301)} {n}") for n in (1, 2)]
+    cases += [(f"<div><p>Today</div><section>{prose(302)}</section>", prose(302))]
+    assert extract_host(spark, [source for source, _ in cases]) == [text for _, text in cases]
+
+
 def test_odd_rows_get_defined_texts(spark):
     long = [prose(number, 30) for number in range(3000)]
     layout = LAYOUTS["constant text among the paragraphs"]
