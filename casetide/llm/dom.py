@@ -59,6 +59,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"[^\W_]*\d[a-zA-Z][^\W_]*")
 
+# Digests and serial numbers in ids. A lone digit tends to be chosen by hand, as in "col1".
+_GENERATED_ID = re.compile(r"[-_]?(?:[0-9a-f]{8,}(?:-[0-9a-f]{4,})*|\d{2,})")
+
 
 class Label(NamedTuple):
     """What two elements must share to be aligned: ``name`` is the first class, or else the id."""
@@ -121,7 +124,9 @@ def _describe(tag: str, attributes: str) -> tuple[Label, bool]:
     telling = names[:1] if tag in ("article", "main") else names
     words = _NAME_WORD.findall(" ".join(telling)) if tag not in HEADINGS else []
     is_furniture = tag in _FURNITURE_TAGS or any(w.lower() in _FURNITURE_WORDS for w in words)
-    name = next(iter(given.get("class", "").split()), given.get("id", ""))
+    # The id of a heading is an anchor made from its text.
+    stem = _GENERATED_ID.sub("", given.get("id", "")) if tag not in HEADINGS else ""
+    name = next(iter(given.get("class", "").split()), stem)
     label = Label(tag, re.sub(r"[-_]\d+$", "", name), is_furniture)
     is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
     return label, not (is_hidden or tag in _UNSEEN_TAGS)

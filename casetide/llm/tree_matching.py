@@ -1,40 +1,43 @@
 """Align page trees by simple tree matching (Yang, 1991), and merge them into a host's pattern."""
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from operator import itemgetter
 
 from casetide.llm.dom import ROOT, Element, Label, Shape
 
-# Further kinds of children stay out of a pattern; their text then counts as their parent's.
-_MAX_CHILDREN = 100
-
 
 @lru_cache(maxsize=4096)
 def match(first: Shape, second: Shape) -> tuple[int, tuple[tuple[int, int], ...]]:
     """The most nodes that can be paired, keeping labels, levels and order; and the child pairs."""
     if first.label != second.label:
         return 0, ()
+    columns = defaultdict(list)
+    for column, other in enumerate(second.children):
+        columns[other.label].append(column)
+    # For each start of the second's children: the best size so far, and the chain of its pairs.
     best = [(0, ())] * (len(second.children) + 1)
     for row, own in enumerate(first.children):
-        above, best = best, [(0, ())]
-        for column, other in enumerate(second.children):
-            best.append(above[column + 1] if above[column + 1][0] >= best[-1][0] else best[-1])
-            if own.label == other.label:
-                size, pairs = above[column]
-                if (size := size + match(own, other)[0]) > best[-1][0]:
-                    best[-1] = size, (*pairs, (row, column))
-    return best[-1][0] + 1, best[-1][1]
+        for column, (size, chain) in [(column, best[column]) for column in columns[own.label]]:
+            size += match(own, second.children[column])[0]
+            end = bisect_left(best, size, column + 1, key=itemgetter(0))
+            best[column + 1 : end] = [(size, (chain, (row, column)))] * (end - column - 1)
+    (size, chain), pairs = best[-1], []
+    while chain:
+        chain, pair = chain
+        pairs.append(pair)
+    return size + 1, tuple(reversed(pairs))
 
 
 def merge(pattern: Shape, page: Shape) -> Shape:
     """``pattern``, with those nodes of ``page`` that it lacks put in at their places."""
-    children, room = [], _MAX_CHILDREN - len(pattern.children)
+    children = []
     next_own = next_other = 0
     for own, other in (*match(pattern, page)[1], (len(pattern.children), len(page.children))):
-        added = page.children[next_other:other][:room]
-        room -= len(added)
         children += pattern.children[next_own:own]
-        children += [merge(Shape(child.label), child) for child in added]
+        children += page.children[next_other:other]
         if own < len(pattern.children):
             children.append(merge(pattern.children[own], page.children[other]))
         next_own, next_other = own + 1, other + 1
@@ -91,8 +94,9 @@ class Pattern:
         if len(partners) < len(shape.children):
             # A child out of order, or one more of a kind, repeats the likest node with its label.
             for child in shape.children:
-                kin = [option for option in options if self.label(option) == child.label]
-                if kin and child not in partners:
+                if child in partners:
+                    continue
+                if kin := [option for option in options if self.label(option) == child.label]:
                     partners[child] = max(kin, key=lambda own: match(self.shapes[own], child)[0])
         return partners
 

@@ -103,6 +103,22 @@ def test_two_articles_may_share_a_paragraph():
     assert extract_all(sources) == [f"{prose(number)} Quoted in both" for number in (1, 2)]
 
 
+@pytest.mark.parametrize("name", ["id=item{}", "class=kind{}"])
+def test_every_child_of_a_wide_node_is_aligned(name):
+    links = "".join(f"<div {name.format(n)}><a href=/>Link {n}</a></div>" for n in range(300))
+    layout = f"<div>{links}<div class=story><p>{{}}</div><div><p>{{}}</div></div>"
+    articles = [prose(page) for page in range(6)]
+    sources = [layout.format(text, prose(100 + n, 9)) for n, text in enumerate(articles)]
+    assert extract_all(sources) == articles
+    assert Wrapper(Outline.of([]).pattern).extract(parse(sources[0])) == articles[0]
+
+
+def test_generated_ids_make_one_kind_and_chosen_ones_do_not():
+    names = ["item17", "item204", "item-5f3a9b0c", "col1", "col2"]
+    page = parse("".join(f"<div id={name}>text</div>" for name in names))
+    assert [child.label.name for child in page.shape.children] == ["item", "col1", "col2"]
+
+
 def test_rare_layouts_of_a_large_host_lose_their_template(spark):
     rare = "<section class={0}><p>Welcome to {0}</p><p>{1}</p><p>More {0} soon</p></section>"
     usual = LAYOUTS["constant text among the paragraphs"]
