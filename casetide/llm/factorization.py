@@ -1,5 +1,7 @@
 """A factorization machine (Rendle, 2010) on the presence of terms, fitted by logistic loss."""
 
+from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +12,7 @@ _DECISIVE_ODDS = 1e-4
 
 # Decaying factors are cut off before they become subnormal numbers, which are very slow.
 _NEGLIGIBLE = 1e-12
+_LEAST_EXPONENT = -50
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,41 @@ class Training:
     seed: int = 42
 
 
+class SparseRows:
+    """Rows of ``width`` ones and zeros, each given as the places of its ones."""
+
+    def __init__(self, rows: Sequence[np.ndarray], width: int):
+        self.sizes = np.array([len(row) for row in rows])
+        self._places = np.concatenate(rows, dtype=np.intp)
+        self._starts = (np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]
+        self._width = width
+
+    def narrow(self) -> np.ndarray:
+        """Take out the columns that hold only zeros, and give the former places of the others."""
+        is_used, renumbered = np.zeros(self._width, bool), np.empty(self._width, np.intp)
+        is_used[self._places] = True
+        used = np.flatnonzero(is_used)
+        renumbered[used] = np.arange(len(used))
+        self._places, self._width = renumbered.take(self._places), len(used)
+        return used
+
+    def by_row(self, of_terms: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the values of its terms."""
+        sums, values = np.zeros(len(self.sizes)), of_terms.astype(float).take(self._places)
+        sums[self.sizes > 0] = np.add.reduceat(values, self._starts)
+        return sums
+
+    def by_term(self, of_rows: np.ndarray) -> np.ndarray:
+        """For each term, the sum of the values of its rows."""
+        return np.bincount(self._places, of_rows.repeat(self.sizes), self._width)
+
+
+def _sparse(present: SparseRows | np.ndarray) -> SparseRows:
+    if isinstance(present, SparseRows):
+        return present
+    return SparseRows([np.flatnonzero(row) for row in present], present.shape[1])
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """Log-odds are the bias, the weights of the terms, and the inner products of their factors.
@@ -37,23 +75,34 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
+    def probabilities(self, present: SparseRows | np.ndarray) -> np.ndarray:
         """For each row of ones and zeros, the probability of the label 1."""
-        sums = present @ self.factors
-        pairs = ((sums**2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)) / 2
-        return _logistic(self.bias + present @ self.weights + pairs * _pair_scale(present))
+        rows = copy(_sparse(present))
+        used = rows.narrow()
+        part = FactorizationMachine(self.bias, self.weights[used], self.factors[used])
+        return part._evaluate(rows)[0]
 
-    def gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, present: SparseRows | np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean loss along the bias, the weights and the factors."""
-        errors = (self.probabilities(present) - labels) / len(labels)
-        pair_errors = errors * _pair_scale(present)
-        with_all = present.T @ (pair_errors[:, None] * (present @ self.factors))
-        with_itself = (pair_errors @ present)[:, None] * self.factors
-        return [errors.sum(keepdims=True), errors @ present, with_all - with_itself]
+        rows = _sparse(present)
+        probabilities, sums = self._evaluate(rows)
+        errors = (probabilities - labels) / len(labels)
+        pair_errors = errors * _pair_scale(rows)
+        with_itself, slopes = rows.by_term(pair_errors), np.empty_like(self.factors)
+        for slope, factor, total in zip(slopes.T, self.factors.T, sums):
+            slope[:] = rows.by_term(pair_errors * total) - with_itself * factor
+        return [errors.sum(keepdims=True), rows.by_term(errors), slopes]
 
+    def _evaluate(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The rows' probabilities, and their sums of each factor."""
+        sums = [rows.by_row(factor) for factor in self.factors.T]
+        with_itself = rows.by_row(np.einsum("tf,tf->t", self.factors, self.factors))
+        pairs = (sum(total**2 for total in sums) - with_itself) / 2
+        return _logistic(self.bias + rows.by_row(self.weights) + pairs * _pair_scale(rows)), sums
 
-def _pair_scale(present: np.ndarray) -> np.ndarray:
-    return 1 / np.sqrt(np.maximum(present.sum(axis=1), 1))
+
+def _pair_scale(rows: SparseRows) -> np.ndarray:
+    return 1 / np.sqrt(np.maximum(rows.sizes, 1))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -72,17 +121,19 @@ def _decisiveness(holders: np.ndarray, positives: np.ndarray, prior: float) -> n
 
 
 def fit_machine(
-    packed: np.ndarray,
+    examples: Sequence[np.ndarray],
     labels: np.ndarray,
     holders: np.ndarray,
     positives: np.ndarray,
     training: Training,
 ) -> FactorizationMachine:
-    """Fit by proximal AdaGrad. ``packed`` has one row per label, with one bit per term.
+    """Fit by proximal AdaGrad. ``examples`` has one row per label, with the places of its terms.
 
     ``holders`` counts the rows of each term, and ``positives`` those with the label 1. Chance
     favours a term by about the root of its count, so its penalties grow alike. A decisive term
     starts at full weight and goes unpunished, so that it still counts where it stands alone.
+
+    A step touches only the terms of its rows, which first pay the penalties due since their last.
     """
     chance, terms = np.random.default_rng(training.seed), len(holders)
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -96,18 +147,30 @@ def fit_machine(
         return machine
     luck = np.sqrt(holders) / len(labels)
     weight_cost = training.sparsity * luck * (1 - decisive)
-    factor_cost = training.decay * luck[:, None]
-    _, weights, factors = parameters = machine.bias, machine.weights, machine.factors
+    factor_cost = (training.decay * luck[:, None]).astype(np.float32)
+    parameters = machine.bias, machine.weights, machine.factors
     squares = [np.full_like(parameter, 1e-8) for parameter in parameters]
-    for _ in range(training.steps):
+    paid_until = np.zeros(terms, np.float32)
+
+    def penalized(used: np.ndarray, step: int) -> list[np.ndarray]:
+        due = step - paid_until[used]
+        strides = [training.learning_rate / np.sqrt(each.take(used, 0)) for each in squares[1:]]
+        weights, cost = machine.weights[used], due * strides[0] * weight_cost[used]
+        weights -= np.clip(weights, -cost, cost)
+        fading = -due[:, None] * np.log(1 + strides[1] * factor_cost[used])
+        factors = machine.factors.take(used, 0) * np.exp(np.maximum(fading, _LEAST_EXPONENT))
+        factors *= np.abs(factors) >= _NEGLIGIBLE
+        return [machine.bias, weights, factors]
+
+    for step in range(training.steps):
         rows = chance.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
-        present = np.unpackbits(packed[rows], axis=1, count=terms).astype(np.float32)
-        slopes, strides = machine.gradients(present, labels[rows].astype(np.float32)), []
-        for values, slope, square in zip(parameters, slopes, squares):
-            square += slope**2
-            strides.append(training.learning_rate / np.sqrt(square))
-            values -= strides[-1] * slope
-        weights -= np.clip(weights, -strides[1] * weight_cost, strides[1] * weight_cost)
-        factors /= 1 + strides[2] * factor_cost
-        factors[np.abs(factors) < _NEGLIGIBLE] = 0
-    return machine
+        present = SparseRows([examples[row] for row in rows], terms)
+        used = present.narrow()
+        current = penalized(used, step)
+        slopes = FactorizationMachine(*current).gradients(present, labels[rows])
+        for n, places in enumerate([[0], used, used]):
+            squares[n][places] = square = squares[n].take(places, 0) + slopes[n] ** 2
+            strides = training.learning_rate / np.sqrt(square)
+            parameters[n][places] = current[n] - strides * slopes[n]
+        paid_until[used] = step
+    return FactorizationMachine(*penalized(np.arange(terms), training.steps))

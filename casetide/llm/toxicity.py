@@ -9,20 +9,19 @@ harmless apart and toxic together, which no sum of single weights can say.
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.corpus import binary_labels, keyed_texts, texts
-from casetide.llm.execution import broadcast_if_small, join_bytes, map_batches, map_slices, store
-from casetide.llm.factorization import FactorizationMachine, Training, fit_machine
+from casetide.llm.execution import broadcast_if_small, map_slices, store
+from casetide.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from casetide.llm.hashing import hash_strings
 
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = (4, 6)
-_SCORED_AT_ONCE = 256
 
 # A stem recurs if it starts this share of a text's words, and at least two of them.
 _RECURRING_SHARE = 0.005
@@ -44,16 +43,15 @@ def hashed_terms(text: str) -> np.ndarray:
         (hash_strings(strings, seed) >> 33).astype(np.int32)
         for seed, strings in enumerate([set(words), stems[0], recurring])
     )
-    return np.sort(np.concatenate([~of_words, *of_stems]))
+    terms = np.sort(np.concatenate([~of_words, *of_stems]))
+    return np.concatenate([terms[:1], terms[1:][terms[1:] != terms[:-1]]])
 
 
-def _presence(terms: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """For each term of the sorted ``vocabulary``, whether it is among ``terms``."""
-    present = np.zeros(len(vocabulary), bool)
-    if len(vocabulary):
-        places = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
-        present[places[vocabulary[places] == terms]] = True
-    return present
+def _places(terms: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Where the sorted ``vocabulary`` has those of the sorted ``terms`` that it knows."""
+    places = np.searchsorted(vocabulary, terms)
+    places = places[places < len(vocabulary)]
+    return places[vocabulary[places] == terms[: len(places)]].astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -69,11 +67,9 @@ class ToxicityModel:
         """
 
         def probabilities(rows):
-            scores = []
-            for some in batched(rows["text"].to_pylist(), _SCORED_AT_ONCE):
-                present = [_presence(hashed_terms(text), self.vocabulary) for text in some]
-                scores.append(self.machine.probabilities(np.array(present, float)))
-            score = np.concatenate(scores).round(9)
+            terms = map(hashed_terms, rows["text"].to_pylist())
+            places = [_places(own, self.vocabulary) for own in terms]
+            score = self.machine.probabilities(SparseRows(places, len(self.vocabulary))).round(9)
             return {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "score": score}
 
         ddl = "doc_id bigint, text_hash bigint, score double"
@@ -85,13 +81,13 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 50_000,
-    max_terms: int = 2048,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Fit on the documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
-    At most ``max_rows`` of them, drawn by a hash of the id, are used. Spark hashes and counts their
-    terms and keeps at most ``max_terms``; the fit then holds ``max_rows * max_terms`` bits.
+    At most ``max_rows`` of them, drawn by a hash of the id, are used. Spark hashes their terms, and
+    the fit holds four bytes for each term of each row. Every term that two rows share gets a weight
+    and factors, however many there are; a term of one row could only learn that row by heart.
 
     Copies, near copies and repeated rows count once, or every word of a much-copied toxic text
     would pass for an insult. Null ids and other labels are ignored, and repeated labels are
@@ -114,36 +110,25 @@ def fit_toxicity_model(
         .groupBy("label", F.slice("terms", 1, _SKETCH_TERMS))
         .agg(F.min("terms").alias("terms"))
     )
-    vocabulary, holders, toxic = _telling_terms(examples, max_terms)
-
-    def pack(rows):
-        present = (_presence(terms.values.to_numpy(), vocabulary) for terms in rows["terms"])
-        bits = [np.packbits(row).tobytes() for row in present]
-        return {"label": rows["label"], "bits": bits}
-
-    ddl = "label double, bits binary"
-    table = map_batches(examples, lambda batches: map(pack, batches), ddl).toArrow()
-    table = table.sort_by([("bits", "ascending"), ("label", "ascending")])
-    packed = join_bytes(table["bits"], np.uint8)[0].reshape(len(table), (len(vocabulary) + 7) // 8)
-    machine = fit_machine(packed, table["label"].to_numpy(), holders, toxic, training)
-    return ToxicityModel(vocabulary, machine)
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[np.ndarray]:
-    """The sorted terms that the machine learns, each with its numbers of examples and toxic ones.
-
-    Three quarters are those that lean most clearly towards toxic documents. The rest are the most
-    common terms of toxic documents, which may say nothing alone and much in a pair.
-    """
-    prior = examples.agg(F.avg("label")).first()[0] or 0.0
-    counts = store(
-        examples.select(F.explode("terms").alias("term"), "label")
-        .groupBy("term")
-        .agg(F.count("*").alias("holders"), F.sum("label").alias("toxic"))
-        .where((F.col("holders") > 1) & (F.col("toxic") > 0))
-    )
-    lean = (F.col("toxic") - prior * F.col("holders")) / F.sqrt("holders")
-    leaning = counts.orderBy(lean.desc(), "term").limit(max_terms - max_terms // 4)
-    common = counts.orderBy(F.desc("toxic"), "term").limit(max_terms // 4)
-    chosen = leaning.union(common).distinct().toArrow().sort_by("term")
-    return [column.to_numpy() for column in chosen.columns]
+    rows, truth = _gather(examples)
+    vocabulary = _shared_terms(rows)
+    rows = [_places(terms, vocabulary) for terms in rows]
+    holders, toxic = np.zeros((2, len(vocabulary)))
+    for places, value in zip(rows, truth):
+        holders[places] += 1
+        toxic[places] += value
+    return ToxicityModel(vocabulary, fit_machine(rows, truth, holders, toxic, training))
+
+
+def _gather(examples: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """The examples' terms and labels, in an order that does not depend on partitions."""
+    table = examples.toArrow()
+    rows, labels = [terms.values.to_numpy() for terms in table["terms"]], table["label"].to_numpy()
+    order = np.lexsort([labels, hash_strings(terms.tobytes() for terms in rows)])
+    return [rows[row] for row in order], labels[order]
+
+
+def _shared_terms(rows: list[np.ndarray]) -> np.ndarray:
+    """The sorted terms that more than one row has."""
+    terms, holders = pa.chunked_array(rows, pa.int32()).value_counts().flatten()
+    return np.sort(terms.to_numpy()[holders.to_numpy() > 1])

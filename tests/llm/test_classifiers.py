@@ -107,6 +107,23 @@ def test_factors_learn_pairs_that_no_weights_can(spark):
     assert_scores_every_odd_row(model.score(documents(spark, ODD_ROWS)))
 
 
+def test_a_rare_pair_is_learnt_among_thousands_of_terms(spark):
+    # The four words are neutral alone, and each is rarer in toxic texts than 600 harmless ones.
+    random, rows, truth = Random(4), [], []
+    pairs = {"rats elf": 1, "weed imp": 1, "rats imp": 0, "weed elf": 0}
+    for doc_id in range(9000):
+        words = [f"c{n}" for n in random.sample(range(600), 24)]
+        rows.append((doc_id, " ".join([*words, *map(str, random.sample(range(9000), 4))])))
+        truth.append((doc_id, doc_id % 2))
+    for doc_id, pair in enumerate(list(pairs) * 80, 9000):
+        rows.append((doc_id, " ".join([pair, *map(str, random.sample(range(9000), 4))])))
+        truth.append((doc_id, pairs[pair]))
+    model = fit_toxicity_model(documents(spark, rows), labels(spark, truth))
+    scores = rows_of(model.score(documents(spark, list(enumerate(pairs)))), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(list(pairs.values()), abs=0.3)
+    assert len(model.vocabulary) > 8000
+
+
 def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     rows = [(n, prose(n) + " numbskull" * (n % 10 == 0)) for n in range(300)]
     rows += [(n, f"{prose(1000)} numbskull quince marmalade {n}") for n in range(300, 330)]
