@@ -26,8 +26,11 @@ _STEM_LETTERS = (4, 6)
 # A stem recurs if it starts this share of a text's words, and at least two of them.
 _RECURRING_SHARE = 0.005
 
-# Texts that share this many of their least hashes are taken for copies of one text.
+# Texts that share the least hashes of any band are compared, and are copies if both have this
+# share of all their terms.
+_SKETCH_BANDS = 8
 _SKETCH_TERMS = 4
+_COPY_SHARE = 0.8
 
 
 def hashed_terms(text: str) -> np.ndarray:
@@ -90,7 +93,8 @@ def fit_toxicity_model(
     and factors, however many there are; a term of one row could only learn that row by heart.
 
     Copies, near copies and repeated rows count once, or every word of a much-copied toxic text
-    would pass for an insult. Null ids and other labels are ignored, and repeated labels are
+    would pass for an insult. A row is left out only if it has the label of a kept row and the two
+    share four fifths of their terms. Null ids and other labels are ignored, and repeated labels are
     averaged. With no labelled row, every score is 0.5.
     """
     sample = store(
@@ -105,12 +109,8 @@ def fit_toxicity_model(
         return {"label": rows["label"], "terms": terms}
 
     labelled = texts(documents).join(broadcast_if_small(sample), "doc_id")
-    examples = store(
-        map_slices(labelled, list_terms, "label double, terms array<int>")
-        .groupBy("label", F.slice("terms", 1, _SKETCH_TERMS))
-        .agg(F.min("terms").alias("terms"))
-    )
-    rows, truth = _gather(examples)
+    examples = map_slices(labelled, list_terms, "label double, terms array<int>")
+    rows, truth = _without_copies(*_gather(examples))
     vocabulary = _shared_terms(rows)
     rows = [_places(terms, vocabulary) for terms in rows]
     holders, toxic = np.zeros((2, len(vocabulary)))
@@ -128,6 +128,29 @@ def _gather(examples: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
     return [rows[row] for row in order], labels[order]
 
 
+def _without_copies(
+    rows: list[np.ndarray], labels: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each row is compared with the latest kept row of each of its sketches, and kept if unlike."""
+    latest, kept = {}, []
+    for row, (terms, label) in enumerate(zip(rows, labels.tolist())):
+        bands = terms % _SKETCH_BANDS
+        sketches = [
+            hash((label, band, *terms[bands == band][:_SKETCH_TERMS].tolist()))
+            for band in range(_SKETCH_BANDS)
+        ]
+        likely = {latest[sketch] for sketch in sketches if sketch in latest}
+        if not any(_are_copies(terms, rows[other]) for other in likely):
+            kept.append(row)
+            latest.update(dict.fromkeys(sketches, row))
+    return [rows[row] for row in kept], labels[kept]
+
+
+def _are_copies(first: np.ndarray, second: np.ndarray) -> bool:
+    shared = len(np.intersect1d(first, second, assume_unique=True))
+    return shared >= _COPY_SHARE * (len(first) + len(second) - shared)
+
+
 def _shared_terms(rows: list[np.ndarray]) -> np.ndarray:
     """The sorted terms that more than one row has."""
     terms, holders = pa.chunked_array(rows, pa.int32()).value_counts().flatten()

@@ -12,7 +12,7 @@ from casetide.llm.persistence import load_classifier, save_classifier
 from casetide.llm.quality import FourierMap, document_statistics, fit_quality_model, isotonic_fit
 from casetide.llm.queries import quality_scores, toxicity_scores
 from casetide.llm.text_statistics import text_statistics
-from casetide.llm.toxicity import fit_toxicity_model
+from casetide.llm.toxicity import fit_toxicity_model, hashed_terms
 from casetide.runtime import small_table
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tests.support import as_pandas, rows_of
@@ -134,6 +134,17 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert harmless < 0.5 < insult
 
 
+def test_unrelated_texts_with_the_same_least_hashes_are_all_learnt_from(spark):
+    least = " ".join(sorted(map(str, range(9999)), key=lambda word: hashed_terms(word)[0])[:8])
+    insults = ["numbskull", "dunderhead", "nincompoop", ""]
+    rows = [(n, f"{least} {prose(n, 30)} {insults[min(n % 10, 3)]}") for n in range(200)]
+    known = labels(spark, [(n, int(n % 10 < 3)) for n, _ in rows])
+    model = fit_toxicity_model(documents(spark, rows), known)
+    unseen = documents(spark, [(n, f"{prose(500 + n, 30)} {insults[n]}") for n in range(4)])
+    scores = rows_of(model.score(unseen), "doc_id", "score")
+    assert [score > 0.5 for _, score in scores] == [True, True, True, False]
+
+
 def test_a_recurring_stem_is_toxic_in_unseen_inflections_and_a_lone_one_is_not(spark):
     def text(n: int) -> str:
         forms = (f"blockhead{n}x{form}" for form in range(4 if n % 10 == 0 else 1))
