@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, measures_behind
+from casetide.models.large_forest import fit_large_forest, is_plain_forest
 from casetide.operators.scaling import Scaler
 from casetide.runtime import in_parallel, small_table
 
@@ -22,6 +23,9 @@ SEED = 42
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
+# From here on the passes over the rows, not the number of nodes, decide how long a forest takes.
+_LARGE_FOREST_ROWS = 250_000
+
 # A task holds its split statistics this often while it merges and ships them.
 _STATISTICS_COPIES = 4
 
@@ -140,6 +144,7 @@ class TrainingSet:
         self.size = self.scaler.train_rows
         self.rows = rows
         self.label = label
+        self._keys = keys
         partitions = max(_MIN_PARTITIONS, math.ceil(self.size / _ROWS_PER_PARTITION))
         self._laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
@@ -148,12 +153,16 @@ class TrainingSet:
         if not self.size:
             raise ValueError("there are no rows to train on")
         features = tuple(features or self.scaler.moments)
-        width = {"ml_attr": {"num_attrs": len(features)}}
-        vector = feature_vector(self.scaler, features, _precision(estimator))
-        examples = self._laid_out.select(vector.alias(_VECTOR, metadata=width), self.label)
         estimator = estimator.copy().setParams(
             featuresCol=_VECTOR, labelCol=self.label, predictionCol=_OUTPUT
         )
+        if self.size >= _LARGE_FOREST_ROWS and is_plain_forest(estimator, len(features)):
+            scaled = [self.scaler.scaled(name) for name in features]
+            model = fit_large_forest(estimator, self.rows, scaled, self._keys, self.size)
+            return Forecaster(model, self.scaler, features)
+        width = {"ml_attr": {"num_attrs": len(features)}}
+        vector = feature_vector(self.scaler, features, _precision(estimator))
+        examples = self._laid_out.select(vector.alias(_VECTOR, metadata=width), self.label)
         if estimator.hasParam("maxMemoryInMB"):
             affordable = _task_memory_mb(self.rows.sparkSession) // _STATISTICS_COPIES
             estimator.setMaxMemoryInMB(min(estimator.getMaxMemoryInMB(), affordable))

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: shared storage, durable intermediate tables, parallel steps."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -48,11 +49,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     whether to broadcast it.
     """
     spark = frame.sparkSession
+    path = scratch_folder(spark)
+    frame.write.mode("append").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which an enclosing ``scratch_scope`` drops."""
     scratch = ScratchFolder(spark, shared_folder(spark))
     if (owner := _scratch_owner.get()) is not None:
         owner.callback(scratch.release)
-    frame.write.mode("append").parquet(scratch.path)
-    return spark.read.schema(frame.schema).parquet(scratch.path)
+    return scratch.path
 
 
 @contextmanager
@@ -73,6 +80,12 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]], width: in
         return [step.result() for step in running]
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for none to average over ``rows_per_task``, and equally many for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / (cores * rows_per_task)))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of fitted parameters or metrics, made without starting Python workers."""
     schema = StructType.fromDDL(ddl)
