@@ -16,7 +16,7 @@ from casetide.operators.windows import fill_backward_then_forward, series, trail
 from casetide.plans import tables
 from casetide.plans.evaluation import errors_by_municipality
 from casetide.plans.panel_stages import REJECTED_WEATHER
-from casetide.runtime import materialize, output_folder
+from casetide.runtime import materialize, output_folder, tasks_for
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.stages import write_rejects
 from casetide.sources.store import BY_MUNICIPALITY, TableStore
@@ -30,6 +30,9 @@ SYNCED_STATIONS = "stations"
 
 _RUN = ("municipality", "measure", "run")
 
+# A day is 25 bytes in a shuffle, but 2,000 in the task that sorts and groups its values into runs.
+_DAYS_PER_TASK = 200_000
+
 
 def weather_sensor_faults(spark: SparkSession, data: Locations, stuck_after: int = 7) -> DataFrame:
     """Find the runs of equal readings that are implausible or stuck, in archive and closed years.
@@ -37,6 +40,8 @@ def weather_sensor_faults(spark: SparkSession, data: Locations, stuck_after: int
     Missing values and days do not end a run. A run of ``stuck_after`` values is stuck, unless it is
     a dry spell. ``spoiled_rows`` counts the rows whose longest trailing mean takes in the run.
     """
+    inputs = Inputs(spark, data)
+    readings = _few_series_per_task(_readings_of_all_years(inputs), inputs)
     place = {
         "row": F.row_number().over(series()),
         "rows": F.count("*").over(Window.partitionBy("municipality")),
@@ -44,7 +49,7 @@ def weather_sensor_faults(spark: SparkSession, data: Locations, stuck_after: int
     row, reach = F.col("row"), F.least(F.col("row") + max(MEAN_WINDOWS), "rows")
     reached_before = F.greatest(row, F.when(~F.col("starts_run"), F.lag(reach).over(_sensor())))
     runs = (
-        _values_in_runs(_readings_of_all_years(Inputs(spark, data)).withColumns(place))
+        _values_in_runs(readings.withColumns(place))
         .withColumn("newly_spoiled", reach - reached_before)
         .groupBy(*_RUN)
         .agg(
@@ -69,9 +74,10 @@ def means_without_sensor_faults(
     The values that ``weather_sensor_faults`` finds become missing, and their days stay. ``blanked``
     counts a day's own faulty values. Means and fills are those of ``weather_trailing_means``.
     """
-    readings = materialize(_readings_of_all_years(Inputs(spark, data)))
+    inputs = Inputs(spark, data)
+    readings = materialize(_readings_of_all_years(inputs))
     faulty = (
-        _values_in_runs(readings)
+        _values_in_runs(_few_series_per_task(readings, inputs))
         .withColumn("readings", F.count("*").over(Window.partitionBy(*_RUN)))
         .where(_fault(stuck_after).isNotNull())
         .groupBy(*KEYS)
@@ -186,6 +192,12 @@ def _readings_of_all_years(inputs: Inputs) -> DataFrame:
     return latest_per_key(closed.union(current), KEYS, ["rank"]).drop("rank")
 
 
+def _few_series_per_task(readings: DataFrame, inputs: Inputs) -> DataFrame:
+    """Size tasks by rows. Adaptive execution goes by shuffled bytes, and would overfill them."""
+    lines = sum(inputs.table(name).count() for name in ("weather_history", "weather_readings"))
+    return readings.repartition(tasks_for(inputs.spark, lines, _DAYS_PER_TASK), "municipality")
+
+
 def _sensor() -> WindowSpec:
     return series(["municipality", "measure"])
 

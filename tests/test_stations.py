@@ -1,5 +1,7 @@
 """Sensor faults, regional estimates and the synced folder, on examples worked out by hand."""
 
+import re
+
 import pytest
 
 from casetide.columns import KEYS
@@ -11,7 +13,7 @@ from casetide.plans.stations import (
     weather_sensor_faults,
 )
 from casetide.sources.store import TableStore
-from tests.support import rows_of, stopped_at, write_files, write_tables
+from tests.support import plan_of, rows_of, stopped_at, write_files, write_tables
 from tests.worked import cases, jan, reading
 
 
@@ -115,3 +117,12 @@ def test_stored_readings_follow_the_folder(spark, tmp_path):
 )
 def test_no_readings_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).isEmpty()
+
+
+@pytest.mark.parametrize("job", [weather_sensor_faults, means_without_sensor_faults])
+@pytest.mark.parametrize("days", [48, 96])
+def test_more_readings_are_searched_by_more_tasks(spark, tmp_path, monkeypatch, job, days):
+    monkeypatch.setattr("casetide.plans.stations._DAYS_PER_TASK", 2)
+    lines = [reading("1", day, temp_c=20) for day in range(1, days + 1)]
+    data = write_tables(tmp_path, weather_history=lines[:24], weather_readings=lines[24:])
+    assert re.search(rf"\(municipality#\d+, {days // 2}\)", plan_of(job(spark, data)))
