@@ -31,15 +31,26 @@ def located(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("municipality").isNotNull())
 
 
-def counts_per_period(notifications: DataFrame, *period: Column | str) -> DataFrame:
-    """``cases`` per municipality and ``period``. Every dated row counts, repeated or not."""
-    grouped = drop_undated(notifications).groupBy("municipality", *period)
-    return grouped.agg(F.count("*").alias("cases"))
-
-
-def daily_counts(notifications: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+def counts_per_period(
+    notifications: DataFrame, *period: Column | str, tasks: int | None = None
+) -> DataFrame:
+    """``cases`` per municipality and ``period``. Every dated row counts, repeated or not.
+
+    With ``tasks``, rows are dealt out before they are counted, so that a task holds only its share
+    of the groups rather than all those of a file.
+    """
+    dated = drop_undated(notifications)
+    if tasks:
+        dated = dated.repartition(tasks, "municipality", *period)
+    return dated.groupBy("municipality", *period).agg(F.count("*").alias("cases"))
+
+
+def daily_counts(
+    notifications: DataFrame, also_by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """``cases`` per municipality and day, and per value of the columns ``also_by``."""
-    return counts_per_period(notifications, "day", *also_by).select(*also_by, *KEYS, "cases")
+    counts = counts_per_period(notifications, "day", *also_by, tasks=tasks)
+    return counts.select(*also_by, *KEYS, "cases")
 
 
 def received_day() -> Column:

@@ -41,23 +41,24 @@ def alert_days(counts: DataFrame, min_cases: int = MIN_ALERT_CASES) -> DataFrame
     )
 
 
-def channel_weeks(counts: DataFrame) -> DataFrame:
+def channel_weeks(counts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each ISO week's cases, the quartiles of that week in earlier years, and its zone among them.
 
     A year counts for a municipality only if it has a case, since silence for a whole year means
-    that nothing was reported. Within such a year a week without cases counts 0.
+    that nothing was reported. Within such a year a week without cases counts 0. The municipalities
+    are divided among ``tasks``, or among as many as Spark chooses.
     """
+    whole_series = counts.repartition(*([tasks] if tasks else []), "municipality")
     cases_by_week = F.map_from_entries(F.collect_list(F.struct("week", "cases")))
     last_week = F.weekofyear(F.make_date("year", F.lit(12), F.lit(28)))
     before = Window.partitionBy("municipality").orderBy("year").rangeBetween(-REFERENCE_YEARS, -1)
     years = (
-        counts.groupBy(
+        whole_series.groupBy(
             "municipality",
             F.extract(F.lit("YEAROFWEEK"), "day").alias("year"),
             F.weekofyear("day").alias("week"),
         )
         .agg(F.sum("cases").alias("cases"))
-        .repartition("municipality")
         .groupBy("municipality", "year")
         .agg(F.struct(cases_by_week.alias("cases"), last_week.alias("weeks")).alias("own"))
         .withColumn("references", F.collect_list("own").over(before))

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from casetide.operators.counts import daily_counts, last_received_day, located
 from casetide.operators.epidemics import alert_days, channel_weeks
-from casetide.runtime import materialize
+from casetide.runtime import materialize, tasks_for
 from casetide.sources.inputs import Inputs, Locations
 
+# Years of notifications pack so tightly that tasks sized by bytes would hold gigabytes of groups.
+_NOTIFICATIONS_PER_TASK = 2_000_000
+
 
 def endemic_channel(spark: SparkSession, data: Locations) -> DataFrame:
     """Place each municipality's week among the same weeks of the five years before.
@@ -17,7 +20,8 @@ def endemic_channel(spark: SparkSession, data: Locations) -> DataFrame:
     that start after the archive's last arrival are not yet known and are left out.
     """
     inputs = Inputs(spark, data)
-    return _known_weeks(inputs, _counts_of_all_years(inputs))
+    tasks = _tasks(inputs)
+    return _known_weeks(inputs, _counts_of_all_years(inputs, tasks), tasks)
 
 
 def evaluate_outbreak_alerts(
@@ -30,10 +34,11 @@ def evaluate_outbreak_alerts(
     was before the start, 'late' if it was not, and 'missed' if there was none.
     """
     inputs = Inputs(spark, data)
-    counts = materialize(_counts_of_all_years(inputs))
+    tasks = _tasks(inputs)
+    counts = materialize(_counts_of_all_years(inputs, tasks))
     weeks_so_far = F.row_number().over(Window.partitionBy("municipality").orderBy("week_start"))
     epidemics = (
-        _known_weeks(inputs, counts)
+        _known_weeks(inputs, counts, tasks)
         .where(F.col("zone") == "epidemic")
         .withColumn("run", F.unix_date("week_start") - 7 * weeks_so_far)
         .groupBy("municipality", "run")
@@ -63,11 +68,17 @@ def evaluate_outbreak_alerts(
     )
 
 
-def _counts_of_all_years(inputs: Inputs) -> DataFrame:
+def _tasks(inputs: Inputs) -> int:
+    rows = inputs.notifications().count() + inputs.table("notification_history").count()
+    return tasks_for(inputs.spark, rows, _NOTIFICATIONS_PER_TASK)
+
+
+def _counts_of_all_years(inputs: Inputs, tasks: int) -> DataFrame:
     history = inputs.table("notification_history")
-    return located(daily_counts(inputs.notifications().select(history.columns).union(history)))
+    notifications = inputs.notifications().select(history.columns).union(history)
+    return located(daily_counts(notifications, tasks=tasks))
 
 
-def _known_weeks(inputs: Inputs, counts: DataFrame) -> DataFrame:
-    weeks, archive_end = channel_weeks(counts), last_received_day(inputs.notifications())
+def _known_weeks(inputs: Inputs, counts: DataFrame, tasks: int) -> DataFrame:
+    weeks, archive_end = channel_weeks(counts, tasks), last_received_day(inputs.notifications())
     return weeks.where(F.col("week_start") <= archive_end) if archive_end else weeks

@@ -1,11 +1,12 @@
 """The endemic channel and the alerts that are judged by it, on examples worked out by hand."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 
 from casetide.plans.epidemics import endemic_channel, evaluate_outbreak_alerts
-from tests.support import rows_of, write_tables
+from tests.support import plan_of, rows_of, write_tables
 from tests.worked import cases
 
 
@@ -63,3 +64,12 @@ def test_alerts_are_early_late_or_missed(spark, tmp_path):
 @pytest.mark.parametrize("job", [endemic_channel, evaluate_outbreak_alerts])
 def test_no_cases_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).isEmpty()
+
+
+@pytest.mark.parametrize("count", [24, 48])
+def test_more_notifications_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr("casetide.plans.epidemics._NOTIFICATIONS_PER_TASK", 2)
+    rows = cases("1", monday(2020, 1), count)
+    data = write_tables(tmp_path, notification_history=rows, notifications=rows)
+    plan = plan_of(endemic_channel(spark, data))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == [str(count)] * 2
