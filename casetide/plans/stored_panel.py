@@ -5,10 +5,13 @@ skipped, and one whose job stopped before the commit is simply applied anew. An
 its name. A station file is known by name and arrival, since stations resend under the same name.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.columns import KEYS, MEASURES
+from casetide.columns import KEYS, MEASURES, quoted
 from casetide.operators.deliveries import (
     count_exports,
     parse_station_files,
@@ -21,7 +24,7 @@ from casetide.operators.weather import PRECEDENCE, filled_means
 from casetide.plans import tables
 from casetide.runtime import in_parallel, materialize
 from casetide.sources.inputs import Inputs
-from casetide.sources.store import BY_MONTH, BY_MUNICIPALITY, TableStore
+from casetide.sources.store import BY_MONTH, BY_MUNICIPALITY, MUNICIPALITY_DIVISIONS, TableStore
 from casetide.sources.weather_files import measure_value
 
 COUNTS = "counts"
@@ -30,6 +33,8 @@ PANEL = "panel"
 APPLIED_EXPORTS = "applied_notification_files"
 APPLIED_STATION_FILES = "applied_weather_files"
 
+_DAYS_PER_TASK = 1_000_000
+
 _FILE_IDENTITY = {
     APPLIED_EXPORTS: ["file_name"],
     APPLIED_STATION_FILES: ["file_name", "received_at"],
@@ -63,8 +68,13 @@ def seed_panel(store: TableStore, inputs: Inputs) -> None:
             lambda: tables.indicators(inputs),
         ],
     )
-    panel = _panel_of(readings, counts, indicators)
-    store.upsert(PANEL, panel.withColumn("inserted", F.lit(False)), KEYS, BY_MUNICIPALITY)
+    shares = max(1, math.ceil(readings.count() / (MUNICIPALITY_DIVISIONS * _DAYS_PER_TASK)))
+    days, indicators = (
+        table.repartition(shares * MUNICIPALITY_DIVISIONS, "municipality")
+        for table in (_days_of(readings, counts), indicators)
+    )
+    panel = _panel_of(days, indicators).withColumn("inserted", F.lit(False))
+    store.upsert(PANEL, panel, KEYS, BY_MUNICIPALITY, divided=True)
 
 
 def merge_counts(store: TableStore, files: DataFrame) -> DataFrame:
@@ -116,7 +126,8 @@ def merge_panel(
     """Merge both kinds of delivery and bring the stored panel in line with them.
 
     A filled mean can come from any distance, so the series of the municipalities concerned are
-    computed afresh. Only the rows that come out differently are written.
+    computed afresh. Only the rows that come out differently are written. To tell which, a 64-bit
+    digest of each stored row travels with its reading, so the wide rows are never shuffled.
     """
     counts, readings = in_parallel(
         store.spark,
@@ -129,21 +140,28 @@ def merge_panel(
     def of_affected(table: str) -> DataFrame:
         return store.read(table, near=affected).join(affected, "municipality", "left_semi")
 
-    fresh = _panel_of(of_affected(READINGS), of_affected(COUNTS), indicators)
-    values = F.struct(*[name for name in fresh.columns if name not in KEYS])
-    stored = of_affected(PANEL).select(*KEYS, values.alias("old_values"), "inserted")
+    panel = store.read(PANEL, near=affected)
+    digest = F.xxhash64(*map(quoted, panel.drop(*KEYS, "inserted").columns))
+    stored = panel.select(*KEYS, F.struct(digest.alias("digest"), "inserted").alias("_stored"))
+    # Spark underestimates the digests' size and would broadcast millions of them.
+    days = _days_of(of_affected(READINGS), of_affected(COUNTS)).join(
+        stored.join(affected, "municipality").hint("merge"), list(KEYS), "left"
+    )
     changes = (
-        fresh.join(stored, list(KEYS), "left")
-        .where(~values.eqNullSafe(F.col("old_values")))
-        .drop("old_values")
-        .fillna(True, "inserted")
+        _panel_of(days, indicators, keep=["_stored"])
+        .where(~digest.eqNullSafe(F.col("_stored.digest")))
+        .withColumn("inserted", F.coalesce("_stored.inserted", F.lit(True)))
+        .drop("_stored")
     )
     store.upsert(PANEL, changes, KEYS)
 
 
-def _panel_of(readings: DataFrame, counts: DataFrame, indicators: DataFrame) -> DataFrame:
-    days = join_counts(readings.select(*KEYS, *MEASURES), counts.select(*KEYS, "cases"))
-    return join_attributes(filled_means(days), indicators)
+def _days_of(readings: DataFrame, counts: DataFrame) -> DataFrame:
+    return join_counts(readings.select(*KEYS, *MEASURES), counts.select(*KEYS, "cases"))
+
+
+def _panel_of(days: DataFrame, indicators: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return join_attributes(filled_means(days, keep), indicators)
 
 
 def _unseen(store: TableStore, ledger: str, files: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Stored tables end up the same whether deliveries come at once, in parts, twice or interrupted."""
 
+import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from casetide.jobs import all_jobs
 from casetide.plans.incremental import (
@@ -13,7 +16,15 @@ from casetide.plans.incremental import (
 from casetide.sources.filesystem import Journal
 from casetide.sources.store import TableStore
 from tests import awkward
-from tests.support import assert_same, delivered, expected, rows_of, stopped_at, write_tables
+from tests.support import (
+    assert_same,
+    delivered,
+    expected,
+    plan_of,
+    rows_of,
+    stopped_at,
+    write_tables,
+)
 
 MERGES = ["merge_late_case_counts", "upsert_weather_readings", "refresh_panel"]
 
@@ -108,3 +119,15 @@ def test_backfill_resumes_and_redoes_single_months(spark, awkward_data, tmp_path
 
     no_input = {}
     assert_complete(backfill_training_features(spark, no_input, str(tmp_path)))
+
+
+def test_panel_rows_are_stored_without_being_shuffled(spark, configure, awkward_data, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    parquet = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet) as write:
+        refresh_panel(spark, awkward_data, str(tmp_path))
+    plans = "".join(plan_of(call.args[0]._df, "formatted") for call in write.call_args_list)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plans)
+    assert shuffled and not [columns for columns in shuffled if "media_movel" in columns]
+    divisions = tmp_path.glob("panel_store/panel/*/_division=*")
+    assert {len(data_files(division)) for division in divisions} == {1}
