@@ -5,7 +5,8 @@ keeps both totals: the rows drawn in its real part and the sum of their labels i
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +21,72 @@ NODE = np.dtype(
 # How often a row is drawn, for each value of 16 random bits: Poisson with mean 1.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 _DRAWS = np.searchsorted(_AT_MOST, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-_FIRST_DRAWN = np.uint64(int(np.argmax(_DRAWS > 0)) << 48)
 
+# A node's rows are totalled this many at a time, so that their arrays stay in the CPU's cache.
+_ROWS_PER_STEP = 65_536
 
-class Block(NamedTuple):
-    """Training rows: a hash of each one's keys, its label, and the bin of each feature."""
+# More than the draws of one step, so that a count can ride below a multiple of it.
+_UNIT = 2**20
 
-    hashes: np.ndarray
-    labels: np.ndarray
-    bins: np.ndarray
+# Features share a joint histogram of up to this many cells, which pays from this many rows on.
+_JOINT_CELLS = 4096
+_JOINT_ROWS = 2000
+
+# A block keeps the bitmaps of this many thresholds: at most 128 bytes per row.
+_BITMAPS = 1024
+
+
+class _Bundle(NamedTuple):
+    """Features that are totalled together, their numbers of bins, and each row's joint cell."""
+
+    features: list[int]
+    shape: list[int]
+    cells: np.ndarray
+
+
+class Block:
+    """Training rows: a hash of each one's keys, its label, and the bin of each feature.
+
+    A set of these rows is a bitmap, so a split divides 64 of them at a time, and all trees share
+    the bitmap of the rows whose feature is ``at_most`` a bin.
+    """
+
+    def __init__(self, hashes: np.ndarray, labels: np.ndarray, bins: np.ndarray):
+        self.hashes, self.labels, self.bins = hashes, labels, bins
+        columns = np.empty(bins.shape[::-1], bins.dtype)
+        for start in range(0, len(bins), _ROWS_PER_STEP):
+            columns[:, start : start + _ROWS_PER_STEP] = bins[start : start + _ROWS_PER_STEP].T
+        self.rows, self.everything = np.arange(len(labels)), _bitmap(np.ones(len(labels), bool))
+        self.at_most = lru_cache(_BITMAPS)(lambda feature, last: _bitmap(columns[feature] <= last))
+        self._bundles = _bundles(columns)
+        self._has_counts = np.array_equal(labels, np.abs(labels).round())
+
+    def totals(self, rows: np.ndarray, salt: int, bins: int) -> np.ndarray:
+        """The cells by feature and bin for a tree's draws among one step's ``rows``."""
+        lots = self.hashes.take(rows, mode="wrap") * np.uint64(salt) >> np.uint64(48)
+        draws = _DRAWS.take(lots.view(np.int64), mode="wrap")
+        drawn = (draws > 0).nonzero()[0]
+        rows, draws = rows.take(drawn, mode="wrap"), draws.take(drawn, mode="wrap").astype(float)
+        sums = draws * self.labels.take(rows, mode="wrap")
+        if self._has_counts and (sums.sum() + 1) * _UNIT < 2**53:
+            both = self._by_bin(rows, sums * _UNIT + draws, bins)
+            sums = np.floor(both / _UNIT)
+            return both - sums * _UNIT + 1j * sums
+        return self._by_bin(rows, draws, bins) + 1j * self._by_bin(rows, sums, bins)
+
+    def _by_bin(self, rows: np.ndarray, amounts: np.ndarray, bins: int) -> np.ndarray:
+        width = self.bins.shape[1]
+        if len(rows) < _JOINT_ROWS:
+            cells = (self.bins.take(rows, axis=0) + np.arange(0, width * bins, bins)).ravel()
+            return np.bincount(cells, amounts.repeat(width), width * bins).reshape(width, bins)
+        totals = np.zeros((width, bins))
+        for features, shape, cells in self._bundles:
+            joint = np.bincount(cells.take(rows, mode="wrap"), amounts, math.prod(shape))
+            for feature, size in zip(features[:-1], shape):
+                joint = joint.reshape(size, -1)
+                totals[feature, :size], joint = joint.sum(axis=1), joint.sum(axis=0)
+            totals[features[-1], : len(joint)] = joint
+        return totals
 
 
 def bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
@@ -48,32 +106,38 @@ def bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
     return between[cuts]
 
 
+def bin_numbers(edges: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """How many ``edges`` lie below each value. Among so few, comparing beats searching."""
+    return (edges[:, None] < column.astype(float)).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
+def order_by_path(bins: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """An order of the rows that brings together those which take the same path in one tree.
+
+    A forest's trees resemble each other, so the rows of any tree's node then lie close in memory.
+    """
+    starts = np.arange(0, bins.size, bins.shape[1])
+    node, path = np.zeros(len(bins), np.intp), np.zeros(len(bins), np.uint16)
+    for level in levels:
+        values = bins.take(starts + level["feature"].clip(0).take(node, mode="clip"))
+        goes_right = values > level["bin"].take(node, mode="clip")
+        left_child = 2 * np.cumsum(level["feature"] != LEAF) - 2
+        node, path = left_child.take(node, mode="clip") + goes_right, 2 * path + goes_right
+    return path.argsort(kind="stable")
+
+
 def tally(blocks: Sequence[Block], levels: list[np.ndarray], salt: int, bins: int) -> np.ndarray:
     """The histogram of the smaller child of each split in the last level, or else of the root.
 
     A tree's odd ``salt`` decides how often it draws each row, so nothing is kept per row and tree.
     """
-    steps = [_step(level, bins, level is levels[-1]) for level in levels]
-    features = blocks[0].bins.shape[1]
     nodes = len(splits(levels[-1])) if levels else 1
-    histogram = np.zeros((features, nodes * bins), complex)
+    histogram = np.zeros((blocks[0].bins.shape[1], nodes, bins), complex)
     for block in blocks:
-        lots = block.hashes * np.uint64(salt)
-        rows = np.flatnonzero(lots >= _FIRST_DRAWN)
-        starts, place = rows * features, np.zeros(len(rows), np.intp)
-        for feature, onward in steps:
-            cell = feature.take(place, mode="wrap")
-            cell += starts
-            place += block.bins.take(cell, mode="wrap")
-            place = onward.take(place, mode="wrap")
-        wanted = np.flatnonzero(place < nodes * bins)
-        rows, place = rows.take(wanted), place.take(wanted)
-        amounts = np.empty(len(rows), complex)
-        amounts.real = _DRAWS.take((lots.take(rows) >> np.uint64(48)).view(np.int64))
-        amounts.imag = amounts.real * block.labels.take(rows)
-        for cells, column in zip(histogram, block.bins.take(rows, axis=0).T):
-            np.add.at(cells, place + column, amounts)
-    return histogram.reshape(features, nodes, bins)
+        for node, rows in _smaller_children(block, levels) if levels else [(0, block.rows)]:
+            for start in range(0, len(rows), _ROWS_PER_STEP):
+                histogram[:, node] += block.totals(rows[start : start + _ROWS_PER_STEP], salt, bins)
+    return histogram
 
 
 def with_siblings(smaller: np.ndarray, parents: np.ndarray, level: np.ndarray) -> np.ndarray:
@@ -135,17 +199,53 @@ def _right_is_smaller(nodes: np.ndarray) -> np.ndarray:
     return 2 * nodes["left"].real > nodes["total"].real
 
 
-def _step(level: np.ndarray, bins: int, is_last: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Tables by node and bin: the feature to look at, and where a row goes next.
+def _smaller_children(block: Block, levels: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of each split in the last level, with the rows of its smaller child.
 
-    Each level has one extra node, for the rows that are of no further interest.
+    A bitmap that has grown sparse goes on as its filled ``words`` alone.
     """
-    is_split = level["feature"] != LEAF
-    number, goes_right = np.cumsum(is_split)[:, None] - 1, np.arange(bins) > level["bin"][:, None]
-    if is_last:
-        aside = is_split.sum()
-        target = np.where(goes_right == _right_is_smaller(level)[:, None], number, aside)
-    else:
-        aside, target = 2 * is_split.sum(), 2 * number + goes_right
-    onward = np.append(np.where(is_split[:, None], target, aside), np.full(bins, aside))
-    return np.append(level["feature"].clip(0), 0).astype(np.intp).repeat(bins), onward * bins
+    numbers = [(np.cumsum(level["feature"] != LEAF) - 1).tolist() for level in levels]
+    thresholds = [level[["feature", "bin"]].tolist() for level in levels]
+    right_is_smaller = _right_is_smaller(levels[-1])
+    waiting = [(0, 0, np.arange(len(block.everything)), block.everything)]
+    while waiting:
+        depth, node, words, bits = waiting.pop()
+        feature, last = thresholds[depth][node]
+        if feature == LEAF or not (filled := np.count_nonzero(bits)):
+            continue
+        if 4 * filled < len(bits):
+            kept = (bits != 0).nonzero()[0]
+            words, bits = words.take(kept), bits.take(kept)
+        number, below = numbers[depth][node], block.at_most(feature, last)
+        left = bits & (below if len(words) == len(below) else below.take(words, mode="wrap"))
+        if depth + 1 < len(levels):
+            waiting.append((depth + 1, 2 * number, words, left))
+            waiting.append((depth + 1, 2 * number + 1, words, bits ^ left))
+        else:
+            yield number, _members(words, bits ^ left if right_is_smaller[node] else left)
+
+
+def _bitmap(chosen: np.ndarray) -> np.ndarray:
+    bits = np.packbits(chosen)
+    return np.append(bits, np.zeros(-len(bits) % 8, np.uint8)).view(np.uint64)
+
+
+def _members(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The row numbers in a bitmap that has ``bits`` at the places ``words``."""
+    filled = (bits != 0).nonzero()[0]
+    rows = np.unpackbits(bits.take(filled).view(np.uint8)).view(bool).nonzero()[0]
+    rows += (64 * (words.take(filled) - np.arange(len(filled)))).take(rows >> 6, mode="wrap")
+    return rows
+
+
+def _bundles(columns: np.ndarray) -> list[_Bundle]:
+    """Bundle the features, those with the fewest bins first."""
+    sizes, bundles = (columns.max(axis=1, initial=0).astype(int) + 1).tolist(), []
+    for feature, size in sorted(enumerate(sizes), key=lambda pair: pair[1]):
+        if bundles and math.prod(bundles[-1].shape) * size <= _JOINT_CELLS:
+            features, shape, cells = bundles.pop()
+        else:
+            features, shape, cells = [], [], np.uint16(0)
+        cells = cells * size + columns[feature].astype(np.uint16)
+        bundles.append(_Bundle([*features, feature], [*shape, size], cells))
+    return bundles

@@ -33,7 +33,6 @@ from casetide.runtime import (
 cloudpickle.register_pickle_by_value(histograms)
 
 _ROWS_PER_TASK = 2_000_000
-_ROWS_PER_BLOCK = 32_768
 _MAX_CELLS = 2**24
 
 # The filled cells of one tree's histogram: a task's share of a level, or all of the level above.
@@ -72,9 +71,10 @@ def fit_large_forest(
     examples = rows.select(
         F.xxhash64(F.lit(seed), *keys).alias("hash"),
         F.col(forest.getLabelCol()).cast("double").alias("label"),
-        *(feature.cast("float").alias(f"x{index}") for index, feature in enumerate(features)),
+        # One array crosses to Python several times faster than a column for each feature.
+        F.array(*(feature.cast("float") for feature in features)).alias("values"),
     )
-    edges = _edges(examples, size, bins)
+    edges = _edges(examples, len(features), size, bins)
     blocks = _binned(examples, edges).repartition(tasks_for(spark, size, _ROWS_PER_TASK)).persist()
     try:
         with scratch_scope():
@@ -83,11 +83,12 @@ def fit_large_forest(
         blocks.unpersist()
 
 
-def _edges(examples: DataFrame, size: int, bins: int) -> list[np.ndarray]:
+def _edges(examples: DataFrame, features: int, size: int, bins: int) -> list[np.ndarray]:
     """Each feature's candidate thresholds, from ten times as many rows as MLlib places them by."""
     stride = max(1, size // (10 * max(bins**2, 10_000)))
     chosen = examples.where(F.pmod("hash", F.lit(stride)) == 0).drop("hash", "label").toArrow()
-    return [histograms.bin_edges(column.to_numpy(), bins) for column in chosen.columns]
+    values = chosen["values"].combine_chunks().flatten().to_numpy(False).reshape(-1, features)
+    return [histograms.bin_edges(column, bins) for column in values.T]
 
 
 def _binned(examples: DataFrame, edges: list[np.ndarray]) -> DataFrame:
@@ -95,10 +96,11 @@ def _binned(examples: DataFrame, edges: list[np.ndarray]) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, labels, *values = (column.to_numpy(False) for column in batch.columns)
-            if not all(np.isfinite(column).all() for column in (labels, *values)):
+            hashes, labels = (batch[name].to_numpy(False) for name in ("hash", "label"))
+            values = batch["values"].flatten().to_numpy(False).reshape(-1, len(edges))
+            if not (np.isfinite(labels).all() and np.isfinite(values).all()):
                 raise ValueError("features and labels must not be null, NaN or infinite")
-            bins = np.column_stack(list(map(np.searchsorted, edges, values))).astype(np.uint8)
+            bins = np.column_stack(list(map(histograms.bin_numbers, edges, values.T)))
             arrays = {"hashes": hashes, "labels": labels, "bins": bins}
             yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
@@ -139,9 +141,11 @@ def _tallies(blocks: DataFrame, known: Broadcast, seed: int, bins: int) -> DataF
         hashes, labels, binned = map(np.frombuffer, columns, (np.uint64, float, np.uint8))
         if not len(labels):
             return
-        borders = range(_ROWS_PER_BLOCK, len(labels), _ROWS_PER_BLOCK)
-        arrays = hashes, labels, binned.reshape(len(labels), -1)
-        own = list(map(histograms.Block, *(np.split(array, borders) for array in arrays)))
+        binned = binned.reshape(len(labels), -1)
+        order = histograms.order_by_path(binned, next(iter(known.value.values())))
+        for array in (hashes, labels, binned):
+            array[:] = array.take(order, axis=0)
+        own = [histograms.Block(hashes, labels, binned)]
         for tree, levels in known.value.items():
             salt = int(np.random.SeedSequence([seed % 2**64, tree]).generate_state(1, np.uint64)[0])
             cells = histograms.packed(histograms.tally(own, levels, salt | 1, bins))

@@ -93,3 +93,53 @@ def test_every_node_has_all_its_drawn_rows_and_the_best_split(min_leaf_rows):
                 left = bins[rows, node["feature"]] <= node["bin"]
                 below += [rows[left], rows[~left]]
         members = below
+
+
+def random_rows(size: int, scale: float = 1):
+    random = np.random.default_rng(2)
+    bins = random.integers([64, 64, 64, 12, 7, 1], size=(size, 6)).astype(np.uint8)
+    labels = scale * random.poisson((bins[:, 0] / 40) ** 9 + bins[:, 3] / 9).astype(float)
+    return random.integers(2**64, size=size, dtype=np.uint64), labels, bins
+
+
+def test_a_drawn_row_is_added_once_for_several_features():
+    hashes, labels, bins = random_rows(10_000)
+    draws = histograms._DRAWS[hashes >> np.uint64(48)]
+    with patch.object(np, "bincount", wraps=np.bincount) as add:
+        histogram = histograms.tally([histograms.Block(hashes, labels, bins)], [], 1, 64)
+    assert [len(call.args[0]) for call in add.call_args_list] == [np.count_nonzero(draws)] * 3
+    assert set(histogram.sum(axis=(1, 2))) == {complex(draws.sum(), draws @ labels)}
+
+
+@pytest.mark.parametrize("scale", [1, -1, 0.25, 2**30])
+def test_joint_totals_equal_those_taken_row_by_row(scale):
+    hashes, labels, bins = random_rows(70_001, scale)
+    amounts = histograms._DRAWS[hashes >> np.uint64(48)] * (1 + 1j * labels)
+    levels, parents, members = [], None, [np.arange(len(labels))]
+    for _ in range(7):
+        order = histograms.order_by_path(bins, levels)
+        block = histograms.Block(hashes[order], labels[order], bins[order])
+        histogram = histograms.tally([block], levels, 1, 64)
+        if levels:
+            histogram = histograms.with_siblings(histogram, parents, levels[-1])
+        levels.append(histograms.best_splits(histogram, 300))
+        parents, below = histogram[:, levels[-1]["feature"] != histograms.LEAF], []
+        for node, rows, cells in zip(levels[-1], members, histogram.swapaxes(0, 1), strict=True):
+            direct = np.zeros((6, 64), complex)
+            np.add.at(direct, (np.arange(6), bins[rows]), amounts[rows, None])
+            assert np.array_equal(cells, direct)
+            if node["feature"] != histograms.LEAF:
+                left = bins[rows, node["feature"]] <= node["bin"]
+                below += [rows[left], rows[~left]]
+        members = below
+
+
+def test_a_value_on_an_edge_belongs_to_the_bin_below():
+    values = np.array([-1, 0, 0.5, 254, 300], np.float32)
+    assert histograms.bin_numbers(np.arange(255.0), values).tolist() == [0, 0, 1, 254, 255]
+
+
+def test_a_missing_feature_is_refused(spark, as_if_large):
+    rows = planted(spark, 100).withColumn("noise", F.expr("if(signal > 0, noise, null)"))
+    with pytest.raises(Exception, match="must not be null, NaN or infinite"):
+        TrainingSet(rows, FEATURES).fit(random_forest(1, max_depth=1))
