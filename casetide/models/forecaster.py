@@ -3,6 +3,8 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from typing import TypeVar
 
 from pyspark.ml import PredictionModel, Predictor
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, measures_behind
-from casetide.models.large_forest import fit_large_forest, is_plain_forest
+from casetide.models.large_forest import fit_large_forests, is_plain_forest
 from casetide.operators.scaling import Scaler
 from casetide.runtime import in_parallel, small_table
 
@@ -153,13 +155,9 @@ class TrainingSet:
         if not self.size:
             raise ValueError("there are no rows to train on")
         features = tuple(features or self.scaler.moments)
-        estimator = estimator.copy().setParams(
-            featuresCol=_VECTOR, labelCol=self.label, predictionCol=_OUTPUT
-        )
-        if self.size >= _LARGE_FOREST_ROWS and is_plain_forest(estimator, len(features)):
-            scaled = [self.scaler.scaled(name) for name in features]
-            model = fit_large_forest(estimator, self.rows, scaled, self._keys, self.size)
-            return Forecaster(model, self.scaler, features)
+        if self._is_large(estimator, features):
+            return self._fit_large([estimator], features)[0]
+        estimator = self._with_columns(estimator)
         width = {"ml_attr": {"num_attrs": len(features)}}
         vector = feature_vector(self.scaler, features, _precision(estimator))
         examples = self._laid_out.select(vector.alias(_VECTOR, metadata=width), self.label)
@@ -167,3 +165,36 @@ class TrainingSet:
             affordable = _task_memory_mb(self.rows.sparkSession) // _STATISTICS_COPIES
             estimator.setMaxMemoryInMB(min(estimator.getMaxMemoryInMB(), affordable))
         return Forecaster(estimator.fit(examples), self.scaler, features)
+
+    def fit_forests(self, forests: Sequence[RandomForestRegressor]) -> list[Forecaster]:
+        """Fit each forest on all features. Large ones that differ only in depth share levels."""
+        features, families = tuple(self.scaler.moments), {}
+        for forest in forests:
+            settings = {param.name: value for param, value in forest.extractParamMap().items()}
+            others = frozenset((settings | {"maxDepth": None}).items())
+            family = others if self._is_large(forest, features) else len(families)
+            families.setdefault(family, []).append(forest)
+
+        def fit(members: list[RandomForestRegressor]) -> list[Forecaster]:
+            return self._fit_large(members, features) if members[1:] else [self.fit(members[0])]
+
+        fits = [partial(fit, members) for members in families.values()]
+        forecasters = fit_side_by_side(self.rows.sparkSession, fits)
+        fitted = dict(zip(chain(*families.values()), chain(*forecasters)))
+        return [fitted[forest] for forest in forests]
+
+    def _is_large(self, estimator: Predictor, features: Sequence[str]) -> bool:
+        return self.size >= _LARGE_FOREST_ROWS and is_plain_forest(estimator, len(features))
+
+    def _fit_large(
+        self, forests: Sequence[RandomForestRegressor], features: tuple[str, ...]
+    ) -> list[Forecaster]:
+        forests = [self._with_columns(forest) for forest in forests]
+        scaled = [self.scaler.scaled(name) for name in features]
+        models = fit_large_forests(forests, self.rows, scaled, self._keys, self.size)
+        return [Forecaster(model, self.scaler, features) for model in models]
+
+    def _with_columns(self, estimator: Predictor) -> Predictor:
+        return estimator.copy().setParams(
+            featuresCol=_VECTOR, labelCol=self.label, predictionCol=_OUTPUT
+        )

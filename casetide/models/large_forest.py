@@ -42,7 +42,7 @@ Tree = list[np.ndarray]
 
 
 def is_plain_forest(estimator: Predictor, features: int) -> bool:
-    """Whether ``fit_large_forest`` honours all settings, and a tree's level fits in a task."""
+    """Whether ``fit_large_forests`` honours all settings, and a tree's level fits in a task."""
     return (
         isinstance(estimator, RandomForestRegressor)
         and estimator.getFeatureSubsetStrategy() == "all"
@@ -55,18 +55,20 @@ def is_plain_forest(estimator: Predictor, features: int) -> bool:
     )
 
 
-def fit_large_forest(
-    forest: RandomForestRegressor,
+def fit_large_forests(
+    forests: Sequence[RandomForestRegressor],
     rows: DataFrame,
     features: Sequence[Column],
     keys: Sequence[str],
     size: int,
-) -> RandomForestRegressionModel:
-    """Grow each tree of ``forest`` on a full bootstrap of the ``size`` rows.
+) -> list[RandomForestRegressionModel]:
+    """Grow ``forests`` that differ only in depth, each tree on a full bootstrap of ``size`` rows.
 
     Draws depend on the seed and a row's ``keys`` alone, and sums of counts are exact, so the model
-    does not depend on how the rows are partitioned.
+    does not depend on how the rows are partitioned. Nor does a split depend on the levels below
+    it, so the shallower forests are the upper levels of the deepest.
     """
+    forest = max(forests, key=RandomForestRegressor.getMaxDepth)
     spark, seed, bins = rows.sparkSession, forest.getSeed(), forest.getMaxBins()
     examples = rows.select(
         F.xxhash64(F.lit(seed), *keys).alias("hash"),
@@ -78,7 +80,8 @@ def fit_large_forest(
     blocks = _binned(examples, edges).repartition(tasks_for(spark, size, _ROWS_PER_TASK)).persist()
     try:
         with scratch_scope():
-            return _as_model(spark, forest, _grow(forest, blocks, len(features)), edges)
+            trees = _grow(forest, blocks, len(features))
+            return [_as_model(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
     finally:
         blocks.unpersist()
 
@@ -129,6 +132,15 @@ def _grow(forest: RandomForestRegressor, blocks: DataFrame, features: int) -> li
     return trees
 
 
+def _cut(trees: list[Tree], depth: int) -> list[Tree]:
+    """The trees with no more than ``depth`` levels of splits."""
+    if depth:
+        return [tree[:depth] for tree in trees]
+    roots = np.array([tree[0] for tree in trees])
+    roots["feature"] = histograms.LEAF
+    return [[root] for root in roots]
+
+
 def _tallies(blocks: DataFrame, known: Broadcast, seed: int, bins: int) -> DataFrame:
     """Each task's share of the next histogram of every growing tree."""
 

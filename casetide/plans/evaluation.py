@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, LAG_FEATURES, NAIVE_FORECAST, feature_groups, lag_name
 from casetide.functions.statistics import r2, rmse
-from casetide.models.forecaster import TrainingSet, boosted_trees, fit_side_by_side, random_forest
+from casetide.models.forecaster import (
+    Forecaster,
+    TrainingSet,
+    boosted_trees,
+    fit_side_by_side,
+    random_forest,
+)
 from casetide.models.linear import fit_ridge
 from casetide.operators.ordering import (
     MUNICIPALITY_ORDER,
@@ -150,9 +156,7 @@ def tune_forest(
     split, forest = ordered_split(earlier, TIME_ORDER), forest or random_forest()
     training = TrainingSet(split.train, feature_names(split.rows))
 
-    def trial(max_depth: int, min_leaf_rows: int) -> dict:
-        limited = forest.copy().setParams(maxDepth=max_depth, minInstancesPerNode=min_leaf_rows)
-        forecaster = training.fit(limited)
+    def trial(max_depth: int, min_leaf_rows: int, forecaster: Forecaster) -> dict:
         scored = forecaster.predict(split.rows).withColumns(
             {
                 "fit_label": F.when(split.is_train, F.col(LABEL)),
@@ -168,8 +172,11 @@ def tune_forest(
         )
         return {"max_depth": max_depth, "min_leaf_rows": min_leaf_rows} | errors.first().asDict()
 
-    grid = product(DEPTHS, LEAF_SIZES)
-    trials = fit_side_by_side(spark, [partial(trial, *pair) for pair in grid])
+    grid = list(product(DEPTHS, LEAF_SIZES))
+    fitted = training.fit_forests(
+        [forest.copy().setParams(maxDepth=depth, minInstancesPerNode=leaf) for depth, leaf in grid]
+    )
+    trials = in_parallel(spark, [partial(trial, *pair, own) for pair, own in zip(grid, fitted)])
     best = min(trials, key=lambda t: (t["validation_rmse"], t["max_depth"], -t["min_leaf_rows"]))
     write_report(spark, f"{output_folder(spark, output_dir, 'tune')}/{CHOSEN_SETTINGS}", best)
     return small_table(

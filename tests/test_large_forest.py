@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from casetide.columns import LABEL
-from casetide.models import histograms
+from casetide.models import histograms, large_forest
 from casetide.models.forecaster import TrainingSet, boosted_trees, random_forest
 from casetide.models.large_forest import is_plain_forest
 from casetide.models.persistence import load_model, save_model
@@ -143,3 +143,14 @@ def test_a_missing_feature_is_refused(spark, as_if_large):
     rows = planted(spark, 100).withColumn("noise", F.expr("if(signal > 0, noise, null)"))
     with pytest.raises(Exception, match="must not be null, NaN or infinite"):
         TrainingSet(rows, FEATURES).fit(random_forest(1, max_depth=1))
+
+
+def test_forests_that_differ_only_in_depth_are_grown_once(spark, as_if_large):
+    rows = planted(spark, 2000).withColumn(LABEL, F.expr("signal + pmod(hash(noise), 9)"))
+    training = TrainingSet(rows, FEATURES)
+    forests = [random_forest(2, *limits) for limits in [(1, 1), (2, 600), (2, 1), (0, 1)]]
+    with patch.object(large_forest, "_grow", wraps=large_forest._grow) as grow:
+        together = training.fit_forests(forests)
+    assert grow.call_count == 2
+    assert [fitted.model.trees[0].numNodes for fitted in together] == [3, 3, 7, 1]
+    assert rows_of(together[0].predict(rows)) == rows_of(training.fit(forests[0]).predict(rows))
