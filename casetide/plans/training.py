@@ -195,11 +195,17 @@ def train_and_evaluate(
     return TrainingRun(forecaster, predictions, metrics)
 
 
-def serving_model(inputs: Inputs, model_dir: str | None, folder: str) -> Forecaster:
-    """Load the model in ``model_dir``, or else one newly trained and saved in ``folder``."""
+def serving_model(
+    inputs: Inputs, model_dir: str | None, folder: str, days: DataFrame | None = None
+) -> Forecaster:
+    """Load the model in ``model_dir``, or else one newly trained and saved in ``folder``.
+
+    A caller that already has the inputs' readings with their cases passes them as ``days``.
+    """
     if model_dir:
         return load_model(inputs.spark, model_dir)
-    return _train_save_load(tables.split_features(inputs), folder)
+    panel = tables.panel(inputs) if days is None else tables.panel_of(days, inputs)
+    return _train_save_load(ordered_split(materialize(build_features(panel))), folder)
 
 
 def _train_save_load(split: Split, folder: str) -> Forecaster:

@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from casetide.models.forecaster import random_forest
-from casetide.plans import forecasting, tables
+from casetide.plans import forecasting, tables, training
 
 
 @pytest.fixture
@@ -18,3 +18,12 @@ def test_the_week_ahead_parses_the_archive_once(spark, tiny_data, parse):
     stump = random_forest(1, max_depth=1)
     assert forecasting.forecast_next_seven_days(spark, tiny_data, forest=stump).count()
     assert parse.call_count == 1
+
+
+@pytest.mark.parametrize(
+    "job", [forecasting.forecast_all_municipalities, forecasting.explain_forecasts]
+)
+def test_a_forecast_without_a_saved_model_parses_the_archive_once(spark, tiny_data, parse, job):
+    with patch.object(training, "random_forest", return_value=random_forest(1, max_depth=1)):
+        assert job(spark, tiny_data).count()
+    assert parse.call_count == 1
