@@ -152,5 +152,6 @@ def test_forests_that_differ_only_in_depth_are_grown_once(spark, as_if_large):
     with patch.object(large_forest, "_grow", wraps=large_forest._grow) as grow:
         together = training.fit_forests(forests)
     assert grow.call_count == 2
-    assert [fitted.model.trees[0].numNodes for fitted in together] == [3, 3, 7, 1]
-    assert rows_of(together[0].predict(rows)) == rows_of(training.fit(forests[0]).predict(rows))
+    assert [fitted.model.trees[0].numNodes for fitted in together] == [3, 5, 7, 1]
+    for fitted, forest in zip(together[:2], forests):
+        assert rows_of(fitted.predict(rows)) == rows_of(training.fit(forest).predict(rows))
