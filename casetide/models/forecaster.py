@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, measures_behind
 from casetide.models.large_forest import fit_large_forests, is_plain_forest
+from casetide.models.tree_arrays import TreeArrays
 from casetide.operators.scaling import Scaler
 from casetide.runtime import in_parallel, small_table
 
@@ -68,8 +69,12 @@ def boosted_trees(trees: int = 12, max_depth: int = 4, step: float = 0.4) -> GBT
     )
 
 
+def feature_array(scaler: Scaler, features: Sequence[str], precision: str) -> Column:
+    return F.array(*(scaler.scaled(name).cast(precision) for name in features))
+
+
 def feature_vector(scaler: Scaler, features: Sequence[str], precision: str = "double") -> Column:
-    return array_to_vector(F.array(*map(scaler.scaled, features)).cast(f"array<{precision}>"))
+    return array_to_vector(feature_array(scaler, features, precision))
 
 
 def _precision(regressor: Predictor | PredictionModel) -> str:
@@ -96,11 +101,15 @@ def _task_memory_mb(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted model with the scaler and the ordered feature names that it was trained with."""
+    """A fitted model with the scaler and the ordered feature names that it was trained with.
+
+    A forest whose ``trees`` are at hand as arrays predicts through those.
+    """
 
     model: PredictionModel
     scaler: Scaler
     features: tuple[str, ...]
+    trees: TreeArrays | None = None
 
     @property
     def measures(self) -> list[str]:
@@ -111,6 +120,9 @@ class Forecaster:
         """Add the unrounded prediction. Features are matched by name, in any order."""
         if missing := [name for name in self.features if name not in rows.columns]:
             raise ValueError(f"the input lacks features of the model: {', '.join(missing)}")
+        if self.trees:
+            values = feature_array(self.scaler, self.features, "float")
+            return rows.withColumn(output, self.trees.prediction(values))
         vector = feature_vector(self.scaler, self.features, _precision(self.model))
         scored = self.model.transform(rows.withColumn(_VECTOR, vector))
         return scored.withColumn(output, F.col(_OUTPUT)).drop(_VECTOR, _OUTPUT)

@@ -4,6 +4,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from casetide.models.forecaster import Forecaster
+from casetide.models.tree_arrays import TreeArrays
 from casetide.operators.scaling import Scaler
 from casetide.sources import filesystem
 
@@ -51,4 +52,5 @@ def load_model(spark: SparkSession, folder: str) -> Forecaster:
     names = filesystem.read_json(spark, f"{folder}/{FEATURES}")
     if {scaler["forest"], names["forest"]} != {forest.uid}:
         raise IncompleteModelError(f"the parts of the model in {folder} do not belong together")
-    return Forecaster(forest, Scaler.from_json(scaler), tuple(names["features"]))
+    trees = TreeArrays.read(spark, f"{folder}/{FOREST}")
+    return Forecaster(forest, Scaler.from_json(scaler), tuple(names["features"]), trees)
