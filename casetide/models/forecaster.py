@@ -204,7 +204,7 @@ class TrainingSet:
         forests = [self._with_columns(forest) for forest in forests]
         scaled = [self.scaler.scaled(name) for name in features]
         models = fit_large_forests(forests, self.rows, scaled, self._keys, self.size)
-        return [Forecaster(model, self.scaler, features) for model in models]
+        return [Forecaster(model, self.scaler, features, trees) for model, trees in models]
 
     def _with_columns(self, estimator: Predictor) -> Predictor:
         return estimator.copy().setParams(

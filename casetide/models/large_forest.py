@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.models import histograms
+from casetide.models.tree_arrays import TreeArrays
 from casetide.runtime import (
     in_parallel,
     materialize,
@@ -61,7 +62,7 @@ def fit_large_forests(
     features: Sequence[Column],
     keys: Sequence[str],
     size: int,
-) -> list[RandomForestRegressionModel]:
+) -> list[tuple[RandomForestRegressionModel, TreeArrays]]:
     """Grow ``forests`` that differ only in depth, each tree on a full bootstrap of ``size`` rows.
 
     Draws depend on the seed and a row's ``keys`` alone, and sums of counts are exact, so the model
@@ -81,7 +82,8 @@ def fit_large_forests(
     try:
         with scratch_scope():
             trees = _grow(forest, blocks, len(features))
-            return [_as_model(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
+            saved = [_save(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
+            return [(RandomForestRegressionModel.load(f), TreeArrays.read(spark, f)) for f in saved]
     finally:
         blocks.unpersist()
 
@@ -194,10 +196,10 @@ def _split(
     return shares.groupBy("tree").applyInArrow(split, f"{_HISTOGRAM}, nodes binary")
 
 
-def _as_model(
+def _save(
     spark: SparkSession, forest: RandomForestRegressor, trees: list[Tree], edges: list[np.ndarray]
-) -> RandomForestRegressionModel:
-    """Hand the trees to MLlib as a saved model, the one way in which it takes finished ones."""
+) -> str:
+    """A folder with the trees as a saved model, the one way in which MLlib takes finished ones."""
     folder = scratch_folder(spark)
     settings = {param.name: value for param, value in forest.extractParamMap().items()}
 
@@ -230,7 +232,7 @@ def _as_model(
             lambda: spark.createDataFrame(nodes).write.parquet(f"{folder}/data"),
         ],
     )
-    return RandomForestRegressionModel.load(folder)
+    return folder
 
 
 def _node_table(number: int, tree: Tree, thresholds: np.ndarray) -> pa.Table:

@@ -1,5 +1,6 @@
 """Forests on large tables are grown from histograms, and are what a direct search would give."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -12,7 +13,7 @@ from casetide.models import histograms, large_forest
 from casetide.models.forecaster import TrainingSet, boosted_trees, random_forest
 from casetide.models.large_forest import is_plain_forest
 from casetide.models.persistence import load_model, save_model
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 FEATURES = ["noise", "signal", "flat"]
 
@@ -155,3 +156,14 @@ def test_forests_that_differ_only_in_depth_are_grown_once(spark, as_if_large):
     assert [fitted.model.trees[0].numNodes for fitted in together] == [3, 5, 7, 1]
     for fitted, forest in zip(together[:2], forests):
         assert rows_of(fitted.predict(rows)) == rows_of(training.fit(forest).predict(rows))
+
+
+def noisy(spark):
+    return planted(spark, 2000).withColumn(LABEL, F.expr("signal + pmod(hash(noise), 9)"))
+
+
+def test_a_new_large_forest_predicts_in_batches_what_mllib_does(spark, as_if_large):
+    rows, forests = noisy(spark), [random_forest(3, depth) for depth in (0, 3)]
+    for fitted in TrainingSet(rows, FEATURES).fit_forests(forests):
+        assert "ArrowEvalPython" in plan_of(fitted.predict(rows))
+        assert rows_of(fitted.predict(rows)) == rows_of(replace(fitted, trees=None).predict(rows))
