@@ -1,10 +1,12 @@
 """Train regressors of the next count on scaled features, and predict with them."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.ml import PredictionModel, Predictor
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, measures_behind
-from casetide.models.large_forest import fit_large_forests, is_plain_forest
+from casetide.models.large_forest import BinnedRows, binned_rows, fit_large_forests, is_plain_forest
 from casetide.models.tree_arrays import TreeArrays
 from casetide.operators.scaling import Scaler
 from casetide.runtime import in_parallel, small_table
@@ -161,6 +163,18 @@ class TrainingSet:
         self._keys = keys
         partitions = max(_MIN_PARTITIONS, math.ceil(self.size / _ROWS_PER_PARTITION))
         self._laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+        self._shared: tuple[ExitStack, dict[tuple[int, int], BinnedRows]] | None = None
+        self._binning = Lock()
+
+    @contextmanager
+    def sharing_bins(self) -> Iterator[None]:
+        """Bin a large table once for all fits inside the block, whichever features they use."""
+        with ExitStack() as owner:
+            outer, self._shared = self._shared, (owner, {})
+            try:
+                yield
+            finally:
+                self._shared = outer
 
     def fit(self, estimator: Predictor, features: Sequence[str] | None = None) -> Forecaster:
         """Fit an MLlib regressor on all features, or on the given ones only."""
@@ -202,10 +216,24 @@ class TrainingSet:
         self, forests: Sequence[RandomForestRegressor], features: tuple[str, ...]
     ) -> list[Forecaster]:
         forests = [self._with_columns(forest) for forest in forests]
-        scaled = [self.scaler.scaled(name) for name in features]
-        models = fit_large_forests(forests, self.rows, scaled, self._keys, self.size)
+        with self._binned(forests[0], features) as binned:
+            models = fit_large_forests(forests, binned)
         return [Forecaster(model, self.scaler, features, trees) for model, trees in models]
 
+    def _binned(
+        self, estimator: Predictor, features: Sequence[str]
+    ) -> AbstractContextManager[BinnedRows]:
+        names = list(self.scaler.moments if self._shared else features)
+        scaled = [self.scaler.scaled(name) for name in names]
+        fresh = partial(binned_rows, estimator, self.rows, scaled, self._keys, self.size)
+        if not self._shared:
+            return fresh()
+        (owner, tables), key = self._shared, (estimator.getSeed(), estimator.getMaxBins())
+        with self._binning:
+            if key not in tables:
+                tables[key] = owner.enter_context(fresh())
+        return nullcontext(tables[key].only([names.index(name) for name in features]))
+
     def _with_columns(self, estimator: Predictor) -> Predictor:
         return estimator.copy().setParams(
             featuresCol=_VECTOR, labelCol=self.label, predictionCol=_OUTPUT

@@ -10,6 +10,8 @@ import math
 import time
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,38 +58,60 @@ def is_plain_forest(estimator: Predictor, features: int) -> bool:
     )
 
 
-def fit_large_forests(
-    forests: Sequence[RandomForestRegressor],
+@dataclass(frozen=True)
+class BinnedRows:
+    """Cached ``blocks`` of training rows, the ``columns`` to learn from, and their bin edges."""
+
+    blocks: DataFrame
+    columns: list[int]
+    edges: list[np.ndarray]
+
+    def only(self, places: Sequence[int]) -> "BinnedRows":
+        """The same rows with some of their features."""
+        columns, edges = ([own[place] for place in places] for own in (self.columns, self.edges))
+        return BinnedRows(self.blocks, columns, edges)
+
+
+@contextmanager
+def binned_rows(
+    estimator: Predictor,
     rows: DataFrame,
     features: Sequence[Column],
     keys: Sequence[str],
     size: int,
-) -> list[tuple[RandomForestRegressionModel, TreeArrays]]:
-    """Grow ``forests`` that differ only in depth, each tree on a full bootstrap of ``size`` rows.
-
-    Draws depend on the seed and a row's ``keys`` alone, and sums of counts are exact, so the model
-    does not depend on how the rows are partitioned. Nor does a split depend on the levels below
-    it, so the shallower forests are the upper levels of the deepest.
-    """
-    forest = max(forests, key=RandomForestRegressor.getMaxDepth)
-    spark, seed, bins = rows.sparkSession, forest.getSeed(), forest.getMaxBins()
+) -> Iterator[BinnedRows]:
+    """All ``size`` rows, binned for any trees with the seed, bins and label of ``estimator``."""
     examples = rows.select(
-        F.xxhash64(F.lit(seed), *keys).alias("hash"),
-        F.col(forest.getLabelCol()).cast("double").alias("label"),
+        F.xxhash64(F.lit(estimator.getSeed()), *keys).alias("hash"),
+        F.col(estimator.getLabelCol()).cast("double").alias("label"),
         # One array crosses to Python several times faster than a column for each feature.
         F.array(*(feature.cast("float") for feature in features)).alias("values"),
     )
-    edges = _edges(examples, len(features), size, bins)
-    blocks = _binned(examples, edges).repartition(tasks_for(spark, size, _ROWS_PER_TASK)).persist()
+    edges = _edges(examples, len(features), size, estimator.getMaxBins())
+    tasks = tasks_for(rows.sparkSession, size, _ROWS_PER_TASK)
+    blocks = _binned(examples, edges).repartition(tasks).persist()
     try:
-        with scratch_scope():
-            trees = _grow(forest, blocks, len(features))
-            saved = [_save(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
-            return [(RandomForestRegressionModel.load(f), TreeArrays.read(spark, f)) for f in saved]
+        yield BinnedRows(blocks, list(range(len(features))), edges)
     finally:
         blocks.unpersist()
 
 
+def fit_large_forests(
+    forests: Sequence[RandomForestRegressor], rows: BinnedRows
+) -> list[tuple[RandomForestRegressionModel, TreeArrays]]:
+    """Grow ``forests`` that differ only in depth, each tree on a full bootstrap of the rows.
+
+    Draws depend on the seed and a row's keys alone, and sums of counts are exact, so the model
+    does not depend on how the rows are partitioned. Nor does a split depend on the levels below
+    it, so the shallower forests are the upper levels of the deepest.
+    """
+    spark, edges = rows.blocks.sparkSession, rows.edges
+    with scratch_scope():
+        trees = _grow(max(forests, key=RandomForestRegressor.getMaxDepth), rows)
+        saved = [_save(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
+        return [(RandomForestRegressionModel.load(at), TreeArrays.read(spark, at)) for at in saved]
+
+
 def _edges(examples: DataFrame, features: int, size: int, bins: int) -> list[np.ndarray]:
     """Each feature's candidate thresholds, from ten times as many rows as MLlib places them by."""
     stride = max(1, size // (10 * max(bins**2, 10_000)))
@@ -112,14 +136,14 @@ def _binned(examples: DataFrame, edges: list[np.ndarray]) -> DataFrame:
     return examples.mapInArrow(pack, "hashes binary, labels binary, bins binary")
 
 
-def _grow(forest: RandomForestRegressor, blocks: DataFrame, features: int) -> list[Tree]:
+def _grow(forest: RandomForestRegressor, rows: BinnedRows) -> list[Tree]:
     """Add a level to all trees at a time. Only the chosen splits come to the driver."""
-    context = blocks.sparkSession.sparkContext
+    context, features = rows.blocks.sparkSession.sparkContext, len(rows.columns)
     trees, parents = [[] for _ in range(forest.getNumTrees())], None
     growing = dict(enumerate(trees))
     for depth in range(1, max(forest.getMaxDepth(), 1) + 1):
         known = context.broadcast(growing)
-        shares = _tallies(blocks, known, forest.getSeed(), forest.getMaxBins())
+        shares = _tallies(rows, known, forest.getSeed(), forest.getMaxBins())
         if parents is not None:
             shares = shares.unionByName(parents)
         shares = shares.repartition(min(len(growing), context.defaultParallelism), "tree")
@@ -143,8 +167,9 @@ def _cut(trees: list[Tree], depth: int) -> list[Tree]:
     return [[root] for root in roots]
 
 
-def _tallies(blocks: DataFrame, known: Broadcast, seed: int, bins: int) -> DataFrame:
+def _tallies(rows: BinnedRows, known: Broadcast, seed: int, bins: int) -> DataFrame:
     """Each task's share of the next histogram of every growing tree."""
+    used = rows.columns
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = bytearray(), bytearray(), bytearray()
@@ -156,6 +181,8 @@ def _tallies(blocks: DataFrame, known: Broadcast, seed: int, bins: int) -> DataF
         if not len(labels):
             return
         binned = binned.reshape(len(labels), -1)
+        if used != list(range(binned.shape[1])):
+            binned = binned.take(used, axis=1)
         order = histograms.order_by_path(binned, next(iter(known.value.values())))
         for array in (hashes, labels, binned):
             array[:] = array.take(order, axis=0)
@@ -165,7 +192,7 @@ def _tallies(blocks: DataFrame, known: Broadcast, seed: int, bins: int) -> DataF
             cells = histograms.packed(histograms.tally(own, levels, salt | 1, bins))
             yield pa.RecordBatch.from_pylist([{"tree": tree, "is_parent": False} | cells])
 
-    return blocks.mapInArrow(tally, _HISTOGRAM)
+    return rows.blocks.mapInArrow(tally, _HISTOGRAM)
 
 
 def _split(

@@ -207,7 +207,8 @@ def feature_group_ablation(
         return materialize(predicted.select(LABEL, F.lit(variant).alias("variant"), "predicted"))
 
     fits = [partial(predict_holdout, variant) for variant in variants]
-    scored = reduce(DataFrame.union, fit_side_by_side(spark, fits))
+    with training.sharing_bins():
+        scored = reduce(DataFrame.union, fit_side_by_side(spark, fits))
     errors, correlations = in_parallel(
         spark,
         [

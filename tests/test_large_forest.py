@@ -167,3 +167,14 @@ def test_a_new_large_forest_predicts_in_batches_what_mllib_does(spark, as_if_lar
     for fitted in TrainingSet(rows, FEATURES).fit_forests(forests):
         assert "ArrowEvalPython" in plan_of(fitted.predict(rows))
         assert rows_of(fitted.predict(rows)) == rows_of(replace(fitted, trees=None).predict(rows))
+
+
+def test_forests_on_some_of_the_features_share_one_binning(spark, as_if_large):
+    rows, forest, subsets = noisy(spark), random_forest(2, 2), [["signal", "noise"], ["noise"]]
+    training = TrainingSet(rows, FEATURES)
+    with patch.object(large_forest, "_binned", wraps=large_forest._binned) as binning:
+        with training.sharing_bins():
+            together = [training.fit(forest, subset) for subset in subsets]
+    assert binning.call_count == 1
+    for fitted, subset in zip(together, subsets):
+        assert rows_of(fitted.predict(rows)) == rows_of(training.fit(forest, subset).predict(rows))
