@@ -205,7 +205,8 @@ class TrainingSet:
             return self._fit_large(members, features) if members[1:] else [self.fit(members[0])]
 
         fits = [partial(fit, members) for members in families.values()]
-        forecasters = fit_side_by_side(self.rows.sparkSession, fits)
+        with self.sharing_bins():
+            forecasters = fit_side_by_side(self.rows.sparkSession, fits)
         fitted = dict(zip(chain(*families.values()), chain(*forecasters)))
         return [fitted[forest] for forest in forests]
 

@@ -178,3 +178,11 @@ def test_forests_on_some_of_the_features_share_one_binning(spark, as_if_large):
     assert binning.call_count == 1
     for fitted, subset in zip(together, subsets):
         assert rows_of(fitted.predict(rows)) == rows_of(training.fit(forest, subset).predict(rows))
+
+
+def test_all_leaf_sizes_share_one_binning(spark, as_if_large):
+    forests = [random_forest(1, 1, min_leaf_rows) for min_leaf_rows in (1, 2000)]
+    with patch.object(large_forest, "_binned", wraps=large_forest._binned) as binning:
+        together = TrainingSet(noisy(spark), FEATURES).fit_forests(forests)
+    assert binning.call_count == 1
+    assert [fitted.model.totalNumNodes for fitted in together] == [3, 1]
