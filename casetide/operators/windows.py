@@ -35,16 +35,33 @@ def trailing_means(
     keys: Sequence[str] = BY_MUNICIPALITY,
     sizes: Sequence[int] = MEAN_WINDOWS,
 ) -> DataFrame:
-    """Add each measure's mean over the previous rows. One known value is enough."""
-    frames = {size: series(keys).rowsBetween(-size, -1) for size in sizes}
-    return rows.withColumns(
-        {
-            mean_name(measure, size): F.avg(measure).over(frame)
-            for measure in measures
-            for size, frame in frames.items()
-        }
+    """Add each measure's mean over the previous rows. One known value is enough.
+
+    Spark aggregates a sliding frame afresh for every row. It is cheaper to fetch each earlier row
+    once for all means, and summing them oldest first gives what ``avg`` would to the last bit.
+    """
+    if not measures:
+        return rows
+    window, reach = series(keys), range(1, max(sizes, default=0) + 1)
+    earlier = {f"_back_{back}": F.lag("_measured", back).over(window) for back in reach}
+    measured = F.struct(
+        *(F.col(name).cast("double").alias(f"_{place}") for place, name in enumerate(measures))
     )
 
+    def mean(place: int, size: int) -> Column:
+        values = [f"_back_{back}._{place}" for back in range(size, 0, -1)]
+        total = " + ".join(f"coalesce({value}, 0D)" for value in values)
+        known = " + ".join(f"double({value} IS NOT NULL)" for value in values)
+        return F.expr(f"try_divide(0D + {total}, {known})")
+
+    means = {
+        mean_name(measure, size): mean(place, size)
+        for place, measure in enumerate(measures)
+        for size in sizes
+    }
+    with_earlier = rows.withColumn("_measured", measured).withColumns(earlier)
+    return with_earlier.withColumns(means).drop("_measured", *earlier)
+
 
 def known_neighbours(
     columns: Sequence[str], keys: Sequence[str] = BY_MUNICIPALITY
