@@ -1,10 +1,13 @@
 """A job that both trains and forecasts parses the archive once for the two."""
 
+from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
 import pytest
 
 from casetide.models.forecaster import random_forest
+from casetide.models.persistence import load_model
 from casetide.plans import forecasting, tables, training
 
 
@@ -27,3 +30,25 @@ def test_a_forecast_without_a_saved_model_parses_the_archive_once(spark, tiny_da
     with patch.object(training, "random_forest", return_value=random_forest(1, max_depth=1)):
         assert job(spark, tiny_data).count()
     assert parse.call_count == 1
+
+
+@contextmanager
+def training_that_waits_for(module, step: str, forecaster):
+    """Let ``module`` get its ``forecaster`` only once it has begun ``step``."""
+    begun, run = Event(), getattr(module, step)
+
+    def begin(*arguments):
+        begun.set()
+        return run(*arguments)
+
+    def train(*arguments):
+        assert begun.wait(60), f"{step} waits for the training"
+        return forecaster
+
+    with patch.object(module, step, begin), patch.object(module, "serving_model", train):
+        yield
+
+
+def test_the_rows_to_explain_are_prepared_during_the_training(spark, tiny_data, model_dir):
+    with training_that_waits_for(forecasting, "_anchors", load_model(spark, model_dir)):
+        assert forecasting.explain_forecasts(spark, tiny_data).collect()
