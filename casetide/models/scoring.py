@@ -1,5 +1,7 @@
 """Answer forecast requests with a trained model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,22 @@ def answer_requests(
     An upload must have the measures that the model was trained on. Refused requests take the same
     path as the others, with zeros for features, so the log is read and parsed only once.
     """
-    measures = forecaster.measures
+    rows = request_features(requests, indicators, forecaster.measures)
+    return answer_features(forecaster, rows, with_features)
+
+
+def request_features(
+    requests: DataFrame, indicators: DataFrame, measures: Sequence[str]
+) -> DataFrame:
+    """The half of ``answer_requests`` that needs no model: each request's verdict and features."""
     keep = ["request_id", "submitted_at", "municipality", "counts", "reject_reason"]
-    rows = anchor_features(parse_requests(requests, measures), indicators, keep, measures)
+    return anchor_features(parse_requests(requests, measures), indicators, keep, measures)
+
+
+def answer_features(
+    forecaster: Forecaster, rows: DataFrame, with_features: bool = False
+) -> DataFrame:
+    """The other half: the answers for rows of ``request_features``."""
     scored = forecaster.predict(rows.fillna(0), "prediction").withColumn(
         "forecast_day", F.date_add("anchor_day", 1)
     )

@@ -12,7 +12,12 @@ from casetide.functions.calendar import month_start
 from casetide.functions.statistics import rmse
 from casetide.models.forecaster import fit_side_by_side
 from casetide.models.persistence import load_model
-from casetide.models.scoring import ANSWER_COLUMNS, answer_requests
+from casetide.models.scoring import (
+    ANSWER_COLUMNS,
+    answer_features,
+    answer_requests,
+    request_features,
+)
 from casetide.operators.anchors import MIN_HISTORY_DAYS, anchor_features
 from casetide.operators.counts import daily_counts, last_received_day
 from casetide.operators.joins import join_on_keys
@@ -22,7 +27,7 @@ from casetide.operators.requests import is_accepted, parse_requests
 from casetide.operators.scaling import Scaler
 from casetide.plans import panel_stages, tables
 from casetide.plans.training import MODEL, serving_model, train_forecaster
-from casetide.runtime import materialize, output_folder
+from casetide.runtime import in_parallel, materialize, output_folder
 from casetide.sources.inputs import Inputs, Locations
 from casetide.sources.stages import write_rejects
 
@@ -240,5 +245,14 @@ def _scoring_features(inputs: Inputs, keep: list[str]) -> DataFrame:
 
 
 def _answers(inputs: Inputs, model_dir: str | None, output_dir: str | None) -> DataFrame:
-    forecaster = serving_model(inputs, model_dir, output_folder(inputs.spark, output_dir, "score"))
-    return answer_requests(forecaster, inputs.forecast_requests(), tables.indicators(inputs))
+    """A training leaves cores idle between its steps, so the requests are parsed meanwhile."""
+    folder = output_folder(inputs.spark, output_dir, "score")
+    model = partial(serving_model, inputs, model_dir, folder)
+    if model_dir:
+        return answer_requests(model(), inputs.forecast_requests(), tables.indicators(inputs))
+
+    def parse() -> DataFrame:
+        requests, indicators = inputs.forecast_requests(), tables.indicators(inputs)
+        return materialize(request_features(requests, indicators, inputs.measures))
+
+    return answer_features(*in_parallel(inputs.spark, [model, parse]))

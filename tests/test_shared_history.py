@@ -8,7 +8,8 @@ import pytest
 
 from casetide.models.forecaster import random_forest
 from casetide.models.persistence import load_model
-from casetide.plans import forecasting, tables, training
+from casetide.plans import forecasting, requests, tables, training
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -52,3 +53,9 @@ def training_that_waits_for(module, step: str, forecaster):
 def test_the_rows_to_explain_are_prepared_during_the_training(spark, tiny_data, model_dir):
     with training_that_waits_for(forecasting, "_anchors", load_model(spark, model_dir)):
         assert forecasting.explain_forecasts(spark, tiny_data).collect()
+
+
+def test_requests_are_parsed_during_the_training(spark, tiny_data, model_dir):
+    with training_that_waits_for(requests, "request_features", load_model(spark, model_dir)):
+        answers = rows_of(requests.score_requests(spark, tiny_data))
+    assert answers == rows_of(requests.score_requests(spark, tiny_data, model_dir=model_dir))
