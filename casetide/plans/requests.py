@@ -215,8 +215,12 @@ def monitor_request_accuracy(
     """
     inputs = Inputs(spark, data)
     archive_end = F.lit(last_received_day(inputs.notifications()))
+    counts, days = tables.counts(inputs), None
+    if not model_dir:
+        counts = materialize(counts)
+        days = tables.readings_with_cases(inputs, counts)
     judged = (
-        _answers(inputs, model_dir, output_dir)
+        _answers(inputs, model_dir, output_dir, days)
         .where(F.col("forecast_day") <= archive_end)
         .select(
             "municipality",
@@ -226,7 +230,7 @@ def monitor_request_accuracy(
         )
     )
     return (
-        join_on_keys(judged, tables.counts(inputs), KEYS, "left")
+        join_on_keys(judged, counts, KEYS, "left")
         .fillna(0, "cases")
         .groupBy(month_start("day").alias("month"))
         .agg(
@@ -244,10 +248,12 @@ def _scoring_features(inputs: Inputs, keep: list[str]) -> DataFrame:
     return anchor_features(accepted, tables.indicators(inputs), keep, inputs.measures)
 
 
-def _answers(inputs: Inputs, model_dir: str | None, output_dir: str | None) -> DataFrame:
+def _answers(
+    inputs: Inputs, model_dir: str | None, output_dir: str | None, days: DataFrame | None = None
+) -> DataFrame:
     """A training leaves cores idle between its steps, so the requests are parsed meanwhile."""
     folder = output_folder(inputs.spark, output_dir, "score")
-    model = partial(serving_model, inputs, model_dir, folder)
+    model = partial(serving_model, inputs, model_dir, folder, days)
     if model_dir:
         return answer_requests(model(), inputs.forecast_requests(), tables.indicators(inputs))
 

@@ -42,9 +42,12 @@ def indicators(inputs: Inputs) -> DataFrame:
     return numeric_indicators(inputs.municipal_indicators())
 
 
-def readings_with_cases(inputs: Inputs) -> DataFrame:
-    """Both sides leave their aggregation partitioned by the join key, so the join moves nothing."""
-    return join_counts(readings(inputs), counts(inputs))
+def readings_with_cases(inputs: Inputs, counted: DataFrame | None = None) -> DataFrame:
+    """Both sides leave their aggregation partitioned by the join key, so the join moves nothing.
+
+    A caller that has already stored the inputs' counts passes them as ``counted``.
+    """
+    return join_counts(readings(inputs), counts(inputs) if counted is None else counted)
 
 
 def cases_by_panel_day(inputs: Inputs) -> DataFrame:

@@ -59,3 +59,12 @@ def test_requests_are_parsed_during_the_training(spark, tiny_data, model_dir):
     with training_that_waits_for(requests, "request_features", load_model(spark, model_dir)):
         answers = rows_of(requests.score_requests(spark, tiny_data))
     assert answers == rows_of(requests.score_requests(spark, tiny_data, model_dir=model_dir))
+
+
+def test_monitoring_counts_the_notifications_once(spark, tiny_data):
+    with (
+        patch.object(training, "random_forest", return_value=random_forest(1, max_depth=1)),
+        patch.object(tables, "counts", wraps=tables.counts) as count,
+    ):
+        assert requests.monitor_request_accuracy(spark, tiny_data).collect()
+    assert count.call_count == 1
