@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, MEASURES
@@ -14,6 +14,7 @@ from casetide.models.forecaster import Forecaster, TrainingSet, random_forest
 from casetide.models.persistence import load_model, save_model
 from casetide.operators.ordering import TIME_ORDER, Split, number_rows, ordered_split
 from casetide.operators.panel import build_features, feature_names, with_measures
+from casetide.operators.windows import series
 from casetide.plans import panel_stages, tables
 from casetide.runtime import in_parallel, materialize, output_folder, small_table
 from casetide.sources.filesystem import Journal, is_complete, read_json
@@ -73,18 +74,14 @@ def prepare_and_train(
         panel = panel_stages.panel(inputs, folder)
         journal.append(prepared)
 
-    panel_size = panel.agg(
-        F.count("*"), F.count_distinct("municipality"), F.coalesce(F.sum("cases"), F.lit(0))
-    )
-    split = ordered_split(materialize(build_features(with_measures(panel, measures))))
-    size, run = in_parallel(
-        spark, [panel_size.first, lambda: train_and_evaluate(split, folder, forest)]
-    )
+    size = Observation()
+    rows = materialize(build_features(with_measures(_measured(panel, size), measures)))
+    run = train_and_evaluate(ordered_split(rows), folder, forest)
     journal.append({"step": "finished"})
     figures = [run.metrics[name] for name in ("train_rows", "holdout_rows", "rmse", "r2")]
     return small_table(
         spark,
-        [(*size, len(run.forecaster.features), *figures)],
+        [(*size.get.values(), len(run.forecaster.features), *figures)],
         "panel_rows bigint, municipalities bigint, panel_cases bigint, features int, "
         "train_rows bigint, holdout_rows bigint, rmse double, r2 double",
     )
@@ -208,6 +205,18 @@ def serving_model(
     return _train_save_load(ordered_split(materialize(build_features(panel))), folder)
 
 
+def _measured(panel: DataFrame, size: Observation) -> DataFrame:
+    """Count rows, municipalities and cases as they pass, which saves parsing the CSV again."""
+    first = F.when(F.row_number().over(series()) == 1, F.col("municipality"))
+    counted = panel.withColumn("_first", first).observe(
+        size,
+        F.count("*").alias("rows"),
+        F.count("_first").alias("municipalities"),
+        F.coalesce(F.sum("cases"), F.lit(0)).alias("cases"),
+    )
+    return counted.drop("_first")
+
+
 def _train_save_load(split: Split, folder: str) -> Forecaster:
     spark = split.rows.sparkSession
     save_model(spark, fit_forest(split), f"{folder}/{MODEL}")

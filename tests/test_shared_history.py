@@ -9,6 +9,7 @@ import pytest
 from casetide.models.forecaster import random_forest
 from casetide.models.persistence import load_model
 from casetide.plans import forecasting, requests, tables, training
+from casetide.runtime import materialize
 from tests.support import rows_of
 
 
@@ -68,3 +69,18 @@ def test_monitoring_counts_the_notifications_once(spark, tiny_data):
     ):
         assert requests.monitor_request_accuracy(spark, tiny_data).collect()
     assert count.call_count == 1
+
+
+def test_the_written_panel_is_read_once_for_summary_and_training(spark, tiny_data):
+    panel = materialize(tables.panel(training.Inputs(spark, tiny_data)))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched, stump = panel.mapInArrow(count, panel.schema), random_forest(1, max_depth=1)
+    with patch.object(training.panel_stages, "panel", return_value=watched):
+        summary = training.prepare_and_train(spark, tiny_data, forest=stump).first()
+    assert rows_read.value == summary.panel_rows == panel.count()
