@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, measures_behind
+from casetide.models.large_boosting import fit_large_boosting, is_plain_boosting
 from casetide.models.large_forest import BinnedRows, binned_rows, fit_large_forests, is_plain_forest
 from casetide.models.tree_arrays import TreeArrays
 from casetide.operators.scaling import Scaler
@@ -184,9 +185,13 @@ class TrainingSet:
         if self._is_large(estimator, features):
             return self._fit_large([estimator], features)[0]
         estimator = self._with_columns(estimator)
+        if self.size >= _LARGE_FOREST_ROWS and is_plain_boosting(estimator, len(features)):
+            with self._binned(estimator, features) as binned:
+                return Forecaster(fit_large_boosting(estimator, binned), self.scaler, features)
+        rows = self._laid_out if estimator.hasParam("seed") else self.rows
         width = {"ml_attr": {"num_attrs": len(features)}}
         vector = feature_vector(self.scaler, features, _precision(estimator))
-        examples = self._laid_out.select(vector.alias(_VECTOR, metadata=width), self.label)
+        examples = rows.select(vector.alias(_VECTOR, metadata=width), self.label)
         if estimator.hasParam("maxMemoryInMB"):
             affordable = _task_memory_mb(self.rows.sparkSession) // _STATISTICS_COPIES
             estimator.setMaxMemoryInMB(min(estimator.getMaxMemoryInMB(), affordable))

@@ -140,6 +140,45 @@ def tally(blocks: Sequence[Block], levels: list[np.ndarray], salt: int, bins: in
     return histogram
 
 
+def tally_all(
+    binned: np.ndarray, targets: np.ndarray, levels: list[np.ndarray], bins: int
+) -> np.ndarray:
+    """Like ``tally``, for a tree that takes every row once and learns ``targets``."""
+    count, starts = 1, np.zeros(len(targets), np.intp)
+    if levels:
+        above, known = splits(levels[-1]), sum(map(len, levels))
+        count, slots = len(above), np.full(known + 2 * len(above), -1)
+        slots[known + 2 * np.arange(count) + _right_is_smaller(above)] = bins * np.arange(count)
+        starts = slots.take(reached(binned, levels))
+        rows = np.flatnonzero(starts >= 0)
+        binned, targets, starts = (array.take(rows, axis=0) for array in (binned, targets, starts))
+    histogram = np.empty((binned.shape[1], count * bins), complex)
+    for totals, column in zip(histogram, binned.T):
+        cells = starts + column
+        totals.real = np.bincount(cells, None, len(totals))
+        totals.imag = np.bincount(cells, targets, len(totals))
+    return histogram.reshape(-1, count, bins)
+
+
+def all_nodes(levels: list[np.ndarray]) -> np.ndarray:
+    """The nodes of a tree that grows no further, level by level."""
+    return np.concatenate([*levels, leaves_below(levels[-1])])
+
+
+def reached(binned: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """The place among ``all_nodes`` of the leaf in which each row ends."""
+    features, lasts = (np.concatenate([own[name] for own in levels]) for name in ("feature", "bin"))
+    inner = np.flatnonzero(features != LEAF)
+    left = np.arange(2 * len(inner) + 1)
+    feature, last = np.zeros_like(left), np.full(len(left), 255, np.uint8)
+    feature[inner], last[inner], left[inner] = features[inner], lasts[inner], left[1::2].copy()
+    starts, node = np.arange(0, binned.size, binned.shape[1]), 0
+    for _ in levels:
+        values = binned.take(starts + feature.take(node, mode="wrap"), mode="wrap")
+        node = left.take(node, mode="wrap") + (values > last.take(node, mode="wrap"))
+    return node
+
+
 def with_siblings(smaller: np.ndarray, parents: np.ndarray, level: np.ndarray) -> np.ndarray:
     """The histogram of all children of ``level``: the larger ones have what the smaller lack."""
     features, count, bins = parents.shape

@@ -108,7 +108,7 @@ def fit_large_forests(
     spark, edges = rows.blocks.sparkSession, rows.edges
     with scratch_scope():
         trees = _grow(max(forests, key=RandomForestRegressor.getMaxDepth), rows)
-        saved = [_save(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
+        saved = [save_trees(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
         return [(RandomForestRegressionModel.load(at), TreeArrays.read(spark, at)) for at in saved]
 
 
@@ -223,12 +223,16 @@ def _split(
     return shares.groupBy("tree").applyInArrow(split, f"{_HISTOGRAM}, nodes binary")
 
 
-def _save(
-    spark: SparkSession, forest: RandomForestRegressor, trees: list[Tree], edges: list[np.ndarray]
+def save_trees(
+    spark: SparkSession,
+    estimator: Predictor,
+    trees: list[Tree],
+    edges: list[np.ndarray],
+    weights: Sequence[float] | None = None,
 ) -> str:
     """A folder with the trees as a saved model, the one way in which MLlib takes finished ones."""
     folder = scratch_folder(spark)
-    settings = {param.name: value for param, value in forest.extractParamMap().items()}
+    settings = {param.name: value for param, value in estimator.extractParamMap().items()}
 
     def metadata(kind: str, params: dict, **more: int) -> str:
         return json.dumps(
@@ -244,10 +248,14 @@ def _save(
         )
 
     sizes = {"numFeatures": len(edges), "numTrees": len(trees)}
-    whole = [(metadata("RandomForestRegressionModel", settings, **sizes),)]
+    ensemble = "RandomForest" if isinstance(estimator, RandomForestRegressor) else "GBT"
+    whole = [(metadata(f"{ensemble}RegressionModel", settings, **sizes),)]
     limits = {name: settings[name] for name in ("maxDepth", "maxBins", "minInstancesPerNode")}
-    each = [(n, metadata("DecisionTreeRegressionModel", limits), 1.0) for n in range(len(trees))]
-    thresholds = np.array([np.pad(own, (0, forest.getMaxBins() - len(own))) for own in edges])
+    each = [
+        (number, metadata("DecisionTreeRegressionModel", limits), weight)
+        for number, weight in enumerate(weights or [1.0] * len(trees))
+    ]
+    thresholds = np.array([np.pad(own, (0, estimator.getMaxBins() - len(own))) for own in edges])
     nodes = pa.concat_tables(_node_table(n, tree, thresholds) for n, tree in enumerate(trees))
     about = small_table(spark, whole, "value string").coalesce(1)
     about_trees = small_table(spark, each, "treeID int, metadata string, weights double")
@@ -275,7 +283,7 @@ def _node_table(number: int, tree: Tree, thresholds: np.ndarray) -> pa.Table:
     def struct(**fields: np.ndarray | pa.Array) -> pa.Array:
         return pa.record_batch(fields).to_struct_array()
 
-    nodes = np.concatenate([*tree, histograms.leaves_below(tree[-1])])
+    nodes = histograms.all_nodes(tree)
     is_split = nodes["feature"] != histograms.LEAF
     rows, sums, unknown = nodes["total"].real, nodes["total"].imag, np.full(len(nodes), np.nan)
     right, none = 2 * np.cumsum(is_split, dtype=np.int32), np.full(len(nodes), -1, np.int32)

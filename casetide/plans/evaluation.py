@@ -248,8 +248,10 @@ def compare_model_families(
         "forest": partial(training.fit, forest or random_forest()),
         "boosted": partial(training.fit, boosted_trees()),
     }
+    with training.sharing_bins():
+        fitted = fit_side_by_side(spark, families.values())
     scored = split.holdout
-    for family, forecaster in zip(families, fit_side_by_side(spark, families.values())):
+    for family, forecaster in zip(families, fitted):
         scored = forecaster.predict(scored, family)
 
     folder = output_folder(spark, output_dir, "families")

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from casetide.columns import LABEL
@@ -186,3 +186,19 @@ def test_all_leaf_sizes_share_one_binning(spark, as_if_large):
         together = TrainingSet(noisy(spark), FEATURES).fit_forests(forests)
     assert binning.call_count == 1
     assert [fitted.model.totalNumNodes for fitted in together] == [3, 1]
+
+
+def test_boosting_from_histograms_gives_mllibs_trees_where_all_values_have_a_bin(spark, request):
+    rows = noisy(spark).withColumn("noise", F.round("noise", 1))
+    boosting, training = boosted_trees(3, max_depth=3), TrainingSet(rows, FEATURES)
+
+    def predictions(own: TrainingSet) -> list[float]:
+        scored = own.fit(boosting).predict(rows)
+        return [row[-1] for row in rows_of(scored, "municipality", "day", "predicted")]
+
+    wanted = predictions(training)
+    request.getfixturevalue("as_if_large")
+    with patch.object(GBTRegressor, "_fit", side_effect=AssertionError("too slow")):
+        found = predictions(training)
+        assert found == predictions(TrainingSet(rows.repartition(3), FEATURES))
+    assert found == pytest.approx(wanted, abs=1e-5)
