@@ -5,7 +5,9 @@ cache. Here a batch passes through one tree after the other, with exactly the sa
 """
 
 import sys
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +58,14 @@ class TreeArrays:
             value.repeat(2),
         )
 
-    def prediction(self, features: Column) -> Column:
-        """The mean of the trees for an array of single-precision ``features``."""
+    @cached_property
+    def prediction(self) -> Callable[[Column], Column]:
+        """Gives the mean of the trees for an array of single-precision features.
+
+        It is made once, so the trees travel to the executors once for all batches of a stream.
+        """
+        # A copy, so that the function does not carry itself along.
+        trees = replace(self)
 
         def predict(rows: pa.Array) -> pa.Array:
             cells, means = rows.flatten(), np.empty(len(rows))
@@ -66,10 +74,10 @@ class TreeArrays:
             values = cells.to_numpy()
             for start in range(0, len(rows), _ROWS_PER_STEP):
                 step = slice(start, start + _ROWS_PER_STEP)
-                means[step] = self._means(values.reshape(len(rows), -1)[step])
+                means[step] = trees._means(values.reshape(len(rows), -1)[step])
             return pa.array(means)
 
-        return F.arrow_udf(predict, "double")(features)
+        return F.arrow_udf(predict, "double")
 
     def _means(self, values: np.ndarray) -> np.ndarray:
         starts, total = np.arange(0, values.size, values.shape[1]), np.zeros(len(values))

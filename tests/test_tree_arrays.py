@@ -1,6 +1,7 @@
 """A forest that is applied batch by batch predicts exactly what MLlib does row by row."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,3 +35,10 @@ def test_a_loaded_forest_predicts_in_batches_what_mllib_does(loaded, rows):
 def test_a_null_feature_is_refused(loaded, rows):
     with pytest.raises(Exception, match="features must not be null"):
         loaded.predict(rows.withColumn(loaded.features[0], F.lit(None))).collect()
+
+
+def test_the_trees_are_shipped_once_for_many_batches(spark, model_dir, rows):
+    forecaster = load_model(spark, model_dir)
+    with patch.object(F, "arrow_udf", wraps=F.arrow_udf) as ship:
+        first, second = (rows_of(forecaster.predict(rows)) for _ in range(2))
+    assert first == second and ship.call_count == 1
