@@ -28,6 +28,11 @@ _ROWS_PER_STEP = 65_536
 # More than the draws of one step, so that a count can ride below a multiple of it.
 _UNIT = 2**20
 
+# A double holds the counts of three trees side by side, for this many rows at a time.
+_LANE_BITS = 17
+_LANES = 3
+_LANE_ROWS = (2**_LANE_BITS - 1) // int(_DRAWS.max())
+
 # Features share a joint histogram of up to this many cells, which pays from this many rows on.
 _JOINT_CELLS = 4096
 _JOINT_ROWS = 2000
@@ -63,8 +68,7 @@ class Block:
 
     def totals(self, rows: np.ndarray, salt: int, bins: int) -> np.ndarray:
         """The cells by feature and bin for a tree's draws among one step's ``rows``."""
-        lots = self.hashes.take(rows, mode="wrap") * np.uint64(salt) >> np.uint64(48)
-        draws = _DRAWS.take(lots.view(np.int64), mode="wrap")
+        draws = _draws(self.hashes.take(rows, mode="wrap"), salt)
         drawn = (draws > 0).nonzero()[0]
         rows, draws = rows.take(drawn, mode="wrap"), draws.take(drawn, mode="wrap").astype(float)
         sums = draws * self.labels.take(rows, mode="wrap")
@@ -74,6 +78,35 @@ class Block:
             return both - sums * _UNIT + 1j * sums
         return self._by_bin(rows, draws, bins) + 1j * self._by_bin(rows, sums, bins)
 
+    def roots(self, salts: Sequence[int], bins: int) -> np.ndarray:
+        """What ``tally`` gives for the root of each tree.
+
+        All trees start from the same rows, and rows with equal labels need only be counted. So the
+        rows of a frequent label are counted for several trees in one addition.
+        """
+        roots = np.zeros((len(salts), self.bins.shape[1], bins), complex)
+        labels, sizes = np.unique(self.labels, return_counts=True)
+        frequent = labels[sizes >= _JOINT_ROWS]
+        for label in frequent:
+            for rows in _steps(np.flatnonzero(self.labels == label), _LANE_ROWS):
+                for root, counts in zip(roots, self._counts(rows, salts, bins)):
+                    root += counts * complex(1, label)
+        for rows in _steps(np.flatnonzero(~np.isin(self.labels, frequent)), _ROWS_PER_STEP):
+            for root, salt in zip(roots, salts):
+                root += self.totals(rows, salt, bins)
+        return roots[:, :, None]
+
+    def _counts(self, rows: np.ndarray, salts: Sequence[int], bins: int) -> Iterator[np.ndarray]:
+        hashes = self.hashes.take(rows)
+        for group in _steps(salts, _LANES):
+            amounts = np.zeros(len(rows))
+            for salt in reversed(group):
+                amounts *= 2**_LANE_BITS
+                amounts += _draws(hashes, salt)
+            counts = self._by_bin(rows, amounts, bins).astype(np.int64)
+            for lane in range(len(group)):
+                yield (counts >> (_LANE_BITS * lane)) & (2**_LANE_BITS - 1)
+
     def _by_bin(self, rows: np.ndarray, amounts: np.ndarray, bins: int) -> np.ndarray:
         width = self.bins.shape[1]
         if len(rows) < _JOINT_ROWS:
@@ -135,8 +168,8 @@ def tally(blocks: Sequence[Block], levels: list[np.ndarray], salt: int, bins: in
     histogram = np.zeros((blocks[0].bins.shape[1], nodes, bins), complex)
     for block in blocks:
         for node, rows in _smaller_children(block, levels) if levels else [(0, block.rows)]:
-            for start in range(0, len(rows), _ROWS_PER_STEP):
-                histogram[:, node] += block.totals(rows[start : start + _ROWS_PER_STEP], salt, bins)
+            for step in _steps(rows, _ROWS_PER_STEP):
+                histogram[:, node] += block.totals(step, salt, bins)
     return histogram
 
 
@@ -234,6 +267,15 @@ def add_packed(histogram: np.ndarray, filled: bytes, amounts: bytes) -> None:
     np.add.at(histogram.reshape(-1), places, np.frombuffer(amounts, complex))
 
 
+def _steps(items: Sequence, size: int) -> Iterator[Sequence]:
+    return (items[start : start + size] for start in range(0, len(items), size))
+
+
+def _draws(hashes: np.ndarray, salt: int) -> np.ndarray:
+    lots = hashes * np.uint64(salt) >> np.uint64(48)
+    return _DRAWS.take(lots.view(np.int64), mode="wrap")
+
+
 def _right_is_smaller(nodes: np.ndarray) -> np.ndarray:
     return 2 * nodes["left"].real > nodes["total"].real
 

@@ -186,10 +186,14 @@ def _tallies(rows: BinnedRows, known: Broadcast, seed: int, bins: int) -> DataFr
         order = histograms.order_by_path(binned, next(iter(known.value.values())))
         for array in (hashes, labels, binned):
             array[:] = array.take(order, axis=0)
-        own = [histograms.Block(hashes, labels, binned)]
-        for tree, levels in known.value.items():
-            salt = int(np.random.SeedSequence([seed % 2**64, tree]).generate_state(1, np.uint64)[0])
-            cells = histograms.packed(histograms.tally(own, levels, salt | 1, bins))
+        block, trees = histograms.Block(hashes, labels, binned), known.value
+        seeds = (np.random.SeedSequence([seed % 2**64, tree]) for tree in trees)
+        salts = [int(own.generate_state(1, np.uint64)[0]) | 1 for own in seeds]
+        if any(trees.values()):
+            shares = (histograms.tally([block], *own, bins) for own in zip(trees.values(), salts))
+        else:
+            shares = block.roots(salts, bins)
+        for tree, cells in zip(trees, map(histograms.packed, shares)):
             yield pa.RecordBatch.from_pylist([{"tree": tree, "is_parent": False} | cells])
 
     return rows.blocks.mapInArrow(tally, _HISTOGRAM)

@@ -202,3 +202,13 @@ def test_boosting_from_histograms_gives_mllibs_trees_where_all_values_have_a_bin
         found = predictions(training)
         assert found == predictions(TrainingSet(rows.repartition(3), FEATURES))
     assert found == pytest.approx(wanted, abs=1e-5)
+
+
+@pytest.mark.parametrize("scale", [1, -0.25])
+def test_roots_counted_together_equal_those_of_single_trees(scale):
+    hashes, labels, bins = random_rows(70_001, scale)
+    # The first tree draws these rows as often as any can be drawn.
+    hashes[:40_000], labels[:40_000] = 2**64 - 1, 0
+    block, salts = histograms.Block(hashes, labels, bins), [1, 2**62 + 1, 2**63 + 5, 77]
+    singly = [histograms.tally([block], [], salt, 64) for salt in salts]
+    assert np.array_equal(block.roots(salts, 64), singly)
