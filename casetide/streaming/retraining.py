@@ -158,4 +158,5 @@ def _challenge_stored(
     store: TableStore, deliveries: int, forest: RandomForestRegressor | None
 ) -> None:
     registry = ModelRegistry(store.spark, f"{store.folder}/{REGISTRY}")
-    challenge(registry, store.read(stored_panel.PANEL).drop("inserted"), deliveries, forest)
+    panel = store.read_in_series(stored_panel.PANEL).drop("inserted")
+    challenge(registry, panel, deliveries, forest)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from casetide.jobs import all_jobs
 from casetide.operators.joins import join_on_keys
+from casetide.operators.panel import build_features
 from casetide.plans import panel_stages, tables
 from casetide.plans.reporting import nowcast_recent_counts
 from casetide.sources import inputs
 from casetide.sources.store import BY_MONTH, TableStore
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 # Shuffles in the jobs that are one lazy plan, when nothing is small enough to broadcast.
 SHUFFLES = {
@@ -100,3 +101,20 @@ def test_a_hot_key_is_split_even_in_a_join_to_an_aggregate(spark, configure, as_
     joined = join_on_keys(rows.withColumns(nullable), totals, ["key"], "left")
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_changed_panel_is_shuffled_once_on_its_way_to_features(spark, tmp_path, as_if_large):
+    days = spark.range(60).selectExpr(
+        "nullif(string(id % 3), '0') AS municipality",
+        "date_add(DATE '2024-01-20', int(id div 3)) AS day",
+        "int(id) AS cases",
+    )
+    store, keys = TableStore(spark, str(tmp_path)), ["municipality", "day"]
+    store.upsert("panel", days.where("cases < 50"), keys, BY_MONTH)
+    for step in (2, 5):
+        changed = days.where(F.col("cases") % step == 0).withColumn("cases", F.lit(step))
+        store.upsert("panel", changed, keys)
+    panel = store.read_in_series("panel")
+    plan = plan_of(build_features(panel))
+    assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
+    assert rows_of(panel) == rows_of(store.read("panel"))
