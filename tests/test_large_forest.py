@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from casetide.columns import LABEL
@@ -13,6 +13,7 @@ from casetide.models import histograms, large_forest
 from casetide.models.forecaster import TrainingSet, boosted_trees, random_forest
 from casetide.models.large_forest import is_plain_forest
 from casetide.models.persistence import load_model, save_model
+from casetide.plans.evaluation import rolling_origin_backtest
 from tests.support import plan_of, rows_of
 
 FEATURES = ["noise", "signal", "flat"]
@@ -212,3 +213,9 @@ def test_roots_counted_together_equal_those_of_single_trees(scale):
     block, salts = histograms.Block(hashes, labels, bins), [1, 2**62 + 1, 2**63 + 5, 77]
     singly = [histograms.tally([block], [], salt, 64) for salt in salts]
     assert np.array_equal(block.roots(salts, 64), singly)
+
+
+def test_no_fold_of_a_large_backtest_is_scored_row_by_row(spark, tiny_data, as_if_large):
+    with patch.object(RandomForestRegressionModel, "transform", side_effect=AssertionError("slow")):
+        tested = rolling_origin_backtest(spark, tiny_data, forest=random_forest(1, max_depth=1))
+    assert set(rows_of(tested, "fold")) == {(1,), (2,), (3,)}
