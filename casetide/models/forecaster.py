@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from casetide.columns import KEYS, LABEL, measures_behind
 from casetide.models.large_boosting import fit_large_boosting, is_plain_boosting
-from casetide.models.large_forest import BinnedRows, binned_rows, fit_large_forests, is_plain_forest
+from casetide.models.large_forest import (
+    BinnedRows,
+    GrownForest,
+    binned_rows,
+    fit_large_forests,
+    is_plain_forest,
+)
 from casetide.models.tree_arrays import TreeArrays
 from casetide.operators.scaling import Scaler
 from casetide.runtime import in_parallel, small_table
@@ -109,11 +115,16 @@ class Forecaster:
     A forest whose ``trees`` are at hand as arrays predicts through those.
     """
 
-    model: PredictionModel
+    fitted: PredictionModel | GrownForest
     scaler: Scaler
     features: tuple[str, ...]
     trees: TreeArrays | None = None
 
+    @property
+    def model(self) -> PredictionModel:
+        """The model as MLlib has it."""
+        return self.fitted.model if isinstance(self.fitted, GrownForest) else self.fitted
+
     @property
     def measures(self) -> list[str]:
         """The weather measures that the model needs."""
@@ -223,8 +234,8 @@ class TrainingSet:
     ) -> list[Forecaster]:
         forests = [self._with_columns(forest) for forest in forests]
         with self._binned(forests[0], features) as binned:
-            models = fit_large_forests(forests, binned)
-        return [Forecaster(model, self.scaler, features, trees) for model, trees in models]
+            grown = fit_large_forests(forests, binned)
+        return [Forecaster(own, self.scaler, features, own.arrays()) for own in grown]
 
     def _binned(
         self, estimator: Predictor, features: Sequence[str]

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -96,9 +97,29 @@ def binned_rows(
         blocks.unpersist()
 
 
+@dataclass(frozen=True, eq=False)
+class GrownForest:
+    """The ``trees`` that were grown with the settings of ``forest``, and their bin edges."""
+
+    spark: SparkSession
+    forest: RandomForestRegressor
+    trees: list[Tree]
+    edges: list[np.ndarray]
+
+    def arrays(self) -> TreeArrays:
+        return TreeArrays.of_nodes(_nodes(self.forest, self.trees, self.edges))
+
+    @cached_property
+    def model(self) -> RandomForestRegressionModel:
+        """MLlib's form. It has to be written and loaded, so it is made only when asked for."""
+        with scratch_scope():
+            folder = save_trees(self.spark, self.forest, self.trees, self.edges)
+            return RandomForestRegressionModel.load(folder)
+
+
 def fit_large_forests(
     forests: Sequence[RandomForestRegressor], rows: BinnedRows
-) -> list[tuple[RandomForestRegressionModel, TreeArrays]]:
+) -> list[GrownForest]:
     """Grow ``forests`` that differ only in depth, each tree on a full bootstrap of the rows.
 
     Draws depend on the seed and a row's keys alone, and sums of counts are exact, so the model
@@ -108,8 +129,7 @@ def fit_large_forests(
     spark, edges = rows.blocks.sparkSession, rows.edges
     with scratch_scope():
         trees = _grow(max(forests, key=RandomForestRegressor.getMaxDepth), rows)
-        saved = [save_trees(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
-        return [(RandomForestRegressionModel.load(at), TreeArrays.read(spark, at)) for at in saved]
+    return [GrownForest(spark, own, _cut(trees, own.getMaxDepth()), edges) for own in forests]
 
 
 def _edges(examples: DataFrame, features: int, size: int, bins: int) -> list[np.ndarray]:
@@ -259,8 +279,7 @@ def save_trees(
         (number, metadata("DecisionTreeRegressionModel", limits), weight)
         for number, weight in enumerate(weights or [1.0] * len(trees))
     ]
-    thresholds = np.array([np.pad(own, (0, estimator.getMaxBins() - len(own))) for own in edges])
-    nodes = pa.concat_tables(_node_table(n, tree, thresholds) for n, tree in enumerate(trees))
+    nodes = _nodes(estimator, trees, edges)
     about = small_table(spark, whole, "value string").coalesce(1)
     about_trees = small_table(spark, each, "treeID int, metadata string, weights double")
     in_parallel(
@@ -274,6 +293,11 @@ def save_trees(
     return folder
 
 
+def _nodes(estimator: Predictor, trees: list[Tree], edges: list[np.ndarray]) -> pa.Table:
+    thresholds = np.array([np.pad(own, (0, estimator.getMaxBins() - len(own))) for own in edges])
+    return pa.concat_tables(_node_table(n, tree, thresholds) for n, tree in enumerate(trees))
+
+
 def _node_table(number: int, tree: Tree, thresholds: np.ndarray) -> pa.Table:
     """A tree's nodes as MLlib saves them.
 

@@ -4,13 +4,15 @@ MLlib takes each row through every tree, and the nodes of a whole forest do not
 cache. Here a batch passes through one tree after the other, with exactly the same predictions.
 """
 
+import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,46 @@ from pyspark.sql import functions as F
 # The workers do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_STEP = 5000
+_ROWS_PER_STEP = 10_000
+
+# Bitmaps visit every node of a level and a walk only one, so the wide lower levels are walked.
+# A path through this many levels also fits in a byte.
+_BITMAP_LEVELS = 8
+
+
+@dataclass(frozen=True, eq=False)
+class _UpperLevels:
+    """The first levels of all trees, whose nodes divide bitmaps of rows, 64 rows at a time.
+
+    A forest asks few distinct questions: each feature's ``thresholds``. Per level, ``questions``
+    has the number of the one asked, by tree and path, and ``exits`` has the node where a path ends.
+    A path has a bit for each turn to the left.
+    """
+
+    thresholds: dict[int, np.ndarray]
+    questions: list[np.ndarray]
+    exits: np.ndarray
+
+    def reached(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node to which these levels lead each row."""
+        size, words = len(values), math.ceil(len(values) / 64)
+        columns = np.zeros((values.shape[1], 64 * words), values.dtype)
+        columns[:, :size] = values.T
+        answers = (columns[feature] <= own[:, None] for feature, own in self.thresholds.items())
+        bitmaps = np.concatenate([np.packbits(own, axis=1) for own in answers]).view(np.uint64)
+        by_path = np.empty((self.exits.shape[1], words), np.uint64)
+        turns = np.empty((len(self.questions), words), np.uint64)
+        shifts = np.arange(len(turns), dtype=np.uint64)[:, None]
+        for exits, *levels in zip(self.exits, *self.questions):
+            by_path[0] = 2**64 - 1
+            for asked, turned in zip(levels, turns):
+                rows, left = by_path[: len(asked)], by_path[len(asked) : 2 * len(asked)]
+                bitmaps.take(asked, axis=0, out=left, mode="wrap")
+                left &= rows
+                rows ^= left
+                np.bitwise_or.reduce(left, out=turned)
+            bits = np.unpackbits(turns.view(np.uint8), axis=1).view(np.uint64) << shifts
+            yield exits.take(np.bitwise_or.reduce(bits).view(np.uint8)[:size], mode="wrap")
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,11 +79,20 @@ class TreeArrays:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "TreeArrays":
         """The trees of a saved MLlib forest on continuous features."""
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        split = F.col("split.featureIndex"), F.get("split.leftCategoriesOrThreshold", 0)
-        nodes = saved.select("treeID", "id", "leftChild", "rightChild", "prediction", *split)
-        table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-        _, number, left, right, value, feature, threshold = map(np.asarray, table.columns)
+        return cls.of_nodes(spark.read.parquet(f"{folder}/data").toArrow())
+
+    @classmethod
+    def of_nodes(cls, nodes: pa.Table) -> "TreeArrays":
+        """The trees in a table of nodes as MLlib saves them."""
+        order = [("treeID", "ascending"), ("nodeData.id", "ascending")]
+        table = nodes.flatten().flatten().sort_by(order)
+        number, left, right, value, feature = (
+            np.asarray(table[f"nodeData.{name}"])
+            for name in ("id", "leftChild", "rightChild", "prediction", "split.featureIndex")
+        )
+        limits = table["nodeData.split.leftCategoriesOrThreshold"].combine_chunks()
+        threshold = np.full(len(number), np.nan)
+        threshold[pc.list_parent_indices(limits)] = limits.flatten()
         place, is_split = np.arange(len(number)), left >= 0
         children = np.where(is_split, [right, left] + (place - number), place).T
         roots = np.flatnonzero(number == 0)
@@ -65,7 +115,7 @@ class TreeArrays:
         It is made once, so the trees travel to the executors once for all batches of a stream.
         """
         # A copy, so that the function does not carry itself along.
-        trees = replace(self)
+        trees, upper = replace(self), self._upper_levels()
 
         def predict(rows: pa.Array) -> pa.Array:
             cells, means = rows.flatten(), np.empty(len(rows))
@@ -74,15 +124,27 @@ class TreeArrays:
             values = cells.to_numpy()
             for start in range(0, len(rows), _ROWS_PER_STEP):
                 step = slice(start, start + _ROWS_PER_STEP)
-                means[step] = trees._means(values.reshape(len(rows), -1)[step])
+                means[step] = trees._means(values.reshape(len(rows), -1)[step], upper)
             return pa.array(means)
 
         return F.arrow_udf(predict, "double")
 
-    def _means(self, values: np.ndarray) -> np.ndarray:
+    def _upper_levels(self) -> _UpperLevels:
+        thresholds, question = {}, np.empty(len(self.feature), np.intp)
+        for feature in np.unique(self.feature).tolist():
+            asks, earlier = self.feature == feature, sum(map(len, thresholds.values()))
+            thresholds[feature], numbers = np.unique(self.threshold[asks], return_inverse=True)
+            question[asks] = earlier + numbers
+        nodes, questions = self.roots[:, None], []
+        for _ in range(min(self.depth, _BITMAP_LEVELS)):
+            questions.append(question[nodes])
+            nodes = self.child[np.hstack([nodes, nodes + 1])]
+        return _UpperLevels(thresholds, questions, nodes)
+
+    def _means(self, values: np.ndarray, upper: _UpperLevels) -> np.ndarray:
         starts, total = np.arange(0, values.size, values.shape[1]), np.zeros(len(values))
-        for node in self.roots:
-            for _ in range(self.depth):
+        for node in upper.reached(values):
+            for _ in range(_BITMAP_LEVELS, self.depth):
                 tested = values.take(starts + self.feature.take(node, mode="wrap"), mode="wrap")
                 goes_left = tested <= self.threshold.take(node, mode="wrap")
                 node = self.child.take(node + goes_left, mode="wrap")

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from casetide.columns import quoted
 from casetide.runtime import small_table
 
+# Spark compiles an aggregate of up to 100 fields, and a feature's moments take seven.
+_FEATURES_PER_AGGREGATE = 12
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -38,19 +43,23 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
-        """Take all moments in one pass.
+        """Take all moments, reading each column of a stored table once.
 
-        Grouping by feature keeps the aggregate narrow enough for Spark to compile it.
+        A few features at a time keep an aggregate narrow enough for Spark to compile it, and
+        without grouping keys it need not look up a group for each value.
         """
-        values = F.array(*map(quoted, features)).cast("array<double>")
-        summaries = (
-            train.select(F.posexplode(values).alias("index", "x"))
-            .groupBy("index")
-            .agg(F.count("*"), F.avg("x"), F.stddev_pop("x"), F.min("x"), F.max("x"))
-            .collect()
-        )
+        summary = "struct({0} AS index, count(*), avg({1}), stddev_pop({1}), min({1}), max({1}))"
+
+        def summarize(group: Sequence[tuple[int, str]]) -> DataFrame:
+            each = (summary.format(index, f"double({quoted(name)})") for index, name in group)
+            return train.agg(F.array(*map(F.expr, each)).alias("each")).select(F.inline("each"))
+
+        groups = map(summarize, batched(enumerate(features), _FEATURES_PER_AGGREGATE))
+        summaries = reduce(DataFrame.union, groups).collect() if features else []
         train_rows, moments = 0, dict.fromkeys(features, Moments())
         for index, train_rows, mean, deviation, minimum, maximum in summaries:
+            if not train_rows:
+                break
             if minimum == maximum:
                 mean, deviation = minimum, 0.0
             moments[features[index]] = Moments(mean, deviation or 1.0, minimum, maximum)
