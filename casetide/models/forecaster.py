@@ -44,6 +44,9 @@ _STATISTICS_COPIES = 4
 # The heap to allow for each forest that is being grown, with its cached samples and node ids.
 _HEAP_MB_PER_FIT = 2048
 
+# Enough to keep the cores busy. Each of them caches its own binned rows.
+_LARGE_FORESTS_AT_ONCE = 3
+
 _VECTOR = "_features"
 _OUTPUT = "_prediction"
 
@@ -255,3 +258,17 @@ class TrainingSet:
         return estimator.copy().setParams(
             featuresCol=_VECTOR, labelCol=self.label, predictionCol=_OUTPUT
         )
+
+
+def fit_on_each(
+    spark: SparkSession, trainings: Sequence[TrainingSet], estimator: Predictor
+) -> list[Forecaster]:
+    """Fit a model of its own on each training set.
+
+    A large forest leaves cores idle between its levels, and takes next to no heap outside its
+    tasks and their cache. Several therefore grow at once, however small the heap is.
+    """
+    fits = [partial(own.fit, estimator) for own in trainings]
+    if all(own._is_large(estimator, list(own.scaler.moments)) for own in trainings):
+        return in_parallel(spark, fits, _LARGE_FORESTS_AT_ONCE)
+    return fit_side_by_side(spark, fits)

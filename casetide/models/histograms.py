@@ -5,7 +5,7 @@ keeps both totals: the rows drawn in its real part and the sum of their labels i
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -37,9 +37,15 @@ _LANE_ROWS = (2**_LANE_BITS - 1) // int(_DRAWS.max())
 _JOINT_CELLS = 4096
 _JOINT_ROWS = 2000
 
+# A feature is steady if it stays the same for this many rows on average, as indicators do.
+_STEADY_ROWS = 8
+
 # A block keeps the bitmaps of this many thresholds: at most 128 bytes per row.
 _BITMAPS = 1024
 
+# Gives the histogram of an amount for each of some rows.
+_Adder = Callable[[np.ndarray], np.ndarray]
+
 
 class _Bundle(NamedTuple):
     """Features that are totalled together, their numbers of bins, and each row's joint cell."""
@@ -63,20 +69,30 @@ class Block:
             columns[:, start : start + _ROWS_PER_STEP] = bins[start : start + _ROWS_PER_STEP].T
         self.rows, self.everything = np.arange(len(labels)), _bitmap(np.ones(len(labels), bool))
         self.at_most = lru_cache(_BITMAPS)(lambda feature, last: _bitmap(columns[feature] <= last))
-        self._bundles = _bundles(columns)
+        steady, self._runs = _steady(columns)
+        self._bundles = _bundles(columns, sorted(set(range(len(columns))) - set(steady)))
+        self._steady_bundles = _bundles(columns, steady)
         self._has_counts = np.array_equal(labels, np.abs(labels).round())
 
-    def totals(self, rows: np.ndarray, salt: int, bins: int) -> np.ndarray:
-        """The cells by feature and bin for a tree's draws among one step's ``rows``."""
+    def totals(self, nodes: Sequence[np.ndarray], salt: int, bins: int) -> np.ndarray:
+        """The histogram of a tree's draws among one step's rows, which are given by node."""
+        rows = np.concatenate(nodes) if nodes[1:] else nodes[0]
         draws = _draws(self.hashes.take(rows, mode="wrap"), salt)
         drawn = (draws > 0).nonzero()[0]
         rows, draws = rows.take(drawn, mode="wrap"), draws.take(drawn, mode="wrap").astype(float)
+        if nodes[1:] or len(rows) < _JOINT_ROWS:
+            places = np.arange(len(nodes)).repeat(list(map(len, nodes))).take(drawn)
+            add = self._single_adder(rows, places, len(nodes), bins)
+        else:
+            add = self._joint_adder(rows, bins)
         sums = draws * self.labels.take(rows, mode="wrap")
+        totals = np.empty((self.bins.shape[1], len(nodes), bins), complex)
         if self._has_counts and (sums.sum() + 1) * _UNIT < 2**53:
-            both = self._by_bin(rows, sums * _UNIT + draws, bins)
-            sums = np.floor(both / _UNIT)
-            return both - sums * _UNIT + 1j * sums
-        return self._by_bin(rows, draws, bins) + 1j * self._by_bin(rows, sums, bins)
+            totals.real, totals.imag = np.modf(add(sums + draws * (1 / _UNIT)))
+            totals.real *= _UNIT
+        else:
+            totals.real, totals.imag = add(draws), add(sums)
+        return totals
 
     def roots(self, salts: Sequence[int], bins: int) -> np.ndarray:
         """What ``tally`` gives for the root of each tree.
@@ -84,7 +100,7 @@ class Block:
         All trees start from the same rows, and rows with equal labels need only be counted. So the
         rows of a frequent label are counted for several trees in one addition.
         """
-        roots = np.zeros((len(salts), self.bins.shape[1], bins), complex)
+        roots = np.zeros((len(salts), self.bins.shape[1], 1, bins), complex)
         labels, sizes = np.unique(self.labels, return_counts=True)
         frequent = labels[sizes >= _JOINT_ROWS]
         for label in frequent:
@@ -93,33 +109,51 @@ class Block:
                     root += counts * complex(1, label)
         for rows in _steps(np.flatnonzero(~np.isin(self.labels, frequent)), _ROWS_PER_STEP):
             for root, salt in zip(roots, salts):
-                root += self.totals(rows, salt, bins)
-        return roots[:, :, None]
+                root += self.totals([rows], salt, bins)
+        return roots
 
     def _counts(self, rows: np.ndarray, salts: Sequence[int], bins: int) -> Iterator[np.ndarray]:
-        hashes = self.hashes.take(rows)
+        hashes, add = self.hashes.take(rows), self._joint_adder(rows, bins)
         for group in _steps(salts, _LANES):
             amounts = np.zeros(len(rows))
             for salt in reversed(group):
                 amounts *= 2**_LANE_BITS
                 amounts += _draws(hashes, salt)
-            counts = self._by_bin(rows, amounts, bins).astype(np.int64)
+            counts = add(amounts).astype(np.int64)
             for lane in range(len(group)):
                 yield (counts >> (_LANE_BITS * lane)) & (2**_LANE_BITS - 1)
 
-    def _by_bin(self, rows: np.ndarray, amounts: np.ndarray, bins: int) -> np.ndarray:
-        width = self.bins.shape[1]
-        if len(rows) < _JOINT_ROWS:
-            cells = (self.bins.take(rows, axis=0) + np.arange(0, width * bins, bins)).ravel()
-            return np.bincount(cells, amounts.repeat(width), width * bins).reshape(width, bins)
-        totals = np.zeros((width, bins))
-        for features, shape, cells in self._bundles:
-            joint = np.bincount(cells.take(rows, mode="wrap"), amounts, math.prod(shape))
-            for feature, size in zip(features[:-1], shape):
-                joint = joint.reshape(size, -1)
-                totals[feature, :size], joint = joint.sum(axis=1), joint.sum(axis=0)
-            totals[features[-1], : len(joint)] = joint
-        return totals
+    def _single_adder(self, rows: np.ndarray, places: np.ndarray, nodes: int, bins: int) -> _Adder:
+        """Adds feature by feature, each row to the node at its place."""
+        binned, starts = self.bins.take(rows, axis=0), bins * places
+
+        def add(amounts: np.ndarray) -> np.ndarray:
+            totals = [np.bincount(starts + column, amounts, nodes * bins) for column in binned.T]
+            return np.reshape(totals, (-1, nodes, bins))
+
+        return add
+
+    def _joint_adder(self, rows: np.ndarray, bins: int) -> _Adder:
+        """Adds bundle by bundle to one node. For steady features a run of rows is added as one."""
+        runs = self._runs.take(rows, mode="wrap")
+        starts = np.append(0, (runs[1:] != runs[:-1]).nonzero()[0] + 1)
+        by_row, by_run = (
+            [(own, own.cells.take(taken, mode="wrap")) for own in bundles]
+            for bundles, taken in ((self._bundles, rows), (self._steady_bundles, rows[starts]))
+        )
+
+        def add(amounts: np.ndarray) -> np.ndarray:
+            totals = np.zeros((self.bins.shape[1], bins))
+            for bundles, added in ((by_row, amounts), (by_run, np.add.reduceat(amounts, starts))):
+                for (features, shape, _), cells in bundles:
+                    joint = np.bincount(cells, added, math.prod(shape))
+                    for feature, size in zip(features[:-1], shape):
+                        joint = joint.reshape(size, -1)
+                        totals[feature, :size], joint = joint.sum(axis=1), joint.sum(axis=0)
+                    totals[features[-1], : len(joint)] = joint
+            return totals[:, None]
+
+        return add
 
 
 def bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
@@ -167,9 +201,8 @@ def tally(blocks: Sequence[Block], levels: list[np.ndarray], salt: int, bins: in
     nodes = len(splits(levels[-1])) if levels else 1
     histogram = np.zeros((blocks[0].bins.shape[1], nodes, bins), complex)
     for block in blocks:
-        for node, rows in _smaller_children(block, levels) if levels else [(0, block.rows)]:
-            for step in _steps(rows, _ROWS_PER_STEP):
-                histogram[:, node] += block.totals(step, salt, bins)
+        for step in _node_steps(_smaller_children(block, levels) if levels else [(0, block.rows)]):
+            histogram[:, list(step)] += block.totals(list(step.values()), salt, bins)
     return histogram
 
 
@@ -271,6 +304,22 @@ def _steps(items: Sequence, size: int) -> Iterator[Sequence]:
     return (items[start : start + size] for start in range(0, len(items), size))
 
 
+def _node_steps(nodes: Iterable[tuple[int, np.ndarray]]) -> Iterator[dict[int, np.ndarray]]:
+    """Rows by node. A large node takes steps of its own, and many small ones share a step."""
+    small, size = {}, 0
+    for node, rows in nodes:
+        for step in _steps(rows, _ROWS_PER_STEP):
+            if len(step) >= 2 * _JOINT_ROWS:
+                yield {node: step}
+                continue
+            if size + len(step) > _ROWS_PER_STEP:
+                yield small
+                small, size = {}, 0
+            small[node], size = step, size + len(step)
+    if small:
+        yield small
+
+
 def _draws(hashes: np.ndarray, salt: int) -> np.ndarray:
     lots = hashes * np.uint64(salt) >> np.uint64(48)
     return _DRAWS.take(lots.view(np.int64), mode="wrap")
@@ -319,10 +368,21 @@ def _members(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return rows
 
 
-def _bundles(columns: np.ndarray) -> list[_Bundle]:
-    """Bundle the features, those with the fewest bins first."""
-    sizes, bundles = (columns.max(axis=1, initial=0).astype(int) + 1).tolist(), []
-    for feature, size in sorted(enumerate(sizes), key=lambda pair: pair[1]):
+def _steady(columns: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """The features that change, but seldom, and each row's run of rows that agree in them all."""
+    features, starts = [], np.zeros(columns.shape[1], bool)
+    for feature, column in enumerate(columns):
+        changes = column[1:] != column[:-1]
+        if 0 < _STEADY_ROWS * np.count_nonzero(changes) <= len(column):
+            features.append(feature)
+            starts[1:] |= changes
+    return features, starts.cumsum(dtype=np.int32)
+
+
+def _bundles(columns: np.ndarray, chosen: Sequence[int]) -> list[_Bundle]:
+    """Bundle the ``chosen`` features, those with the fewest bins first."""
+    sizes, bundles = [int(columns[feature].max(initial=0)) + 1 for feature in chosen], []
+    for feature, size in sorted(zip(chosen, sizes), key=lambda pair: pair[1]):
         if bundles and math.prod(bundles[-1].shape) * size <= _JOINT_CELLS:
             features, shape, cells = bundles.pop()
         else:

@@ -1,6 +1,6 @@
 """Judge the forecaster: against naive forecasts, on later days, and with other settings."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial, reduce
 from itertools import product
 
@@ -14,6 +14,7 @@ from casetide.models.forecaster import (
     Forecaster,
     TrainingSet,
     boosted_trees,
+    fit_on_each,
     fit_side_by_side,
     random_forest,
 )
@@ -112,28 +113,30 @@ def rolling_origin_backtest(
     features = feature_names(rows.drop("label_day"))
     last_day = rows.agg(F.max("day")).first()[0]
 
-    def run(fold: int) -> DataFrame | None:
+    def period(fold: int) -> tuple[date, date]:
         end = last_day - timedelta(fold_days * (folds - fold))
-        start = end - timedelta(fold_days - 1)
-        training = TrainingSet(rows.where(F.col("label_day") < start), features)
-        if not training.size:
-            return None
-        forecaster = training.fit(forest or random_forest())
-        return forecaster.predict(rows.where(F.col("day").between(start, end))).select(
-            *KEYS, F.lit(fold), F.lit(training.size), LABEL, "predicted"
+        return end - timedelta(fold_days - 1), end
+
+    def earlier(fold: int) -> tuple[int, TrainingSet]:
+        return fold, TrainingSet(rows.where(F.col("label_day") < period(fold)[0]), features)
+
+    def predict(fold: int, forecaster: Forecaster) -> DataFrame:
+        return forecaster.predict(rows.where(F.col("day").between(*period(fold)))).select(
+            *KEYS, F.lit(fold), F.lit(trainings[fold].size), LABEL, "predicted"
         )
 
+    prepared = in_parallel(spark, [partial(earlier, fold + 1) for fold in range(folds) if last_day])
+    trainings = {fold: training for fold, training in prepared if training.size}
+    forecasters = fit_on_each(spark, list(trainings.values()), forest or random_forest())
     nothing = small_table(
         spark,
         [],
         "municipality string, day date, fold int, train_rows bigint, actual bigint, "
         "predicted double",
     )
-    tested = fit_side_by_side(spark, [partial(run, fold + 1) for fold in range(folds) if last_day])
+    tested = reduce(DataFrame.union, map(predict, trainings, forecasters), nothing)
     folder = output_folder(spark, output_dir, "backtest")
-    results = write_table(
-        reduce(DataFrame.union, filter(None, tested), nothing), f"{folder}/backtest"
-    )
+    results = write_table(tested, f"{folder}/backtest")
     by_fold = sorted(results.groupBy("fold").agg(_errors("actual", "predicted")).collect())
     write_report(
         spark, f"{folder}/{METRICS}", {f"fold {fold}": errors.asDict() for fold, errors in by_fold}

@@ -1,6 +1,7 @@
 """Forests on large tables are grown from histograms, and are what a direct search would give."""
 
 from dataclasses import replace
+from threading import Barrier
 from unittest.mock import patch
 
 import numpy as np
@@ -219,3 +220,31 @@ def test_no_fold_of_a_large_backtest_is_scored_row_by_row(spark, tiny_data, as_i
     with patch.object(RandomForestRegressionModel, "transform", side_effect=AssertionError("slow")):
         tested = rolling_origin_backtest(spark, tiny_data, forest=random_forest(1, max_depth=1))
     assert set(rows_of(tested, "fold")) == {(1,), (2,), (3,)}
+
+
+def test_large_folds_grow_at_once_even_on_a_small_heap(spark, tiny_data, as_if_large):
+    all_begun, grow = Barrier(3, timeout=60), large_forest._grow
+
+    def grow_together(*arguments):
+        all_begun.wait()
+        return grow(*arguments)
+
+    with (
+        patch("casetide.models.forecaster._heap_mb", return_value=750),
+        patch.object(large_forest, "_grow", grow_together),
+    ):
+        tested = rolling_origin_backtest(spark, tiny_data, forest=random_forest(1, max_depth=1))
+    assert set(rows_of(tested, "fold")) == {(1,), (2,), (3,)}
+
+
+@pytest.mark.parametrize("scale", [1, -0.25])
+def test_steady_features_are_added_once_for_a_run_of_rows(scale):
+    hashes, labels, bins = random_rows(10_000, scale)
+    bins[:, :2] = bins[::100, :2].repeat(100, axis=0)
+    with patch.object(np, "bincount", wraps=np.bincount) as add:
+        histogram = histograms.tally([histograms.Block(hashes, labels, bins)], [], 1, 64)
+    assert min(len(call.args[0]) for call in add.call_args_list) <= 100
+    amounts = histograms._DRAWS[hashes >> np.uint64(48)] * (1 + 1j * labels)
+    direct = np.zeros((6, 64), complex)
+    np.add.at(direct, (np.arange(6), bins), amounts[:, None])
+    assert np.array_equal(histogram[:, 0], direct)
